@@ -24,17 +24,17 @@ def match_history_flight(history: DataFrame, flight_facts: DataFrame) -> DataFra
     return lookup(history, sole_rows(flight_facts, _SERVICE, ["flight_key"]), _SERVICE)
 
 
-def load_history_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
-    """Upsert the valid Silver archive records, and report the faulty ones left out."""
+def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Add the four keys. Airline and route come from the record's own codes, not through its flight."""
+    rows = lookup_key(records, warehouse.members(gold.DIM_AIRLINE), {"carrier_code": "airline_code"}, "airline_key")
+    rows = lookup_key(rows, warehouse.members(gold.DIM_ROUTE), ["route_id"], "route_key")
+    rows = rows.withColumn("date_key", date_key("flight_date"))
+    return match_history_flight(rows, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
 
-    def merge(valid: DataFrame) -> LoadResult:
-        rows = lookup_key(valid, warehouse.members(gold.DIM_AIRLINE), {"carrier_code": "airline_code"}, "airline_key")
-        rows = lookup_key(rows, warehouse.members(gold.DIM_ROUTE), ["route_id"], "route_key")
-        rows = rows.withColumn("date_key", date_key("flight_date"))
-        rows = match_history_flight(rows, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
-        return upsert(warehouse.table(FACT), rows, load_ts)
 
-    return load_valid(records, merge)
+def load_history_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
+    """Upsert the valid Silver archive records, and report the faulty ones left out."""
+    return load_valid(records, lambda rows: upsert(warehouse.table(FACT), with_history_keys(warehouse, rows), load_ts))
 
 
 def purge_flights(warehouse: Warehouse, before: date) -> LoadResult:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import MAX_LATITUDE, MAX_LONGITUDE, parse_coordinate, preferred_code, route_id
+from skyledger.operators.conform import apply_mapping
 from skyledger.operators.dedup import dedup_latest
 from skyledger.operators.lookups import START, lookup, validate_references
 from skyledger.operators.quality import dq_flag, filter_valid
@@ -105,17 +106,15 @@ def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
     return TypedFeed(REGISTRY, rows, ["tail_number"], ["tail_number"])
 
 
+def aircraft_attributes() -> dict[str, Column | str]:
+    """The columns of the aircraft dimension, and where in a Silver row each comes from."""
+    copied = ("tail_number", "operator_airline_code", "aircraft_type", "manufacturer", "source_system")
+    years = {f"{event}_year": F.year(f"{event}_date").cast("smallint") for event in ("delivery", "retirement")}
+    return {name: name for name in copied} | years
+
+
 def aircraft_states(registry: TypedFeed) -> DataFrame:
     """What the registry knew of a tail at the end of each day on which it sent a valid row."""
-    dated = filter_valid(registry.complete_rows()).select(
-        "tail_number",
-        F.col("ingested_ts").cast("date").alias(START),
-        "operator_airline_code",
-        "aircraft_type",
-        "manufacturer",
-        F.year("delivery_date").cast("smallint").alias("delivery_year"),
-        F.year("retirement_date").cast("smallint").alias("retirement_year"),
-        "source_system",
-        *ARRIVAL_ORDER,
-    )
+    arrival = {START: F.col("ingested_ts").cast("date"), **{name: name for name in ARRIVAL_ORDER}}
+    dated = apply_mapping(filter_valid(registry.complete_rows()), aircraft_attributes() | arrival)
     return dedup_latest(dated, ["tail_number", START], ARRIVAL_ORDER)
