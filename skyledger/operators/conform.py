@@ -31,8 +31,16 @@ def apply_defaults(df: DataFrame, spec: TableSpec, load_ts: datetime) -> DataFra
 
 
 def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Exactly the declared columns, in their order and types. Text is never cut to its length."""
-    return df.selectExpr(*[_cast(f"`{column.name}`", column) for column in spec.columns])
+    """Exactly the declared columns, in their order and types.
+
+    A null in a required column fails the job. Overlong text is kept whole, for the checks to report.
+    """
+
+    def value(column: ColumnSpec) -> str:
+        complaint = f"raise_error('{spec.qualified_name}.{column.name} must not be null')"
+        return f"coalesce(`{column.name}`, {complaint})" if column.required else f"`{column.name}`"
+
+    return df.selectExpr(*[_cast(value(column), column) for column in spec.columns])
 
 
 def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:

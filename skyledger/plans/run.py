@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from skyledger.model import gold, silver
 from skyledger.model.spec import TableSpec
 from skyledger.operators.lookups import not_matching
@@ -68,7 +70,8 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
         case _ if spec in silver.TABLES:
             return store_silver(warehouse, spec, source.build(spec), load_ts)
         case _ if spec in dimensions.SOURCES:
-            return dimensions.load_dimension(warehouse, spec, source.records(dimensions.SOURCES[spec]), load_ts)
+            records = source.changes(dimensions.SOURCES[spec], load_ts)
+            return dimensions.load_dimension(warehouse, spec, records, load_ts)
         case gold.DIM_DATE:
             return load_dim_date(warehouse, calendar(warehouse.spark, holidays=source.holidays()), load_ts)
         case gold.DIM_AIRCRAFT:
@@ -78,11 +81,11 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
             return load_flight_fact(warehouse, source.flights(), load_ts)
         case gold.FACT_FLIGHT_EVENTS:
             relinked = relink_late_events(warehouse)
-            return relinked + load_event_fact(warehouse, source.records(silver.FLIGHT_EVENTS), load_ts)
+            return relinked + load_event_fact(warehouse, source.changes(silver.FLIGHT_EVENTS, load_ts), load_ts)
         case gold.FACT_FLIGHT_HISTORY:
-            return load_history_fact(warehouse, source.records(silver.FLIGHT_HISTORY), load_ts)
+            return load_history_fact(warehouse, source.changes(silver.FLIGHT_HISTORY, load_ts), load_ts)
         case gold.FACT_PRODUCT_SUBSCRIPTIONS:
-            return load_subscription_fact(warehouse, source.records(silver.SUBSCRIPTION), load_ts)
+            return load_subscription_fact(warehouse, source.changes(silver.SUBSCRIPTION, load_ts), load_ts)
         case gold.FACT_ROUTE_PERFORMANCE:
             return load_route_performance(warehouse, source.flights(), load_ts)
         case gold.FACT_AIRCRAFT_UTILIZATION:
@@ -96,7 +99,7 @@ def _all_flights(source: SilverLayer) -> Consolidation:
     spec = silver.FLIGHT_OPERATIONS
     legs = source.build(spec)
 
-    def records():
+    def records() -> DataFrame:
         consolidated = materialize(legs.records().select(*spec.attributes))
         handed_over = current_flights(source.revisions()).select(*spec.attributes)
         return consolidated.unionByName(not_matching(handed_over, consolidated, spec.key))
@@ -138,11 +141,15 @@ def bronze_to_gold(
     warehouse: Warehouse,
     input_location: str,
     load_ts: datetime,
+    *,
     audit_table: str = DEFAULT_AUDIT_TABLE,
-    run_id: str | None = None,
+    ingested_since: datetime | None = None,
     waves: Waves = WAVES,
 ) -> list[LoadStatus]:
-    """Load the warehouse from the feeds. The run id, by default the load time, says which run to resume."""
-    audit = AuditLog(warehouse, audit_table, run_id or load_ts.isoformat())
+    """Load the warehouse from the feeds, or from what they have received since `ingested_since`.
+
+    The load time names the run: calling this again with the same one resumes it.
+    """
+    audit = AuditLog(warehouse, audit_table, run_id=load_ts.isoformat())
     warehouse.create_layers()
-    return run_loads(audit, StoredSilverLayer(warehouse, input_location), load_ts, waves)
+    return run_loads(audit, StoredSilverLayer(warehouse, input_location, ingested_since), load_ts, waves)

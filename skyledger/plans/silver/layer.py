@@ -69,7 +69,7 @@ class SilverLayer:
     def build(self, spec: TableSpec, ingested_before: datetime | None = None) -> SilverRows:
         """Run a table's job. `ingested_before` cuts off its own feeds, not those of its parents."""
         job = JOBS[spec]
-        raw = [self.feeds.read(name) for name in job.feeds]
+        raw = self._raw_rows(job)
         if ingested_before is not None:
             raw = [rows.where(F.col("ingested_ts") < instant(ingested_before)) for rows in raw]
         return job.build(*raw, *map(self.records, job.parents))
@@ -83,6 +83,10 @@ class SilverLayer:
     def valid(self, spec: TableSpec) -> DataFrame:
         return filter_valid(self.records(spec))
 
+    def changes(self, spec: TableSpec, load_ts: datetime) -> DataFrame:
+        """The records that the run of `load_ts` has to carry on to Gold."""
+        return self.records(spec)
+
     def revisions(self) -> DataFrame:
         """The flights that were handed over already consolidated, with all their revisions."""
         return self.feeds.read(feeds.FLIGHT_REVISIONS)
@@ -107,23 +111,43 @@ class SilverLayer:
     def holidays(self) -> DataFrame:
         return self.feeds.read(feeds.MASTERS).select("holiday_date").dropna()
 
+    def _raw_rows(self, job: SilverJob) -> list[DataFrame]:
+        return [self.feeds.read(name) for name in job.feeds]
+
 
 class StoredSilverLayer(SilverLayer):
-    """Silver rows as a warehouse has stored them."""
+    """Silver rows as a warehouse has stored them.
+
+    With `ingested_since`, a table that has one feed reads only the rows that arrived from then on, and only
+    the records that those change go on to Gold. Such a row outranks every stored one, so the result is that
+    of a full run, except that older rows are not validated or linked again. Tables that consolidate several
+    feeds need the older rows too and always read all.
+    """
 
-    def __init__(self, warehouse: Warehouse, input_location: str):
+    def __init__(self, warehouse: Warehouse, input_location: str, ingested_since: datetime | None = None):
         super().__init__(warehouse.spark, input_location)
         self._warehouse = warehouse
+        self._since = ingested_since
 
     def records(self, spec: TableSpec) -> DataFrame:
         return self._warehouse.read(spec)
 
+    def changes(self, spec: TableSpec, load_ts: datetime) -> DataFrame:
+        records = self.records(spec)
+        return records if self._since is None else records.where(F.col("updated_ts") >= instant(load_ts))
+
     def flights(self) -> DataFrame:
         return self.valid(silver.FLIGHT_OPERATIONS)
 
     def work_orders(self) -> DataFrame:
         return self.valid(silver.AIRCRAFT_MAINTENANCE)
 
+    def _raw_rows(self, job: SilverJob) -> list[DataFrame]:
+        raw = super()._raw_rows(job)
+        if self._since is None or len(raw) > 1:
+            return raw
+        return [rows.where(F.col("ingested_ts") >= instant(self._since)) for rows in raw]
+
 
 def store_silver(warehouse: Warehouse, spec: TableSpec, rows: SilverRows, load_ts: datetime) -> LoadResult:
     """Upsert a job's records, flagged ones included, and quarantine its rejects."""

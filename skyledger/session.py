@@ -33,7 +33,9 @@ _CHECKPOINT_SETUP = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session, unless one is running. Without `master`, the one given to spark-submit applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -115,6 +115,19 @@ class Table:
             self.version = self._newest(self.version)
             self._publish(self._next_version(written))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or failed writes. They can be expired once no job is reading or writing."""
+        used = {name for names in self.version.folders.values() for name in names}
+        found = [name for write in self._folder.names("data") for name in self._parts(f"data/{write}").values()]
+        return [f"{self._folder.location}/{name}" for name in found if name not in used]
+
+    def _parts(self, write: str) -> dict[str, str]:
+        """The folder of each partition that one write made."""
+        if self.spec.dated_by is None:
+            return {_UNDATED: write}
+        parts = [part for part in self._folder.names(write) if part.startswith(f"{_PERIOD}=")]
+        return {part.removeprefix(f"{_PERIOD}="): f"{write}/{part}" for part in parts}
+
     def _date_key(self) -> Column:
         dated_by = self.spec.dated_by
         return F.col(dated_by) if self.spec.column(dated_by).type == "int" else date_key(dated_by)
@@ -130,11 +143,9 @@ class Table:
         location = f"{self._folder.location}/{name}"
         if self.spec.dated_by is None:
             rows.write.parquet(location)
-            written = {_UNDATED: name}
         else:
             rows.withColumn(_PERIOD, self.period_column()).write.partitionBy(_PERIOD).parquet(location)
-            parts = [part for part in self._folder.names(name) if part.startswith(f"{_PERIOD}=")]
-            written = {part.removeprefix(f"{_PERIOD}="): f"{name}/{part}" for part in parts}
+        written = self._parts(name)
         if self._check is not None:
             self._check(self.spec, self._scan(list(written.values())))
         return written

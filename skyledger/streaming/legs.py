@@ -32,9 +32,9 @@ _PLANNED = (
 )
 
 
-def _by_flight_date(name: str, key: tuple[str, ...], *columns: ColumnSpec) -> TableSpec:
-    key_columns = map(silver.FLIGHT_OPERATIONS.column, key)
-    return TableSpec("silver", name, (*key_columns, *columns), key, dated_by="flight_date")
+def _by_flight_date(table: str, key: tuple[str, ...], *columns: ColumnSpec) -> TableSpec:
+    key_columns = [ColumnSpec(name, silver.FLIGHT_OPERATIONS.column(name).type) for name in key]
+    return TableSpec("silver", table, (*key_columns, *columns), key, dated_by="flight_date")
 
 
 LEG_STATUS = _by_flight_date(
