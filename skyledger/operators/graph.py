@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Every pass is checkpointed, and none has a limit on its passes."""
+"""Graph algorithms as repeated joins. Every pass is written to shared storage, and none has a limit on its passes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookups import lookup
-from skyledger.session import materialize
+from skyledger.session import write_scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,16 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis", 2020). Nodes with no edge to another node are not listed.
     """
     is_link = F.col("a") != F.col("b")
-    edges = materialize(edges.select("a", "b").where(is_link))
+    edges = write_scratch_table(edges.select("a", "b").where(is_link))
     merges = []
     while not edges.isEmpty():
         winner = F.least(*[F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in "ab"])
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-        merged = materialize(ends.groupBy("node").agg(F.min("winner")["id"].alias("component")))
+        merged = write_scratch_table(ends.groupBy("node").agg(F.min("winner")["id"].alias("component")))
         merges.append(merged)
         for end in "ab":
             edges = lookup(edges, merged, {end: "node"}).drop(end).withColumnRenamed("component", end)
-        edges = materialize(edges.where(is_link).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        undirected = edges.where(is_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = write_scratch_table(undirected.distinct())
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
@@ -46,13 +47,13 @@ def fewest_hops(links: DataFrame, networks: Sequence[str]) -> DataFrame:
     """
     pair = [*networks, "source", "target"]
     is_trip = F.col("source") != F.col("target")
-    links = materialize(links.select(*pair).where(is_trip).distinct())
+    links = write_scratch_table(links.select(*pair).where(is_trip).distinct())
     frontier = reached = links.withColumns({"first_hop": F.col("target"), "hops": F.lit(1)})
     while not frontier.isEmpty():
         onward = {**{name: name for name in networks}, "target": "source"}
         longer = lookup(frontier, links, onward, {"_next": "target"}, how="inner").withColumn("target", F.col("_next"))
         longer = longer.where(is_trip).groupBy(*pair)
         longer = longer.agg(F.min("first_hop").alias("first_hop"), (F.min("hops") + 1).alias("hops"))
-        frontier = materialize(lookup(longer, reached, pair, [], how="left_anti"))
+        frontier = write_scratch_table(lookup(longer, reached, pair, [], how="left_anti"))
         reached = reached.unionByName(frontier)
     return reached

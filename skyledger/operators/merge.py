@@ -1,8 +1,7 @@
 """Upserts as joins.
 
-A merge has two halves. Matching reads only the target's keys and labels each source row with what it
-will do. Applying puts those rows in place of the ones they matched. Keeping the halves apart lets a load
-match against the whole table and still rewrite only the partitions that change.
+Matching reads only the target's keys and labels each source row with what it will do. A load can therefore
+match against a whole table and still rewrite only the partitions that change.
 """
 
 from __future__ import annotations
@@ -68,16 +67,10 @@ def match_with_fallback(
     return by_key.unionByName(updates).unionByName(labelled.where(~does(UPDATE)), allowMissingColumns=True)
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The target's next state. An update replaces the whole row, so it can turn a value into null."""
-    kept = lookup(target, changes.where(does(UPDATE)), identity, [], how="left_anti", nulls_match=True)
-    applied = changes.where(~does(CONFLICT))
-    return kept.withColumn(ACTION, F.lit(KEEP)).unionByName(applied, allowMissingColumns=True)
-
-
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Overwrite matched rows but for their `carry` columns, insert the others and delete nothing."""
-    return apply_changes(target, match_rows(target, source, keys, carry), keys)
+    """The target's whole next state: matched rows overwritten, even with nulls, but for their `carry` columns."""
+    kept = unseen_rows(source, target, keys).withColumn(ACTION, F.lit(KEEP))
+    return kept.unionByName(match_rows(target, source, keys, carry), allowMissingColumns=True)
 
 
 def unseen_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,17 +18,13 @@ from skyledger.session import materialize
 SLICE = "_slice"
 
 
-def slice_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Prepare `df` for `preceding`. The slices are checkpointed because their bounds come from a sample."""
-    return materialize(df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+def slice_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut `df` into even, numbered ranges. They are checkpointed because their bounds come from a sample."""
+    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def preceding(
-    sliced: DataFrame,
+def running(
+    df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     *,
@@ -37,13 +33,12 @@ def preceding(
 ) -> DataFrame:
     """Add sums and maxima over the key's rows before each row: 0 and null for its first row.
 
-    `sliced` comes from `slice_in_order` with the same keys and order. The maximum of a struct that begins
-    with the order columns is the previous row, as `lag` would give it.
+    The maximum of a struct that begins with the order columns is the previous row, as `lag` would give it.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
-    piece = [*keys, SLICE]
+    sliced, piece = slice_in_order(df, [*keys, *order]), [*keys, SLICE]
 
     earlier_slices = _earlier_rows(keys, [SLICE])
     carried = sliced.groupBy(*piece).agg(*[combine(value).alias(name) for name, combine, value in measures])
@@ -55,21 +50,15 @@ def preceding(
     # Only one key can straddle each border between slices, so fewer rows remain than there are partitions.
     carried = F.broadcast(carried.where(F.col("_earlier_slices") > 0).drop("_earlier_slices"))
 
+    # Each slice keeps a task of its own; hashing could put several slices of a hot key into one.
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
     in_slice = _earlier_rows(piece, order)
-    local = sliced.withColumns({name: combine(value).over(in_slice) for name, combine, value in measures})
+    local = local.withColumns({name: combine(value).over(in_slice) for name, combine, value in measures})
     totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
     totals |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
     joined = lookup(local, carried, piece, nulls_match=True)
-    return joined.withColumns(totals).drop(*[f"_carried_{name}" for name in totals])
+    return joined.withColumns(totals).drop(SLICE, *[f"_carried_{name}" for name in totals])
 
 
-def running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """`slice_in_order` and one pass of `preceding`."""
-    return preceding(slice_in_order(df, keys, order), keys, order, sums=sums, maxima=maxima).drop(SLICE)
+def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

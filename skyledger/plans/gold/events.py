@@ -9,28 +9,36 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import date_key
 from skyledger.model import gold
-from skyledger.operators.lookups import lookup, lookup_key
-from skyledger.plans.loads import LoadResult, append_new, load_valid, update_rows
+from skyledger.operators.lookups import lookup_key
+from skyledger.operators.merge import unseen_rows
+from skyledger.operators.sizing import narrowed_to, salted_lookup
+from skyledger.plans.loads import LoadResult, insert_rows, load_valid, update_rows
+from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 
 FACT = gold.FACT_FLIGHT_EVENTS
 
 
 def resolve_parent_flight(events: DataFrame, flight_facts: DataFrame, how: str = "left") -> DataFrame:
-    """Add `flight_key`. A merge on schedule ids can store a flight twice; its newest row is the parent."""
-    parents = flight_facts.groupBy("flight_id").agg(F.max("flight_key").alias("flight_key"))
-    return lookup(events, parents, ["flight_id"], how=how)
+    """Add `flight_key`. A merge on schedule ids can store a flight twice; its newest row is the parent.
 
+    The join is salted, because one stuck gateway can send a large share of all events for a single flight.
+    """
+    parents = narrowed_to(flight_facts, events, ["flight_id"]).groupBy("flight_id")
+    return salted_lookup(events, parents.agg(F.max("flight_key").alias("flight_key")), "flight_id", "event_id", how)
 
-def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) -> LoadResult:
-    """Append the events, one row per id, that are not stored yet. The first load of an id wins."""
 
-    def with_keys(fresh: DataFrame) -> DataFrame:
-        rows = lookup_key(fresh, warehouse.members(gold.DIM_EVENT_TYPE), ["event_type_code"], "event_type_key")
-        rows = resolve_parent_flight(rows, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
-        return rows.withColumn("date_key", date_key("event_timestamp"))
+def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) -> LoadResult:
+    """Append the events that are not stored yet; the first load of an id wins.
 
-    return append_new(warehouse.table(FACT), events, load_ts, with_keys)
+    `events` has one row per id and is read more than once.
+    """
+    table = warehouse.table(FACT)
+    if table.periods:
+        events = materialize(unseen_rows(narrowed_to(table.read(), events, FACT.key), events, FACT.key))
+    rows = resolve_parent_flight(events, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
+    rows = lookup_key(rows, warehouse.members(gold.DIM_EVENT_TYPE), ["event_type_code"], "event_type_key")
+    return insert_rows(table, rows.withColumn("date_key", date_key("event_timestamp")), load_ts)
 
 
 def load_event_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:

@@ -17,7 +17,7 @@ from skyledger.operators.merge import CONFLICT, does, match_with_fallback, unsee
 from skyledger.operators.quality import REASON, dq_gate, filter_invalid, filter_valid
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold.dimensions import with_airport_keys
-from skyledger.plans.loads import LoadResult, merge_target, store_changes, upsert
+from skyledger.plans.loads import LoadResult, insert_rows, merge_target, store_changes, upsert
 from skyledger.plans.quarantine import as_rejects, quarantine
 from skyledger.plans.silver.flights import as_revisions
 from skyledger.session import in_parallel, materialize
@@ -83,9 +83,11 @@ def _by_flight(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) ->
 def _by_schedule(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> LoadResult:
     """Source rows that compete for one stored row leave it unchanged and go to the quarantine."""
     table = warehouse.table(FACT)
+    rows = with_dimension_keys(warehouse, dedup_latest(revisions, [merge_key()], _LATEST))
+    if not table.periods:
+        return insert_rows(table, rows, load_ts, tie_break=["schedule_id"])
     stored, carry = merge_target(table)
-    rows = materialize(with_dimension_keys(warehouse, dedup_latest(revisions, [merge_key()], _LATEST)))
-    changes = match_with_fallback(stored, rows, "schedule_id", FALLBACK_KEY, carry)
+    changes = match_with_fallback(stored, materialize(rows), "schedule_id", FALLBACK_KEY, carry)
     rivals = changes.where(does(CONFLICT)).select(*FACT.attributes)
     result, left_out = in_parallel(
         warehouse.spark,

@@ -23,6 +23,19 @@ HOURS_PER_DAY = 24
 USED_HOURS = ("utilization_hours", "maintenance_hours", "ground_hours")
 HOUR_COLUMNS = (*USED_HOURS, "available_hours")
 
+# All that `aircraft_days` needs of a flight. It reads the flights twice.
+FLIGHT_COLUMNS = (
+    "flight_id",
+    "tail_number",
+    "flight_date",
+    "actual_departure_ts",
+    "actual_arrival_ts",
+    "block_hours",
+    "delay_minutes",
+    "cancelled_flag",
+    "source_system",
+)
+
 _HOURS = "decimal(10,2)"
 
 

@@ -13,17 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.conform import apply_defaults, conform_types
 from skyledger.operators.keys import assign_surrogate_keys
 from skyledger.operators.lookups import UNKNOWN_KEY, lookup
-from skyledger.operators.merge import (
-    ACTION,
-    INSERT,
-    UPDATE,
-    apply_changes,
-    match_rows,
-    merge_counts,
-    stamp_audit_columns,
-    unseen_rows,
-)
+from skyledger.operators.merge import ACTION, INSERT, match_rows, merge_counts, stamp_audit_columns, unseen_rows
 from skyledger.operators.quality import filter_invalid, filter_valid
+from skyledger.operators.sizing import key_bytes, keys_for_join, narrowed_to
 from skyledger.session import in_parallel, materialize
 from skyledger.sources.tables import Table
 
@@ -47,13 +39,18 @@ class LoadResult:
         return LoadResult(*map(add, astuple(self), astuple(other)))
 
 
-def merge_target(table: Table, periods: Collection[str] | None = None) -> tuple[DataFrame, list[str]]:
+def merge_target(
+    table: Table, periods: Collection[str] | None = None, batch: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
     """The stored rows to match against, and the columns that an update must take over from them.
 
     An update can move a row to another date, so name `periods` only if the business key decides the date.
+    Naming the checkpointed `batch` that will be matched saves the table's shuffle if the batch is small.
     """
     spec = table.spec
     stored = table.read(periods).withColumn(_STORED_PERIOD, table.period_column())
+    if batch is not None and table.periods:
+        stored = narrowed_to(stored, batch, spec.key)
     carry = [_STORED_PERIOD, *(spec.stamps or ())[:1]]
     if spec.surrogate is None:
         return stored, carry
@@ -61,18 +58,19 @@ def merge_target(table: Table, periods: Collection[str] | None = None) -> tuple[
 
 
 def store_changes(table: Table, changes: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
-    """Stamp, number and write rows that were matched against `merge_target`.
+    """Stamp, number and write the inserts and updates that matching against `merge_target` gave.
 
     New keys follow the date and the business key, then `tie_break` where those are not unique.
     """
     spec = table.spec
     if spec.stamps:
         changes = stamp_audit_columns(changes, load_ts, *spec.stamps)
-    changes = changes.select(*[name for name in changes.columns if name in (*spec.names, ACTION, _STORED_PERIOD)])
+    changes = changes.drop(*set(changes.columns) - {*spec.names, ACTION, _STORED_PERIOD})
     changes = _numbered(table, changes, tie_break) if spec.surrogate else materialize(changes)
-    inserted, updated, periods = changes.agg(*merge_counts(), F.collect_set(_STORED_PERIOD)).first()
+    tally = changes.agg(*merge_counts(), F.collect_set(_STORED_PERIOD), key_bytes(spec.primary_key))
+    inserted, updated, periods, size = tally.first()
     if inserted or updated:
-        rows = apply_changes(table.read(periods), changes, spec.primary_key) if updated else changes
+        rows = _in_place_of_stored(table, changes, periods, size) if updated else changes
         last_key = table.version.last_key + inserted if spec.surrogate else 0
         table.write(rows, load_ts, replacing=periods, last_key=last_key)
     table.create()
@@ -85,12 +83,14 @@ def upsert(table: Table, source: DataFrame, load_ts: datetime, keys: Sequence[st
     A matched row keeps its surrogate key and created time, as in a type 1 dimension. Nothing is deleted.
     """
     spec = table.spec
-    source = _attributes(table, source, load_ts)
-    if not table.periods and spec.surrogate is None:
-        table.write(source, load_ts)
-        return LoadResult(rows_inserted=table.read().count())
-    stored, carry = merge_target(table)
-    return store_changes(table, match_rows(stored, source, keys or spec.key, carry), load_ts)
+    if table.periods:
+        stored, carry = merge_target(table)
+        changes = match_rows(stored, _attributes(table, source, load_ts), keys or spec.key, carry)
+        return store_changes(table, changes, load_ts)
+    if spec.surrogate:
+        return insert_rows(table, source, load_ts)
+    table.write(_attributes(table, source, load_ts), load_ts)
+    return LoadResult(rows_inserted=table.read().count())
 
 
 def upsert_changed(
@@ -104,16 +104,15 @@ def upsert_changed(
     return store_changes(table, matched.where(~values.eqNullSafe(F.col("_stored_values"))), load_ts)
 
 
-def append_new(
-    table: Table, source: DataFrame, load_ts: datetime, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> LoadResult:
-    """Insert the rows whose business key is not stored yet. No stored file is rewritten.
+def insert_rows(table: Table, rows: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
+    """Insert rows that are known to be new. No stored file is read or rewritten."""
+    as_inserts = {ACTION: F.lit(INSERT), _STORED_PERIOD: F.lit(None).cast("string")}
+    return store_changes(table, _attributes(table, rows, load_ts).withColumns(as_inserts), load_ts, tie_break)
 
-    `prepare` turns source rows into the table's, and is spared the rows that are stored already.
-    """
-    fresh = _attributes(table, prepare(unseen_rows(table.read(), source, table.spec.key)), load_ts)
-    inserts = fresh.withColumns({ACTION: F.lit(INSERT), _STORED_PERIOD: F.lit(None).cast("string")})
-    return store_changes(table, inserts, load_ts)
+
+def append_new(table: Table, source: DataFrame, load_ts: datetime) -> LoadResult:
+    """Insert the rows whose business key is not stored yet, and never change a stored row."""
+    return insert_rows(table, unseen_rows(table.read(), source, table.spec.key), load_ts)
 
 
 def refresh_dates(
@@ -138,10 +137,11 @@ def refresh_dates(
 
 def update_rows(table: Table, rows: DataFrame) -> LoadResult:
     """Put amended copies of stored rows in their place, without touching their times or dates."""
-    changes = materialize(rows.withColumn(ACTION, F.lit(UPDATE)))
-    updated, periods = changes.agg(F.count("*"), F.collect_set(table.period_column())).first()
+    rows = materialize(rows)
+    tally = rows.agg(F.count("*"), F.collect_set(table.period_column()), key_bytes(table.spec.primary_key))
+    updated, periods, size = tally.first()
     if updated:
-        table.write(apply_changes(table.read(periods), changes, table.spec.primary_key), replacing=periods)
+        table.write(_in_place_of_stored(table, rows, periods, size), replacing=periods)
     return LoadResult(rows_updated=updated)
 
 
@@ -166,13 +166,13 @@ def fold_into(
         return set()
     key = table.spec.key
     incoming = materialize(conform_types(incoming, table.spec))
-    dates = table.dates_of(incoming)
+    dates, size = incoming.agg(F.collect_set(table.date_column()), key_bytes(key)).first()
     if dates:
         periods = table.periods_of_dates(dates)
-        stored = table.read(periods)
-        met, others = (lookup(stored, incoming, key, [], how=how, nulls_match=True) for how in ("semi", "anti"))
+        stored, arrived = table.read(periods), keys_for_join(incoming, key, size)
+        met, others = (lookup(stored, arrived, key, how=how, nulls_match=True) for how in ("left_semi", "left_anti"))
         table.write(others.unionByName(combine(met.unionByName(incoming))), replacing=periods, batch=batch)
-    return dates
+    return set(dates)
 
 
 def compact(table: Table) -> None:
@@ -192,6 +192,13 @@ def load_valid(records: DataFrame, load: Callable[[DataFrame], LoadResult]) -> L
     return result + LoadResult(rows_left_out=faulty)
 
 
+def _in_place_of_stored(table: Table, rows: DataFrame, periods: Collection[str], size: int) -> DataFrame:
+    """`rows`, and the stored rows of `periods` that they do not replace; `size` is that of their keys."""
+    key = table.spec.primary_key
+    kept = lookup(table.read(periods), keys_for_join(rows, key, size), key, how="left_anti")
+    return kept.unionByName(rows, allowMissingColumns=True)
+
+
 def _attributes(table: Table, source: DataFrame, load_ts: datetime) -> DataFrame:
     return apply_defaults(source, table.spec, load_ts).select(*table.spec.attributes)
 

@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from skyledger.model import gold, silver
 from skyledger.model.spec import TableSpec
-from skyledger.operators.lookups import not_matching
+from skyledger.operators.merge import unseen_rows
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold import dimensions
 from skyledger.plans.gold.calendar import calendar, load_dim_date
@@ -19,11 +17,10 @@ from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.route_performance import load_route_performance
 from skyledger.plans.gold.subscriptions import load_subscription_fact
-from skyledger.plans.gold.utilization import load_aircraft_utilization
+from skyledger.plans.gold.utilization import FLIGHT_COLUMNS, load_aircraft_utilization
 from skyledger.plans.loads import LoadResult
 from skyledger.plans.silver.flights import current_flights
 from skyledger.plans.silver.layer import SilverLayer, StoredSilverLayer, store_silver
-from skyledger.plans.silver.reading import Consolidation
 from skyledger.session import in_parallel, materialize
 from skyledger.sources.warehouse import Warehouse
 
@@ -66,9 +63,9 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
     """Load any one of the 26 tables from all rows of its source. Its parents must have been loaded."""
     match spec:
         case silver.FLIGHT_OPERATIONS:
-            return store_silver(warehouse, spec, _all_flights(source), load_ts)
+            return _load_all_flights(warehouse, source, load_ts)
         case _ if spec in silver.TABLES:
-            return store_silver(warehouse, spec, source.build(spec), load_ts)
+            return store_silver(warehouse, spec, *source.build(spec).records_and_rejects(), load_ts)
         case _ if spec in dimensions.SOURCES:
             records = source.changes(dimensions.SOURCES[spec], load_ts)
             return dimensions.load_dimension(warehouse, spec, records, load_ts)
@@ -89,22 +86,18 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
         case gold.FACT_ROUTE_PERFORMANCE:
             return load_route_performance(warehouse, source.flights(), load_ts)
         case gold.FACT_AIRCRAFT_UTILIZATION:
-            orders = source.valid(silver.AIRCRAFT_MAINTENANCE)
-            return load_aircraft_utilization(warehouse, source.flights(), orders, load_ts)
+            flights = source.reusable(source.flights(), FLIGHT_COLUMNS)
+            return load_aircraft_utilization(warehouse, flights, source.valid(silver.AIRCRAFT_MAINTENANCE), load_ts)
     raise ValueError(f"No load makes {spec.qualified_name}")
 
 
-def _all_flights(source: SilverLayer) -> Consolidation:
-    """The legs consolidated from the feeds, and the handed-over flights that the feeds do not have."""
+def _load_all_flights(warehouse: Warehouse, source: SilverLayer, load_ts: datetime) -> LoadResult:
+    """Store the legs consolidated from the feeds, and the handed-over flights that the feeds do not have."""
     spec = silver.FLIGHT_OPERATIONS
-    legs = source.build(spec)
-
-    def records() -> DataFrame:
-        consolidated = materialize(legs.records().select(*spec.attributes))
-        handed_over = current_flights(source.revisions()).select(*spec.attributes)
-        return consolidated.unionByName(not_matching(handed_over, consolidated, spec.key))
-
-    return Consolidation(records, legs.rejects)
+    legs, rejects = source.build(spec).records_and_rejects()
+    legs = materialize(legs.select(*spec.attributes))
+    handed_over = unseen_rows(legs, current_flights(source.revisions()).select(*spec.attributes), spec.key)
+    return store_silver(warehouse, spec, legs.unionByName(handed_over), rejects, load_ts)
 
 
 def waves_of(tables: Sequence[TableSpec]) -> Waves:

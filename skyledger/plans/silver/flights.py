@@ -12,11 +12,11 @@ from skyledger.functions.aviation import coalesce_with_source, flight_id, route_
 from skyledger.functions.temporal import elapsed_hours, elapsed_minutes
 from skyledger.functions.text import labels_where
 from skyledger.operators.dedup import dedup_latest, sole_rows
-from skyledger.operators.lookups import lookup, not_matching, validate_references
+from skyledger.operators.lookups import lookup, validate_references
+from skyledger.operators.merge import unseen_rows
 from skyledger.operators.quality import filter_valid
 from skyledger.plans.quarantine import as_rejects
 from skyledger.plans.silver.reading import (
-    RAW_ROW,
     Consolidation,
     TypedFeed,
     choice,
@@ -29,7 +29,7 @@ from skyledger.plans.silver.reading import (
     tail,
     texts,
 )
-from skyledger.session import materialize
+from skyledger.session import in_parallel, materialize
 from skyledger.sources.feeds import ARRIVAL_ORDER, MOVEMENTS, REVISION_ORDER, SCHEDULE, TRACKING
 
 # A leg's movement messages in order: out of the gate, off the ground, on the ground, in at the gate.
@@ -115,8 +115,8 @@ def pivot_oooi(movements: TypedFeed, keys: Sequence[str] = ("flight_id",)) -> Da
     return pivot_latest(movements.complete_rows(), keys, "message_type", MESSAGE_TYPES, ["message_ts"])
 
 
-def read_tracks(tracking: DataFrame) -> DataFrame:
-    """The providers' reports. They have no id of their own, and a third do not say which flight they are."""
+def read_tracks(tracking: DataFrame) -> TypedFeed:
+    """The providers' reports. They have no id but their number, and many do not say which flight they are."""
     fields = {
         "provider": choice("provider", PROVIDERS),
         **codes("carrier_code", "callsign"),
@@ -126,7 +126,7 @@ def read_tracks(tracking: DataFrame) -> DataFrame:
         **{name: moment(name) for name in ("actual_departure", "actual_arrival")},
         **{name: integer(name) for name in ("taxi_out_minutes", "taxi_in_minutes")},
     }
-    return read_fields(tracking, fields)
+    return TypedFeed(TRACKING, read_fields(tracking, fields), ["ingest_seq"], ["provider", "flight_date"])
 
 
 def identify_by_own_columns(tracks: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -211,27 +211,21 @@ def slv_flight_operations(
     Two legs of one carrier, number and day share a flight id even if they fly different routes; the one
     received last displaces the other.
     """
-    schedule, movements = read_schedule(raw_schedule), read_movements(raw_movements)
-    scheduled = materialize(schedule.records())
-    tracks = resolve_flight_identity(read_tracks(raw_tracking), airlines, scheduled)
+    feeds = (read_schedule(raw_schedule), read_movements(raw_movements), read_tracks(raw_tracking))
 
-    def records() -> DataFrame:
+    def records_and_rejects() -> tuple[DataFrame, DataFrame]:
+        schedule, movements, tracking = in_parallel(airlines.sparkSession, *[feed.parsed_once for feed in feeds])
+        scheduled = materialize(schedule.records())
+        tracks = resolve_flight_identity(tracking.complete_rows(), airlines, scheduled)
         legs = join_flight_sources(scheduled, pivot_oooi(movements), pivot_tracks(tracks))
-        return validate_flight_codes(legs, airlines, airports)
-
-    def rejects() -> DataFrame:
-        rivals = lookup(schedule.complete_rows(), scheduled, ["flight_id"], {"_kept_route": "route_id"})
-        displaced = rivals.where(F.col("route_id") != F.col("_kept_route"))
-        usable_id = F.when(F.isnotnull("provider"), F.col("flight_id"))
-        unused_tracks = not_matching(tracks.withColumn("flight_id", usable_id), scheduled, ["flight_id"])
-        why_unused = F.when(F.isnull("provider"), "unknown provider").otherwise("no scheduled leg")
-        parts = [
-            schedule.rejects(),
-            schedule.reject(displaced, F.concat(F.lit("displaced by route "), "_kept_route")),
-            movements.rejects(),
-            movements.reject(not_matching(movements.complete_rows(), scheduled, ["flight_id"]), "no scheduled leg"),
-            as_rejects(unused_tracks, TRACKING, why_unused, F.col(RAW_ROW)),
+
+        rivals = lookup(schedule.complete_rows(), scheduled, ["flight_id"], {"kept_route_id": "route_id"})
+        actuals = {MOVEMENTS: movements.complete_rows(), TRACKING: tracks}
+        rejects = [
+            *[feed.rejects() for feed in (schedule, movements, tracking)],
+            as_rejects(rivals.where(F.col("route_id") != F.col("kept_route_id")), SCHEDULE, "displaced by another route"),
+            *[as_rejects(unseen_rows(scheduled, rows, ["flight_id"]), feed, "no scheduled leg") for feed, rows in actuals.items()],
         ]
-        return reduce(DataFrame.unionByName, parts)
+        return validate_flight_codes(legs, airlines, airports), reduce(DataFrame.unionByName, rejects)
 
-    return Consolidation(records, rejects)
+    return Consolidation(lambda: records_and_rejects()[0], records_and_rejects)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -22,7 +22,7 @@ from skyledger.plans.silver.history import slv_flight_history
 from skyledger.plans.silver.maintenance import read_work_orders, slv_aircraft_maintenance
 from skyledger.plans.silver.reading import Consolidation, TypedFeed
 from skyledger.plans.silver.subscriptions import slv_subscription
-from skyledger.session import in_parallel
+from skyledger.session import in_parallel, materialize
 from skyledger.sources import feeds
 from skyledger.sources.feeds import Feeds
 from skyledger.sources.warehouse import Warehouse
@@ -85,7 +85,11 @@ class SilverLayer:
 
     def changes(self, spec: TableSpec, load_ts: datetime) -> DataFrame:
         """The records that the run of `load_ts` has to carry on to Gold."""
-        return self.records(spec)
+        return self.reusable(self.records(spec))
+
+    def reusable(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Rows of this layer in a form that is cheap to read more than once."""
+        return materialize(rows.select(*columns))
 
     def revisions(self) -> DataFrame:
         """The flights that were handed over already consolidated, with all their revisions."""
@@ -112,7 +116,7 @@ class SilverLayer:
         return self.feeds.read(feeds.MASTERS).select("holiday_date").dropna()
 
     def _raw_rows(self, job: SilverJob) -> list[DataFrame]:
-        return [self.feeds.read(name) for name in job.feeds]
+        return [self.feeds.read_for_parsing(name) for name in job.feeds]
 
 
 class StoredSilverLayer(SilverLayer):
@@ -136,6 +140,9 @@ class StoredSilverLayer(SilverLayer):
         records = self.records(spec)
         return records if self._since is None else records.where(F.col("updated_ts") >= instant(load_ts))
 
+    def reusable(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        return rows.select(*columns)
+
     def flights(self) -> DataFrame:
         return self.valid(silver.FLIGHT_OPERATIONS)
 
@@ -149,11 +156,13 @@ class StoredSilverLayer(SilverLayer):
         return [rows.where(F.col("ingested_ts") >= instant(self._since)) for rows in raw]
 
 
-def store_silver(warehouse: Warehouse, spec: TableSpec, rows: SilverRows, load_ts: datetime) -> LoadResult:
+def store_silver(
+    warehouse: Warehouse, spec: TableSpec, records: DataFrame, rejects: DataFrame, load_ts: datetime
+) -> LoadResult:
     """Upsert a job's records, flagged ones included, and quarantine its rejects."""
     result, _ = in_parallel(
         warehouse.spark,
-        lambda: upsert(warehouse.table(spec), rows.records(), load_ts),
-        lambda: quarantine(warehouse, spec, rows.rejects(), load_ts),
+        lambda: upsert(warehouse.table(spec), records, load_ts),
+        lambda: quarantine(warehouse, spec, rejects, load_ts),
     )
     return result

@@ -11,7 +11,6 @@ from skyledger.operators.lookups import not_matching
 from skyledger.operators.quality import dq_flag
 from skyledger.plans.quarantine import as_rejects
 from skyledger.plans.silver.reading import (
-    RAW_ROW,
     Consolidation,
     Field,
     TypedFeed,
@@ -24,6 +23,7 @@ from skyledger.plans.silver.reading import (
     tail,
     texts,
 )
+from skyledger.session import in_parallel
 from skyledger.sources.feeds import WORK_LINES, WORK_ORDERS
 
 LINE_TYPES = ("LABOR", "MATERIAL", "DISCREPANCY")
@@ -45,19 +45,21 @@ def read_work_orders(headers: DataFrame) -> TypedFeed:
     return TypedFeed(WORK_ORDERS, rows, ["maintenance_id"], ["maintenance_id", "tail_number"])
 
 
-def read_work_lines(lines: DataFrame) -> DataFrame:
+def read_work_lines(lines: DataFrame) -> TypedFeed:
+    """Labor, spare and defect lines. They are never revised, so each number is a line of its own."""
     fields = {
         "maintenance_id": Field("work_order_id"),
         "line_type": choice("line_type", LINE_TYPES),
         **texts("technician_id"),
         "labor_hours": number("labor_hours", 10, 2),
     }
-    return read_fields(lines, fields)
+    return TypedFeed(WORK_LINES, read_fields(lines, fields), ["ingest_seq"], ["maintenance_id", "line_type"])
 
 
-def effort_by_technician(lines: DataFrame) -> DataFrame:
+def effort_by_technician(lines: TypedFeed) -> DataFrame:
     """Labor hours and line counts per work order and technician. A replayed line counts once."""
-    distinct = lines.select("ingest_seq", "maintenance_id", "line_type", "technician_id", "labor_hours").distinct()
+    values = ["maintenance_id", "line_type", "technician_id", "labor_hours"]
+    distinct = lines.complete_rows().select(*lines.key, *values).distinct()
     kind = F.col("line_type")
     return distinct.groupBy("maintenance_id", "technician_id").agg(
         F.sum(F.when(kind == "LABOR", F.col("labor_hours"))).alias("labor_hours"),
@@ -66,7 +68,7 @@ def effort_by_technician(lines: DataFrame) -> DataFrame:
     )
 
 
-def rollup_work_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def rollup_work_orders(orders: DataFrame, lines: TypedFeed) -> DataFrame:
     """Add each order's effort. Technicians work side by side, so labor hours can exceed the downtime."""
     counts = ["parts_count", "discrepancy_count"]
     effort = effort_by_technician(lines).groupBy("maintenance_id")
@@ -82,8 +84,10 @@ def slv_aircraft_maintenance(raw_headers: DataFrame, raw_lines: DataFrame) -> Co
     """One row per work order. Lines that belong to no order are rejects."""
     headers, lines = read_work_orders(raw_headers), read_work_lines(raw_lines)
 
-    def rejects() -> DataFrame:
-        strays = not_matching(lines, headers.complete_rows(), ["maintenance_id"])
-        return headers.rejects().unionByName(as_rejects(strays, WORK_LINES, "no work order", F.col(RAW_ROW)))
+    def records_and_rejects() -> tuple[DataFrame, DataFrame]:
+        orders, details = in_parallel(raw_headers.sparkSession, headers.parsed_once, lines.parsed_once)
+        strays = not_matching(details.complete_rows(), orders.complete_rows(), ["maintenance_id"])
+        rejects = orders.rejects().union(details.rejects()).union(as_rejects(strays, WORK_LINES, "no work order"))
+        return rollup_work_orders(orders.records(), details), rejects
 
-    return Consolidation(lambda: rollup_work_orders(headers.records(), lines), rejects)
+    return Consolidation(lambda: rollup_work_orders(headers.records(), lines), records_and_rejects)

@@ -116,5 +116,5 @@ def aircraft_attributes() -> dict[str, Column | str]:
 def aircraft_states(registry: TypedFeed) -> DataFrame:
     """What the registry knew of a tail at the end of each day on which it sent a valid row."""
     arrival = {START: F.col("ingested_ts").cast("date"), **{name: name for name in ARRIVAL_ORDER}}
-    dated = apply_mapping(filter_valid(registry.complete_rows()), aircraft_attributes() | arrival)
+    dated = apply_mapping(registry.valid_rows(), aircraft_attributes() | arrival)
     return dedup_latest(dated, ["tail_number", START], ARRIVAL_ORDER)

@@ -8,7 +8,7 @@ complete row, faulty or not; no older row stands in for a faulty one.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import and_
 
@@ -19,11 +19,12 @@ from skyledger.functions.aviation import normalize_tail
 from skyledger.functions.temporal import parse_date, parse_time
 from skyledger.functions.text import clean_code, clean_text, labels_where, map_domain, parse_decimal, parse_int
 from skyledger.operators.dedup import dedup_latest
-from skyledger.operators.quality import REASON, dq_flag, is_invalid
+from skyledger.operators.quality import REASON, VALID, dq_flag
 from skyledger.plans.quarantine import as_rejects
+from skyledger.session import materialize
 from skyledger.sources.feeds import ARRIVAL_ORDER
 
-RAW_ROW = "raw_row"
+_RAW_ROW = "raw_row"
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def read_fields(raw: DataFrame, fields: Mapping[str, Field], raw_columns: Sequen
     parsed = {name: field.parse for name, field in fields.items() if field.parse}
     cleaned = raw.select(
         *ARRIVAL_ORDER,
-        F.struct(*(raw_columns or raw.columns)).alias(RAW_ROW),
+        F.struct(*(raw_columns or raw.columns)).alias(_RAW_ROW),
         *[field.clean(field.source).alias(f"_{name}" if name in parsed else name) for name, field in fields.items()],
     )
     typed = cleaned.withColumns({name: parse(F.col(f"_{name}")) for name, parse in parsed.items()})
@@ -100,37 +101,41 @@ class TypedFeed:
         return reduce(and_, map(F.isnotnull, self.required))
 
     def complete_rows(self) -> DataFrame:
-        return self.rows.where(self.is_complete())
+        return self._where(self.is_complete()).drop(_RAW_ROW)
+
+    def valid_rows(self) -> DataFrame:
+        return self._where(self._is_usable()).drop(_RAW_ROW)
 
     def records(self) -> DataFrame:
-        """Each id's latest complete row.
+        """Each id's latest complete row."""
+        return dedup_latest(self.complete_rows(), self.key, ARRIVAL_ORDER)
 
-        Incomplete rows are ranked last rather than filtered first: Spark would push such a filter below the
-        parsing and so parse every row twice.
-        """
-        ranked = self.rows.drop(RAW_ROW).withColumn("_complete", self.is_complete())
-        return dedup_latest(ranked, self.key, ["_complete", *ARRIVAL_ORDER]).where("_complete").drop("_complete")
+    def rejects(self, with_faulty: bool = False) -> DataFrame:
+        """The incomplete rows in their raw form, and the faulty ones too for a load that cannot store them."""
+        rejected = self._where(~self._is_usable() if with_faulty else ~self.is_complete())
+        missing = labels_where({f"missing {name}": F.isnull(name) for name in self.required}, "; ")
+        return as_rejects(rejected, self.name, F.concat_ws("; ", missing, REASON), F.col(_RAW_ROW))
 
-    def reject(self, rows: DataFrame, reason: Column | str) -> DataFrame:
-        """Some of this feed's rows, in their raw form, for the quarantine."""
-        return as_rejects(rows, self.name, reason, F.col(RAW_ROW))
+    def parsed_once(self) -> TypedFeed:
+        """The same feed from a checkpoint, for a job that reads it twice: parsing is most of a load's work."""
+        lean = self.rows.withColumn(_RAW_ROW, F.when(~self._is_usable(), F.col(_RAW_ROW)))
+        return replace(self, rows=materialize(lean))
 
-    def rejects(self) -> DataFrame:
-        """The incomplete rows, with what they lack and what was unreadable."""
-        return self.reject(self.rows.where(~self.is_complete()), self._shortcomings())
+    def records_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        parsed = self.parsed_once()
+        return parsed.records(), parsed.rejects()
 
-    def unusable(self) -> DataFrame:
-        """The incomplete and the faulty rows, for loads that have no Silver table to keep flagged rows in."""
-        return self.reject(self.rows.where(~self.is_complete() | is_invalid()), self._shortcomings())
+    def _is_usable(self) -> Column:
+        return self.is_complete() & F.col(VALID)
 
-    def _shortcomings(self) -> Column:
-        missing = labels_where({f"missing {name}": F.isnull(name) for name in self.required}, "; ")
-        return F.concat_ws("; ", missing, REASON)
+    def _where(self, condition: Column) -> DataFrame:
+        """Spark would push a plain filter below the parsing and parse again for it. A generator stops that."""
+        return self.rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
 @dataclass(frozen=True)
 class Consolidation:
-    """A Silver table made of several feeds. Like a `TypedFeed`, it gives its records and its rejects."""
+    """A Silver table made of several feeds. It offers what a load needs of a `TypedFeed`."""
 
     records: Callable[[], DataFrame]
-    rejects: Callable[[], DataFrame]
+    records_and_rejects: Callable[[], tuple[DataFrame, DataFrame]]

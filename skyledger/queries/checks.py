@@ -180,7 +180,9 @@ def merge_conflicts(spark: SparkSession, input_location: str) -> DataFrame:
 def reconcile_daily_hours(spark: SparkSession, input_location: str) -> DataFrame:
     """Aircraft days whose four kinds of hours do not form a real 24-hour day."""
     source = SilverLayer(spark, input_location)
-    return utilization.reconcile_daily_hours(utilization.aircraft_days(source.flights(), source.work_orders()))
+    flown = source.reusable(source.flights(), utilization.FLIGHT_COLUMNS)
+    days = utilization.aircraft_days(flown, source.work_orders())
+    return utilization.reconcile_daily_hours(days)
 
 
 def contract_violations(spark: SparkSession, input_location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.learning import anomalies, flights, linkage, renewals
 from skyledger.model import silver
 from skyledger.plans.gold.dimensions import aircraft_versions
-from skyledger.plans.gold.utilization import aircraft_days
+from skyledger.plans.gold.utilization import FLIGHT_COLUMNS, aircraft_days
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.session import scratch_folder
 
@@ -56,5 +56,5 @@ def match_ambiguous_history(spark: SparkSession, input_location: str) -> DataFra
 def unusual_aircraft_days(spark: SparkSession, input_location: str) -> DataFrame:
     """Every aircraft day scored, and flagged if its flying, ground time, repairs and defects are odd for its type."""
     source = SilverLayer(spark, input_location)
-    days = aircraft_days(source.flights(), source.valid(silver.AIRCRAFT_MAINTENANCE))
+    days = aircraft_days(source.reusable(source.flights(), FLIGHT_COLUMNS), source.valid(silver.AIRCRAFT_MAINTENANCE))
     return anomalies.score_aircraft_days(days, aircraft_versions(source.aircraft_states()))

@@ -14,7 +14,7 @@ from skyledger.model import gold
 from skyledger.model.spec import TableSpec
 from skyledger.plans.run import load_tables
 from skyledger.plans.silver.layer import SilverLayer
-from skyledger.session import in_parallel, materialize
+from skyledger.session import in_parallel
 from skyledger.sources.warehouse import Warehouse
 
 # The first load sees the rows that had arrived by then, and the second sees all.
@@ -34,13 +34,15 @@ def warehouse_with(spark: SparkSession, input_location: str, *tables: TableSpec)
     return warehouse, source
 
 
-def records_per_load(source: SilverLayer, spec: TableSpec) -> Iterator[tuple[DataFrame, datetime]]:
-    """A Silver table as each of the two loads finds it, with that load's time."""
+def records_as_of(source: SilverLayer, spec: TableSpec, cut_off: datetime | None) -> DataFrame:
+    """A Silver table as the rows that had arrived before `cut_off` make it."""
+    return source.reusable(source.build(spec, cut_off).records(), spec.attributes)
 
-    def as_of(cut_off: datetime | None) -> DataFrame:
-        return materialize(source.build(spec, cut_off).records().select(*spec.attributes))
 
-    return zip(in_parallel(source.feeds.spark, *[partial(as_of, cut_off) for cut_off in CUT_OFFS.values()]), CUT_OFFS)
+def records_per_load(source: SilverLayer, spec: TableSpec) -> Iterator[tuple[DataFrame, datetime]]:
+    """A Silver table as each of the two loads finds it, with that load's time."""
+    builds = [partial(records_as_of, source, spec, cut_off) for cut_off in CUT_OFFS.values()]
+    return zip(in_parallel(source.feeds.spark, *builds), CUT_OFFS)
 
 
 def updated_before(cut_off: datetime | None) -> Column:

@@ -25,7 +25,8 @@ def resolve_track_identity(spark: SparkSession, input_location: str) -> DataFram
     source = SilverLayer(spark, input_location)
     legs = read_schedule(source.feeds.read(SCHEDULE)).records()
     legs = materialize(legs.select("flight_id", "carrier_code", "flight_number", "tail_number", "flight_date"))
-    tracks = resolve_flight_identity(read_tracks(source.feeds.read(TRACKING)), source.records(silver.AIRLINE), legs)
+    tracks = read_tracks(source.feeds.read(TRACKING)).rows
+    tracks = resolve_flight_identity(tracks, source.records(silver.AIRLINE), legs)
     named = tracks.select("ingest_seq", "flight_date", "method", "carrier_code", "flight_number", "flight_id")
     return exists_in(named.distinct(), legs, ["flight_id"], "scheduled")
 

@@ -29,6 +29,7 @@ from skyledger.queries.loading import (
     FLIGHT_DIMENSIONS,
     ROUTE_DIMENSIONS,
     SECOND_LOAD,
+    records_as_of,
     updated_before,
     warehouse_with,
 )
@@ -144,7 +145,7 @@ def relink_late_events(spark: SparkSession, input_location: str) -> DataFrame:
     warehouse, source = warehouse_with(spark, input_location)
     valid = filter_valid(source.revisions())
     load_flight_fact(warehouse, valid.where(updated_before(FIRST_LOAD)), FIRST_LOAD)
-    events.append_events(warehouse, filter_valid(source.build(silver.FLIGHT_EVENTS, FIRST_LOAD).records()), FIRST_LOAD)
+    events.load_event_fact(warehouse, records_as_of(source, silver.FLIGHT_EVENTS, FIRST_LOAD), FIRST_LOAD)
     # Keys only ever rise, so a flight was there for the first load exactly if its key is not above this one.
     last_early_key = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).version.last_key
     load_flight_fact(warehouse, valid, SECOND_LOAD)

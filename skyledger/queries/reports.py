@@ -94,7 +94,8 @@ def provider_agreement(spark: SparkSession, input_location: str) -> DataFrame:
     """Each tracking provider's coverage and accuracy, measured against the airlines' own gate times."""
     source = SilverLayer(spark, input_location)
     legs = read_schedule(source.feeds.read(SCHEDULE)).records()
-    tracks = resolve_flight_identity(read_tracks(source.feeds.read(TRACKING)), source.records(silver.AIRLINE), legs)
+    tracks = read_tracks(source.feeds.read(TRACKING)).rows
+    tracks = resolve_flight_identity(tracks, source.records(silver.AIRLINE), legs)
     return feeds.provider_agreement(read_movements(source.feeds.read(MOVEMENTS)), tracks)
 
 

@@ -13,7 +13,7 @@ from skyledger.queries.loading import warehouse_with
 
 def _loaded(spark: SparkSession, input_location: str, spec: TableSpec) -> DataFrame:
     warehouse, source = warehouse_with(spark, input_location)
-    store_silver(warehouse, spec, source.build(spec), utc_now())
+    store_silver(warehouse, spec, *source.build(spec).records_and_rejects(), utc_now())
     return warehouse.read(spec).select(*spec.attributes)
 
 

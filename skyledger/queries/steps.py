@@ -201,7 +201,7 @@ def flights_on_known_routes(spark: SparkSession, input_location: str) -> DataFra
 def event_parent_flights(spark: SparkSession, input_location: str) -> DataFrame:
     """Each valid event's key in the flight fact; null while its flight is not loaded."""
     warehouse, source = warehouse_with(spark, input_location, gold.FACT_FLIGHT_OPERATIONS)
-    events = source.valid(silver.FLIGHT_EVENTS).select("event_id", "flight_id")
+    events = source.reusable(source.valid(silver.FLIGHT_EVENTS), ["event_id", "flight_id"])
     return resolve_parent_flight(events, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
 
 
@@ -264,7 +264,8 @@ def daily_ground_hours(spark: SparkSession, input_location: str) -> DataFrame:
 def daily_hours_balance(spark: SparkSession, input_location: str) -> DataFrame:
     """How each aircraft day's 24 hours divide, before any key is looked up."""
     source = SilverLayer(spark, input_location)
-    days = utilization.aircraft_days(source.flights(), source.work_orders())
+    flown = source.reusable(source.flights(), utilization.FLIGHT_COLUMNS)
+    days = utilization.aircraft_days(flown, source.work_orders())
     return days.select("tail_number", "date_key", *utilization.HOUR_COLUMNS)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import elapsed_seconds
 from skyledger.functions.text import clean_text
-from skyledger.operators.lookups import lookup
 from skyledger.operators.ordered import running
 from skyledger.session import materialize
 
@@ -15,13 +14,15 @@ from skyledger.session import materialize
 def flight_event_timeline(events: DataFrame, flights: DataFrame) -> DataFrame:
     """Per flight: its first and last event, its longest silence, and the messages sent before it left.
 
-    A stuck gateway can give one flight a large share of the bus, so its events are ordered in slices.
+    A stuck gateway can give one flight a large share of the bus, so its events are ordered in slices. The
+    flight itself goes first in that order and hands its departure on to them, which saves a skewed join.
     """
     at, order = F.col("event_timestamp"), ["event_timestamp", "event_id"]
     linked = events.where(F.isnotnull("flight_id")).select("flight_id", *order, "event_type_code", "event_count")
-    linked = lookup(linked, flights, ["flight_id"], ["actual_departure_ts"])
+    stacked = linked.unionByName(flights.select("flight_id", "actual_departure_ts"), allowMissingColumns=True)
+    ordered = running(stacked, ["flight_id"], order, maxima={"previous": at, "departure": F.col("actual_departure_ts")})
+    timelines = ordered.where(at.isNotNull()).groupBy("flight_id")
     event = F.struct(*order, "event_type_code")
-    timelines = running(linked, ["flight_id"], order, maxima={"previous": at}).groupBy("flight_id")
     return timelines.agg(
         F.count("*").alias("message_count"),
         F.sum("event_count").alias("event_count"),
@@ -30,7 +31,7 @@ def flight_event_timeline(events: DataFrame, flights: DataFrame) -> DataFrame:
         F.max(at).alias("last_event_ts"),
         F.max(event)["event_type_code"].alias("last_event_type"),
         F.max(elapsed_seconds("previous", at)).alias("longest_silence_seconds"),
-        F.sum((at < F.col("actual_departure_ts")).cast("int")).alias("messages_before_departure"),
+        F.sum((at < F.col("departure")).cast("int")).alias("messages_before_departure"),
     )
 
 

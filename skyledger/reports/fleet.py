@@ -17,6 +17,7 @@ from skyledger.operators.versions import backdate_first_versions
 from skyledger.plans.gold.calendar import FIRST_DAY
 from skyledger.plans.gold.utilization import flown_periods, maintenance_periods, turnarounds
 from skyledger.plans.silver.maintenance import effort_by_technician
+from skyledger.plans.silver.reading import TypedFeed
 from skyledger.session import materialize
 
 _SUMMED_HOURS = "decimal(18,2)"
@@ -41,15 +42,16 @@ def fleet_monthly_utilization(flights: DataFrame, versions: DataFrame) -> DataFr
     A flight is leased if another carrier than the operator flew it.
     """
     fleet = ["operator_airline_code", "aircraft_type"]
-    flown = flights.where(~F.col("cancelled_flag"))
-    flown = lookup_as_of(flown, versions, ["tail_number"], "flight_date", fleet, how="inner")
+    days = flights.where(~F.col("cancelled_flag")).groupBy("tail_number", "flight_date", "carrier_code")
+    days = days.agg(F.count("*").alias("flight_count"), F.sum("block_hours").alias("block_hours"))
+    days = lookup_as_of(days, versions, ["tail_number"], "flight_date", fleet, how="inner")
+    is_leased = F.col("carrier_code") != F.col("operator_airline_code")
     # One bit per day of the month counts a tail's distinct days without a shuffle of its own.
     day_bit = F.expr("shiftleft(1L, day(flight_date))")
-    tails = flown.groupBy(*fleet, F.trunc("flight_date", "month").alias("month"), "tail_number").agg(
+    tails = days.groupBy(*fleet, F.trunc("flight_date", "month").alias("month"), "tail_number").agg(
         F.bit_count(F.bit_or(day_bit)).alias("aircraft_days"),
-        F.count("*").alias("flight_count"),
-        F.count_if(F.col("carrier_code") != F.col("operator_airline_code")).alias("leased_flights"),
-        F.sum("block_hours").alias("block_hours"),
+        total(F.when(is_leased, F.col("flight_count"))).alias("leased_flights"),
+        *[F.sum(name).alias(name) for name in ("flight_count", "block_hours")],
     )
     return tails.groupBy(*fleet, "month").agg(
         F.count("*").alias("aircraft_count"),
@@ -134,7 +136,7 @@ def flying_between_maintenance(flights: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
-def technician_workload(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def technician_workload(orders: DataFrame, lines: TypedFeed) -> DataFrame:
     """Each technician's hours, orders, aircraft and orders led, by the month in which the orders opened."""
     effort = effort_by_technician(lines).dropna(subset=["technician_id", "labor_hours"])
     leads = effort.groupBy("maintenance_id").agg(top_contributor("technician_id", "labor_hours").alias("lead"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.graph import connected_components, fewest_hops
 from skyledger.operators.lookups import lookup
 from skyledger.operators.quality import filter_valid
-from skyledger.session import materialize
+from skyledger.operators.sizing import salted_lookup
+from skyledger.session import materialize, write_scratch_table
 
 
 def _completed(flights: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def flight_identity_clusters(revisions: DataFrame) -> DataFrame:
     """
     uses = materialize(filter_valid(revisions).select("flight_id", "schedule_id").distinct())
     anchors = uses.groupBy("schedule_id").agg(F.min("flight_id").alias("anchor"))
-    uses = materialize(lookup(uses, anchors, ["schedule_id"]).select("flight_id", "anchor"))
+    uses = materialize(salted_lookup(uses, anchors, "schedule_id", "flight_id").select("flight_id", "anchor"))
     components = connected_components(uses.toDF("a", "b"))
 
     # Every schedule id has one anchor, so counting the ids that a flight anchors counts each id once.
@@ -38,7 +39,7 @@ def flight_identity_clusters(revisions: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_flights"),
         F.sum("anchored").alias("cluster_schedule_ids"),
     )
-    return lookup(flights, clusters, ["component"]).drop("component", "anchored")
+    return salted_lookup(flights, clusters, "component", "flight_id").drop("component", "anchored")
 
 
 def alliance_fewest_legs(flights: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def earliest_arrival_from_hub(flights: DataFrame, min_connection: timedelta = ti
         reached = in_play.where("boards").groupBy(*place).agg(F.min(arrival).alias("earliest_arrival_ts"))
         found.append(reached.withColumn("legs", F.lit(len(found) + 1)))
         waiting = lookup(in_play.where(~F.col("boards")), reached, connecting, {"ready": "earliest_arrival_ts"})
-        in_play = materialize(waiting.withColumn("boards", connects).drop("ready"))
+        in_play = write_scratch_table(waiting.withColumn("boards", connects).drop("ready"))
 
     best = reduce(DataFrame.unionByName, found).groupBy(*place)
     best = best.agg(F.min(F.struct("earliest_arrival_ts", "legs")).alias("best"))

@@ -66,6 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_scratch_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for the passes of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that
+    number has millions of digits and planning takes minutes. A Parquet table has its true size.
+    """
+    location = f"{scratch_folder(df.sparkSession, 'pass')}/rows"
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order.
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Folder
+
 MASTERS = "brz_reference"
 REGISTRY = "brz_aircraft_registry"
 SCHEDULE = "brz_flight_schedule"
@@ -23,6 +25,9 @@ FLIGHT_REVISIONS = "slv_flight_operations"
 ARRIVAL_ORDER = ("ingested_ts", "ingest_seq")
 REVISION_ORDER = ("updated_ts", "ingest_seq")
 
+# This much Parquet holds enough raw text to be worth a task of its own.
+_PARSING_SHARE_BYTES = 448 << 10
+
 
 def _raw_text(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
@@ -86,6 +91,13 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
 
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """Like `read`, but a feed that is too small for Spark to split, yet slow to parse, is spread over the cores."""
+        shares = Folder(self.spark, self.location).file_size(f"{name}.parquet") // _PARSING_SHARE_BYTES
+        cores = self.spark.sparkContext.defaultParallelism
+        rows = self.read(name)
+        return rows.repartition(min(shares, cores), "ingest_seq") if 2 <= shares <= 4 * cores else rows
+
 
 def stream_feed(spark: SparkSession, name: str, location: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files of one input table as they land anywhere below `location`."""

@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
+    def file_size(self, name: str) -> int:
+        """A single file's bytes; 0 for a folder."""
+        status = self._fs.getFileStatus(self._path(name))
+        return status.getLen() if status.isFile() else 0
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

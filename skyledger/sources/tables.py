@@ -63,15 +63,16 @@ class Table:
     def periods(self) -> set[str]:
         return set(self.version.folders)
 
+    def date_column(self) -> Column:
+        """The yyyyMMdd key of the date by which a row of this table is partitioned."""
+        dated_by = self.spec.dated_by
+        return F.col(dated_by) if self.spec.column(dated_by).type == "int" else date_key(dated_by)
+
     def period_column(self) -> Column:
-        """The partition that a row of this table belongs to."""
+        """The partition that a row belongs to. Like its dates, these are few enough to collect."""
         if self.spec.dated_by is None:
             return F.lit(_UNDATED)
-        return F.coalesce(whole_division(self._date_key(), self.version.period).cast("string"), F.lit(_UNDATED))
-
-    def dates_of(self, rows: DataFrame) -> set[int]:
-        """The keys of the dates that `rows` have. The calendar bounds their number."""
-        return set(rows.agg(F.collect_set(self._date_key())).first()[0])
+        return F.coalesce(whole_division(self.date_column(), self.version.period).cast("string"), F.lit(_UNDATED))
 
     def periods_of_dates(self, date_keys: Collection[int]) -> set[str]:
         return {str(key // self.version.period) for key in date_keys}
@@ -128,10 +129,6 @@ class Table:
         parts = [part for part in self._folder.names(write) if part.startswith(f"{_PERIOD}=")]
         return {part.removeprefix(f"{_PERIOD}="): f"{write}/{part}" for part in parts}
 
-    def _date_key(self) -> Column:
-        dated_by = self.spec.dated_by
-        return F.col(dated_by) if self.spec.column(dated_by).type == "int" else date_key(dated_by)
-
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_rows(self.spark, self.spec)

@@ -15,7 +15,6 @@ from skyledger.functions.temporal import instant, start_of_hour, time_slot
 from skyledger.functions.text import clean_text
 from skyledger.model.spec import ColumnSpec, TableSpec, text, time
 from skyledger.operators.merge import unseen_rows
-from skyledger.operators.quality import filter_valid
 from skyledger.plans.loads import fold_into
 from skyledger.plans.silver.events import slv_flight_events
 from skyledger.session import materialize
@@ -94,7 +93,7 @@ class BusTrafficStream:
 
     def apply(self, batch: str, messages: DataFrame) -> None:
         is_late = F.col("ingested_ts") - F.col("event_timestamp") > F.lit(self.late_after)
-        deliveries = filter_valid(slv_flight_events(messages).complete_rows()).select(
+        deliveries = slv_flight_events(messages).valid_rows().select(
             *ARRIVAL_ORDER,
             start_of_hour("event_timestamp").alias("window_start"),
             "producer_system",
@@ -140,7 +139,7 @@ class MessageBurstStream:
                 F.count("*").alias("message_count"),
             ).select(*BURSTS.names)
             may_grow = F.col("burst_end") >= instant(first_arrival) - F.lit(self.max_pause)
-            periods = table.periods_of_dates(table.dates_of(table.read().where(may_grow)))
+            periods = table.read().where(may_grow).agg(F.collect_set(table.period_column())).first()[0]
             stored = table.read(periods)
             grown = self._join_bursts(stored.where(may_grow).unionByName(slots))
             table.write(stored.where(~may_grow).unionByName(grown), replacing=periods, batch=batch)

@@ -11,7 +11,6 @@ from skyledger.functions.temporal import utc_now
 from skyledger.model import gold
 from skyledger.operators.dedup import dedup_earliest
 from skyledger.operators.merge import match_newer
-from skyledger.operators.quality import filter_valid
 from skyledger.plans.gold.events import append_events
 from skyledger.plans.gold.flights import quarantine_invalid_flights, with_dimension_keys
 from skyledger.plans.gold.views import readable_events, readable_flights
@@ -19,7 +18,7 @@ from skyledger.plans.loads import merge_target, store_changes
 from skyledger.plans.quarantine import quarantine
 from skyledger.plans.silver.events import slv_flight_events
 from skyledger.plans.silver.flights import current_flights
-from skyledger.session import in_parallel
+from skyledger.session import in_parallel, materialize
 from skyledger.sources.feeds import ARRIVAL_ORDER, EVENTS, FLIGHT_REVISIONS
 from skyledger.sources.warehouse import Warehouse
 
@@ -34,8 +33,8 @@ class FlightFactStream:
     def apply(self, batch: str, revisions: DataFrame) -> None:
         load_ts = utc_now()
         table = self.warehouse.table(gold.FACT_FLIGHT_OPERATIONS)
-        stored, carry = merge_target(table)
-        rows = with_dimension_keys(self.warehouse, current_flights(revisions))
+        rows = materialize(with_dimension_keys(self.warehouse, current_flights(revisions)))
+        stored, carry = merge_target(table, batch=rows)
         changes = match_newer(stored, rows, table.spec.key, ["source_updated_ts", "source_seq"], carry)
         in_parallel(
             self.warehouse.spark,
@@ -56,12 +55,12 @@ class EventFactStream:
 
     def apply(self, batch: str, messages: DataFrame) -> None:
         load_ts = utc_now()
-        feed = slv_flight_events(messages)
-        first_copies = dedup_earliest(filter_valid(feed.complete_rows()), feed.key, ARRIVAL_ORDER)
+        feed = slv_flight_events(messages).parsed_once()
+        first_copies = dedup_earliest(feed.valid_rows(), feed.key, ARRIVAL_ORDER)
         in_parallel(
             self.warehouse.spark,
-            lambda: append_events(self.warehouse, first_copies, load_ts),
-            lambda: quarantine(self.warehouse, gold.FACT_FLIGHT_EVENTS, feed.unusable(), load_ts),
+            lambda: append_events(self.warehouse, materialize(first_copies), load_ts),
+            lambda: quarantine(self.warehouse, gold.FACT_FLIGHT_EVENTS, feed.rejects(with_faulty=True), load_ts),
         )
 
     def read(self) -> DataFrame:

@@ -122,9 +122,9 @@ class ConsolidationStream:
         return fold_into(self.warehouse.table(HELD_MOVEMENTS), arrived, latest)
 
     def _hold_tracks(self, tracking: DataFrame) -> set[int]:
-        tracks = flights.identify_by_own_columns(flights.read_tracks(tracking), self.warehouse.read(silver.AIRLINE))
+        tracks = flights.read_tracks(tracking).complete_rows()
+        tracks = flights.identify_by_own_columns(tracks, self.warehouse.read(silver.AIRLINE))
         tracks = tracks.withColumn("tail_number", F.when(F.isnull("flight_id"), F.col("tail_number")))
-        tracks = tracks.where(F.isnotnull("flight_date") & F.coalesce("flight_id", "tail_number").isNotNull())
         latest = partial(combine_reports, keys=HELD_TRACKS.key, kinds=PROVIDERS)
         return fold_into(self.warehouse.table(HELD_TRACKS), flights.pivot_tracks(tracks, HELD_TRACKS.key), latest)
 

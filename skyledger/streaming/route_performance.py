@@ -71,9 +71,10 @@ class RoutePerformanceStream:
 
     def apply(self, batch: str, revisions: DataFrame) -> None:
         counted = self.warehouse.table(COUNTED_FLIGHTS)
-        stored, carry = merge_target(counted)
+        latest = current_flights(revisions).withColumn("date_key", date_key("flight_date"))
+        latest = materialize(latest.select(*COUNTED_FLIGHTS.names))
+        stored, carry = merge_target(counted, batch=latest)
         stored = stored.withColumn("retracted", _contribution(-1))
-        latest = current_flights(revisions).withColumn("date_key", date_key("flight_date")).select(*counted.spec.names)
         changes = materialize(match_newer(stored, latest, ["flight_id"], REVISION_ORDER, [*carry, "retracted"]))
         signed = changes.select(F.inline(F.array(_contribution(1), "retracted"))).where(F.isnotnull("sign"))
         deltas = _add_up(signed.withColumns({name: value * F.col("sign") for name, value in flight_tallies().items()}))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.model import silver
+from skyledger.operators import sizing
 from skyledger.operators.lookups import lookup
 from skyledger.operators.merge import match_with_fallback
 from skyledger.operators.ordered import SLICE, slice_in_order
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.session import shared_folder
-from tests.helpers import T1, by_key, plan_of, settings
+from tests.helpers import T1, bag, by_key, plan_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,10 +52,28 @@ def test_a_hot_key_is_split_even_against_a_side_grouped_by_that_key(spark, skewe
 
 
 def test_a_hot_key_is_ordered_in_even_slices(skewed, many_partitions):
-    sizes = by_key(slice_in_order(skewed, ["key"], ["id"]).groupBy(SLICE).count(), SLICE, "count")
+    sizes = by_key(slice_in_order(skewed, ["key", "id"]).groupBy(SLICE).count(), SLICE, "count")
     assert len(sizes) == 8 and max(sizes.values()) < 2 * 40_000 / 8
 
 
+def test_salting_spreads_a_hot_key_and_nulls_and_changes_no_row(spark, skewed, many_partitions):
+    rows = skewed.withColumn("key", F.when(F.col("id") % 4 != 1, F.col("key")))
+    partners = spark.range(0, 40_000, 3).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    with settings(spark, NO_BROADCAST):
+        salted = sizing.salted_lookup(rows, partners, "key", spread_by="id")
+        assert bag(salted) == bag(lookup(rows, partners, ["key"]))
+        assert max(bag(salted, F.spark_partition_id()).values()) < 40_000 / 4
+
+
+@pytest.mark.parametrize(("limit", "rows_left"), [(10_000, 50), (100, 40_000)])
+def test_only_a_batch_measured_to_be_small_is_broadcast(spark, skewed, monkeypatch, limit, rows_left):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    with settings(spark, NO_BROADCAST):
+        narrowed = sizing.narrowed_to(skewed, spark.range(50), ["id"])
+        assert "hashpartitioning" not in plan_of(narrowed)
+        assert narrowed.count() == rows_left
+
+
 def test_fallback_matching_uses_only_equi_joins(spark, skewed):
     rows = skewed.withColumn("schedule_id", F.nullif("key", F.lit(0)))
     with settings(spark, NO_BROADCAST):

@@ -40,7 +40,8 @@ def test_the_latest_complete_row_is_the_record_even_if_it_is_faulty(spark, wareh
         {"sfdc_account_id": "A", "customer_name": "Early"},
     )
     for load_ts in (T1, T2):
-        store_silver(warehouse, silver.CUSTOMER, masters.slv_customer(accounts.union(accounts)), load_ts)
+        records, rejects = masters.slv_customer(accounts.union(accounts)).records_and_rejects()
+        store_silver(warehouse, silver.CUSTOMER, records, rejects, load_ts)
     columns = ["customer_name", "active_flag", "dq_reject_reason", "created_ts", "updated_ts"]
     assert by_key(warehouse.read(silver.CUSTOMER), "customer_id", *columns) == {
         "a": ("New", True, "unreadable status", T1, T2),
@@ -86,15 +87,16 @@ def test_flights_take_each_time_from_the_best_source(spark, airlines, airports):
     ]
     raw = zip((feeds.SCHEDULE, feeds.MOVEMENTS, feeds.TRACKING), (schedule, messages, tracks))
     flights = slv_flight_operations(*[feed(spark, name, *rows) for name, rows in raw], airlines, airports)
+    records, rejects = flights.records_and_rejects()
 
     columns = ["delay_minutes", "taxi_out_minutes", "taxi_in_minutes", "block_hours", "actual_arrival_source"]
-    assert by_key(flights.records(), "flight_number", *columns, "actual_departure_source", "source_system") == {
+    assert by_key(records, "flight_number", *columns, "actual_departure_source", "source_system") == {
         "1": (20, 15, 10, Decimal("2.50"), "OOOOI", "OOOOI", "OOOOI,SCHEDULE"),
         "2": (20, 7, None, Decimal("2.58"), "FR24", "OOOOI", "FLIGHTAWARE,FR24,OOOOI,SCHEDULE"),
     }
-    assert bag(flights.rejects(), "feed", "reason") == Counter(
+    assert bag(rejects, "feed", "reason") == Counter(
         [
-            (feeds.SCHEDULE, "displaced by route JFK-LHR"),
+            (feeds.SCHEDULE, "displaced by another route"),
             (feeds.SCHEDULE, "missing destination_airport_code"),
             (feeds.MOVEMENTS, "missing message_ts; unreadable message_ts"),
             (feeds.MOVEMENTS, "no scheduled leg"),
@@ -122,11 +124,11 @@ def test_work_orders_sum_their_lines(spark):
     others = [line("MATERIAL", "T1", "99"), line("MATERIAL"), line("DISCREPANCY"), line("LABOR", order="W9")]
     lines = feed(spark, feeds.WORK_LINES, *labor, *tied, *others)
     headers = feed(spark, feeds.WORK_ORDERS, *[{"work_order_id": f"W{n}", "tail_number": "N1"} for n in (1, 2, 3)])
-    orders = slv_aircraft_maintenance(headers, lines.union(lines))
+    orders, rejects = slv_aircraft_maintenance(headers, lines.union(lines)).records_and_rejects()
     columns = ["total_labor_hours", "primary_technician_id", "parts_count", "discrepancy_count"]
-    assert by_key(orders.records(), "maintenance_id", *columns) == {
+    assert by_key(orders, "maintenance_id", *columns) == {
         "W1": (18, "T2", 2, 1),
         "W2": (2, "T3", 0, 0),
         "W3": (None, None, 0, 0),
     }
-    assert set(bag(orders.rejects(), "reason")) == {("no work order",)}
+    assert set(bag(rejects, "reason")) == {("no work order",)}

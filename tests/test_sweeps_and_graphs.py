@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import graph, intervals
 from skyledger.operators.ordered import running
-from tests.helpers import bag, by_key, frame
+from skyledger.reports.networks import earliest_arrival_from_hub
+from tests.helpers import bag, by_key, frame, revisions
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -99,11 +100,11 @@ def test_totals_within_count_the_start_but_not_the_end(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = random.Random(10).sample(range(400), 400)
+    chain = random.Random(10).sample(range(-20_000, 0), 20_000)
     edges = [*zip(chain, chain[1:]), *[(1000, n) for n in range(1001, 1100)], (2000, 2001), (2001, 2002), (2002, 2000)]
     labels = graph.connected_components(frame(spark, "a int, b int", *edges, *edges[:5], (3000, 3000), (3001, None)))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(nodes for _, nodes in members) == [list(range(400)), list(range(1000, 1100)), [2000, 2001, 2002]]
+    assert sorted(nodes for _, nodes in members) == [sorted(chain), list(range(1000, 1100)), [2000, 2001, 2002]]
 
 
 def test_fewest_hops(spark):
@@ -116,3 +117,16 @@ def test_fewest_hops(spark):
                 best[pair] = min(best.get(pair, (99, 0)), (hops + 1, first))
     paths = graph.fewest_hops(frame(spark, "network string, source int, target int", *links), ["network"])
     assert bag(paths, "network", "source", "target", "hops", "first_hop") == Counter(k + v for k, v in best.items())
+
+
+def test_a_journey_may_take_any_number_of_legs(spark):
+    def leg(origin, destination, departs, arrives):
+        airports = {"origin_airport_code": f"A{origin:02}", "destination_airport_code": f"A{destination:02}"}
+        return {**airports, "actual_departure_ts": departs, "actual_arrival_ts": arrives}
+
+    quarter = timedelta(minutes=15)
+    hops = [leg(n, n + 1, hour(n), hour(n) + quarter) for n in range(26)]
+    slow_nonstop, too_tight = leg(0, 26, hour(0), hour(30)), leg(1, 99, hour(1) - timedelta(seconds=1), hour(2))
+    reached = earliest_arrival_from_hub(revisions(spark, *hops, slow_nonstop, too_tight))
+    expected = {f"A{n + 1:02}": (hour(n) + quarter, n + 1) for n in range(26)}
+    assert by_key(reached, "airport_code", "earliest_arrival_ts", "legs") == expected
