@@ -1,8 +1,10 @@
 """Every query with an exact result, against its SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.queries import operations, streams, streams_sql
@@ -33,9 +35,23 @@ STATEFUL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_inputs) -> dict[str, Future]:
+    """The selected queries, run side by side because one on so few rows leaves most cores idle."""
+
+    def run(name: str) -> DataFrame:
+        result = QUERIES[name](spark, odd_inputs)
+        result.collect()
+        return result
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "odd_results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_inputs(spark, odd_inputs, name):
-    result = QUERIES[name](spark, odd_inputs)
+def test_on_odd_inputs(odd_inputs, odd_results, name):
+    result = odd_results[name].result()
     assert_matches_sql(result, odd_inputs, sql_of(name))
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
