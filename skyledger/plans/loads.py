@@ -69,11 +69,10 @@ def store_changes(table: Table, changes: DataFrame, load_ts: datetime, tie_break
     changes = _numbered(table, changes, tie_break) if spec.surrogate else materialize(changes)
     tally = changes.agg(*merge_counts(), F.collect_set(_STORED_PERIOD), key_bytes(spec.primary_key))
     inserted, updated, periods, size = tally.first()
-    if inserted or updated:
+    if inserted or updated or not table.exists:
         rows = _in_place_of_stored(table, changes, periods, size) if updated else changes
         last_key = table.version.last_key + inserted if spec.surrogate else 0
         table.write(rows, load_ts, replacing=periods, last_key=last_key)
-    table.create()
     return LoadResult(inserted, updated)
 
 

@@ -192,7 +192,7 @@ DAILY_HOURS_BALANCE = statement(
 
 ROUTE_DAY_COUNTS = statement(f"""
     SELECT * EXCLUDE (otp_percentage)
-    FROM (SELECT route_id, {date_key("flight_date")} AS date_key, {punctuality()}
+    FROM (SELECT route_id, {date_key("flight_date")} AS date_key, {punctuality("BIGINT")}
           FROM current_flights GROUP BY route_id, flight_date)""")
 
 ROUTE_ON_TIME_SHARES = statement(f"""

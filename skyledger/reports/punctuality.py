@@ -16,6 +16,7 @@ from skyledger.functions.measures import (
     percentage,
     punctuality,
     summed_tallies,
+    total,
 )
 from skyledger.functions.temporal import fiscal_period
 from skyledger.operators.dedup import top_rows
@@ -44,9 +45,10 @@ def punctuality_rollup(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     quarters = lookup(quarters, airlines, {"carrier_code": "airline_code"}, ["alliance"])
     grain = ["alliance", "carrier_code", "fiscal_year", "fiscal_quarter"]
     levels = {"QUARTER": grain, "CARRIER": grain[:2], "ALLIANCE": grain[:1]}
-    level = F.coalesce(*[F.when(F.grouping(by[-1]) == 0, name) for name, by in levels.items()], F.lit("TOTAL"))
-    rolled = quarters.groupingSets([*levels.values(), []], *grain)
-    rolled = rolled.agg(level.alias("level"), *[F.sum(name).alias(name) for name in TALLIES])
+    level = F.coalesce(*[F.when(F.grouping(by[-1]) == 0, name) for name, by in levels.items()])
+    sums = [total(name).alias(name) for name in TALLIES]
+    rolled = quarters.groupingSets(list(levels.values()), *grain).agg(level.alias("level"), *sums)
+    rolled = rolled.unionByName(quarters.agg(F.lit("TOTAL").alias("level"), *sums), allowMissingColumns=True)
     return rolled.select("level", *grain, "flight_count", "delay_count", "cancel_count", *named(punctuality(12)))
 
 
