@@ -102,9 +102,7 @@ def _purge(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of many loads, and list the folders that can then be expired."""
-    warehouse = _warehouse(options)
-    for name in options.tables:
-        table = warehouse.table(TABLES[name])
+    for table in _warehouse(options).stored_tables():
         compact(table)
         for folder in table.unused_folders():
             print(folder)
@@ -114,7 +112,9 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in <landing>/<feed name>."""
     warehouse = _warehouse(options, Period[options.period.upper()])
     job = STREAMS[options.job](warehouse)
-    streams = {name: stream_feed(warehouse.spark, name, f"{options.landing}/{name}", options.batch_bytes) for name in job.feeds}
+    streams = {
+        name: stream_feed(warehouse.spark, name, f"{options.landing}/{name}", options.batch_bytes) for name in job.feeds
+    }
     start_stream(job, streams, options.checkpoint, options.interval).awaitTermination()
 
 
@@ -155,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     load_flights.add_argument("--match", choices=[match.value for match in Match], default=Match.FLIGHT.value)
     load_flights.add_argument("--quarantine-invalid", action="store_true", help="set invalid rows aside, do not fail")
 
-    check, compact_tables = command(_check, "warehouse"), command(_compact, "warehouse")
+    check = command(_check, "warehouse")
+    command(_compact, "warehouse")
     command(_purge, "warehouse").add_argument("--before", type=date.fromisoformat, required=True)
 
     stream = command(_stream, "landing", "warehouse", "checkpoint")
@@ -170,10 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_queries)
 
     for creating in (create, stream):
-        creating.add_argument("--period", choices=["month", "day"], default="month", help="partition span of new tables")
+        creating.add_argument("--period", choices=["month", "day"], default="month", help="span of a partition")
     for loading in (load, load_flights):
         loading.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="UTC; by default now")
         loading.add_argument("--audit-table", default=DEFAULT_AUDIT_TABLE)
-    for selecting, default in ((load, TABLES), (compact_tables, TABLES), (check, [spec.name for spec in gold.TABLES])):
+    for selecting, default in ((load, TABLES), (check, [spec.name for spec in gold.TABLES])):
         selecting.add_argument("--tables", nargs="+", choices=TABLES, default=list(default), metavar="TABLE")
     return parser

@@ -1,4 +1,4 @@
-"""Aggregate expressions. Ratios are divided as decimals, because doubles round ties wrongly."""
+"""Aggregate expressions. Ratios are divided as decimals, because doubles cannot hold exact ties."""
 
 from __future__ import annotations
 

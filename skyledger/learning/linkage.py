@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +23,33 @@ def match_ambiguous_history(history: DataFrame, flights: DataFrame) -> DataFrame
     """One row per archive record that has several candidate flights, with the most likely of them.
 
     No flight is given to two records. The strongest evidence chooses first, and `match_basis` says which:
-    EXACT where cancellation and delay are equal, NEAREST for the closest delay with equal cancellation, and
-    REMAINING where what is left is paired in order of delay. It is NONE once the flights have run out.
+    EXACT where cancellation and delay are equal, NEAREST for the closest delay, CANCELLATION where only that
+    is known to agree, and REMAINING for what is left. It is NONE once the flights have run out.
     Candidates are ranked and swept, never paired with each other, so a service may have any number.
     """
-    entries = _ambiguous_entries(history, flights)
-    exact = materialize(_pair_by_rank(entries, [*_GROUP, *_EVIDENCE], ["id"]).dropna(subset=["record", "flight"]))
-    entries = materialize(_unpaired(entries, exact))
-    nearest = materialize(_pair_nearest(entries))
-    remaining = _pair_by_rank(_unpaired(entries, nearest), _GROUP, [*_EVIDENCE, "id"]).dropna(subset=["record"])
-
-    def described(pairs: DataFrame, basis: str) -> DataFrame:
-        return pairs.select(
-            F.col("record.id").alias("history_id"),
-            F.col("flight.id").alias("flight_id"),
-            *_GROUP,
-            F.when(F.isnull("flight"), "NONE").otherwise(basis).alias("match_basis"),
-            (F.col("record.delay_minutes").cast("bigint") - F.col("flight.delay_minutes")).alias("delay_difference"),
-            (F.col("record.cancelled_flag") == F.col("flight.cancelled_flag")).alias("cancellation_agrees"),
-        )
-
-    return described(exact, "EXACT").union(described(nearest, "NEAREST")).union(described(remaining, "REMAINING"))
+    passes = {
+        "EXACT": partial(_pair_by_rank, equal=_EVIDENCE),
+        "NEAREST": _pair_nearest,
+        "CANCELLATION": partial(_pair_by_rank, equal=["cancelled_flag"]),
+    }
+    entries, links = _ambiguous_entries(history, flights), []
+    for basis, pair in passes.items():
+        pairs = materialize(pair(entries).dropna(subset=["record", "flight"]))
+        links.append(_described(pairs, basis))
+        entries = materialize(_unpaired(entries, pairs))
+    links.append(_described(_pair_by_rank(entries, equal=[]).dropna(subset=["record"]), "REMAINING"))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _described(pairs: DataFrame, basis: str) -> DataFrame:
+    return pairs.select(
+        F.col("record.id").alias("history_id"),
+        F.col("flight.id").alias("flight_id"),
+        *_GROUP,
+        F.when(F.isnull("flight"), "NONE").otherwise(basis).alias("match_basis"),
+        (F.col("record.delay_minutes").cast("bigint") - F.col("flight.delay_minutes")).alias("delay_difference"),
+        (F.col("record.cancelled_flag") == F.col("flight.cancelled_flag")).alias("cancellation_agrees"),
+    )
 
 
 def _ambiguous_entries(history: DataFrame, flights: DataFrame) -> DataFrame:
@@ -62,9 +69,13 @@ def _ambiguous_entries(history: DataFrame, flights: DataFrame) -> DataFrame:
     return materialize(lookup(entries, ambiguous, SERVICE, ["candidate_count"], how="inner"))
 
 
-def _pair_by_rank(entries: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Put each group's k-th `record` beside its k-th `flight`; the shorter side is filled with nulls."""
-    ranked = running(entries, [*group, "is_flight"], order, sums={"rank": F.lit(1)})
+def _pair_by_rank(entries: DataFrame, equal: Sequence[str]) -> DataFrame:
+    """Among a service's entries with `equal` evidence, put the k-th `record` by delay beside the k-th `flight`.
+
+    The shorter side is filled with nulls.
+    """
+    group = [*_GROUP, *equal]
+    ranked = running(entries, [*group, "is_flight"], ["delay_minutes", "id"], sums={"rank": F.lit(1)})
     entry, is_flight = F.struct(*_ENTRY), F.col("is_flight")
     return ranked.groupBy(*group, "rank").agg(
         F.max(F.when(~is_flight, entry)).alias("record"), F.max(F.when(is_flight, entry)).alias("flight")

@@ -141,14 +141,14 @@ def contract_violations(raw: DataFrame, rules: Mapping[str, ColumnRule]) -> Data
     present = [name for name in rules if name in raw.columns]
 
     def findings(name: str) -> Column:
-        value, rule, never = F.col(name), rules[name] if name in present else ColumnRule(), F.lit(False)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name not in present).alias("column_missing"),
-            F.count_if(value.isNull() if rule.required else never).alias("null_violations"),
-            F.count_if(F.length(value) > rule.length if rule.length else never).alias("length_violations"),
-            F.count_if(value.isNotNull() & rule.parse(value).isNull() if rule.parse else never).alias("type_violations"),
-        )
+        value, rule = F.col(name), rules[name] if name in present else ColumnRule()
+        broken = {
+            "null_violations": value.isNull() if rule.required else False,
+            "length_violations": F.length(value) > rule.length if rule.length else False,
+            "type_violations": value.isNotNull() & rule.parse(value).isNull() if rule.parse else False,
+        }
+        counts = [F.count_if(F.lit(condition)).alias(kind) for kind, condition in broken.items()]
+        return F.struct(F.lit(name).alias("column_name"), F.lit(name not in present).alias("column_missing"), *counts)
 
     cleaned = raw.select(*[clean_text(F.col(name).cast("string")).alias(name) for name in present])
     return cleaned.agg(F.array(*map(findings, rules)).alias("findings")).select(F.inline("findings"))

@@ -21,12 +21,12 @@ def apply_mapping(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFra
 
 def apply_defaults(df: DataFrame, spec: TableSpec, load_ts: datetime) -> DataFrame:
     """Add the declared columns that `df` omits, with their default or null. Explicit nulls stay."""
+
+    def default(column: ColumnSpec) -> Column:
+        return instant(load_ts) if column.default is Default.LOAD_TIME else F.lit(column.default).cast(column.type)
+
     present = set(df.columns)
-    omitted = {
-        column.name: instant(load_ts) if column.default is Default.LOAD_TIME else F.lit(column.default).cast(column.type)
-        for column in spec.columns
-        if column.name not in present
-    }
+    omitted = {column.name: default(column) for column in spec.columns if column.name not in present}
     return df.withColumns(omitted) if omitted else df
 
 

@@ -1,35 +1,41 @@
-"""Dense surrogate keys without passing the table through one task."""
+"""Dense surrogate keys without passing the table through one task.
+
+Rows are range-partitioned into even slices and numbered within each; a slice then adds the count of the
+slices before it. Only those counts are collected, one per partition. If the order is unique, the keys do not
+depend on how the input was laid out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.ordered import SLICE
 from skyledger.session import materialize
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
-    """Number the rows whose `key` is null or absent from `after + 1`, in the order of `order_by`.
+def slice_for_numbering(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Prepare to number, in the order of `order_by`, the rows whose `key` is null or absent.
 
-    Rows are range-partitioned into even slices and numbered within each; a slice then adds the count of
-    the slices before it. Only those counts are collected, one per partition. The slices are checkpointed
-    because their bounds come from a sample: recomputing them after a lost executor could move rows.
-    If `order_by` is unique, the keys do not depend on how the input was laid out.
+    The slices are checkpointed because their bounds come from a sample: recomputing them after a lost
+    executor could move rows.
     """
     if key not in df.columns:
         df = df.withColumn(key, F.lit(None).cast("bigint"))
-    is_new = F.col(key).isNull()
-    place = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
-    sliced = materialize(df.repartitionByRange(*order_by).sortWithinPartitions(~is_new, *order_by).withColumns(place))
+    place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(F.isnotnull(key), *order_by)
+    return materialize(ordered.withColumns(place))
+
 
-    sizes = dict(sliced.where(is_new).groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
+def number_slices(sliced: DataFrame, key: str, new_rows: Mapping[int, int], after: int) -> DataFrame:
+    """Give out the keys from `after + 1` on. `new_rows` counts each slice's rows that lack one."""
+    starts = accumulate((new_rows.get(number, 0) for number in range(max(new_rows, default=0))), initial=after + 1)
     first_keys = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    numbered = F.coalesce(F.col(key), F.get(first_keys, F.col("_slice")) + F.col("_position"))
-    return sliced.withColumn(key, numbered).drop(*place)
+    numbered = F.coalesce(F.col(key), F.get(first_keys, F.col(SLICE)) + F.col("_position"))
+    return sliced.withColumn(key, numbered).drop(SLICE, "_position")

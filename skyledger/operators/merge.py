@@ -26,13 +26,16 @@ def does(action: str) -> Column:
     return F.col(ACTION) == action
 
 
-def match_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def match_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), *, nulls_match: bool = False
+) -> DataFrame:
     """Label each source row INSERT or UPDATE, and give it the `carry` columns of the row it matches.
 
-    `keys` must be unique on both sides. Null key parts match each other.
+    `keys` must be unique on both sides. Ask for `nulls_match` only where a key can be null: it keeps Spark
+    from reusing the partitioning of a source that was just deduplicated by those keys.
     """
     stored = target.withColumn(ACTION, F.lit(UPDATE))
-    return lookup(source, stored, keys, [*carry, ACTION], nulls_match=True).fillna({ACTION: INSERT})
+    return lookup(source, stored, keys, [*carry, ACTION], nulls_match=nulls_match).fillna({ACTION: INSERT})
 
 
 def match_newer(
@@ -69,13 +72,13 @@ def match_with_fallback(
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The target's whole next state: matched rows overwritten, even with nulls, but for their `carry` columns."""
-    kept = unseen_rows(source, target, keys).withColumn(ACTION, F.lit(KEEP))
-    return kept.unionByName(match_rows(target, source, keys, carry), allowMissingColumns=True)
+    kept = lookup(target, source, keys, [], how="left_anti", nulls_match=True).withColumn(ACTION, F.lit(KEEP))
+    return kept.unionByName(match_rows(target, source, keys, carry, nulls_match=True), allowMissingColumns=True)
 
 
 def unseen_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target, where it is unique, does not hold yet."""
-    return lookup(source, target, keys, [], how="left_anti", nulls_match=True)
+    return lookup(source, target, keys, [], how="left_anti")
 
 
 def stamp_audit_columns(merged: DataFrame, load_ts: datetime, created: str, updated: str) -> DataFrame:

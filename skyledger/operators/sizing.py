@@ -52,4 +52,5 @@ def salted_lookup(df: DataFrame, other: DataFrame, key: str, spread_by: str, how
     salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return lookup(df.withColumn("_salt", salt), other.withColumn("_salt", copies), [key, "_salt"], how=how).drop("_salt")
+    joined = lookup(df.withColumn("_salt", salt), other.withColumn("_salt", copies), [key, "_salt"], how=how)
+    return joined.drop("_salt")

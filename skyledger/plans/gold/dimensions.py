@@ -46,7 +46,7 @@ def load_dimension(warehouse: Warehouse, dimension: TableSpec, records: DataFram
         rows = with_airport_keys(warehouse, valid) if dimension is gold.DIM_ROUTE else valid
         return upsert(warehouse.table(dimension), rows, load_ts)
 
-    return load_valid(records, merge)
+    return load_valid(dimension, records, merge)
 
 
 def aircraft_versions(states: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def load_dim_aircraft(warehouse: Warehouse, states: DataFrame, load_ts: datetime
         states = materialize(states)
         oldest, newest_stored = states.agg(F.min(START)).first()[0], stored.agg(F.max(START)).first()[0]
         if oldest and newest_stored and oldest < newest_stored:
-            raise ValidationError(f"Validation failed: a load of {oldest} is older than the versions of {newest_stored}")
+            raise ValidationError(f"A load of {oldest} is older than the versions of {newest_stored}")
     return store_changes(table, match_versions(stored, states, "tail_number", tracked, carry), load_ts)
 
 

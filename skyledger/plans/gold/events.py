@@ -43,7 +43,7 @@ def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) ->
 
 def load_event_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
     """Append the valid Silver events, and report the faulty ones left out."""
-    return load_valid(records, lambda valid: append_events(warehouse, valid, load_ts))
+    return load_valid(FACT, records, lambda valid: append_events(warehouse, valid, load_ts))
 
 
 def relink_late_events(warehouse: Warehouse) -> LoadResult:

@@ -11,7 +11,7 @@ from skyledger.functions.temporal import date_key
 from skyledger.model import gold
 from skyledger.operators.dedup import sole_rows
 from skyledger.operators.lookups import lookup, lookup_key
-from skyledger.plans.loads import LoadResult, delete_where, load_valid, update_rows, upsert
+from skyledger.plans.loads import LoadResult, age_out, load_valid, update_rows, upsert
 from skyledger.sources.warehouse import Warehouse
 
 FACT = gold.FACT_FLIGHT_HISTORY
@@ -34,21 +34,22 @@ def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def load_history_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
     """Upsert the valid Silver archive records, and report the faulty ones left out."""
-    return load_valid(records, lambda rows: upsert(warehouse.table(FACT), with_history_keys(warehouse, rows), load_ts))
+    table = warehouse.table(FACT)
+    return load_valid(FACT, records, lambda valid: upsert(table, with_history_keys(warehouse, valid), load_ts))
 
 
 def purge_flights(warehouse: Warehouse, before: date) -> LoadResult:
-    """Age the flights dated before `before` out of the flight fact.
+    """Age the flights dated before `before` out of the flight fact; later loads do not bring them back.
 
     The archive and event rows that point at them are kept and unlinked first, so a purge that stops
     halfway leaves no dangling key and can simply be run again.
     """
     flights = warehouse.table(gold.FACT_FLIGHT_OPERATIONS)
-    is_aged = F.col("date_key") < date_key(F.lit(before))
-    aged = flights.read().where(is_aged)
-    unlinked = 0
+    kept_from = int(f"{before:%Y%m%d}")
+    aged = flights.read().where(F.col("date_key") < kept_from)
+    unlinked = LoadResult()
     for child in map(warehouse.table, (FACT, gold.FACT_FLIGHT_EVENTS)):
         if child.periods:
             linked = lookup(child.read().where(F.isnotnull("flight_key")), aged, ["flight_key"], [], how="left_semi")
-            unlinked += update_rows(child, linked.withColumn("flight_key", F.lit(None).cast("bigint"))).rows_updated
-    return LoadResult(rows_updated=unlinked, rows_deleted=delete_where(flights, is_aged).rows_deleted)
+            unlinked += update_rows(child, linked.withColumn("flight_key", F.lit(None).cast("bigint")))
+    return unlinked + age_out(flights, kept_from)

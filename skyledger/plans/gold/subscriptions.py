@@ -11,6 +11,8 @@ from skyledger.operators.lookups import lookup_key
 from skyledger.plans.loads import LoadResult, load_valid, upsert
 from skyledger.sources.warehouse import Warehouse
 
+FACT = gold.FACT_PRODUCT_SUBSCRIPTIONS
+
 
 def load_subscription_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
     """Upsert the valid Silver subscriptions, and report the faulty ones left out."""
@@ -18,6 +20,6 @@ def load_subscription_fact(warehouse: Warehouse, records: DataFrame, load_ts: da
     def merge(valid: DataFrame) -> LoadResult:
         rows = lookup_key(valid, warehouse.members(gold.DIM_CUSTOMER), ["customer_id"], "customer_key")
         rows = lookup_key(rows, warehouse.members(gold.DIM_DATA_PRODUCT), ["product_code"], "product_key")
-        return upsert(warehouse.table(gold.FACT_PRODUCT_SUBSCRIPTIONS), rows, load_ts)
+        return upsert(warehouse.table(FACT), rows, load_ts)
 
-    return load_valid(records, merge)
+    return load_valid(FACT, records, merge)

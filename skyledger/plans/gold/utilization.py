@@ -105,7 +105,8 @@ def aircraft_days(flights: DataFrame, orders: DataFrame) -> DataFrame:
     absent = {name: F.lit(None).cast(kind) for name, kind in effort.items() if name not in orders.columns}
 
     def on_day(df: DataFrame, day: str, *columns: str) -> DataFrame:
-        return df.dropna(subset=["tail_number", day]).select("tail_number", F.col(day).cast("date").alias("day"), *columns)
+        dated = df.select("tail_number", F.col(day).cast("date").alias("day"), *columns)
+        return dated.dropna(subset=["tail_number", "day"])
 
     parts = [
         on_day(flights, "flight_date", "flight_id", "block_hours", "delay_minutes", "source_system"),

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.model.spec import TableSpec
 from skyledger.operators.conform import apply_defaults, conform_types
-from skyledger.operators.keys import assign_surrogate_keys
+from skyledger.operators.keys import number_slices, slice_for_numbering
 from skyledger.operators.lookups import UNKNOWN_KEY, lookup
-from skyledger.operators.merge import ACTION, INSERT, match_rows, merge_counts, stamp_audit_columns, unseen_rows
+from skyledger.operators.merge import ACTION, INSERT, does, match_rows, merge_counts, stamp_audit_columns, unseen_rows
+from skyledger.operators.ordered import SLICE
 from skyledger.operators.quality import filter_invalid, filter_valid
 from skyledger.operators.sizing import key_bytes, keys_for_join, narrowed_to
 from skyledger.session import in_parallel, materialize
@@ -21,6 +24,8 @@ from skyledger.sources.tables import Table
 
 _STORED_PERIOD = "_stored_period"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -39,6 +44,17 @@ class LoadResult:
         return LoadResult(*map(add, astuple(self), astuple(other)))
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """Changes that are ready to write: `periods` holds the rows that they replace."""
+
+    rows: DataFrame
+    result: LoadResult
+    periods: set[str]
+    key_bytes: int
+    last_key: int
+
+
 def merge_target(
     table: Table, periods: Collection[str] | None = None, batch: DataFrame | None = None
 ) -> tuple[DataFrame, list[str]]:
@@ -60,20 +76,19 @@ def merge_target(
 def store_changes(table: Table, changes: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
     """Stamp, number and write the inserts and updates that matching against `merge_target` gave.
 
-    New keys follow the date and the business key, then `tie_break` where those are not unique.
+    New keys follow the date and the business key, then `tie_break` where those are not unique. Rows
+    of dates that have been aged out are not inserted again.
     """
     spec = table.spec
     if spec.stamps:
         changes = stamp_audit_columns(changes, load_ts, *spec.stamps)
-    changes = changes.drop(*set(changes.columns) - {*spec.names, ACTION, _STORED_PERIOD})
-    changes = _numbered(table, changes, tie_break) if spec.surrogate else materialize(changes)
-    tally = changes.agg(*merge_counts(), F.collect_set(_STORED_PERIOD), key_bytes(spec.primary_key))
-    inserted, updated, periods, size = tally.first()
-    if inserted or updated or not table.exists:
-        rows = _in_place_of_stored(table, changes, periods, size) if updated else changes
-        last_key = table.version.last_key + inserted if spec.surrogate else 0
-        table.write(rows, load_ts, replacing=periods, last_key=last_key)
-    return LoadResult(inserted, updated)
+    if table.version.kept_from is not None:
+        changes = changes.where(~does(INSERT) | (table.date_column() >= table.version.kept_from))
+    staged = _stage(table, changes, tie_break)
+    if staged.result.rows_affected or not table.exists:
+        rows = _in_place_of_stored(table, staged.rows, staged.periods, staged.key_bytes)
+        table.write(rows, load_ts, replacing=staged.periods, last_key=staged.last_key)
+    return staged.result
 
 
 def upsert(table: Table, source: DataFrame, load_ts: datetime, keys: Sequence[str] | None = None) -> LoadResult:
@@ -105,8 +120,8 @@ def upsert_changed(
 
 def insert_rows(table: Table, rows: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
     """Insert rows that are known to be new. No stored file is read or rewritten."""
-    as_inserts = {ACTION: F.lit(INSERT), _STORED_PERIOD: F.lit(None).cast("string")}
-    return store_changes(table, _attributes(table, rows, load_ts).withColumns(as_inserts), load_ts, tie_break)
+    inserts = _attributes(table, rows, load_ts).withColumn(ACTION, F.lit(INSERT))
+    return store_changes(table, inserts, load_ts, tie_break)
 
 
 def append_new(table: Table, source: DataFrame, load_ts: datetime) -> LoadResult:
@@ -127,11 +142,12 @@ def refresh_dates(
     is_rerun = F.lit(True) if date_keys is None else F.col(spec.dated_by).isin(list(date_keys))
     stored = table.read(periods)
     fresh = _attributes(table, fresh.where(is_rerun), load_ts)
-    changes = _numbered(table, match_rows(stored.where(is_rerun), fresh, spec.key, [spec.surrogate]))
-    inserted, updated = changes.agg(*merge_counts()).first()
-    rows = stored.where(~is_rerun).unionByName(conform_types(apply_defaults(changes, spec, load_ts), spec))
-    table.write(rows, load_ts, replacing=periods, last_key=table.version.last_key + inserted)
-    return LoadResult(inserted, updated, stored.where(is_rerun).count() - updated)
+    replaced = stored.where(is_rerun)
+    staged = _stage(table, match_rows(replaced, fresh, spec.key, [spec.surrogate], nulls_match=True))
+    rows = stored.where(~is_rerun).unionByName(apply_defaults(staged.rows, spec, load_ts).drop(ACTION))
+    table.write(rows, load_ts, replacing=periods, last_key=staged.last_key)
+    vanished = replaced.count() - staged.result.rows_updated if periods else 0
+    return staged.result + LoadResult(rows_deleted=vanished)
 
 
 def update_rows(table: Table, rows: DataFrame) -> LoadResult:
@@ -144,11 +160,13 @@ def update_rows(table: Table, rows: DataFrame) -> LoadResult:
     return LoadResult(rows_updated=updated)
 
 
-def delete_where(table: Table, condition: Column) -> LoadResult:
-    """Publish the table without the rows that meet `condition`. Their keys are never given out again."""
-    deleted, periods = table.read().where(condition).agg(F.count("*"), F.collect_set(table.period_column())).first()
+def age_out(table: Table, kept_from: int) -> LoadResult:
+    """Publish the table without its rows dated before a yyyyMMdd key. Their keys are never given out again."""
+    is_kept = table.date_column() >= kept_from
+    deleted, periods = table.read().where(~is_kept).agg(F.count("*"), F.collect_set(table.period_column())).first()
     if deleted:
-        table.write(table.read(periods).where(~condition | condition.isNull()), replacing=periods)
+        horizon = max(kept_from, table.version.kept_from or 0)
+        table.write(table.read(periods).where(is_kept), replacing=periods, kept_from=horizon)
     return LoadResult(rows_deleted=deleted)
 
 
@@ -170,7 +188,7 @@ def fold_into(
         periods = table.periods_of_dates(dates)
         stored, arrived = table.read(periods), keys_for_join(incoming, key, size)
         met, others = (lookup(stored, arrived, key, how=how, nulls_match=True) for how in ("left_semi", "left_anti"))
-        table.write(others.unionByName(combine(met.unionByName(incoming))), replacing=periods, batch=batch)
+        table.write(others.unionByName(combine(met.unionByName(incoming))), replacing=periods, last_batch=batch)
     return set(dates)
 
 
@@ -178,21 +196,22 @@ def compact(table: Table) -> None:
     """Rewrite the partitions that several loads have added to into files of an even size."""
     periods = [period for period, folders in table.version.folders.items() if len(folders) > 1]
     if periods:
-        by_date = [table.spec.dated_by] if table.spec.dated_by else []
-        order = [*by_date, *table.spec.key] or table.spec.names
-        table.write(table.read(periods).repartitionByRange(*order), replacing=periods)
+        table.write(table.read(periods).hint("rebalance", *filter(None, [table.spec.dated_by])), replacing=periods)
 
 
-def load_valid(records: DataFrame, load: Callable[[DataFrame], LoadResult]) -> LoadResult:
+def load_valid(target: TableSpec, records: DataFrame, load: Callable[[DataFrame], LoadResult]) -> LoadResult:
     """Run `load` on the valid Silver records, and report how many faulty ones that left out."""
     result, faulty = in_parallel(
         records.sparkSession, lambda: load(filter_valid(records)), filter_invalid(records).count
     )
+    logger.info("%d faulty record(s) were left out of %s", faulty, target.qualified_name)
     return result + LoadResult(rows_left_out=faulty)
 
 
 def _in_place_of_stored(table: Table, rows: DataFrame, periods: Collection[str], size: int) -> DataFrame:
     """`rows`, and the stored rows of `periods` that they do not replace; `size` is that of their keys."""
+    if not periods:
+        return rows
     key = table.spec.primary_key
     kept = lookup(table.read(periods), keys_for_join(rows, key, size), key, how="left_anti")
     return kept.unionByName(rows, allowMissingColumns=True)
@@ -202,8 +221,25 @@ def _attributes(table: Table, source: DataFrame, load_ts: datetime) -> DataFrame
     return apply_defaults(source, table.spec, load_ts).select(*table.spec.attributes)
 
 
-def _numbered(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Leading with the date makes the one range shuffle also cluster the rows for a partitioned write."""
-    spec = table.spec
-    order = list(dict.fromkeys(name for name in (spec.dated_by, *spec.key, *tie_break) if name))
-    return assign_surrogate_keys(changes, spec.surrogate, order, table.version.last_key)
+def _stage(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> _Staged:
+    """Checkpoint matched rows, tally them in one pass and number the new ones.
+
+    Leading with the date makes the one range shuffle also cluster the rows for a partitioned write.
+    """
+    spec, last_key = table.spec, table.version.last_key
+    period = F.col(_STORED_PERIOD) if _STORED_PERIOD in changes.columns else F.lit(None).cast("string")
+    rows = changes.drop(*set(changes.columns) - {*spec.names, ACTION, _STORED_PERIOD})
+    if spec.surrogate:
+        order = dict.fromkeys(filter(None, (spec.dated_by, *spec.key, *tie_break)))
+        rows = slice_for_numbering(rows, spec.surrogate, list(order))
+    else:
+        rows = materialize(rows).withColumn(SLICE, F.lit(0))
+
+    measures = [*merge_counts(), F.collect_set(period).alias("periods"), key_bytes(spec.primary_key).alias("size")]
+    slices = rows.groupBy(F.col(SLICE).alias("number")).agg(*measures).collect()
+    result = sum((LoadResult(part.rows_inserted, part.rows_updated) for part in slices), LoadResult())
+    if spec.surrogate:
+        rows = number_slices(rows, spec.surrogate, {part.number: part.rows_inserted for part in slices}, last_key)
+        last_key += result.rows_inserted
+    periods = {name for part in slices for name in part.periods}
+    return _Staged(rows.drop(SLICE), result, periods, sum(part.size for part in slices), last_key)

@@ -218,14 +218,21 @@ def slv_flight_operations(
         scheduled = materialize(schedule.records())
         tracks = resolve_flight_identity(tracking.complete_rows(), airlines, scheduled)
         legs = join_flight_sources(scheduled, pivot_oooi(movements), pivot_tracks(tracks))
-
-        rivals = lookup(schedule.complete_rows(), scheduled, ["flight_id"], {"kept_route_id": "route_id"})
-        actuals = {MOVEMENTS: movements.complete_rows(), TRACKING: tracks}
         rejects = [
             *[feed.rejects() for feed in (schedule, movements, tracking)],
-            as_rejects(rivals.where(F.col("route_id") != F.col("kept_route_id")), SCHEDULE, "displaced by another route"),
-            *[as_rejects(unseen_rows(scheduled, rows, ["flight_id"]), feed, "no scheduled leg") for feed, rows in actuals.items()],
+            _displaced(schedule, scheduled),
+            _unscheduled(MOVEMENTS, movements.complete_rows(), scheduled),
+            _unscheduled(TRACKING, tracks, scheduled),
         ]
         return validate_flight_codes(legs, airlines, airports), reduce(DataFrame.unionByName, rejects)
 
     return Consolidation(lambda: records_and_rejects()[0], records_and_rejects)
+
+
+def _displaced(schedule: TypedFeed, scheduled: DataFrame) -> DataFrame:
+    rivals = lookup(schedule.complete_rows(), scheduled, ["flight_id"], {"kept_route_id": "route_id"})
+    return as_rejects(rivals.where(F.col("route_id") != F.col("kept_route_id")), SCHEDULE, "displaced by another route")
+
+
+def _unscheduled(feed: str, actuals: DataFrame, scheduled: DataFrame) -> DataFrame:
+    return as_rejects(unseen_rows(scheduled, actuals, ["flight_id"]), feed, "no scheduled leg")

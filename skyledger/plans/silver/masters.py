@@ -100,8 +100,8 @@ def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
         "delivery_date": day("delivery_dt"),
         "retirement_date": day("retirement_dt"),
     }
-    rows = read_fields(registry, fields)
-    rows = lookup(rows, airline_aliases(airlines), {"operator_code": "alias"}, {"operator_airline_code": "airline_code"})
+    operators = airline_aliases(airlines).toDF("operator_code", "operator_airline_code")
+    rows = lookup(read_fields(registry, fields), operators, ["operator_code"])
     rows = dq_flag(rows, {"unlisted operator_code": F.isnotnull("operator_code") & F.isnull("operator_airline_code")})
     return TypedFeed(REGISTRY, rows, ["tail_number"], ["tail_number"])
 

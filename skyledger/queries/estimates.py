@@ -1,4 +1,4 @@
-"""Predictions, estimates and judgements. No SQL states these; their tests measure them on held-out rows."""
+"""Predictions, estimates, links and flags. No SQL states these; their tests measure them on held-out rows."""
 
 from __future__ import annotations
 

@@ -65,7 +65,8 @@ FACT_FLIGHT_OPERATIONS_BY_SCHEDULE_DATE = _merged_flights(
 )
 
 FACT_FLIGHT_EVENTS = statement(f"""
-    SELECT row_number() OVER (ORDER BY dw_updated_ts, event_timestamp::DATE, event_id) AS event_key, event_id, flight_id,
+    SELECT row_number() OVER (ORDER BY dw_updated_ts, event_timestamp::DATE, event_id) AS event_key,
+           event_id, flight_id,
            coalesce(if(dw_updated_ts = {FIRST_LOAD}, flight_id IN (SELECT flight_id FROM early_flights),
                        flight_id IN (SELECT flight_id FROM current_flights)), false) AS flight_linked,
            {EVENT_COLUMNS}, dw_updated_ts AS dw_created_ts, dw_updated_ts

@@ -101,7 +101,8 @@ RELINK_LATE_EVENTS = statement(
         SELECT flight_id, link_state, row_number() OVER (ORDER BY link_state, flight_date, flight_id) AS flight_key
         FROM (SELECT flight_id, flight_date, 'ON_LOAD' AS link_state FROM early_flights
               UNION ALL
-              SELECT flight_id, flight_date, 'RELINKED' FROM current_flights ANTI JOIN early_flights USING (flight_id))""",
+              SELECT flight_id, flight_date, 'RELINKED'
+              FROM current_flights ANTI JOIN early_flights USING (flight_id))""",
 )
 
 PURGE_AGED_FLIGHTS = statement(f"""

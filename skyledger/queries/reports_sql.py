@@ -44,7 +44,8 @@ ROUTE_ROLLING_PUNCTUALITY = statement(
     f"""
     SELECT d.route_id, d.flight_date, (sum(e.flown) FILTER ({_THIS_WEEK}))::BIGINT AS flights_7d,
            (sum(e.delayed) FILTER ({_THIS_WEEK}))::BIGINT AS delays_7d, {_week_share(_THIS_WEEK)} AS otp_7d,
-           {_week_share(f"NOT {_THIS_WEEK}")} AS otp_previous_7d, (otp_7d - otp_previous_7d)::DECIMAL(5, 2) AS otp_change
+           {_week_share(f"NOT {_THIS_WEEK}")} AS otp_previous_7d,
+           (otp_7d - otp_previous_7d)::DECIMAL(5, 2) AS otp_change
     FROM route_days d JOIN route_days e ON e.route_id = d.route_id AND d.flight_date - e.flight_date BETWEEN 0 AND 13
     GROUP BY d.route_id, d.flight_date""",
     route_days="""
@@ -279,7 +280,8 @@ EARLIEST_ARRIVAL_FROM_HUB = statement(
     WHERE airport_code <> (FROM hub)
     QUALIFY row_number() OVER (PARTITION BY flight_date, airport_code ORDER BY arrived, legs) = 1""",
     completed="""
-        FROM current_flights WHERE NOT cancelled_flag AND NOT diverted_flag AND actual_arrival_ts > actual_departure_ts""",
+        FROM current_flights
+        WHERE NOT cancelled_flag AND NOT diverted_flag AND actual_arrival_ts > actual_departure_ts""",
     hub="SELECT origin_airport_code FROM completed GROUP BY ALL ORDER BY count(*) DESC, origin_airport_code LIMIT 1",
     journeys="""
         WITH RECURSIVE reached(flight_date, airport_code, arrived, legs) AS (

@@ -7,7 +7,8 @@ _FLIGHT_DATES = "SELECT flight_date, count(*) AS row_count FROM current_flights
 
 def _airport_values(raw: str, derived: str = "") -> str:
     return sql.statement(f"""
-        SELECT *, (SELECT count(*) FROM current_flights WHERE origin_airport_code = airport_code) AS departures, {derived}
+        SELECT *, (SELECT count(*) FROM current_flights WHERE origin_airport_code = airport_code) AS departures,
+               {derived}
         FROM (SELECT DISTINCT coalesce({sql.code("iata_code")}, {sql.code("icao_code")}) AS airport_code, {raw}
               FROM (SELECT airport.* FROM brz_reference WHERE airport IS NOT NULL))""")
 

@@ -140,7 +140,7 @@ def _feed(
     """
     parsed = parsed or {}
     typed = [f"{value} AS {column}, {text(f'raw.{raw}')} AS raw_{column}" for column, (raw, value) in parsed.items()]
-    rules = {f"unreadable {raw}": f"raw_{column} IS NOT NULL AND {column} IS NULL" for column, (raw, _) in parsed.items()}
+    rules = {f"unreadable {raw}": f"raw_{to} IS NOT NULL AND {to} IS NULL" for to, (raw, _) in parsed.items()}
     reasons = ", ".join(f"CASE WHEN {broken} THEN '{label}' END" for label, broken in (rules | (faults or {})).items())
     complete = " AND ".join(f"{column} IS NOT NULL" for column in required.split())
     return {
@@ -323,7 +323,8 @@ STEPS = {
         "maintenance_id tail_number",
         [_read(text, "work_order_id"), _read(tail, "tail_number"), _read(code, "wo_type_cd", "station_code")],
         {"opened": _parsed(time, "open_ts"), "closed": _parsed(time, "close_ts")},
-        f"work_order_id AS maintenance_id, wo_type_cd AS maintenance_type, {hours('opened', 'closed')} AS downtime_hours,",
+        f"""work_order_id AS maintenance_id, wo_type_cd AS maintenance_type,
+            {hours("opened", "closed")} AS downtime_hours,""",
         {"closes before it opens": "closed < opened"},
     ),
     **_feed(
@@ -471,9 +472,10 @@ STEPS = {
         FROM valid_order WHERE opened < closed QUALIFY down_from < down_until""",
     "split_gaps": f"""
         SELECT *, {microseconds("gap_start", "gap_end")} - covered AS idle FROM (
-            SELECT g.*, (SELECT coalesce(sum({microseconds("greatest(gap_start, down_from)", "least(gap_end, down_until)")}), 0)
-                         FROM disjoint_downtime d
-                         WHERE d.tail_number = g.tail_number AND down_from < gap_end AND down_until > gap_start) AS covered
+            SELECT g.*, (
+                SELECT coalesce(sum({microseconds("greatest(gap_start, down_from)", "least(gap_end, down_until)")}), 0)
+                FROM disjoint_downtime d
+                WHERE d.tail_number = g.tail_number AND down_from < gap_end AND down_until > gap_start) AS covered
             FROM flight_gaps g)""",
     "tail_days": f"""
         SELECT *, {date_key("day")} AS date_key,

@@ -142,13 +142,15 @@ FLIGHT_COUNTRIES = statement("""
 
 FLIGHT_AIRCRAFT_VERSIONS = statement("""
     SELECT flight_id, f.tail_number, flight_date, effective_start_date, effective_end_date, operator_airline_code
-    FROM current_flights f ASOF LEFT JOIN aircraft_history a ON a.tail_number = f.tail_number AND flight_date >= since""")
+    FROM current_flights f
+    ASOF LEFT JOIN aircraft_history a ON a.tail_number = f.tail_number AND flight_date >= since""")
 
 FLIGHTS_ON_KNOWN_ROUTES = statement("""
     SELECT flight_id, route_id, coalesce(route_id IN (SELECT route_id FROM route_records), false) AS route_in_silver
     FROM current_flights""")
 
-_FLIGHT_KEYS = "SELECT flight_id, row_number() OVER (ORDER BY flight_date, flight_id) AS flight_key FROM current_flights"
+_FLIGHT_KEYS = """
+    SELECT flight_id, row_number() OVER (ORDER BY flight_date, flight_id) AS flight_key FROM current_flights"""
 
 EVENT_PARENT_FLIGHTS = statement(
     "SELECT event_id, flight_id, flight_key FROM valid_event LEFT JOIN flight_keys USING (flight_id)",
@@ -184,7 +186,9 @@ DAILY_MAINTENANCE_TOTALS = statement("""
     SELECT tail_number, day AS opened_on, maintenance_hours, total_labor_hours, total_parts_used, total_discrepancies
     FROM tail_days WHERE order_count > 0""")
 
-DAILY_GROUND_HOURS = statement("SELECT tail_number, day AS flight_date, ground_hours FROM tail_days WHERE gap_count > 0")
+DAILY_GROUND_HOURS = statement(
+    "SELECT tail_number, day AS flight_date, ground_hours FROM tail_days WHERE gap_count > 0"
+)
 
 DAILY_HOURS_BALANCE = statement(
     "SELECT tail_number, date_key, utilization_hours, maintenance_hours, ground_hours, available_hours FROM tail_days"

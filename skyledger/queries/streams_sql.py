@@ -36,8 +36,9 @@ STREAM_AIRCRAFT_VERSIONS = statement("""
     FROM aircraft_history""")
 
 STREAM_EVENT_BUS_TRAFFIC = statement("""
-    SELECT date_trunc('hour', event_timestamp) AS window_start, producer_system, consumer_system, count(*) AS deliveries,
-           sum(event_count)::BIGINT AS event_count, coalesce(sum(message_size_bytes), 0)::BIGINT AS total_bytes,
+    SELECT date_trunc('hour', event_timestamp) AS window_start, producer_system, consumer_system,
+           count(*) AS deliveries, sum(event_count)::BIGINT AS event_count,
+           coalesce(sum(message_size_bytes), 0)::BIGINT AS total_bytes,
            count(*) FILTER (ingested_ts > event_timestamp + INTERVAL 1 HOUR) AS late_deliveries
     FROM (SELECT DISTINCT * FROM event_rows WHERE complete AND dq_valid_flag) GROUP BY ALL""")
 

@@ -33,8 +33,8 @@ def airport_daily_movements(flights: DataFrame, holidays: DataFrame | None = Non
     """
 
     def movement(departs: bool, airport: str, at: Column, taxi: str) -> Column:
-        when = {"movement_date": at.cast("date"), "hour": F.hour(at)}
-        return F.struct(*named({"departs": F.lit(departs), "airport_code": F.col(airport), "taxi": F.col(taxi), **when}))
+        where = {"departs": F.lit(departs), "airport_code": F.col(airport), "taxi": F.col(taxi)}
+        return F.struct(*named({**where, "movement_date": at.cast("date"), "hour": F.hour(at)}))
 
     arrived = F.when(~F.col("diverted_flag"), F.col("actual_arrival_ts"))
     both = F.array(

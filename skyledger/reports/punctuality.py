@@ -71,10 +71,10 @@ def route_rolling_punctuality(flights: DataFrame) -> DataFrame:
 
 
 def worst_routes(flights: DataFrame, routes: DataFrame, count: int = 10, min_flights: int = 5) -> DataFrame:
-    """The least punctual routes of each region and month, among those flown often enough to judge."""
+    """The least punctual routes of each region and month, among those flown often enough to compare."""
     months = flights.groupBy("route_id", F.trunc("flight_date", "month").alias("month")).agg(*summed_tallies())
-    judged = months.where(F.col("flight_count") >= min_flights).withColumns(punctuality())
-    regional = lookup(judged, routes, ["route_id"], ["region"], how="inner")
+    frequent = months.where(F.col("flight_count") >= min_flights).withColumns(punctuality())
+    regional = lookup(frequent, routes, ["route_id"], ["region"], how="inner")
     order = [F.asc("otp_percentage"), F.desc("flight_count"), F.asc("route_id")]
     ranked = top_rows(regional, ["region", "month"], order, count, "route_rank")
     return ranked.select("region", "month", "route_rank", "route_id", "flight_count", "delay_count", "otp_percentage")

@@ -96,7 +96,7 @@ class Feeds:
         shares = Folder(self.spark, self.location).file_size(f"{name}.parquet") // _PARSING_SHARE_BYTES
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(name)
-        return rows.repartition(min(shares, cores), "ingest_seq") if 2 <= shares <= 4 * cores else rows
+        return rows.repartition(min(shares, cores)) if 2 <= shares <= 4 * cores else rows
 
 
 def stream_feed(spark: SparkSession, name: str, location: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -11,14 +11,14 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import date_key, utc_now, whole_division
-from skyledger.model.spec import TableSpec
+from skyledger.model.spec import ColumnSpec, TableSpec
 from skyledger.operators.conform import apply_defaults, conform_types, empty_rows
 from skyledger.sources.files import Folder
 
@@ -36,24 +36,44 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its folders per period, and what the next load must know."""
+    """One published state of a table: its layout, its folders per period, and marks for the next load.
 
+    The marks are the greatest surrogate key given out, the last stream batch taken in, and the key of the
+    first date that has not been aged out.
+    """
+
+    number: int
+    columns: dict[str, str]
+    dated_by: str | None
     period: int
-    number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_key: int = 0
     last_batch: str | None = None
+    kept_from: int | None = None
+
+    @classmethod
+    def empty(cls, spec: TableSpec, number: int = 0) -> Version:
+        return cls(number, {column.name: column.type for column in spec.columns}, spec.dated_by, int(spec.period))
 
 
 class Table:
     """A table as it stood when it was opened or last written through this object."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, check: PublishCheck | None = None):
+    def __init__(self, spark: SparkSession, layer: str, spec: TableSpec, check: PublishCheck | None = None):
         self.spark = spark
         self.spec = spec
-        self._folder = Folder(spark, location)
+        self._folder = Folder(spark, f"{layer}/{spec.name}")
         self._check = check
-        self.version = self._newest(Version(int(spec.period)))
+        self.version = _newest_version(self._folder) or Version.empty(spec)
+
+    @classmethod
+    def find(cls, spark: SparkSession, layer: str, name: str) -> Table | None:
+        """Open whatever table is stored under a name, by the layout that it was written with."""
+        version = _newest_version(Folder(spark, f"{layer}/{name}"))
+        if version is None:
+            return None
+        columns = tuple(ColumnSpec(*column) for column in version.columns.items())
+        return cls(spark, layer, TableSpec(layer, name, columns, dated_by=version.dated_by))
 
     @property
     def exists(self) -> bool:
@@ -69,7 +89,7 @@ class Table:
         return F.col(dated_by) if self.spec.column(dated_by).type == "int" else date_key(dated_by)
 
     def period_column(self) -> Column:
-        """The partition that a row belongs to. Like its dates, these are few enough to collect."""
+        """The partition that a row belongs to. The calendar keeps these few enough to collect."""
         if self.spec.dated_by is None:
             return F.lit(_UNDATED)
         return F.coalesce(whole_division(self.date_column(), self.version.period).cast("string"), F.lit(_UNDATED))
@@ -79,32 +99,26 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that was never written is empty."""
+        self._require_declared_columns()
         wanted = self.periods if periods is None else self.periods.intersection(periods)
         return self._scan([folder for period in sorted(wanted) for folder in self.version.folders[period]])
 
-    def create(self, replace: bool = False) -> None:
-        """Publish the table empty. An existing table keeps its rows unless `replace` is set."""
-        if replace or not self.exists:
+    def create(self, replace_existing: bool = False) -> None:
+        """Publish the table empty. An existing table keeps its rows unless `replace_existing` is set."""
+        if replace_existing or not self.exists:
             with _PUBLISHING:
-                self._publish(Version(int(self.spec.period), self.version.number + 1))
+                self._publish(Version.empty(self.spec, self.version.number + 1))
 
     def write(
-        self,
-        rows: DataFrame,
-        load_ts: datetime | None = None,
-        *,
-        replacing: Collection[str] = (),
-        last_key: int = 0,
-        batch: str | None = None,
+        self, rows: DataFrame, load_ts: datetime | None = None, *, replacing: Collection[str] = (), **marks: object
     ) -> None:
-        """Add `rows`, in place of the partitions named in `replacing`. Omitted columns take their defaults.
+        """Add `rows` in place of the partitions in `replacing`, and set the given `marks` of the version.
 
-        `last_key` is the greatest surrogate key given out, and `batch` names the stream batch being applied.
-        The write fails if another has been published since the table was opened.
+        Omitted columns take their defaults. The write fails if another was published since the table was opened.
         """
         written = self._write_files(rows, load_ts)
         with _PUBLISHING:
-            self._publish(self._next_version(written, replacing, last_key, batch))
+            self._publish(replace(self._next_version(written, replacing), **marks))
 
     def overwrite(self, rows: DataFrame, load_ts: datetime | None = None) -> None:
         self.write(rows, load_ts, replacing=self.periods)
@@ -113,7 +127,7 @@ class Table:
         """Append to a table that other loads of this application may be appending to as well."""
         written = self._write_files(rows, load_ts)
         with _PUBLISHING:
-            self.version = self._newest(self.version)
+            self.version = _newest_version(self._folder, self.version.number) or self.version
             self._publish(self._next_version(written))
 
     def unused_folders(self) -> list[str]:
@@ -122,12 +136,9 @@ class Table:
         found = [name for write in self._folder.names("data") for name in self._parts(f"data/{write}").values()]
         return [f"{self._folder.location}/{name}" for name in found if name not in used]
 
-    def _parts(self, write: str) -> dict[str, str]:
-        """The folder of each partition that one write made."""
-        if self.spec.dated_by is None:
-            return {_UNDATED: write}
-        parts = [part for part in self._folder.names(write) if part.startswith(f"{_PERIOD}=")]
-        return {part.removeprefix(f"{_PERIOD}="): f"{write}/{part}" for part in parts}
+    def _require_declared_columns(self) -> None:
+        if self.version.columns != Version.empty(self.spec).columns:
+            raise ValueError(f"{self.spec.qualified_name} is stored with other columns than are declared for it")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -135,6 +146,7 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(*[f"{self._folder.location}/{name}" for name in folders])
 
     def _write_files(self, rows: DataFrame, load_ts: datetime | None) -> dict[str, str]:
+        self._require_declared_columns()
         rows = conform_types(apply_defaults(rows, self.spec, load_ts or utc_now()), self.spec)
         name = f"data/{uuid.uuid4().hex}"
         location = f"{self._folder.location}/{name}"
@@ -147,13 +159,17 @@ class Table:
             self._check(self.spec, self._scan(list(written.values())))
         return written
 
-    def _next_version(
-        self, written: dict[str, str], replacing: Collection[str] = (), last_key: int = 0, batch: str | None = None
-    ) -> Version:
-        old = self.version
-        folders = {period: names for period, names in old.folders.items() if period not in replacing}
+    def _parts(self, write: str) -> dict[str, str]:
+        """The folder of each partition that one write made."""
+        if self.spec.dated_by is None:
+            return {_UNDATED: write}
+        parts = [part for part in self._folder.names(write) if part.startswith(f"{_PERIOD}=")]
+        return {part.removeprefix(f"{_PERIOD}="): f"{write}/{part}" for part in parts}
+
+    def _next_version(self, written: dict[str, str], replacing: Collection[str] = ()) -> Version:
+        folders = {period: names for period, names in self.version.folders.items() if period not in replacing}
         folders |= {period: [*folders.get(period, []), name] for period, name in written.items()}
-        return Version(old.period, old.number + 1, folders, max(old.last_key, last_key), batch or old.last_batch)
+        return replace(self.version, number=self.version.number + 1, folders=folders)
 
     def _publish(self, version: Version) -> None:
         try:
@@ -162,16 +178,17 @@ class Table:
             raise ConcurrentWriteError(f"{self.spec.qualified_name} was written by another load") from error
         self.version = version
 
-    def _newest(self, known: Version) -> Version:
-        """Versions are numbered without gaps, so doubling steps find the last without listing them all."""
-        number, step = known.number, 1
-        while step:
-            if self._folder.has(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return known if number == known.number else Version(**json.loads(self._folder.read_text(_version_file(number))))
-
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
+
+
+def _newest_version(folder: Folder, known: int = 0) -> Version | None:
+    """Versions are numbered without gaps, so doubling steps find the last without listing them all."""
+    number, step = known, 1
+    while step:
+        if folder.has(_version_file(number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return Version(**json.loads(folder.read_text(_version_file(number)))) if number else None

@@ -52,7 +52,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         if self.period is not None and spec.period is Period.MONTH:
             spec = replace(spec, period=self.period)
-        return Table(self.spark, f"{getattr(self, spec.layer)}/{spec.name}", spec, self.before_publish)
+        return Table(self.spark, getattr(self, spec.layer), spec, self.before_publish)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -65,6 +65,12 @@ class Warehouse:
         """Create the 26 tables. Existing ones are emptied only if `replace_existing` is set."""
         in_parallel(self.spark, *[partial(self.table(spec).create, replace_existing) for spec in TABLES.values()])
 
+    def stored_tables(self) -> list[Table]:
+        """Every table in the two layers, with the audit log, the quarantines and the streams' own tables."""
+        layers = dict.fromkeys((self.silver, self.gold))
+        found = [Table.find(self.spark, layer, name) for layer in layers for name in Folder(self.spark, layer).names()]
+        return [table for table in found if table]
+
     def inventory(self) -> DataFrame:
         """The stored tables with their rows, and how many of those are flagged invalid, counted from storage."""
         tables = [table for table in map(self.table, TABLES.values()) if table.exists]
@@ -86,7 +92,7 @@ def _counted(table: Table) -> DataFrame:
 def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     """Read a table by name from a folder chosen at run time: a warehouse layer or a folder of inputs."""
     name = name.lower()
-    if name in TABLES and (table := Table(spark, f"{layer}/{name}", TABLES[name])).exists:
+    if table := Table.find(spark, layer, name):
         return table.read()
     if name in SCHEMAS and Folder(spark, layer).has(f"{name}.parquet"):
         return Feeds(spark, layer).read(name)

@@ -47,7 +47,7 @@ class AircraftVersionStream:
         states, history = self.warehouse.table(REGISTRY_STATES), self.warehouse.table(AIRCRAFT_HISTORY)
         arrived = materialize(aircraft_states(slv_aircraft(registry, self.warehouse.read(silver.AIRLINE))))
         if states.version.last_batch != batch:
-            states.write(arrived, batch=batch)
+            states.write(arrived, last_batch=batch)
         known = dedup_latest(matching(states.read(), arrived, ["tail_number"]), _TAIL_DAY, ARRIVAL_ORDER)
         rebuilt = aircraft_versions(known).select(*AIRCRAFT_HISTORY.names)
         history.overwrite(not_matching(history.read(), arrived, ["tail_number"]).unionByName(rebuilt))

@@ -142,7 +142,7 @@ class MessageBurstStream:
             periods = table.read().where(may_grow).agg(F.collect_set(table.period_column())).first()[0]
             stored = table.read(periods)
             grown = self._join_bursts(stored.where(may_grow).unionByName(slots))
-            table.write(stored.where(~may_grow).unionByName(grown), replacing=periods, batch=batch)
+            table.write(stored.where(~may_grow).unionByName(grown), replacing=periods, last_batch=batch)
 
         _count_once(self.warehouse, BURSTS, batch, keyed, count)
 

@@ -72,4 +72,5 @@ def _cut_into_deliveries(rows: DataFrame, order_by: str, deliveries: int, locati
     bounds = rows.agg(F.percentile_approx(order_by, shares, 100)).scalar()
     passed = [(F.col(order_by) > F.col("_bounds")[number]).cast("int") for number in range(deliveries - 1)]
     numbered = rows.withColumn("_bounds", bounds).withColumn("delivery", sum(passed, F.lit(0)))
-    numbered.drop("_bounds").write.partitionBy("delivery").parquet(location)
+    # Small row groups let Spark split a delivery's files evenly over its tasks.
+    numbered.drop("_bounds").write.option("parquet.block.size", 4 << 20).partitionBy("delivery").parquet(location)

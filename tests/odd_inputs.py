@@ -254,13 +254,16 @@ class _Maker:
             "data_source": self.word(),
         }
 
+    def schedule_id(self) -> str:
+        return self.pick(["S", ""]) if self.chance(0.1) else f"S{self.random.randrange(400)}"
+
     def revision(self) -> dict:
         carrier, number, day = self.pick([*CARRIERS, "aa"]), self.flight_number(), self.pick(DAYS)
         origin, destination = self.pick([*AIRPORTS, ""]), self.pick(AIRPORTS[::-1])
         departure = self.time(day) + timedelta(microseconds=self.pick([0, 0, 0, 0, 1, 999_999]))
         return {
             "flight_id": hashlib.md5(f"{carrier}:{number}:{day}".encode()).hexdigest(),
-            "schedule_id": self.maybe(self.pick(["S", ""]) if self.chance(0.1) else f"S{self.random.randrange(400)}", 0.4),
+            "schedule_id": self.maybe(self.schedule_id(), 0.4),
             "carrier_code": carrier,
             "flight_number": number,
             "tail_number": self.maybe(self.pick([*TAILS, "", "n1"])),
@@ -287,7 +290,10 @@ class _Maker:
 
     def rows(self, make: Callable[[], dict], count: int) -> list[dict]:
         numbers = self.random.sample(range(10 * count), count)
-        rows = [{"ingest_seq": n, "ingested_ts": self.time(), "source_system": self.word() or "", **make()} for n in numbers]
+        rows = [
+            {"ingest_seq": number, "ingested_ts": self.time(), "source_system": self.word() or "", **make()}
+            for number in numbers
+        ]
         rows += [row for row in rows if self.chance(0.05)] + rows[:1] * (count // 4)
         self.random.shuffle(rows)
         return rows

@@ -27,8 +27,9 @@ def area_under_curve(outcomes) -> float:
     return sum(wins) / len(wins) / len(negatives)
 
 
-def held_out(result, actual: str, estimate: str) -> np.ndarray:
-    return np.array(result.where("role = 'HELD_OUT'").select(F.col(actual).cast("double"), estimate).collect()).T
+def held_out(result, measure: str) -> np.ndarray:
+    pairs = result.where("role = 'HELD_OUT'").select(F.col(measure).cast("double"), f"estimated_{measure}")
+    return np.array(pairs.collect()).T
 
 
 def training_mean(inputs: str, select: str) -> float:
@@ -43,13 +44,13 @@ def test_delay_predictions_rank_and_are_calibrated(spark, large_inputs):
 
 
 def test_block_hour_estimates_beat_the_mean(spark, large_inputs):
-    actual, estimate = held_out(estimates.estimate_block_hours(spark, large_inputs), "block_hours", "estimated_block_hours")
+    actual, estimate = held_out(estimates.estimate_block_hours(spark, large_inputs), "block_hours")
     mean = training_mean(large_inputs, "SELECT avg(block_hours) FROM current_flights WHERE flight_date < '2024-04-01'")
     assert np.abs(estimate - actual).mean() <= 0.2 * np.abs(mean - actual).mean()
 
 
 def test_load_factor_estimates_beat_the_mean(spark, large_inputs):
-    actual, estimate = held_out(estimates.estimate_load_factor(spark, large_inputs), "load_factor", "estimated_load_factor")
+    actual, estimate = held_out(estimates.estimate_load_factor(spark, large_inputs), "load_factor")
     mean = training_mean(large_inputs, "SELECT avg(load_factor) FROM valid_history WHERE day(flight_date) <= 24")
     assert np.linalg.norm(estimate - actual) <= 0.7 * np.linalg.norm(mean - actual)
 
@@ -87,8 +88,12 @@ def test_renewal_labels_match_a_pairwise_search(spark):
         end = start + timedelta(days=choose.choice([-1, 0, 44, 45, 90]))
         terms.append((number, str(choose.randrange(12)), choose.choice("PQ"), start, choose.choice([end, end, None])))
     ddl = "id int, customer_id string, product_code string, start_date date, end_date date"
+
+    def starts_of(*pair):
+        return [start for _, customer, product, start, _ in terms if (customer, product) == pair]
+
     assert by_key(renewals.label_renewals(frame(spark, ddl, *terms)), "id", "renewed") == {
-        number: any(other[1:3] == (customer, product) and other[3] > start and abs((other[3] - end).days) <= 45 for other in terms)
+        number: any(other > start and abs((other - end).days) <= 45 for other in starts_of(customer, product))
         for number, customer, product, start, end in terms
         if end is not None and end >= start
     }
@@ -98,14 +103,17 @@ def test_archive_records_take_flights_in_order_of_evidence(spark, many_partition
     def service(route, **delays):
         return [{"flight_id": name, "route_id": route, "delay_minutes": delay} for name, delay in delays.items()]
 
-    live = revisions(spark, *service("A-B", f1=0, f2=10, f3=50, f4=90), *service("C-D", only=1), *service("E-F", x=1, y=2))
-    records = [*service("A-B", exact=10, near=11, nearest=49, unknown=None, surplus=48), *service("C-D", certain=1)]
-    matched = linkage.match_ambiguous_history(revisions(spark, *records).withColumnRenamed("flight_id", "history_id"), live)
+    live = [*service("A-B", f1=0, f2=10, f3=50, f4=90, f5=99), *service("C-D", only=1), *service("E-F", x=1, y=2)]
+    records = [*service("A-B", exact=10, near=11, nearest=49, unknown=None), *service("C-D", certain=1)]
+    records += [{**record, "cancelled_flag": True} for record in service("A-B", called_off=None, surplus=None)]
+    archive = revisions(spark, *records).withColumnRenamed("flight_id", "history_id")
+    matched = linkage.match_ambiguous_history(archive, revisions(spark, *live))
     assert by_key(matched, "history_id", "flight_id", "match_basis", "delay_difference") == {
         "exact": ("f2", "EXACT", 0),
         "near": ("f1", "NEAREST", 11),
         "nearest": ("f3", "NEAREST", -1),
-        "unknown": ("f4", "REMAINING", None),
+        "unknown": ("f4", "CANCELLATION", None),
+        "called_off": ("f5", "REMAINING", None),
         "surplus": (None, "NONE", None),
     }
 
@@ -130,15 +138,15 @@ def test_every_ambiguous_record_is_answered_once(spark, odd_inputs):
 
 def test_a_day_is_unusual_only_for_its_own_type(spark):
     choose, day = random.Random(3), date(2024, 3, 1)
-    usual = {"jet": lambda: (choose.uniform(11, 14), choose.uniform(3, 5)), "prop": lambda: (choose.uniform(1, 1.4), 0.0)}
-    days = [(kind, *hours(), 0.0, 0) for kind, hours in usual.items() for _ in range(2000)]
+    days = [("jet", choose.uniform(11, 14), choose.uniform(3, 5), 0.0, 0) for _ in range(2000)]
+    days += [("prop", choose.uniform(1, 1.4), 0.0, 0.0, 0) for _ in range(2000)]
     days += [("prop", 12.0, 4.0, 0.0, 0), ("jet", 12.0, 4.0, 20.0, 1)]
     ddl = "tail_number string, utilization_hours double, ground_hours double, maintenance_hours double"
     days = frame(spark, f"date_key int, {ddl}, total_discrepancies int", *[(n, *row) for n, row in enumerate(days)])
     versions = frame(
         spark,
         "tail_number string, aircraft_type string, effective_start_date date, effective_end_date date",
-        *[(kind, kind, day, None) for kind in usual],
+        *[(kind, kind, day, None) for kind in ("jet", "prop")],
     )
     scored = anomalies.score_aircraft_days(days.withColumns({"day": F.lit(day), "flight_count": F.lit(1)}), versions)
     assert by_key(scored.where("is_unusual"), "date_key", "main_reason") == {

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions import aviation, measures, temporal, text
 from tests.helpers import by_key, frame
 
+# A UTC time that does not exist on the clocks of the test session's zone.
+SKIPPED_LOCALLY = datetime(2024, 3, 10, 2, 30)
+
 
 def read_as(spark, rule, expected: dict) -> dict:
     raw = frame(spark, "raw string", *[(value,) for value in expected])
@@ -20,7 +23,7 @@ def read_as(spark, rule, expected: dict) -> dict:
     [
         (text.clean_text, {" a  B ": "a  B", "  ": None, "": None, "\ta": "\ta", None: None}),
         (aviation.normalize_tail, {" n-123ab ": "N123AB", "- n1 -": "N1", "--": None}),
-        (text.parse_int, {"-007": -7, "2147483647": 2147483647, "2147483648": None, "+1": None, "1.0": None, "1\n": None}),
+        (text.parse_int, {"-007": -7, "2147483647": 2147483647} | dict.fromkeys(["2147483648", "+1", "1.0", "1\n"])),
         (
             lambda raw: text.parse_decimal(raw, 5, 2),
             {"1.005": Decimal("1.01"), "-0.005": Decimal("-0.01"), "999.995": None, "1e1": None, ".5": None},
@@ -37,7 +40,7 @@ def read_as(spark, rule, expected: dict) -> dict:
         ),
         (
             temporal.parse_time,
-            dict.fromkeys(["2024-03-10 02:30:00", "2024-03-10T02:30:00Z", "03/10/2024 02:30"], datetime(2024, 3, 10, 2, 30))
+            dict.fromkeys(["2024-03-10 02:30:00", "2024-03-10T02:30:00Z", "03/10/2024 02:30"], SKIPPED_LOCALLY)
             | dict.fromkeys(["2024-03-10 24:00:00", "2024-03-10 02:30:60", "2024-03-10T02:30:00", "2024-03-10"]),
         ),
     ],
@@ -55,10 +58,8 @@ def test_identifiers(spark):
         (md5(b"AA:01:2024-01-02").hexdigest(), "JFK-LHR"),
         (md5(b"AA::2024-01-02").hexdigest(), None),
     ]
-    assert [row[0] for row in legs.select(aviation.preferred_code("origin_airport_code", "carrier_code")).collect()] == [
-        "JFK",
-        "AA",
-    ]
+    codes = legs.select(aviation.preferred_code("origin_airport_code", "carrier_code"))
+    assert [row[0] for row in codes.collect()] == ["JFK", "AA"]
 
 
 def test_durations_truncate_minutes_and_round_hours_away_from_zero(spark):
@@ -68,8 +69,8 @@ def test_durations_truncate_minutes_and_round_hours_away_from_zero(spark):
         "seconds int, start timestamp_ntz, end timestamp_ntz",
         *[(seconds, start, start + timedelta(seconds=seconds)) for seconds in (9000, 119, -119, 18, -18, 17)],
     )
-    measured = spans.withColumns({"m": temporal.elapsed_minutes("start", "end"), "h": temporal.elapsed_hours("start", "end")})
-    assert by_key(measured, "seconds", "m", "h") == {
+    durations = {"minutes": temporal.elapsed_minutes("start", "end"), "hours": temporal.elapsed_hours("start", "end")}
+    assert by_key(spans.withColumns(durations), "seconds", *durations) == {
         9000: (150, Decimal("2.50")),
         119: (1, Decimal("0.03")),
         -119: (-1, Decimal("-0.03")),
@@ -87,7 +88,8 @@ def test_instants_are_utc(spark):
 def test_calendar_and_fiscal_parts(spark):
     days = frame(spark, "date date", (date(2021, 1, 1),), (date(2024, 3, 31),), (date(2024, 4, 1),))
     parts = days.withColumns(temporal.calendar_parts("date") | temporal.fiscal_period("date"))
-    assert by_key(parts.withColumn("key", temporal.date_key("date")), "key", "week", "fiscal_year", "fiscal_quarter") == {
+    parts = parts.withColumn("key", temporal.date_key("date"))
+    assert by_key(parts, "key", "week", "fiscal_year", "fiscal_quarter") == {
         20210101: (53, 2020, 4),
         20240331: (13, 2023, 4),
         20240401: (14, 2024, 1),
@@ -97,7 +99,8 @@ def test_calendar_and_fiscal_parts(spark):
 
 
 def test_fifteen_minutes_and_unknown_delays_are_on_time(spark):
-    flights = frame(spark, "delay_minutes int, cancelled_flag boolean", (-5, False), (15, False), (16, False), (None, True))
+    outcomes = [(-5, False), (15, False), (16, False), (None, True)]
+    flights = frame(spark, "delay_minutes int, cancelled_flag boolean", *outcomes)
     day = flights.agg(*measures.summed_tallies()).withColumns(measures.punctuality()).first()
     assert (day.flight_count, day.delay_count, day.cancel_count) == (4, 1, 1)
     assert (day.avg_delay_minutes, day.otp_percentage) == (Decimal("8.67"), 75)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import merge
 from skyledger.operators.assertions import as_of_misses, version_violations
-from skyledger.operators.keys import assign_surrogate_keys
+from skyledger.operators.keys import number_slices, slice_for_numbering
 from skyledger.operators.lookups import END, START, exists_in, lookup_as_of, lookup_via_bridge
 from skyledger.operators.merge import ACTION
+from skyledger.operators.ordered import SLICE
 from skyledger.operators.quality import ValidationError, dq_gate, filter_valid
 from skyledger.operators.versions import CURRENT, match_versions, version_history
 from tests.helpers import T1, T2, bag, by_key, frame
@@ -29,7 +30,8 @@ def test_upsert_overwrites_with_nulls_and_keeps_the_created_time(spark):
     ddl = "id string, delay int, created timestamp_ntz, updated timestamp_ntz"
     target = frame(spark, ddl, ("a", 5, T1, T1), ("b", 6, T1, T1), (None, 7, T1, T1))
     source = frame(spark, "id string, delay int", ("a", None), ("c", 8), (None, 9))
-    merged = merge.stamp_audit_columns(merge.merge_upsert(target, source, ["id"], ["created"]), T2, "created", "updated")
+    merged = merge.merge_upsert(target, source, ["id"], carry=["created"])
+    merged = merge.stamp_audit_columns(merged, T2, "created", "updated")
     assert by_key(merged, "id", "delay", "created", "updated", ACTION) == {
         "a": (None, T1, T2, "UPDATE"),
         "b": (6, T1, T1, "KEEP"),
@@ -80,12 +82,15 @@ def test_surrogate_keys_are_dense_and_independent_of_layout(spark, many_partitio
     rows = spark.range(600).withColumn("key", stored_key).repartition(input_partitions)
     stored = {number: -number for number in range(600) if 100 <= number < 400 or number % 7 == 0}
     new = {number: key for key, number in enumerate(sorted(set(range(600)) - set(stored)), start=51)}
-    assert by_key(assign_surrogate_keys(rows, "key", ["id"], after=50), "id", "key") == stored | new
+    sliced = slice_for_numbering(rows, "key", ["id"])
+    new_rows = by_key(sliced.where("key IS NULL").groupBy(SLICE).count(), SLICE, "count")
+    assert by_key(number_slices(sliced, "key", new_rows, after=50), "id", "key") == stored | new
 
 
 def test_a_state_that_returns_or_turns_null_is_a_new_version(spark):
     owners = [None, None, "A", "A", "B", "A", None]
-    states = frame(spark, f"tail string, {START} date, owner string", *[("N1", january(n + 1), o) for n, o in enumerate(owners)])
+    days = [("N1", january(day), owner) for day, owner in enumerate(owners, start=1)]
+    states = frame(spark, f"tail string, {START} date, owner string", *days)
     history = version_history(states, "tail", ["owner"])
     assert by_key(history, START, "owner", END, CURRENT) == {
         january(1): (None, january(2), False),
@@ -109,7 +114,8 @@ def test_continuing_a_stored_history(spark):
         ("same day", january(1), "B"),
         ("new", january(9), "A"),
     )
-    assert bag(match_versions(stored, states, "tail", ["owner"], ["key"]), "tail", "key", "owner", START, END) == Counter(
+    changes = match_versions(stored, states, "tail", ["owner"], carry=["key"])
+    assert bag(changes, "tail", "key", "owner", START, END) == Counter(
         [
             ("changed", "changed", "A", january(1), january(8)),
             ("changed", None, "B", january(9), None),

@@ -62,6 +62,15 @@ def test_check_command_reports_overlong_text(loaded_root, capsys):
     assert "FAIL fact_flight_events: long_producer_system" in capsys.readouterr().out
 
 
+def test_compaction_keeps_all_rows_and_names_the_replaced_folders(spark, loaded_root, capsys):
+    log = AuditLog(Warehouse.under(spark, loaded_root))
+    entries = bag(log.read())
+    assert main(["compact", "--warehouse", loaded_root]) == 0
+    assert bag(log.read()) == entries
+    assert len(log.read().inputFiles()) == 1
+    assert capsys.readouterr().out.count("/load_audit/data/") == entries.total()
+
+
 def test_an_incremental_run_touches_only_what_arrived_since(spark, odd_inputs, tmp_path):
     cut_off = datetime(2024, 3, 31)
     events = pq.read_table(f"{odd_inputs}/{feeds.EVENTS}.parquet")

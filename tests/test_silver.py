@@ -109,10 +109,12 @@ def test_only_one_whole_json_object_is_a_payload(spark):
     good = '{"event_count": "3", "event_timestamp": "2024-04-20T10:00:00Z", "extra": {"event_count": 9}}'
     spoiled = [good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}", f"[{good}]", good.replace('"', "'"), None]
     payloads = [good, f" {good}\n", *spoiled]
-    events = slv_flight_events(feed(spark, feeds.EVENTS, *[{"message_id": str(n), "payload": p} for n, p in enumerate(payloads)]))
+    messages = [{"message_id": str(n), "payload": payload} for n, payload in enumerate(payloads)]
+    events = slv_flight_events(feed(spark, feeds.EVENTS, *messages))
     read = by_key(events.records(), "event_id", "event_timestamp", "event_count")
     assert read == dict.fromkeys("01", (datetime(2024, 4, 20, 10), 3))
-    assert Counter(json.loads(row.rejected_row).get("payload") for row in events.rejects().collect()) == Counter(spoiled)
+    quarantined = [json.loads(row.rejected_row).get("payload") for row in events.rejects().collect()]
+    assert Counter(quarantined) == Counter(spoiled)
 
 
 def test_work_orders_sum_their_lines(spark):

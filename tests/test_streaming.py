@@ -70,7 +70,8 @@ def test_order_replays_and_failures_change_nothing(spark, warehouse, odd_inputs,
 def test_a_stale_revision_changes_neither_values_nor_keys(spark, warehouse):
     job = FlightFactStream(warehouse)
     job.apply("0", revisions(spark, {"flight_id": "B", "delay_minutes": 2, "updated_ts": T2}))
-    job.apply("1", revisions(spark, {"flight_id": "B", "delay_minutes": 1}, {"flight_id": "A"}, {"dq_valid_flag": None}))
+    stale = {"flight_id": "B", "delay_minutes": 1}
+    job.apply("1", revisions(spark, stale, {"flight_id": "A"}, {"dq_valid_flag": None}))
     assert by_key(job.read(), "flight_id", "flight_key", "delay_minutes") == {"B": (1, 2), "A": (2, None)}
     assert warehouse.read(quarantine_of(gold.FACT_FLIGHT_OPERATIONS)).count() == 1
 

@@ -39,23 +39,28 @@ def covered_hours(periods) -> Counter:
 
 def test_running_totals_carry_across_slices(spark):
     choose = random.Random(1)
-    rows = [(n, choose.choice(["hot"] * 6 + ["a", "z", None, None]), choose.choice([None, -2, 5, 9])) for n in range(300)]
-    value = F.col("value")
-    result = running(frame(spark, "n int, key string, value int", *rows), ["key"], ["n"], sums={"s": value}, maxima={"m": value})
+    keys = ["hot"] * 6 + ["a", "z", None, None]
+    rows = [(n, choose.choice(keys), choose.choice([None, -2, 5, 9])) for n in range(300)]
+    numbers, value = frame(spark, "n int, key string, value int", *rows), F.col("value")
+    result = running(numbers, ["key"], ["n"], sums={"total": value}, maxima={"most": value})
     earlier = {n: [v for m, k, v in rows if k == key and m < n and v is not None] for n, key, _ in rows}
-    assert by_key(result, "n", "s", "m") == {n: (sum(values), max(values, default=None)) for n, values in earlier.items()}
+    expected = {n: (sum(values), max(values, default=None)) for n, values in earlier.items()}
+    assert by_key(result, "n", "total", "most") == expected
 
 
 def test_daily_coverage(spark):
     periods = random_periods(2, 40)
     covered = covered_hours(periods)
-    touching = Counter((tail, day) for _, tail, start, end in periods for day in {h // 24 for h in (start, *range(start, end))})
+    touching = Counter(
+        (tail, day) for _, tail, start, end in periods for day in {at // 24 for at in (start, *range(start, end))}
+    )
 
     def expected(tail, day):
         depths = [covered[tail, at] for at in range(24 * day, 24 * day + 24)]
         return tail, hour(24 * day).date(), touching[tail, day], 3600 * sum(depths), 3600 * sum(map(bool, depths))
 
-    assert bag(intervals.daily_coverage(as_frame(spark, periods), ["tail"])) == Counter(expected(*key) for key in touching)
+    days = intervals.daily_coverage(as_frame(spark, periods), ["tail"])
+    assert bag(days) == Counter(expected(*key) for key in touching)
 
 
 def test_covered_seconds(spark):

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
 from skyledger.model.spec import ColumnSpec, Period, TableSpec, load_time, text
@@ -115,10 +114,19 @@ def test_refreshing_dates_keeps_surviving_keys_and_other_dates(table, sales):
     }
 
 
-def test_keys_of_deleted_rows_are_not_reused(table, sales):
-    assert loads.delete_where(table, F.col("id") == "d").rows_deleted == 1
-    loads.upsert(table, sales(("e", MARCH, 5)), T2)
-    assert by_key(table.read(), "id", "key") == {"a": 1, "b": 2, "c": 3, "e": 5}
+def test_aged_rows_stay_out_and_their_keys_are_not_reused(table, sales):
+    assert loads.age_out(table, MARCH + 2) == LoadResult(rows_deleted=4)
+    loads.upsert(table, sales(("d", MARCH + 1, 4), ("e", MARCH + 2, 5)), T2)
+    assert by_key(table.read(), "id", "key") == {"e": 5}
+
+
+def test_a_table_is_found_by_name_and_refuses_another_declaration(spark, warehouse, table):
+    assert bag(scan_table(spark, warehouse.gold, "sales")) == bag(table.read())
+    redeclared = warehouse.table(replace(SALES, columns=SALES.columns[:3]))
+    with pytest.raises(ValueError, match="other columns"):
+        redeclared.read()
+    redeclared.create(replace_existing=True)
+    assert redeclared.read().columns == ["key", "id", "date_key"]
 
 
 def test_readers_keep_their_rows_and_never_see_a_failed_write(warehouse, table, sales):
