@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ def instant(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | None) -> Column:
+    """A date as a literal. `lit` alone fails on years before 1000, which bad data can hold."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def whole_division(dividend: Column, divisor: int) -> Column:
     """Integer division that truncates toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

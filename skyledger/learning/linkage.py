@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.dedup import dedup_earliest
 from skyledger.operators.lookups import lookup
 from skyledger.operators.ordered import running
-from skyledger.reports.archive import SERVICE
+from skyledger.reports.archive import SERVICE, within_live_dates
 from skyledger.session import materialize
 
 _GROUP = (*SERVICE, "candidate_count")
@@ -59,8 +59,7 @@ def _ambiguous_entries(history: DataFrame, flights: DataFrame) -> DataFrame:
         return rows.select(*SERVICE, *_EVIDENCE, F.col(identity).alias("id"), F.lit(is_flight).alias("is_flight"))
 
     live = materialize(side(flights, "flight_id", True))
-    first, last = live.agg(F.min("flight_date"), F.max("flight_date")).first()
-    archived = materialize(side(history.where(F.col("flight_date").between(first, last)), "history_id", False))
+    archived = materialize(side(within_live_dates(history, live), "history_id", False))
     entries = live.unionByName(archived)
     candidates = F.col("candidate_count")
     services = entries.groupBy(*SERVICE)

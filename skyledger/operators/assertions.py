@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import named
 from skyledger.functions.text import clean_text
 from skyledger.operators.dedup import dedup_latest
-from skyledger.operators.lookups import END, START, lookup, lookup_as_of, not_matching
+from skyledger.operators.lookups import END, START, lookup_as_of, not_matching
+from skyledger.operators.merge import count_sides
 from skyledger.operators.ordered import running
+from skyledger.operators.versions import backdate_first_versions, effective_ranges
 
 
 def counts_as_rows(totals: DataFrame, names: Sequence[str], label: str, value: str) -> DataFrame:
@@ -68,12 +71,20 @@ def orphan_keys(child: DataFrame, foreign_keys: Mapping[str, ForeignKey]) -> Dat
 
 
 def as_of_misses(df: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """The rows that have a key but no version on their day, with the `reason` and `first_version_date`."""
-    missed = lookup_as_of(df.where(F.isnotnull(key)), versions, [key], day, [], how="left_anti")
-    missed = lookup(missed, versions.groupBy(key).agg(F.min(START).alias("first_version_date")), [key])
-    first = F.col("first_version_date")
-    reason = F.when(first.isNull(), "UNKNOWN_KEY").when(F.col(day) < first, "BEFORE_FIRST_VERSION")
-    return missed.withColumn("reason", reason.otherwise("OUTSIDE_VERSIONS"))
+    """The rows that have a key but no version on their day, with the `reason` and `first_version_date`.
+
+    A key's versions are stretched to cover all time, so that one join finds the version nearest to each row.
+    """
+    first = F.min(START).over(Window.partitionBy(key))
+    stretched = effective_ranges(versions.withColumns({"first_version_date": first, "_ended": F.col(END)}), key)
+    stretched = backdate_first_versions(stretched, key, date.min)
+    found = lookup_as_of(df.where(F.isnotnull(key)), stretched, [key], day, ["first_version_date", "_ended"])
+    reason = (
+        F.when(F.isnull("first_version_date"), "UNKNOWN_KEY")
+        .when(F.col(day) < F.col("first_version_date"), "BEFORE_FIRST_VERSION")
+        .when(F.col(day) > F.col("_ended"), "OUTSIDE_VERSIONS")
+    )
+    return found.withColumn("reason", reason).where(F.isnotnull("reason")).drop("_ended")
 
 
 def version_violations(
@@ -117,12 +128,7 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
     `blocks_merge` marks those where several source rows would compete for a stored row.
     """
-    sides = target.select(*keys, F.lit(False).alias("_source")).unionByName(
-        source.select(*keys, F.lit(True).alias("_source"))
-    )
-    counted = sides.groupBy(*keys).agg(
-        F.count_if("_source").alias("source_count"), F.count_if(~F.col("_source")).alias("target_count")
-    )
+    counted = count_sides(target, source, keys)
     sources, targets = F.col("source_count"), F.col("target_count")
     return counted.where((sources > 1) | (targets > 1)).withColumn("blocks_merge", (sources > 1) & (targets > 0))
 

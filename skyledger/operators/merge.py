@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import instant
-from skyledger.operators.lookups import exists_in, lookup
+from skyledger.operators.lookups import lookup
+from skyledger.session import materialize
 
 ACTION = "merge_action"
 INSERT = "INSERT"
@@ -49,25 +50,33 @@ def match_newer(
 
 def match_with_fallback(
     target: DataFrame, source: DataFrame, key: str, fallback: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Match on `key`, or on the `fallback` columns where both sides lack it.
+) -> tuple[DataFrame, DataFrame]:
+    """Match on `key`, or on the `fallback` columns where both sides lack it; return changes and conflicts.
 
     The fallback need not be unique. A source row overwrites every stored row that it alone matches. Source
-    rows that compete for a stored row are labelled CONFLICT, and rows that match nothing all insert.
+    rows that compete for a stored row are conflicts, and rows that match nothing all insert.
     Rivals are found by counting, so m source rows and n stored rows never form m * n pairs, and the two
     cases are separate equi-joins because an OR between them would plan as a nested loop.
     """
     keyed = F.col(key).isNotNull()
     stored, unkeyed = target.where(~keyed), source.where(~keyed)
 
-    claims = unkeyed.groupBy(*fallback).agg(F.count("*").alias("_claims"))
-    claims = exists_in(claims, stored, fallback, "_stored", nulls_match=True)
-    action = F.when(~F.col("_stored"), INSERT).when(F.col("_claims") == 1, UPDATE).otherwise(CONFLICT)
-    labelled = lookup(unkeyed, claims.withColumn(ACTION, action), fallback, [ACTION], nulls_match=True)
+    action = F.when(F.col("target_count") == 0, INSERT).when(F.col("source_count") == 1, UPDATE).otherwise(CONFLICT)
+    actions = count_sides(stored, unkeyed, fallback).withColumn(ACTION, action)
+    labelled = materialize(lookup(unkeyed, actions, fallback, [ACTION], nulls_match=True))
     updates = lookup(labelled.where(does(UPDATE)), stored, fallback, carry, how="inner", nulls_match=True)
 
     by_key = match_rows(target.where(keyed), source.where(keyed), [key], carry)
-    return by_key.unionByName(updates).unionByName(labelled.where(~does(UPDATE)), allowMissingColumns=True)
+    changes = by_key.unionByName(updates).unionByName(labelled.where(does(INSERT)), allowMissingColumns=True)
+    return changes, labelled.where(does(CONFLICT))
+
+
+def count_sides(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of either side with its `source_count` and `target_count`. Nulls count as equal."""
+    sides = target.select(*keys, F.lit(False).alias("_source")).union(source.select(*keys, F.lit(True)))
+    return sides.groupBy(*keys).agg(
+        F.count_if("_source").alias("source_count"), F.count_if(~F.col("_source")).alias("target_count")
+    )
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.temporal import calendar_day
 from skyledger.operators.lookups import END, START, matching
 from skyledger.operators.merge import ACTION, INSERT, UPDATE
 
@@ -61,5 +62,5 @@ def match_versions(
 def backdate_first_versions(versions: DataFrame, key: str, start: date) -> DataFrame:
     """Stretch each key's first version back to `start`; `known_since` keeps the date it really began."""
     is_first = F.row_number().over(Window.partitionBy(key).orderBy(START)) == 1
-    stretched = F.when(is_first, F.least(F.col(START), F.lit(start))).otherwise(F.col(START))
+    stretched = F.when(is_first, F.least(F.col(START), calendar_day(start))).otherwise(F.col(START))
     return versions.withColumn("known_since", F.col(START)).withColumn(START, stretched)

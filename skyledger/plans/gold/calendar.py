@@ -7,7 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import FISCAL_START_MONTH, calendar_parts, date_key, fiscal_period, is_weekend
+from skyledger.functions.temporal import (
+    FISCAL_START_MONTH,
+    calendar_day,
+    calendar_parts,
+    date_key,
+    fiscal_period,
+    is_weekend,
+)
 from skyledger.model import gold
 from skyledger.operators.lookups import exists_in
 from skyledger.plans.loads import LoadResult, upsert
@@ -38,7 +45,7 @@ def calendar(
     if last_day < first_day:
         raise ValueError(f"The calendar cannot end on {last_day}, before it starts on {first_day}")
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date"))
+    days = offsets.select(F.date_add(calendar_day(first_day), F.col("id").cast("int")).alias("date"))
     parts = {"date_key": date_key("date"), **calendar_parts("date"), **fiscal_period("date", fiscal_start_month)}
     return business_day_flags(days.withColumns(parts), "date", holidays).select(*gold.DIM_DATE.names)
 

@@ -13,7 +13,7 @@ from skyledger.functions.temporal import date_key, instant
 from skyledger.model import gold, silver
 from skyledger.operators.dedup import dedup_latest
 from skyledger.operators.lookups import lookup_as_of, lookup_key
-from skyledger.operators.merge import CONFLICT, does, match_with_fallback, unseen_rows
+from skyledger.operators.merge import match_with_fallback, unseen_rows
 from skyledger.operators.quality import REASON, dq_gate, filter_invalid, filter_valid
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold.dimensions import with_airport_keys
@@ -87,11 +87,10 @@ def _by_schedule(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime)
     if not table.periods:
         return insert_rows(table, rows, load_ts, tie_break=["schedule_id"])
     stored, carry = merge_target(table)
-    changes = match_with_fallback(stored, materialize(rows), "schedule_id", FALLBACK_KEY, carry)
-    rivals = changes.where(does(CONFLICT)).select(*FACT.attributes)
+    changes, rivals = match_with_fallback(stored, materialize(rows), "schedule_id", FALLBACK_KEY, carry)
     result, left_out = in_parallel(
         warehouse.spark,
-        lambda: store_changes(table, changes.where(~does(CONFLICT)), load_ts, tie_break=["schedule_id"]),
+        lambda: store_changes(table, changes, load_ts, tie_break=["schedule_id"]),
         lambda: _set_aside(warehouse, rivals, "competes with another flight for a stored row", load_ts),
     )
     return replace(result, rows_left_out=left_out)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import ON_TIME_MINUTES, concat_sources, punctuality, summed_tallies
 from skyledger.functions.temporal import date_key, instant
 from skyledger.model import gold
-from skyledger.operators.lookups import lookup_key, matching
+from skyledger.operators.lookups import lookup_key
 from skyledger.operators.quality import filter_valid
 from skyledger.plans.loads import LoadResult, refresh_dates
 from skyledger.plans.silver.flights import current_flights
@@ -32,20 +32,18 @@ def load_route_performance(
     return refresh_dates(warehouse.table(gold.FACT_ROUTE_PERFORMANCE), rows, load_ts, date_keys)
 
 
-def changed_dates(revisions: DataFrame, since: datetime) -> tuple[list[int], DataFrame]:
-    """The dates that revisions made at or after `since` touch, and the current flights on those dates.
+def changed_dates(revisions: DataFrame, since: datetime) -> list[int]:
+    """The keys of the dates that revisions made at or after `since` touch; the calendar bounds their number.
 
-    A revised flight touches the dates of all its revisions, as it may have left one of them. The calendar
-    bounds the list of dates, and only flights that were ever on one of them are deduplicated.
+    A revised flight touches the dates of all its revisions, as it may have left one of them.
     """
-    valid = filter_valid(revisions)
-    revised = matching(valid, valid.where(F.col("updated_ts") >= instant(since)), ["flight_id"])
-    dates = sorted(revised.agg(F.collect_set(date_key("flight_date"))).first()[0])
-    is_touched = date_key("flight_date").isin(dates)
-    return dates, current_flights(matching(valid, valid.where(is_touched), ["flight_id"])).where(is_touched)
+    flights = filter_valid(revisions).groupBy("flight_id")
+    flights = flights.agg(F.max("updated_ts").alias("revised"), F.collect_set(date_key("flight_date")).alias("dates"))
+    touched = flights.where(F.col("revised") >= instant(since)).select(F.explode("dates").alias("date_key"))
+    return sorted(touched.agg(F.collect_set("date_key")).first()[0])
 
 
 def rerun_changed_dates(warehouse: Warehouse, revisions: DataFrame, since: datetime, load_ts: datetime) -> LoadResult:
     """The daily re-run: replace only the dates that flights new or corrected since the last run touch."""
-    dates, flights = changed_dates(revisions, since)
-    return load_route_performance(warehouse, flights, load_ts, dates) if dates else LoadResult()
+    dates = changed_dates(revisions, since)
+    return load_route_performance(warehouse, current_flights(revisions), load_ts, dates) if dates else LoadResult()

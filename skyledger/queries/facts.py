@@ -20,6 +20,7 @@ from skyledger.plans.gold.flights import (
 from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.subscriptions import load_subscription_fact
 from skyledger.plans.gold.views import readable_events, readable_flights, with_codes
+from skyledger.plans.run import load_tables
 from skyledger.queries.loading import (
     CUT_OFFS,
     FIRST_LOAD,
@@ -30,12 +31,17 @@ from skyledger.queries.loading import (
     updated_before,
     warehouse_with,
 )
+from skyledger.session import in_parallel
 
 
 def _flights_loaded_twice(spark: SparkSession, input_location: str, match: Match, audit_table: str) -> DataFrame:
-    warehouse, source = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS)
+    warehouse, source = warehouse_with(spark, input_location)
     audit = AuditLog(warehouse, audit_table)
-    valid = quarantine_invalid_flights(warehouse, source.revisions(), FIRST_LOAD)
+    valid, _ = in_parallel(
+        spark,
+        partial(quarantine_invalid_flights, warehouse, source.revisions(), FIRST_LOAD),
+        partial(load_tables, warehouse, source, FLIGHT_DIMENSIONS, FIRST_LOAD),
+    )
     for load_ts, cut_off in CUT_OFFS.items():
         load = partial(load_flight_fact, warehouse, valid.where(updated_before(cut_off)), load_ts, match)
         audit.audited_load(gold.FACT_FLIGHT_OPERATIONS, load)

@@ -96,7 +96,8 @@ def schedule_merge_preview(spark: SparkSession, input_location: str) -> DataFram
         return materialize(kept.select("flight_id", "schedule_id", *fallback))
 
     stored = latest(valid.where(updated_before(FIRST_LOAD))).withColumnRenamed("flight_id", "stored_flight_id")
-    matched = merge.match_with_fallback(stored, latest(valid), "schedule_id", fallback, ["stored_flight_id"])
+    changes, conflicts = merge.match_with_fallback(stored, latest(valid), "schedule_id", fallback, ["stored_flight_id"])
+    matched = changes.unionByName(conflicts, allowMissingColumns=True)
     return matched.select("flight_id", "schedule_id", merge.ACTION, "stored_flight_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import mean, otp_percentage
+from skyledger.functions.temporal import calendar_day
 from skyledger.session import materialize
 
 # The archive has no flight numbers, so this is all that it shares with a live flight's identity.
@@ -43,6 +44,12 @@ def delay_percentiles(history: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def within_live_dates(history: DataFrame, live: DataFrame) -> DataFrame:
+    """The archive records dated from the first to the last `flight_date` of `live`."""
+    span = live.agg(F.min("flight_date"), F.max("flight_date")).first()
+    return history.where(F.col("flight_date").between(*map(calendar_day, span)))
+
+
 def live_reconciliation(history: DataFrame, flights: DataFrame) -> DataFrame:
     """Compare archive and live flights per carrier, route and date, over the dates that the live ones span.
 
@@ -58,8 +65,7 @@ def live_reconciliation(history: DataFrame, flights: DataFrame) -> DataFrame:
         )
 
     live = materialize(per_service(flights, "live"))
-    first, last = live.agg(F.min("flight_date"), F.max("flight_date")).first()
-    archived = per_service(history.where(F.col("flight_date").between(first, last)), "archive")
+    archived = per_service(within_live_dates(history, live), "archive")
     both = archived.join(live, list(SERVICE), "full").dropna(subset=list(SERVICE))
     both = both.fillna(0, subset=["archive_count", "live_count"])
 

@@ -46,12 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _CHECKPOINT_SETUP:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and not (current and Folder(spark, configured).contains(current)):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         return context.getCheckpointDir()
 
 

@@ -18,6 +18,9 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
+    def contains(self, qualified_location: str) -> bool:
+        return qualified_location.startswith(f"{self._fs.makeQualified(self._new_path(self.location)).toString()}/")
+
     def has(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 

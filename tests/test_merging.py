@@ -59,12 +59,13 @@ def test_fallback_matching(spark):
         ("new", None, "x"),
         ("new", None, "x"),
     )
-    assert bag(merge.match_with_fallback(target, source, "id", ["slot"], ["row"]), "name", ACTION, "row") == {
+    changes, conflicts = merge.match_with_fallback(target, source, "id", ["slot"], carry=["row"])
+    assert bag(conflicts, "name", ACTION) == {("rival", "CONFLICT"): 2}
+    assert bag(changes, "name", ACTION, "row") == {
         ("by id", "UPDATE", 1): 1,
         ("null slot", "UPDATE", 2): 1,
         ("both twins", "UPDATE", 3): 1,
         ("both twins", "UPDATE", 4): 1,
-        ("rival", "CONFLICT", None): 2,
         ("gained an id", "INSERT", None): 1,
         ("new", "INSERT", None): 2,
     }

@@ -11,7 +11,7 @@ from skyledger.operators.lookups import lookup
 from skyledger.operators.merge import match_with_fallback
 from skyledger.operators.ordered import SLICE, slice_in_order
 from skyledger.plans.silver.layer import SilverLayer
-from skyledger.session import shared_folder
+from skyledger.session import materialize, shared_folder, write_scratch_table
 from tests.helpers import T1, bag, by_key, plan_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,13 +74,24 @@ def test_only_a_batch_measured_to_be_small_is_broadcast(spark, skewed, monkeypat
         assert narrowed.count() == rows_left
 
 
-def test_fallback_matching_uses_only_equi_joins(spark, skewed):
+def test_fallback_matching_does_not_pair_the_rows_of_a_hot_key(spark, skewed):
     rows = skewed.withColumn("schedule_id", F.nullif("key", F.lit(0)))
     with settings(spark, NO_BROADCAST):
-        plan = plan_of(match_with_fallback(rows, rows, "schedule_id", ["key"]))
+        changes, conflicts = match_with_fallback(rows, rows, "schedule_id", ["key"])
+        assert (changes.count(), conflicts.count()) == (20_000, 20_000)
+        plan = plan_of(changes)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_scratch_data_goes_where_the_session_says(spark, tmp_path):
+    named = spark.newSession()
+    named.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    named.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    assert shared_folder(named) == shared_folder(named)
+    assert materialize(named.range(3)).count() == write_scratch_table(named.range(3)).count() == 3
+    assert sorted(path.name.partition("-")[0] for path in tmp_path.glob("*/*")) == ["pass", "rdd"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
