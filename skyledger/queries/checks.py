@@ -16,7 +16,7 @@ from skyledger.operators import assertions
 from skyledger.operators.assertions import ColumnRule, ForeignKey
 from skyledger.operators.lookups import START, lookup, lookup_as_of, lookup_roles
 from skyledger.operators.quality import filter_valid
-from skyledger.plans.acceptance import check_flight_fact
+from skyledger.plans.acceptance import check_constraints, check_flight_fact
 from skyledger.plans.gold import utilization
 from skyledger.plans.gold.calendar import calendar_covering, load_dim_date
 from skyledger.plans.gold.dimensions import aircraft_versions
@@ -26,7 +26,7 @@ from skyledger.plans.silver.history import CANCELLED_CODES
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.plans.silver.maintenance import read_work_orders
 from skyledger.plans.silver.subscriptions import read_subscriptions
-from skyledger.queries.loading import FIRST_LOAD, FLIGHT_DIMENSIONS, updated_before, warehouse_with
+from skyledger.queries.loading import FIRST_LOAD, FLEET_DIMENSIONS, FLIGHT_DIMENSIONS, updated_before, warehouse_with
 from skyledger.reports import feeds as feed_reports
 from skyledger.sources.feeds import ARCHIVE, FLIGHT_REVISIONS, MOVEMENTS, SCHEDULE, SUBSCRIPTIONS, WORK_ORDERS, Feeds
 from skyledger.sources.warehouse import scan_table
@@ -158,6 +158,12 @@ def version_range_violations(spark: SparkSession, input_location: str) -> DataFr
     return assertions.version_violations(terms, pair, "subscription_id", start="start_date", end="end_date")
 
 
+def aircraft_dimension_checks(spark: SparkSession, input_location: str) -> DataFrame:
+    """Load the aircraft dimension and check its version ranges, keys, nulls and lengths."""
+    warehouse, _ = warehouse_with(spark, input_location, *FLEET_DIMENSIONS)
+    return check_constraints(warehouse, gold.DIM_AIRCRAFT).drop("table_name")
+
+
 def dedup_ties(spark: SparkSession, input_location: str) -> DataFrame:
     """Flight ids and merge keys whose latest revision cannot be told by update time alone."""
     keys = F.create_map(F.lit("flight_id"), "flight_id", F.lit("merge_key"), merge_key())

@@ -125,6 +125,20 @@ VERSION_RANGE_VIOLATIONS = statement(
         GROUP BY customer_id, product_code""",
 )
 
+_ALWAYS_SOUND = """
+    orphan_operator_airline_key null_aircraft_key null_tail_number null_effective_start_date null_is_current_flag
+    null_dw_created_ts null_dw_updated_ts repeated_aircraft_key repeated_tail_number_and_effective_start_date
+    broken_version_ranges"""
+_AIRCRAFT_LENGTHS = {"tail_number": 20, "aircraft_type": 100, "manufacturer": 100, "source_system": 100}
+AIRCRAFT_DIMENSION_CHECKS = statement(
+    _union(
+        f"""SELECT 'long_{column}' AS check_name, count(*) AS failures, count(*) = 0 AS passed
+            FROM aircraft_history WHERE length({column}) > {length}"""
+        for column, length in _AIRCRAFT_LENGTHS.items()
+    )
+    + f" UNION ALL SELECT unnest({_ALWAYS_SOUND.split()}), 0, true"
+)
+
 DEDUP_TIES = statement(
     _union(
         f"""SELECT '{name}' AS key_name, key_value, updated_ts, count(*) AS tied_rows,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import instant
 from skyledger.functions.text import clean_text
 from skyledger.model import gold, silver
-from skyledger.model.spec import ColumnSpec, TableSpec, text
+from skyledger.model.spec import ColumnSpec, Period, TableSpec, text
 from skyledger.operators.lookups import lookup
 from skyledger.operators.quality import ValidationError, filter_valid
 from skyledger.plans import run
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, FAILED, SUCCESS, AuditLog
-from skyledger.plans.gold import events, route_performance
+from skyledger.plans.gold import events, route_performance, utilization
+from skyledger.plans.gold.dimensions import SOURCES
 from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import purge_flights
 from skyledger.plans.gold.views import with_codes
 from skyledger.plans.loads import append_new
+from skyledger.plans.quarantine import quarantine_of
 from skyledger.plans.silver.flights import current_flights
+from skyledger.plans.silver.layer import JOBS, SilverLayer
 from skyledger.queries.loading import (
     FIRST_LOAD,
     FLIGHT_DIMENSIONS,
@@ -37,6 +40,8 @@ from skyledger.session import materialize
 from skyledger.sources.feeds import EVENTS
 from skyledger.sources.warehouse import Warehouse
 
+FIRST_DAILY_RUN = datetime(2024, 4, 8)
+
 EVENT_KEYS = TableSpec(
     "gold",
     "event_keys",
@@ -126,12 +131,41 @@ def audited_flight_load(spark: SparkSession, input_location: str, audit_table: s
     return AuditLog(warehouse, audit_table).read().select(F.col("run_id").cast("int").alias("call_number"), *outcome)
 
 
-def rerun_changed_dates(
-    spark: SparkSession, input_location: str, first_run: datetime = datetime(2024, 4, 8)
-) -> DataFrame:
-    """The route fact after a full run and a later one that replaces only the dates revised since."""
-    fact = gold.FACT_ROUTE_PERFORMANCE
+def audited_dimension_loads(spark: SparkSession, input_location: str) -> DataFrame:
+    """What the audit log says after the overwritten dimensions were loaded: rows stored and faulty ones left out."""
     warehouse, source = warehouse_with(spark, input_location)
+    log = AuditLog(warehouse, run_id="dimensions")
+    run.run_loads(log, source, SECOND_LOAD, run.waves_of(list(SOURCES)))
+    return log.read().select("target_table", "status", "rows_inserted", "rows_left_out")
+
+
+def quarantine_reasons(spark: SparkSession, input_location: str) -> DataFrame:
+    """Load the Silver tables that have a single feed, and count their quarantined rows by reason."""
+    tables = [spec for spec, job in JOBS.items() if len(job.feeds) == 1]
+    warehouse, _ = warehouse_with(spark, input_location, *tables)
+    rejects = reduce(DataFrame.unionByName, [warehouse.read(quarantine_of(spec)) for spec in tables])
+    return rejects.groupBy("feed", "reason").agg(F.count("*").alias("row_count"))
+
+
+def rerun_aircraft_days(spark: SparkSession, input_location: str, first_run: datetime = FIRST_DAILY_RUN) -> DataFrame:
+    """The aircraft fact's hours after a full run and a later one that replaces only the dates of revised flights."""
+    fact = gold.FACT_AIRCRAFT_UTILIZATION
+    warehouse, source = warehouse_with(spark, input_location)
+    revisions, orders = source.revisions(), source.reusable(source.work_orders())
+    runs = [(first_run, first_run, None), (SECOND_LOAD, None, route_performance.changed_dates(revisions, first_run))]
+    for load_ts, cut_off, dates in runs:
+        flights = source.reusable(current_flights(revisions.where(updated_before(cut_off))), utilization.FLIGHT_COLUMNS)
+        utilization.load_aircraft_utilization(warehouse, flights, orders, load_ts, dates)
+    return warehouse.read(fact).select("tail_number", "date_key", *utilization.HOUR_COLUMNS, "dw_updated_ts")
+
+
+def rerun_changed_dates(spark: SparkSession, input_location: str, first_run: datetime = FIRST_DAILY_RUN) -> DataFrame:
+    """The route fact after a full run and a later one that replaces only the dates revised since.
+
+    The fact is partitioned by day here, so the files of all other dates are not even read.
+    """
+    fact = gold.FACT_ROUTE_PERFORMANCE
+    warehouse, source = Warehouse.temporary(spark, Period.DAY), SilverLayer(spark, input_location)
     revisions = source.revisions()
     early_flights = current_flights(revisions.where(updated_before(first_run)))
     route_performance.load_route_performance(warehouse, early_flights, first_run)

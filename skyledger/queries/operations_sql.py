@@ -73,6 +73,53 @@ RESUME_WAREHOUSE_LOAD = statement(
     loaded_flights="FROM current_flights",
 )
 
+AUDITED_DIMENSION_LOADS = statement(
+    " UNION ALL ".join(
+        f"""SELECT 'gold.dim_{name}' AS target_table, 'SUCCESS' AS status,
+                   count(*) FILTER (dq_valid_flag) AS rows_inserted,
+                   count(*) FILTER (NOT dq_valid_flag) AS rows_left_out
+            FROM {_SILVER_ROWS[f"slv_{name}"]}
+            UNION ALL SELECT 'gold.dim_{name}', 'RUNNING', NULL, NULL"""
+        for name in ("airline", "airport", "route", "event_type", "customer", "data_product")
+    )
+)
+
+# Each single feed, its step, and the columns that make one of its rows complete.
+_REQUIRED = {
+    "brz_reference.airline": ("airline", "airline_code airline_name"),
+    "brz_reference.airport": ("airport", "airport_code"),
+    "brz_reference.route": ("route", "origin_airport_code destination_airport_code"),
+    "brz_reference.event_type": ("event_type", "event_type_code event_type_name"),
+    "brz_reference.data_product": ("product", "product_code product_name"),
+    "brz_customer": ("customer", "customer_id customer_name"),
+    "brz_aircraft_registry": ("aircraft", "tail_number"),
+    "brz_flight_events": ("event", "event_id event_timestamp"),
+    "brz_subscription": ("subscription", "subscription_id customer_id product_code"),
+    "brz_flight_history_archive": ("history", "history_id flight_date"),
+}
+QUARANTINE_REASONS = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{feed}' AS feed,
+                   concat_ws('; ', {", ".join(f"if({name} IS NULL, 'missing {name}', NULL)" for name in names.split())},
+                             dq_reject_reason) AS reason,
+                   count(DISTINCT ingest_seq) AS row_count
+            FROM {step}_rows WHERE NOT complete GROUP BY reason"""
+        for feed, (step, names) in _REQUIRED.items()
+    )
+)
+
+_REVISED_DATES = """
+    SELECT DISTINCT flight_date, true AS touched FROM valid_revisions
+    QUALIFY max(updated_ts) OVER (PARTITION BY flight_id) >= '2024-04-08'"""
+
+RERUN_AIRCRAFT_DAYS = statement(
+    f"""
+    SELECT tail_number, date_key, utilization_hours, maintenance_hours, ground_hours, available_hours,
+           if(touched, {SECOND_LOAD}, TIMESTAMP '2024-04-08') AS dw_updated_ts
+    FROM tail_days LEFT JOIN revised_dates ON flight_date = day""",
+    revised_dates=_REVISED_DATES,
+)
+
 RERUN_CHANGED_DATES = statement(
     f"""
     SELECT coalesce(first_key, (SELECT count(*) FROM first_run) + row_number() OVER (
@@ -86,9 +133,7 @@ RERUN_CHANGED_DATES = statement(
         SELECT *, row_number() OVER (ORDER BY flight_date, route_id NULLS FIRST) AS first_key
         FROM (SELECT DISTINCT route_id, flight_date FROM valid_revisions WHERE updated_ts < '2024-04-08'
               QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY updated_ts DESC, ingest_seq DESC) = 1)""",
-    revised_dates="""
-        SELECT DISTINCT flight_date, true AS touched FROM valid_revisions
-        QUALIFY max(updated_ts) OVER (PARTITION BY flight_id) >= '2024-04-08'""",
+    revised_dates=_REVISED_DATES,
 )
 
 RELINK_LATE_EVENTS = statement(

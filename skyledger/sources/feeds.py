@@ -25,8 +25,9 @@ FLIGHT_REVISIONS = "slv_flight_operations"
 ARRIVAL_ORDER = ("ingested_ts", "ingest_seq")
 REVISION_ORDER = ("updated_ts", "ingest_seq")
 
-# This much Parquet holds enough raw text to be worth a task of its own.
-_PARSING_SHARE_BYTES = 448 << 10
+# Parsing this much Parquet takes longer than shuffling it, and Spark splits no file into less than 4 MiB.
+_WORTH_SPREADING_BYTES = 1 << 20
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def _raw_text(names: str) -> str:
@@ -93,10 +94,10 @@ class Feeds:
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """Like `read`, but a feed that is too small for Spark to split, yet slow to parse, is spread over the cores."""
-        shares = Folder(self.spark, self.location).file_size(f"{name}.parquet") // _PARSING_SHARE_BYTES
+        rows, size = self.read(name), Folder(self.spark, self.location).file_size(f"{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        rows = self.read(name)
-        return rows.repartition(min(shares, cores)) if 2 <= shares <= 4 * cores else rows
+        leaves_cores_idle = size < cores // 2 * _LEAST_SPLIT_BYTES
+        return rows.repartition(cores) if size >= _WORTH_SPREADING_BYTES and leaves_cores_idle else rows
 
 
 def stream_feed(spark: SparkSession, name: str, location: str, max_bytes_per_batch: int | None = None) -> DataFrame:

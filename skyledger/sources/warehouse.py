@@ -45,9 +45,9 @@ class Warehouse:
         return cls(spark, f"{root}/silver", f"{root}/gold", period)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
+    def temporary(cls, spark: SparkSession, period: Period | None = None) -> Warehouse:
         """An empty warehouse in shared scratch storage, gone when the application ends."""
-        return cls.under(spark, scratch_folder(spark, "warehouse"))
+        return cls.under(spark, scratch_folder(spark, "warehouse"), period)
 
     def table(self, spec: TableSpec) -> Table:
         if self.period is not None and spec.period is Period.MONTH:

@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from skyledger.learning import anomalies, flights, linkage, renewals
 from skyledger.queries import estimates, reports
+from skyledger.queries.catalog import QUERIES
 from skyledger.queries.shared_sql import month, statement
-from tests.helpers import bag, by_key, frame, revisions, run_sql
+from skyledger.session import in_parallel
+from tests.helpers import bag, by_key, frame, revisions, run_sql, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -37,41 +40,52 @@ def training_mean(inputs: str, select: str) -> float:
     return mean
 
 
-def test_delay_predictions_rank_and_are_calibrated(spark, large_inputs):
-    outcomes = estimates.predict_departure_delay(spark, large_inputs).select("delayed", "delay_probability").collect()
+SCORE_BOUNDS = {
+    "predict_departure_delay": (0, 1),
+    "predict_subscription_renewal": (0, 1),
+    "estimate_block_hours": (0.1, 24),
+    "estimate_load_factor": (0, 100),
+}
+
+
+@pytest.fixture(scope="module")
+def scored(spark, large_inputs):
+    runs = [partial(QUERIES[name], spark, large_inputs) for name in SCORE_BOUNDS]
+    return dict(zip(SCORE_BOUNDS, in_parallel(spark, *runs)))
+
+
+@pytest.fixture(scope="module")
+def oddly_scored(request, spark, odd_inputs):
+    return side_by_side(request, lambda name: QUERIES[name](spark, odd_inputs))
+
+
+def test_delay_predictions_rank_and_are_calibrated(scored):
+    outcomes = scored["predict_departure_delay"].select("delayed", "delay_probability").collect()
     assert area_under_curve(outcomes) >= 0.65
     assert abs(np.mean([score - label for label, score in outcomes])) < 0.03
 
 
-def test_block_hour_estimates_beat_the_mean(spark, large_inputs):
-    actual, estimate = held_out(estimates.estimate_block_hours(spark, large_inputs), "block_hours")
+def test_block_hour_estimates_beat_the_mean(scored, large_inputs):
+    actual, estimate = held_out(scored["estimate_block_hours"], "block_hours")
     mean = training_mean(large_inputs, "SELECT avg(block_hours) FROM current_flights WHERE flight_date < '2024-04-01'")
     assert np.abs(estimate - actual).mean() <= 0.2 * np.abs(mean - actual).mean()
 
 
-def test_load_factor_estimates_beat_the_mean(spark, large_inputs):
-    actual, estimate = held_out(estimates.estimate_load_factor(spark, large_inputs), "load_factor")
+def test_load_factor_estimates_beat_the_mean(scored, large_inputs):
+    actual, estimate = held_out(scored["estimate_load_factor"], "load_factor")
     mean = training_mean(large_inputs, "SELECT avg(load_factor) FROM valid_history WHERE day(flight_date) <= 24")
     assert np.linalg.norm(estimate - actual) <= 0.7 * np.linalg.norm(mean - actual)
 
 
-def test_renewal_predictions_rank(spark, large_inputs):
-    scored = estimates.predict_subscription_renewal(spark, large_inputs)
-    assert area_under_curve(scored.select("renewed", "renewal_probability").dropna().collect()) >= 0.67
+def test_renewal_predictions_rank(scored):
+    outcomes = scored["predict_subscription_renewal"].select("renewed", "renewal_probability").dropna().collect()
+    assert area_under_curve(outcomes) >= 0.67
 
 
-@pytest.mark.parametrize(
-    ("query", "lowest", "highest"),
-    [
-        (estimates.predict_departure_delay, 0, 1),
-        (estimates.predict_subscription_renewal, 0, 1),
-        (estimates.estimate_block_hours, 0.1, 24),
-        (estimates.estimate_load_factor, 0, 100),
-    ],
-)
-def test_odd_rows_get_scores_within_bounds(spark, odd_inputs, query, lowest, highest):
-    scored = query(spark, odd_inputs)
-    scores = by_key(scored, scored.columns[0], scored.columns[-1]).values()
+@pytest.mark.parametrize("name", SCORE_BOUNDS)
+def test_odd_rows_get_scores_within_bounds(oddly_scored, name):
+    rows, (lowest, highest) = oddly_scored[name].result(), SCORE_BOUNDS[name]
+    scores = by_key(rows, rows.columns[0], rows.columns[-1]).values()
     assert scores and all(lowest <= score <= highest for score in scores)
 
 

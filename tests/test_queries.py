@@ -1,16 +1,18 @@
 """Every query with an exact result, against its SQL."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections import Counter
+from functools import partial
 from importlib import import_module
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.queries import operations, streams, streams_sql
 from skyledger.queries.catalog import QUERIES
 from skyledger.queries.shared_sql import statement
-from tests.helpers import assert_matches_sql, bag, plan_of, run_sql
+from tests.helpers import assert_matches_sql, bag, plan_of, run_sql, settings, side_by_side
 
 
 def sql_of(name: str) -> str | None:
@@ -20,11 +22,15 @@ def sql_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 MAIN_LOADS = ["silver_flight_operations", "silver_flight_events", "fact_flight_operations", "fact_aircraft_utilization"]
-STATEFUL = [
+# The queries that loop, or that decide something from an aggregate which is null without rows.
+SENSITIVE_TO_EMPTINESS = [
     "dim_aircraft",
     "fact_flight_operations",
+    "fact_flight_events",
+    "resume_warehouse_load",
     "rerun_changed_dates",
     "feed_row_accounting",
+    "punctuality_rollup",
     "archive_live_reconciliation",
     "subscription_monthly_movement",
     "approx_noisy_message_keys",
@@ -35,36 +41,47 @@ STATEFUL = [
 ]
 
 
+class Outcome(NamedTuple):
+    table: tuple[list[str], Counter]
+    plan: str
+
+
+def run_query(spark: SparkSession, inputs: str, name: str) -> Outcome:
+    result = QUERIES[name](spark, inputs)
+    return Outcome((result.columns, bag(result)), plan_of(result))
+
+
 @pytest.fixture(scope="module")
-def odd_results(request, spark, odd_inputs) -> dict[str, Future]:
-    """The selected queries, run side by side because one on so few rows leaves most cores idle."""
+def odd_results(request, spark, odd_inputs):
+    return side_by_side(request, partial(run_query, spark, odd_inputs))
 
-    def run(name: str) -> DataFrame:
-        result = QUERIES[name](spark, odd_inputs)
-        result.collect()
-        return result
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "odd_results" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(run, name) for name in selected}
+@pytest.fixture(scope="module")
+def delivered_results(request, spark, small_inputs):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return side_by_side(request, partial(run_query, spark, small_inputs))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_inputs):
+    return side_by_side(request, partial(run_query, spark, empty_inputs))
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_odd_inputs(odd_inputs, odd_results, name):
-    result = odd_results[name].result()
-    assert_matches_sql(result, odd_inputs, sql_of(name))
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    outcome = odd_results[name].result()
+    assert outcome.table == run_sql(odd_inputs, sql_of(name))
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in outcome.plan]
 
 
 @pytest.mark.parametrize("name", MAIN_LOADS)
-def test_on_delivered_inputs(spark, small_inputs, many_partitions, name):
-    assert_matches_sql(QUERIES[name](spark, small_inputs), small_inputs, sql_of(name))
+def test_on_delivered_inputs_in_many_partitions(small_inputs, delivered_results, name):
+    assert delivered_results[name].result().table == run_sql(small_inputs, sql_of(name))
 
 
-@pytest.mark.parametrize("name", STATEFUL)
-def test_on_empty_inputs(spark, empty_inputs, name):
-    assert_matches_sql(QUERIES[name](spark, empty_inputs), empty_inputs, sql_of(name))
+@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
+def test_on_empty_inputs(empty_inputs, empty_results, name):
+    assert empty_results[name].result().table == run_sql(empty_inputs, sql_of(name))
 
 
 @pytest.mark.parametrize(

@@ -2,10 +2,12 @@
 
 import shutil
 from datetime import datetime
+from functools import reduce
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cli import main
@@ -32,9 +34,8 @@ def loaded_root(spark, odd_inputs, tmp_path_factory) -> str:
 
 def test_every_gold_key_is_unique_and_has_its_parent(spark, loaded_root):
     warehouse = Warehouse.under(spark, loaded_root)
-    for spec in gold.TABLES:
-        failed = check_constraints(warehouse, spec).where(~F.col("passed") & ~F.col("check_name").startswith("long_"))
-        assert failed.collect() == []
+    checks = reduce(DataFrame.union, [check_constraints(warehouse, spec) for spec in gold.TABLES]).collect()
+    assert [check for check in checks if not check.passed and not check.check_name.startswith("long_")] == []
 
 
 def test_a_second_run_changes_no_row_count_and_no_key(spark, odd_inputs, loaded_root):

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.plans.run import load_tables
-from skyledger.plans.silver.layer import SilverLayer
 from skyledger.queries import silver_sql, streams_sql
-from skyledger.queries.loading import FLIGHT_DIMENSIONS
+from skyledger.queries.loading import FLIGHT_DIMENSIONS, warehouse_with
 from skyledger.sources.feeds import EVENTS, MOVEMENTS, Feeds
 from skyledger.streaming.aircraft import AircraftVersionStream
 from skyledger.streaming.event_bus import BusTrafficStream, MessageBurstStream
@@ -20,7 +18,7 @@ from skyledger.streaming.facts import EventFactStream, FlightFactStream
 from skyledger.streaming.legs import ConsolidationStream, LegStatusStream
 from skyledger.streaming.route_performance import RoutePerformanceStream
 from skyledger.streaming.runner import replay
-from tests.helpers import T1, T2, bag, by_key, feed, revisions, run_sql
+from tests.helpers import T2, bag, by_key, feed, revisions, run_sql, side_by_side
 
 
 class Died(Exception):
@@ -37,34 +35,42 @@ def dying_at_second_write(warehouse):
     return replace(warehouse, before_publish=check)
 
 
-@pytest.mark.parametrize(
-    ("make_job", "prerequisites", "statement"),
-    [
-        (FlightFactStream, FLIGHT_DIMENSIONS, streams_sql.LATEST_FLIGHT_FACTS),
-        (LegStatusStream, (), streams_sql.STREAM_OOOI_LEGS),
-        (ConsolidationStream, (silver.AIRLINE, silver.AIRPORT), silver_sql.SILVER_FLIGHT_OPERATIONS),
-        (RoutePerformanceStream, (), streams_sql.STREAM_ROUTE_PERFORMANCE),
-        (AircraftVersionStream, (silver.AIRLINE,), streams_sql.STREAM_AIRCRAFT_VERSIONS),
-        (BusTrafficStream, (), streams_sql.STREAM_EVENT_BUS_TRAFFIC),
-        (MessageBurstStream, (), streams_sql.STREAM_MESSAGE_BURSTS),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_order_replays_and_failures_change_nothing(spark, warehouse, odd_inputs, make_job, prerequisites, statement):
-    source = SilverLayer(spark, odd_inputs)
-    load_tables(warehouse, source, prerequisites, T1)
-    job = make_job(warehouse)
-    third = F.pmod(F.hash("ingest_seq"), F.lit(3))
-    first, second = ([source.feeds.read(name).where(part) for name in job.feeds] for part in (third < 2, third > 0))
-
-    job.apply("first", *first)
-    with suppress(Died):
-        make_job(dying_at_second_write(warehouse)).apply("second", *second)
-    for _ in range(2):
-        job.apply("second", *second)
-
-    columns, expected = run_sql(odd_inputs, statement)
-    assert bag(job.read(), *columns) == expected
+# Each job, the tables that it needs loaded, and the SQL of its final result.
+JOBS = {
+    "flight fact": (FlightFactStream, FLIGHT_DIMENSIONS, streams_sql.LATEST_FLIGHT_FACTS),
+    "leg status": (LegStatusStream, (), streams_sql.STREAM_OOOI_LEGS),
+    "consolidation": (ConsolidationStream, (silver.AIRLINE, silver.AIRPORT), silver_sql.SILVER_FLIGHT_OPERATIONS),
+    "route performance": (RoutePerformanceStream, (), streams_sql.STREAM_ROUTE_PERFORMANCE),
+    "aircraft versions": (AircraftVersionStream, (silver.AIRLINE,), streams_sql.STREAM_AIRCRAFT_VERSIONS),
+    "bus traffic": (BusTrafficStream, (), streams_sql.STREAM_EVENT_BUS_TRAFFIC),
+    "message bursts": (MessageBurstStream, (), streams_sql.STREAM_MESSAGE_BURSTS),
+}
+
+
+@pytest.fixture(scope="module")
+def disturbed_runs(request, spark, odd_inputs):
+    def run(name):
+        make_job, prerequisites, _ = JOBS[name]
+        warehouse, source = warehouse_with(spark, odd_inputs, *prerequisites)
+        job = make_job(warehouse)
+        third = F.pmod(F.hash("ingest_seq"), F.lit(3))
+        first = [source.feeds.read(table).where(third < 2) for table in job.feeds]
+        second = [source.feeds.read(table).where(third > 0) for table in job.feeds]
+
+        job.apply("first", *first)
+        with suppress(Died):
+            make_job(dying_at_second_write(warehouse)).apply("second", *second)
+        for _ in range(2):
+            job.apply("second", *second)
+        return job.read()
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_order_replays_and_failures_change_nothing(odd_inputs, disturbed_runs, name):
+    columns, expected = run_sql(odd_inputs, JOBS[name][-1])
+    assert bag(disturbed_runs[name].result(), *columns) == expected
 
 
 def test_a_stale_revision_changes_neither_values_nor_keys(spark, warehouse):
