@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import utc_now
 from skyledger.model import gold
 from skyledger.model.spec import Period
+from skyledger.operators.quality import ValidationError
 from skyledger.plans import run
 from skyledger.plans.acceptance import check_constraints
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE
@@ -44,7 +46,11 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (ValidationError, FileNotFoundError) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
 
 
 def _warehouse(options: argparse.Namespace, period: Period | None = None) -> Warehouse:
@@ -58,7 +64,7 @@ def _create(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load Silver and Gold from the feeds. Repeat a failed run's --load-time to resume it."""
-    print(f"Load time: {options.load_time.isoformat()}")
+    print(f"Load time: {options.load_time.isoformat()}", flush=True)
     statuses = run.bronze_to_gold(
         _warehouse(options),
         options.input,
@@ -68,7 +74,7 @@ def _load(options: argparse.Namespace) -> None:
         waves=run.waves_of([TABLES[name] for name in options.tables]),
     )
     for status in statuses:
-        print(status.target_table, status.result)
+        print(f"{status.target_table}: {status.result}")
 
 
 def _load_flights(options: argparse.Namespace) -> None:

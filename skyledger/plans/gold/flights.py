@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from enum import Enum
 
@@ -88,12 +87,13 @@ def _by_schedule(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime)
         return insert_rows(table, rows, load_ts, tie_break=["schedule_id"])
     stored, carry = merge_target(table)
     changes, rivals = match_with_fallback(stored, materialize(rows), "schedule_id", FALLBACK_KEY, carry)
-    result, left_out = in_parallel(
+    rejects = as_rejects(rivals, SOURCE.name, "competes with another flight for a stored row")
+    merged, left_out = in_parallel(
         warehouse.spark,
         lambda: store_changes(table, changes, load_ts, tie_break=["schedule_id"]),
-        lambda: _set_aside(warehouse, rivals, "competes with another flight for a stored row", load_ts),
+        lambda: quarantine(warehouse, FACT, rejects, load_ts),
     )
-    return replace(result, rows_left_out=left_out)
+    return merged + left_out
 
 
 def _by_schedule_date(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> LoadResult:
@@ -101,21 +101,14 @@ def _by_schedule_date(warehouse: Warehouse, revisions: DataFrame, load_ts: datet
     flights = materialize(dedup_latest(revisions, ["flight_id"], REVISION_ORDER))
     winners = dedup_latest(flights.where(F.isnotnull("schedule_id")), ["schedule_id", "flight_date"], _LATEST)
     reason = F.when(F.isnull("schedule_id"), "missing schedule_id").otherwise("a later flight has its schedule id")
+    rejects = as_rejects(unseen_rows(winners, flights, ["flight_id"]), SOURCE.name, reason)
     rows = with_dimension_keys(warehouse, winners)
-    result, left_out = in_parallel(
+    merged, left_out = in_parallel(
         warehouse.spark,
         lambda: upsert(warehouse.table(FACT), rows, load_ts, ["schedule_id", "date_key"]),
-        lambda: _set_aside(warehouse, unseen_rows(winners, flights, ["flight_id"]), reason, load_ts),
+        lambda: quarantine(warehouse, FACT, rejects, load_ts),
     )
-    return replace(result, rows_left_out=left_out)
-
-
-def _set_aside(warehouse: Warehouse, flights: DataFrame, reason: Column | str, load_ts: datetime) -> int:
-    rejects = materialize(as_rejects(flights, SOURCE.name, reason))
-    count = rejects.count()
-    if count:
-        quarantine(warehouse, FACT, rejects, load_ts)
-    return count
+    return merged + left_out
 
 
 def load_flights_between_layers(

@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model.spec import TableSpec
+from skyledger.model.spec import Period, TableSpec
 from skyledger.operators.conform import apply_defaults, conform_types
 from skyledger.operators.keys import number_slices, slice_for_numbering
 from skyledger.operators.lookups import UNKNOWN_KEY, lookup
@@ -40,6 +40,9 @@ class LoadResult:
     def rows_affected(self) -> int:
         return self.rows_inserted + self.rows_updated + self.rows_deleted
 
+    def __str__(self) -> str:
+        return "{} inserted, {} updated, {} deleted, {} left out".format(*astuple(self))
+
     def __add__(self, other: LoadResult) -> LoadResult:
         return LoadResult(*map(add, astuple(self), astuple(other)))
 
@@ -103,7 +106,7 @@ def upsert(table: Table, source: DataFrame, load_ts: datetime, keys: Sequence[st
         return store_changes(table, changes, load_ts)
     if spec.surrogate:
         return insert_rows(table, source, load_ts)
-    table.write(_attributes(table, source, load_ts), load_ts)
+    table.write(_clustered(table, _attributes(table, source, load_ts)), load_ts)
     return LoadResult(rows_inserted=table.read().count())
 
 
@@ -196,7 +199,7 @@ def compact(table: Table) -> None:
     """Rewrite the partitions that several loads have added to into files of an even size."""
     periods = [period for period, folders in table.version.folders.items() if len(folders) > 1]
     if periods:
-        table.write(table.read(periods).hint("rebalance", *filter(None, [table.spec.dated_by])), replacing=periods)
+        table.write(_by_date(table, table.read(periods)), replacing=periods)
 
 
 def load_valid(target: TableSpec, records: DataFrame, load: Callable[[DataFrame], LoadResult]) -> LoadResult:
@@ -221,6 +224,20 @@ def _attributes(table: Table, source: DataFrame, load_ts: datetime) -> DataFrame
     return apply_defaults(source, table.spec, load_ts).select(*table.spec.attributes)
 
 
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together, or every task would write a small file into every partition.
+
+    A load spans many days, and many years of an archive, but too few months to be worth this shuffle.
+    """
+    return rows if table.version.period == Period.MONTH else _by_date(table, rows)
+
+
+def _by_date(table: Table, rows: DataFrame) -> DataFrame:
+    if table.spec.dated_by is None:
+        return rows.hint("rebalance")
+    return rows.withColumn("_date", table.date_column()).hint("rebalance", "_date").drop("_date")
+
+
 def _stage(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> _Staged:
     """Checkpoint matched rows, tally them in one pass and number the new ones.
 
@@ -233,7 +250,7 @@ def _stage(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> _
         order = dict.fromkeys(filter(None, (spec.dated_by, *spec.key, *tie_break)))
         rows = slice_for_numbering(rows, spec.surrogate, list(order))
     else:
-        rows = materialize(rows).withColumn(SLICE, F.lit(0))
+        rows = materialize(_clustered(table, rows)).withColumn(SLICE, F.lit(0))
 
     measures = [*merge_counts(), F.collect_set(period).alias("periods"), key_bytes(spec.primary_key).alias("size")]
     slices = rows.groupBy(F.col(SLICE).alias("number")).agg(*measures).collect()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.model.spec import TableSpec, load_time, text
 from skyledger.operators.merge import unseen_rows
+from skyledger.plans.loads import LoadResult
+from skyledger.session import in_parallel, materialize
 from skyledger.sources.warehouse import Warehouse
 
 _COLUMNS = (text("feed"), text("reason"), text("rejected_row"), load_time("quarantined_ts"))
@@ -25,7 +27,10 @@ def as_rejects(df: DataFrame, feed: str, reason: Column | str, row: Column | Non
     return df.select(F.lit(feed).alias("feed"), F.lit(reason).alias("reason"), F.to_json(row).alias("rejected_row"))
 
 
-def quarantine(warehouse: Warehouse, target: TableSpec, rejects: DataFrame, load_ts: datetime) -> None:
-    """Store the rejects that are not stored yet, so that a repeated load adds nothing."""
+def quarantine(warehouse: Warehouse, target: TableSpec, rejects: DataFrame, load_ts: datetime) -> LoadResult:
+    """Count the distinct rejects as left out, and store those not stored yet: a repeated load adds none."""
     table = warehouse.table(quarantine_of(target))
-    table.write(unseen_rows(table.read(), rejects.distinct(), table.spec.key), load_ts)
+    rejects = materialize(rejects.distinct())
+    unseen = unseen_rows(table.read(), rejects, table.spec.key)
+    count, _ = in_parallel(warehouse.spark, rejects.count, lambda: table.write(unseen, load_ts))
+    return LoadResult(rows_left_out=count)

@@ -18,7 +18,7 @@ from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.route_performance import load_route_performance
 from skyledger.plans.gold.subscriptions import load_subscription_fact
 from skyledger.plans.gold.utilization import FLIGHT_COLUMNS, load_aircraft_utilization
-from skyledger.plans.loads import LoadResult
+from skyledger.plans.loads import LoadResult, load_valid
 from skyledger.plans.silver.flights import current_flights
 from skyledger.plans.silver.layer import SilverLayer, StoredSilverLayer, store_silver
 from skyledger.session import in_parallel, materialize
@@ -75,7 +75,7 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
             states = dimensions.states_to_load(warehouse, source.aircraft_states())
             return dimensions.load_dim_aircraft(warehouse, states, load_ts)
         case gold.FACT_FLIGHT_OPERATIONS:
-            return load_flight_fact(warehouse, source.flights(), load_ts)
+            return load_valid(spec, source.flight_rows(), lambda valid: load_flight_fact(warehouse, valid, load_ts))
         case gold.FACT_FLIGHT_EVENTS:
             relinked = relink_late_events(warehouse)
             return relinked + load_event_fact(warehouse, source.changes(silver.FLIGHT_EVENTS, load_ts), load_ts)

@@ -60,7 +60,10 @@ JOBS = {
 
 
 class SilverLayer:
-    """Silver rows derived from the feeds on demand, for jobs and reports that need no stored copy."""
+    """Silver rows derived from the feeds on demand, for jobs and reports that need no stored copy.
+
+    Its `flights` are those that were handed over already consolidated.
+    """
 
     def __init__(self, spark: SparkSession, input_location: str):
         self.feeds = Feeds(spark, input_location)
@@ -95,6 +98,10 @@ class SilverLayer:
         """The flights that were handed over already consolidated, with all their revisions."""
         return self.feeds.read(feeds.FLIGHT_REVISIONS)
 
+    def flight_rows(self) -> DataFrame:
+        """What the flight fact is loaded from, invalid rows and older revisions included."""
+        return self.revisions()
+
     def flights(self) -> DataFrame:
         """One valid row per flight."""
         return current_flights(self.revisions())
@@ -143,6 +150,9 @@ class StoredSilverLayer(SilverLayer):
     def reusable(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         return rows.select(*columns)
 
+    def flight_rows(self) -> DataFrame:
+        return self.records(silver.FLIGHT_OPERATIONS)
+
     def flights(self) -> DataFrame:
         return self.valid(silver.FLIGHT_OPERATIONS)
 
@@ -160,9 +170,9 @@ def store_silver(
     warehouse: Warehouse, spec: TableSpec, records: DataFrame, rejects: DataFrame, load_ts: datetime
 ) -> LoadResult:
     """Upsert a job's records, flagged ones included, and quarantine its rejects."""
-    result, _ = in_parallel(
+    stored, left_out = in_parallel(
         warehouse.spark,
         lambda: upsert(warehouse.table(spec), records, load_ts),
         lambda: quarantine(warehouse, spec, rejects, load_ts),
     )
-    return result
+    return stored + left_out

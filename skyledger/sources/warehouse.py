@@ -50,7 +50,7 @@ class Warehouse:
         return cls.under(spark, scratch_folder(spark, "warehouse"), period)
 
     def table(self, spec: TableSpec) -> Table:
-        if self.period is not None and spec.period is Period.MONTH:
+        if self.period is not None and spec.dated_by and spec.period is Period.MONTH:
             spec = replace(spec, period=self.period)
         return Table(self.spark, getattr(self, spec.layer), spec, self.before_publish)
 

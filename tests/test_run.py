@@ -96,6 +96,11 @@ def test_stream_command_works_off_what_has_landed(spark, odd_inputs, tmp_path):
     assert_matches_sql(legs, odd_inputs, streams_sql.STREAM_OOOI_LEGS)
 
 
+def test_flight_load_command_refuses_invalid_rows(spark, odd_inputs, tmp_path, capsys):
+    assert main(["load-flights", "--source-layer", odd_inputs, "--target-layer", str(tmp_path)]) == 1
+    assert "Validation failed" in capsys.readouterr().err
+
+
 def test_query_commands(spark, small_inputs, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "assert_not_null: PASS or FAIL" in capsys.readouterr().out

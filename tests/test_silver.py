@@ -41,7 +41,8 @@ def test_the_latest_complete_row_is_the_record_even_if_it_is_faulty(spark, wareh
     )
     for load_ts in (T1, T2):
         records, rejects = masters.slv_customer(accounts.union(accounts)).records_and_rejects()
-        store_silver(warehouse, silver.CUSTOMER, records, rejects, load_ts)
+        result = store_silver(warehouse, silver.CUSTOMER, records, rejects, load_ts)
+        assert (result.rows_affected, result.rows_left_out) == (2, 1)
     columns = ["customer_name", "active_flag", "dq_reject_reason", "created_ts", "updated_ts"]
     assert by_key(warehouse.read(silver.CUSTOMER), "customer_id", *columns) == {
         "a": ("New", True, "unreadable status", T1, T2),

@@ -158,6 +158,12 @@ def test_concurrent_log_entries_all_land_and_can_be_compacted(spark, warehouse,
     assert len(table.version.folders["202403"]) == 1
 
 
+def test_a_load_of_many_days_writes_one_file_for_each(spark, warehouse):
+    table = warehouse.table(replace(SALES, surrogate=None, period=Period.DAY))
+    loads.upsert(table, spark.range(400, numPartitions=8).selectExpr("id", f"{MARCH} + id % 5 AS date_key"), T1)
+    assert len(table.read().inputFiles()) == 5
+
+
 def test_a_table_remembers_its_partition_span(warehouse, sales):
     replace(warehouse, period=Period.DAY).table(SALES).create()
     table = warehouse.table(SALES)
