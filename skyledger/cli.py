@@ -6,12 +6,14 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import utc_now
 from skyledger.model import gold
+from skyledger.model.calendar import FISCAL_START_MONTH, LAST_DAY, Calendar
 from skyledger.model.spec import Period
 from skyledger.operators.quality import ValidationError
 from skyledger.plans import run
@@ -65,8 +67,9 @@ def _create(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Load Silver and Gold from the feeds. Repeat a failed run's --load-time to resume it."""
     print(f"Load time: {options.load_time.isoformat()}", flush=True)
+    calendar = Calendar(last_day=options.calendar_until, fiscal_start_month=options.fiscal_start_month)
     statuses = run.bronze_to_gold(
-        _warehouse(options),
+        replace(_warehouse(options), calendar=calendar),
         options.input,
         options.load_time,
         audit_table=options.audit_table,
@@ -156,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, "input", "warehouse")
     load.add_argument("--since", type=datetime.fromisoformat, help="read only rows that arrived from this UTC time on")
+    load.add_argument("--calendar-until", type=date.fromisoformat, default=LAST_DAY)
+    load.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=FISCAL_START_MONTH)
 
     load_flights = command(_load_flights, "source-layer", "target-layer")
     load_flights.add_argument("--match", choices=[match.value for match in Match], default=Match.FLIGHT.value)

@@ -9,12 +9,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.model.calendar import FISCAL_START_MONTH
+
 # The layouts in which the feeds write dates and times. T and Z are literal letters.
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyyMMdd", "MM/dd/yyyy")
 TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ssZ", "MM/dd/yyyy HH:mm")
 
-FISCAL_START_MONTH = 4
-
 _ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 _CASTABLE_LAYOUTS = ("yyyy-MM-dd", _ISO_LAYOUT, "yyyy-MM-ddTHH:mm:ssZ")
 _PART = re.compile("yyyy|MM|dd|HH|mm|ss")

@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import (
-    FISCAL_START_MONTH,
-    calendar_day,
-    calendar_parts,
-    date_key,
-    fiscal_period,
-    is_weekend,
-)
+from skyledger.functions.temporal import calendar_day, calendar_parts, date_key, fiscal_period, is_weekend
 from skyledger.model import gold
+from skyledger.model.calendar import Calendar
 from skyledger.operators.lookups import exists_in
 from skyledger.plans.loads import LoadResult, upsert
 from skyledger.sources.warehouse import Warehouse
 
-FIRST_DAY = date(1990, 1, 1)
-LAST_DAY = date(2030, 12, 31)
-
 
 def business_day_flags(df: DataFrame, day: str, holidays: DataFrame | None) -> DataFrame:
     """Mark weekends, the dates in `holidays.holiday_date`, and business days, which are neither."""
@@ -34,28 +26,21 @@ def business_day_flags(df: DataFrame, day: str, holidays: DataFrame | None) -> D
     return df.withColumns({"is_weekend_flag": weekend, "business_day_flag": ~weekend & ~F.col("holiday_flag")})
 
 
-def calendar(
-    spark: SparkSession,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
-    holidays: DataFrame | None = None,
-    fiscal_start_month: int = FISCAL_START_MONTH,
-) -> DataFrame:
-    """One row per day of the range, both ends included."""
-    if last_day < first_day:
-        raise ValueError(f"The calendar cannot end on {last_day}, before it starts on {first_day}")
-    offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(calendar_day(first_day), F.col("id").cast("int")).alias("date"))
-    parts = {"date_key": date_key("date"), **calendar_parts("date"), **fiscal_period("date", fiscal_start_month)}
-    return business_day_flags(days.withColumns(parts), "date", holidays).select(*gold.DIM_DATE.names)
+def calendar_days(spark: SparkSession, calendar: Calendar, holidays: DataFrame | None = None) -> DataFrame:
+    """One row per day of the calendar."""
+    offsets = spark.range((calendar.last_day - calendar.first_day).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(calendar_day(calendar.first_day), F.col("id").cast("int")).alias("date"))
+    parts = calendar_parts("date") | fiscal_period("date", calendar.fiscal_start_month)
+    days = days.withColumns({"date_key": date_key("date"), **parts})
+    return business_day_flags(days, "date", holidays).select(*gold.DIM_DATE.names)
 
 
-def calendar_covering(rows: DataFrame, day: str, holidays: DataFrame | None = None) -> DataFrame:
-    """The standard calendar, widened where the dates of `rows` reach beyond it."""
-    first, last = rows.agg(F.least(F.min(day), F.lit(FIRST_DAY)), F.greatest(F.max(day), F.lit(LAST_DAY))).first()
-    return calendar(rows.sparkSession, first, last, holidays)
+def widened_to_cover(calendar: Calendar, rows: DataFrame, day: str) -> Calendar:
+    """The calendar, reaching at least as far as the dates of `rows` do."""
+    ends = [calendar.first_day, calendar.last_day, *filter(None, rows.agg(F.min(day), F.max(day)).first())]
+    return replace(calendar, first_day=min(ends), last_day=max(ends))
 
 
-def load_dim_date(warehouse: Warehouse, days: DataFrame, load_ts: datetime) -> LoadResult:
-    """Store days of the calendar. Days stored earlier stay, since facts may refer to them."""
-    return upsert(warehouse.table(gold.DIM_DATE), days, load_ts)
+def load_dim_date(warehouse: Warehouse, calendar: Calendar, holidays: DataFrame, load_ts: datetime) -> LoadResult:
+    """Store the days of a calendar. Days stored earlier stay, since facts may refer to them."""
+    return upsert(warehouse.table(gold.DIM_DATE), calendar_days(warehouse.spark, calendar, holidays), load_ts)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import named
 from skyledger.model import gold, silver
+from skyledger.model.calendar import FIRST_DAY
 from skyledger.model.spec import TableSpec
 from skyledger.operators.lookups import START, UNKNOWN_KEY, lookup_roles
 from skyledger.operators.quality import ValidationError
 from skyledger.operators.versions import match_versions, version_history
-from skyledger.plans.gold.calendar import FIRST_DAY
 from skyledger.plans.loads import LoadResult, load_valid, merge_target, store_changes, upsert
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse

@@ -11,7 +11,7 @@ from skyledger.model.spec import TableSpec
 from skyledger.operators.merge import unseen_rows
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold import dimensions
-from skyledger.plans.gold.calendar import calendar, load_dim_date
+from skyledger.plans.gold.calendar import load_dim_date
 from skyledger.plans.gold.events import load_event_fact, relink_late_events
 from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import load_history_fact
@@ -70,7 +70,7 @@ def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_
             records = source.changes(dimensions.SOURCES[spec], load_ts)
             return dimensions.load_dimension(warehouse, spec, records, load_ts)
         case gold.DIM_DATE:
-            return load_dim_date(warehouse, calendar(warehouse.spark, holidays=source.holidays()), load_ts)
+            return load_dim_date(warehouse, warehouse.calendar, source.holidays(), load_ts)
         case gold.DIM_AIRCRAFT:
             states = dimensions.states_to_load(warehouse, source.aircraft_states())
             return dimensions.load_dim_aircraft(warehouse, states, load_ts)

@@ -68,12 +68,15 @@ def effort_by_technician(lines: TypedFeed) -> DataFrame:
     )
 
 
-def rollup_work_orders(orders: DataFrame, lines: TypedFeed) -> DataFrame:
-    """Add each order's effort. Technicians work side by side, so labor hours can exceed the downtime."""
+def rollup_work_orders(orders: DataFrame, lines: TypedFeed, precision: int = 10) -> DataFrame:
+    """Add each order's effort; labor hours that do not fit `precision` digits are null.
+
+    Technicians work side by side, so labor hours can exceed the downtime.
+    """
     counts = ["parts_count", "discrepancy_count"]
     effort = effort_by_technician(lines).groupBy("maintenance_id")
     effort = effort.agg(
-        F.sum("labor_hours").try_cast("decimal(10,2)").alias("total_labor_hours"),
+        F.sum("labor_hours").try_cast(f"decimal({precision},2)").alias("total_labor_hours"),
         top_contributor("technician_id", "labor_hours").alias("primary_technician_id"),
         *[F.sum(name).cast("int").alias(name) for name in counts],
     )

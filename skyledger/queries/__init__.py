@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query that loads tables does so in a temporary warehouse of its own and returns what it finds stored there.
-Beside each module is one ending in `_sql`, which states the same results independently in DuckDB SQL.
+The modules ending in `_sql` state the exact results of their neighbours again, independently, in DuckDB SQL.
 """

@@ -18,7 +18,7 @@ from skyledger.operators.lookups import START, lookup, lookup_as_of, lookup_role
 from skyledger.operators.quality import filter_valid
 from skyledger.plans.acceptance import check_constraints, check_flight_fact
 from skyledger.plans.gold import utilization
-from skyledger.plans.gold.calendar import calendar_covering, load_dim_date
+from skyledger.plans.gold.calendar import load_dim_date, widened_to_cover
 from skyledger.plans.gold.dimensions import aircraft_versions
 from skyledger.plans.gold.flights import merge_key
 from skyledger.plans.silver.flights import current_flights, read_movements, read_schedule
@@ -57,8 +57,8 @@ ARCHIVE_RULES = {
 def flight_fact_test_suite(spark: SparkSession, input_location: str) -> DataFrame:
     """Load the current flights, then run the flight fact's eleven acceptance checks on the stored tables."""
     warehouse, source = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS, gold.FACT_FLIGHT_OPERATIONS)
-    days = calendar_covering(filter_valid(source.revisions()), "flight_date", source.holidays())
-    load_dim_date(warehouse, days, FIRST_LOAD)
+    calendar = widened_to_cover(warehouse.calendar, filter_valid(source.revisions()), "flight_date")
+    load_dim_date(warehouse, calendar, source.holidays(), FIRST_LOAD)
     return check_flight_fact(spark, input_location, warehouse.gold)
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import gold
+from skyledger.model.calendar import Calendar
 from skyledger.model.spec import TableSpec
 from skyledger.operators.lookups import START
+from skyledger.plans.gold.calendar import load_dim_date
 from skyledger.plans.gold.dimensions import SOURCES, load_dim_aircraft, load_dimension
 from skyledger.plans.gold.views import with_codes
 from skyledger.queries.loading import FIRST_LOAD, SECOND_LOAD, records_per_load, warehouse_with
@@ -31,9 +33,10 @@ def _loaded_twice(spark: SparkSession, input_location: str, dimension: TableSpec
     return _readable(warehouse, dimension)
 
 
-def dim_date(spark: SparkSession, input_location: str) -> DataFrame:
-    """The calendar from 1990 to 2030, with ISO weeks, fiscal periods, holidays and business days."""
-    warehouse, _ = warehouse_with(spark, input_location, gold.DIM_DATE)
+def dim_date(spark: SparkSession, input_location: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """The calendar, by default 1990 to 2030, with ISO weeks, fiscal periods, holidays and business days."""
+    warehouse, source = warehouse_with(spark, input_location)
+    load_dim_date(warehouse, calendar, source.holidays(), FIRST_LOAD)
     return warehouse.read(gold.DIM_DATE)
 
 

@@ -8,7 +8,7 @@ from skyledger.model import silver
 from skyledger.plans.gold.dimensions import aircraft_versions
 from skyledger.plans.silver.flights import read_movements, read_schedule, read_tracks, resolve_flight_identity
 from skyledger.plans.silver.layer import SilverLayer
-from skyledger.plans.silver.maintenance import read_work_lines
+from skyledger.plans.silver.maintenance import read_work_lines, rollup_work_orders
 from skyledger.queries.loading import warehouse_with
 from skyledger.reports import airports, archive, event_bus, feeds, fleet, networks, punctuality, subscriptions
 from skyledger.sources.feeds import EVENTS, MOVEMENTS, SCHEDULE, TRACKING, WORK_LINES, Feeds
@@ -69,7 +69,9 @@ def turnaround_gaps(spark: SparkSession, input_location: str) -> DataFrame:
 
 def maintenance_hours_by_day(spark: SparkSession, input_location: str) -> DataFrame:
     """Each tail's downtime per calendar day, with orders of several days spread over them."""
-    return fleet.maintenance_hours_by_day(SilverLayer(spark, input_location).valid(silver.AIRCRAFT_MAINTENANCE))
+    source = SilverLayer(spark, input_location)
+    lines = read_work_lines(source.feeds.read(WORK_LINES))
+    return fleet.maintenance_hours_by_day(rollup_work_orders(source.work_orders(), lines, precision=18))
 
 
 def flights_during_maintenance(spark: SparkSession, input_location: str) -> DataFrame:

@@ -130,7 +130,7 @@ MAINTENANCE_HOURS_BY_DAY = statement(
     summed=f"""
         SELECT tail_number, maintenance_date, count(*)::INTEGER AS work_order_count,
                {_time_in_day("opened", "closed")} AS maintenance_hours,
-               coalesce(sum(total_labor_hours) FILTER (opened::DATE = maintenance_date), 0)::DECIMAL(18, 2) AS labor
+               coalesce(sum(exact_labor) FILTER (opened::DATE = maintenance_date), 0)::DECIMAL(18, 2) AS labor
         FROM (SELECT *, unnest(generate_series(opened::DATE, closed::DATE, INTERVAL 1 DAY))::DATE AS maintenance_date
               FROM orders_with_effort WHERE dq_valid_flag)
         WHERE maintenance_date = opened::DATE OR maintenance_date < closed GROUP BY tail_number, maintenance_date""",

@@ -362,7 +362,8 @@ STEPS = {
         FROM work_lines WHERE line_type = 'LABOR' AND technician_id IS NOT NULL AND labor_hours IS NOT NULL
         GROUP BY maintenance_id, technician_id""",
     "orders_with_effort": """
-        SELECT o.*, try_cast(labor AS DECIMAL(10, 2)) AS total_labor_hours, t.technician_id AS primary_technician_id,
+        SELECT o.*, labor AS exact_labor, try_cast(labor AS DECIMAL(10, 2)) AS total_labor_hours,
+               t.technician_id AS primary_technician_id,
                coalesce(parts, 0)::INTEGER AS parts_count, coalesce(defects, 0)::INTEGER AS discrepancy_count
         FROM order_records o
         LEFT JOIN (SELECT maintenance_id, sum(labor_hours) FILTER (line_type = 'LABOR') AS labor,

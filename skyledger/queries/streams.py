@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.temporal import elapsed_minutes
 from skyledger.model import gold, silver
 from skyledger.operators.lookups import END, START
 from skyledger.operators.versions import CURRENT
@@ -41,7 +42,8 @@ def stream_flight_consolidation(spark: SparkSession, input_location: str) -> Dat
     warehouse, source = warehouse_with(spark, input_location, silver.AIRLINE, silver.AIRPORT)
     actuals = [f"actual_{end}_{part}" for end in ("departure", "arrival") for part in ("ts", "source")]
     legs = replay(ConsolidationStream(warehouse), source.feeds)
-    return legs.select("flight_id", "scheduled_departure_ts", *actuals, F.col("delay_minutes").cast("bigint"))
+    delay = elapsed_minutes("scheduled_departure_ts", "actual_departure_ts")
+    return legs.select("flight_id", "scheduled_departure_ts", *actuals, delay.alias("delay_minutes"))
 
 
 def stream_route_performance(spark: SparkSession, input_location: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import ratio, total
 from skyledger.functions.temporal import as_hours
+from skyledger.model.calendar import FIRST_DAY
 from skyledger.operators.dedup import top_contributor
 from skyledger.operators.intervals import daily_coverage, overlap_join, totals_within
 from skyledger.operators.lookups import lookup, lookup_as_of
 from skyledger.operators.ordered import running
 from skyledger.operators.versions import backdate_first_versions
-from skyledger.plans.gold.calendar import FIRST_DAY
 from skyledger.plans.gold.utilization import flown_periods, maintenance_periods, turnarounds
 from skyledger.plans.silver.maintenance import effort_by_technician
 from skyledger.plans.silver.reading import TypedFeed

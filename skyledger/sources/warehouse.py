@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
+from skyledger.model.calendar import Calendar
 from skyledger.model.spec import Period, TableSpec
 from skyledger.operators.lookups import UNKNOWN_KEY
 from skyledger.operators.quality import VALID, is_invalid
@@ -23,7 +24,7 @@ LAYERS = ("silver", "gold")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The locations of the Silver and Gold layers.
+    """The locations of the Silver and Gold layers, and the calendar that a run gives them.
 
     A load rewrites the partitions that it changes. They span a month (a year in the archives); at a volume
     where that is too much, set `period` to `Period.DAY` before the tables are first written.
@@ -33,6 +34,7 @@ class Warehouse:
     silver: str
     gold: str
     period: Period | None = None
+    calendar: Calendar = Calendar()
     before_publish: PublishCheck | None = None
 
     def __post_init__(self) -> None:

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
+from skyledger.model.calendar import Calendar
 from skyledger.operators.lookups import END, START
 from skyledger.operators.quality import ValidationError
 from skyledger.plans.acceptance import check_constraints, check_flight_fact
 from skyledger.plans.audit import AuditLog
 from skyledger.plans.gold import dimensions, events, utilization
-from skyledger.plans.gold.calendar import calendar
+from skyledger.plans.gold.calendar import calendar_days
 from skyledger.plans.gold.flights import Match, load_flight_fact, load_flights_between_layers
 from skyledger.plans.gold.history import purge_flights
 from skyledger.plans.gold.route_performance import load_route_performance, rerun_changed_dates
@@ -32,7 +33,7 @@ def aircraft_states(spark, *states):
 
 def test_calendar_follows_its_parameters(spark):
     holidays = frame(spark, "holiday_date date", (date(2024, 7, 1),), (date(2024, 7, 1),), (None,))
-    days = calendar(spark, date(2024, 6, 30), date(2024, 7, 2), holidays, fiscal_start_month=7)
+    days = calendar_days(spark, Calendar(date(2024, 6, 30), date(2024, 7, 2), fiscal_start_month=7), holidays)
     assert by_key(days, "date_key", "fiscal_year", "fiscal_quarter", "holiday_flag", "business_day_flag") == {
         20240630: (2023, 4, False, False),
         20240701: (2024, 1, True, False),
