@@ -17,13 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the neighbour, or itself, with the least hash, and drops the edges that
     fall inside a merged node. With a fresh hash per pass the graph shrinks by a constant share whatever its
     shape, so a chain of n nodes takes about log n passes (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Nodes with no edge to another node are not listed.
+    connected component analysis", 2020). The first pass goes by the ids themselves, which settles at once the
+    stars around a least id that grouping produces. Nodes with no edge to another node are not listed.
     """
     is_link = F.col("a") != F.col("b")
     edges = write_scratch_table(edges.select("a", "b").where(is_link))
     merges = []
     while not edges.isEmpty():
-        winner = F.least(*[F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in "ab"])
+        draws = {end: F.xxhash64(F.lit(len(merges)), end) if merges else F.lit(0) for end in "ab"}
+        winner = F.least(*[F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()])
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
         merged = write_scratch_table(ends.groupBy("node").agg(F.min("winner")["id"].alias("component")))
         merges.append(merged)

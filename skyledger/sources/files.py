@@ -18,8 +18,12 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The location with its scheme and whole path, as a process with other defaults needs it."""
+        return self._fs.makeQualified(self._new_path(self.location)).toString()
+
     def contains(self, qualified_location: str) -> bool:
-        return qualified_location.startswith(f"{self._fs.makeQualified(self._new_path(self.location)).toString()}/")
+        return qualified_location.startswith(f"{self.qualified()}/")
 
     def has(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
@@ -43,11 +47,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
