@@ -58,7 +58,7 @@ def score_aircraft_days(days: DataFrame, versions: DataFrame, threshold: float =
     """
     typed = lookup_as_of(days, versions, ["tail_number"], "day", ["aircraft_type"])
     typed = materialize(typed.select("tail_number", "date_key", "aircraft_type", "flight_count", *MEASURES))
-    scored = lookup(typed, _type_profiles(typed), ["aircraft_type"], nulls_match=True)
+    scored = lookup(typed, _type_profiles(typed), ["aircraft_type"], nulls_match=True, hot_keys=True)
     scored = scored.withColumns({f"offset_{i}": _scaled(i) - F.col(f"mean_{i}") for i in _AXES})
     for i in _AXES:
         explained = sum(F.col(f"factor_{i}_{k}") * F.col(f"surprise_{k}") for k in range(i))

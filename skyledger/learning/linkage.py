@@ -65,7 +65,7 @@ def _ambiguous_entries(history: DataFrame, flights: DataFrame) -> DataFrame:
     services = entries.groupBy(*SERVICE)
     services = services.agg(F.count_if("is_flight").alias("candidate_count"), F.count("*").alias("entries"))
     ambiguous = services.where((candidates > 1) & (F.col("entries") > candidates))
-    return materialize(lookup(entries, ambiguous, SERVICE, ["candidate_count"], how="inner"))
+    return materialize(lookup(entries, ambiguous, SERVICE, ["candidate_count"], how="inner", hot_keys=True))
 
 
 def _pair_by_rank(entries: DataFrame, equal: Sequence[str]) -> DataFrame:

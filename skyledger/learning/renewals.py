@@ -41,7 +41,8 @@ def label_renewals(subscriptions: DataFrame) -> DataFrame:
 
     last_start = F.col("last_start")
     renewed = (last_start > F.col("start_date")) & (last_start >= F.date_sub("end_date", RENEWAL_DAYS))
-    return lookup(terms, days, [*_PAIR, "day"], ["last_start"]).withColumn("renewed", renewed).drop("day", "last_start")
+    terms = lookup(terms, days, [*_PAIR, "day"], ["last_start"], hot_keys=True)
+    return terms.withColumn("renewed", renewed).drop("day", "last_start")
 
 
 def predict_renewals(
@@ -52,7 +53,7 @@ def predict_renewals(
     `renewed` is null for terms that end on or after `undecided_from`, whose renewal may be yet to come.
     """
     own = materialize(subscriptions.select("subscription_id", *_PAIR, "start_date", "end_date", "subscription_tier"))
-    terms = materialize(lookup(label_renewals(own), customers, ["customer_id"], _CUSTOMER_TRAITS))
+    terms = materialize(lookup(label_renewals(own), customers, ["customer_id"], _CUSTOMER_TRAITS, hot_keys=True))
     is_training = F.col("end_date") < train_before
     RENEWAL_MODEL.train(terms.where(is_training), F.col("renewed"), model_location)
     scored = RENEWAL_MODEL.score(terms.where(~is_training), model_location, "renewal_probability")

@@ -34,16 +34,20 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     where: Column | None = None,
+    hot_keys: bool = False,
 ) -> DataFrame:
-    """Equi-join `other` and add its columns `take` (by default all but its keys) to `df`."""
+    """Equi-join `other` and add its columns `take` (by default all but its keys) to `df`.
+
+    Spark only splits the partition of a hot key if both sides come straight from a shuffle. Set `hot_keys` if `df`
+    can have such a key and `other` was just grouped by it; `other` then pays for a second shuffle.
+    """
     on = _pairs(on)
     take = _pairs([name for name in other.columns if name not in on.values()] if take is None else take)
     aliases = {left: f"_key_{position}" for position, left in enumerate(on)}
-    # Spark only splits a hot partition if both sides come straight from a shuffle, which a side that was
-    # just grouped by the same key does not. greatest(key, key) is that key under a new identity, so the
-    # side is shuffled afresh and the join stays splittable.
+    # greatest(key, key) is that key under a new identity, by which the side is not known to be partitioned.
+    key = "greatest(`{0}`, `{0}`)" if hot_keys else "`{0}`"
     right = other.selectExpr(
-        *[f"greatest(`{on[left]}`, `{on[left]}`) AS {alias}" for left, alias in aliases.items()],
+        *[f"{key.format(on[left])} AS {alias}" for left, alias in aliases.items()],
         *[f"`{source}` AS `{name}`" for name, source in take.items()],
     )
     equals = "<=>" if nulls_match else "="
@@ -54,19 +58,20 @@ def lookup(
 def matching(df: DataFrame, other: DataFrame, on: JoinKeys, *, nulls_match: bool = False) -> DataFrame:
     """The rows of `df` whose key occurs in `other`, however often."""
     keys = other.select(*_pairs(on).values()).distinct()
-    return lookup(df, keys, on, how="left_semi", nulls_match=nulls_match)
+    return lookup(df, keys, on, how="left_semi", nulls_match=nulls_match, hot_keys=True)
 
 
 def not_matching(df: DataFrame, other: DataFrame, on: JoinKeys, *, nulls_match: bool = False) -> DataFrame:
     """The rows of `df` whose key does not occur in `other`."""
     keys = other.select(*_pairs(on).values()).distinct()
-    return lookup(df, keys, on, how="left_anti", nulls_match=nulls_match)
+    return lookup(df, keys, on, how="left_anti", nulls_match=nulls_match, hot_keys=True)
 
 
 def exists_in(df: DataFrame, other: DataFrame, on: JoinKeys, flag: str, *, nulls_match: bool = False) -> DataFrame:
     """Add a boolean that says whether the row's key occurs in `other`, without multiplying rows."""
     keys = other.select(*_pairs(on).values()).distinct().withColumn(flag, F.lit(True))
-    return lookup(df, keys, on, [flag], nulls_match=nulls_match).withColumn(flag, F.col(flag).isNotNull())
+    flagged = lookup(df, keys, on, [flag], nulls_match=nulls_match, hot_keys=True)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def lookup_key(df: DataFrame, dimension: DataFrame, on: JoinKeys, key: str) -> DataFrame:

@@ -63,7 +63,7 @@ def match_with_fallback(
 
     action = F.when(F.col("target_count") == 0, INSERT).when(F.col("source_count") == 1, UPDATE).otherwise(CONFLICT)
     actions = count_sides(stored, unkeyed, fallback).withColumn(ACTION, action)
-    labelled = materialize(lookup(unkeyed, actions, fallback, [ACTION], nulls_match=True))
+    labelled = materialize(lookup(unkeyed, actions, fallback, [ACTION], nulls_match=True, hot_keys=True))
     updates = lookup(labelled.where(does(UPDATE)), stored, fallback, carry, how="inner", nulls_match=True)
 
     by_key = match_rows(target.where(keyed), source.where(keyed), [key], carry)

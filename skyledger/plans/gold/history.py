@@ -21,7 +21,7 @@ _SERVICE = ("airline_key", "route_key", "date_key")
 
 def match_history_flight(history: DataFrame, flight_facts: DataFrame) -> DataFrame:
     """Add the `flight_key` of the only flight with the row's airline, route and date; else null."""
-    return lookup(history, sole_rows(flight_facts, _SERVICE, ["flight_key"]), _SERVICE)
+    return lookup(history, sole_rows(flight_facts, _SERVICE, ["flight_key"]), _SERVICE, hot_keys=True)
 
 
 def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:

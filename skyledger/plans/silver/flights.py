@@ -137,7 +137,8 @@ def identify_by_own_columns(tracks: DataFrame, airlines: DataFrame) -> DataFrame
     """
     prefix = F.when(F.col("callsign").rlike(r"\A[A-Z]{3}[0-9]+\z"), F.substring("callsign", 1, 3))
     owners = sole_rows(filter_valid(airlines), ["icao_code"], ["airline_code"])
-    tracks = lookup(tracks.withColumn("_prefix", prefix), owners, {"_prefix": "icao_code"}, {"_owner": "airline_code"})
+    tracks = tracks.withColumn("_prefix", prefix)
+    tracks = lookup(tracks, owners, {"_prefix": "icao_code"}, {"_owner": "airline_code"}, hot_keys=True)
     explicit = F.isnotnull("carrier_code") & F.isnotnull("flight_number")
     method = F.when(explicit, "EXPLICIT").when(F.isnotnull("_owner"), "CALLSIGN")
     tracks = tracks.withColumn("method", F.when(F.isnotnull("flight_date"), method))

@@ -101,7 +101,7 @@ def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
         "retirement_date": day("retirement_dt"),
     }
     operators = airline_aliases(airlines).toDF("operator_code", "operator_airline_code")
-    rows = lookup(read_fields(registry, fields), operators, ["operator_code"])
+    rows = lookup(read_fields(registry, fields), operators, ["operator_code"], hot_keys=True)
     rows = dq_flag(rows, {"unlisted operator_code": F.isnotnull("operator_code") & F.isnull("operator_airline_code")})
     return TypedFeed(REGISTRY, rows, ["tail_number"], ["tail_number"])
 

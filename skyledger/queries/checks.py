@@ -86,8 +86,9 @@ def null_key_profile(spark: SparkSession, input_location: str) -> DataFrame:
     """Per flight date, how many facts would get a null dimension key or schedule id if loaded now."""
     source = SilverLayer(spark, input_location)
     airports = {"origin": "origin_airport_code", "destination": "destination_airport_code"}
-    rows = lookup(source.flights(), source.valid(silver.AIRLINE), {"carrier_code": "airline_code"}, ["airline_code"])
-    rows = lookup(rows, source.valid(silver.ROUTE), ["route_id"], {"route": "route_id"})
+    airlines, routes = source.valid(silver.AIRLINE), source.valid(silver.ROUTE)
+    rows = lookup(source.flights(), airlines, {"carrier_code": "airline_code"}, ["airline_code"], hot_keys=True)
+    rows = lookup(rows, routes, ["route_id"], {"route": "route_id"}, hot_keys=True)
     rows = lookup_roles(rows, source.valid(silver.AIRPORT), "airport_code", "airport_code", airports)
     rows = lookup_as_of(rows, aircraft_versions(source.aircraft_states()), ["tail_number"], "flight_date", [START])
     counts = {

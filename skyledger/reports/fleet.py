@@ -116,7 +116,7 @@ def _with_previous_close(orders: DataFrame) -> DataFrame:
     ends = orders.select(*work, F.posexplode(F.array(opened, closed)).alias("closes", "at")).dropna(subset=["at"])
     instants = ends.groupBy(*work, "at").agg(F.sum("closes").alias("closes"))
     instants = running(instants, work, ["at"], maxima={"earlier_close": F.when(F.col("closes") > 0, F.col("at"))})
-    at_opening = lookup(orders.withColumn("at", opened), instants, [*work, "at"])
+    at_opening = lookup(orders.withColumn("at", opened), instants, [*work, "at"], hot_keys=True)
     another_closes = F.col("closes") > closed.eqNullSafe(opened).cast("int")
     return at_opening.withColumn("previous_close_ts", F.when(another_closes, opened).otherwise(F.col("earlier_close")))
 

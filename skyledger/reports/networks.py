@@ -45,7 +45,8 @@ def flight_identity_clusters(revisions: DataFrame) -> DataFrame:
 def alliance_fewest_legs(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """The fewest legs, and the first stop on the way, between the airports of each alliance's flown network."""
     members = airlines.where(F.isnotnull("alliance"))
-    flown = lookup(_completed(flights), members, {"carrier_code": "airline_code"}, ["alliance"], how="inner")
+    carrier = {"carrier_code": "airline_code"}
+    flown = lookup(_completed(flights), members, carrier, ["alliance"], how="inner", hot_keys=True)
     ends = {"source": "origin_airport_code", "target": "destination_airport_code"}
     paths = fewest_hops(flown.select("alliance", *ends.values()).toDF("alliance", *ends), ["alliance"])
     return paths.select("alliance", *ends, "hops", "first_hop").toDF("alliance", *ends.values(), "legs", "first_stop")

@@ -114,4 +114,4 @@ def knock_on_delay_chains(flights: DataFrame, max_turnaround: timedelta = timede
     )
     lengths = links.groupBy("root_flight_id").agg(F.max("chain_position").alias("chain_length"))
     columns = ["flight_id", "tail_number", "root_flight_id", "chain_position", "chain_length", "chain_delay_minutes"]
-    return lookup(links, lengths, ["root_flight_id"]).select(*columns)
+    return lookup(links, lengths, ["root_flight_id"], hot_keys=True).select(*columns)
