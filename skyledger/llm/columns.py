@@ -1,7 +1,7 @@
 """Carrying a caller's columns through an operator, whatever they are called.
 
-The caller's row travels as one struct, so no name in it can meet a working column. On the way out, a result
-column replaces a caller's column of the same name.
+They travel under encoded names, so none can meet a working column or trip over a dot in its name. On the way out,
+a result column replaces a caller's column of the same name.
 """
 
 from __future__ import annotations
@@ -16,23 +16,32 @@ from pyspark.sql.types import StructType
 
 from skyledger.llm.execution import Batches, map_batches, text_slices
 
-ROW = "caller_row"
+_CARRIED = "carried_"
 
 
 def named(name: str) -> Column:
-    """The top-level column of exactly this name, even if it holds dots or backticks."""
+    """The top-level column of this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def carried(name: str) -> str:
+    """The name under which a caller's column travels."""
+    return _CARRIED + name.encode().hex()
+
+
 def wrap(df: DataFrame, **working: Column) -> DataFrame:
-    """The caller's row as the struct `ROW`, beside the given working columns."""
-    row = F.struct(*map(named, df.columns)).alias(ROW)
-    return df.select(row, *[column.alias(name) for name, column in working.items()])
+    """The caller's columns under their encoded names, and the given working columns."""
+    columns = [named(name).alias(carried(name)) for name in df.columns]
+    return df.select(*columns, *[column.alias(name) for name, column in working.items()])
 
 
 def unwrap(df: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns in their order, then those `results` that did not replace one of them."""
-    columns = [results.pop(name.lower(), F.col(ROW)[name]).alias(name) for name in df.schema[ROW].dataType.names]
+    names = [bytes.fromhex(name.removeprefix(_CARRIED)).decode() for name in df.columns if name.startswith(_CARRIED)]
+    columns = [
+        results.pop(name.lower()).alias(name.lower()) if name.lower() in results else F.col(carried(name)).alias(name)
+        for name in names
+    ]
     return df.select(*columns, *[column.alias(name) for name, column in results.items()])
 
 
@@ -42,14 +51,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def annotate(docs: DataFrame, measure: Callable[[pa.Array], Mapping[str, Sequence]], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `measure` computes from a slice of texts. Nothing is shuffled."""
-    added = StructType.fromDDL(schema)
+    rows, added = wrap(docs), StructType.fromDDL(schema)
     types = {field.name: to_arrow_type(field.dataType) for field in added}
-    carried = docs.select(*[named(name) for name in docs.columns if name.lower() not in types])
 
     def add_columns(batches: Batches) -> Batches:
-        for rows, texts in text_slices(batches):
+        for part, texts in text_slices(batches, column=carried("text")):
             values = measure(texts)
             arrays = [pa.array(values[name], kind) for name, kind in types.items()]
-            yield pa.record_batch([*rows.columns, *arrays], names=[*rows.schema.names, *types])
+            yield pa.record_batch([*part.columns, *arrays], names=[*part.schema.names, *types])
 
-    return map_batches(carried, add_columns, StructType([*carried.schema, *added]))
+    measured = map_batches(rows, add_columns, StructType([*rows.schema, *added]))
+    return unwrap(measured, **{name: F.col(name) for name in types})

@@ -74,13 +74,15 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of whole rows with at most `limit` bytes in their column `text`, and those texts with null as empty."""
+def text_slices(
+    batches: Batches, limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of whole rows with at most `limit` bytes of text, and their texts with null as empty."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in bounded_ranges(sizes, limit):
             rows = batch.slice(start, stop - start)
-            yield rows, rows["text"].fill_null("").cast(pa.string())
+            yield rows, rows[column].fill_null("").cast(pa.string())
 
 
 def gathered[Item](items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:

@@ -22,7 +22,7 @@ from skyledger.llm.packing_plan import Pattern, plan_sequences
 from skyledger.llm.prefix_sums import with_sum_before
 from skyledger.llm.tokens import ENCODE_BYTES, shared_encoder
 
-_SLOT = pa.schema(dict.fromkeys(["length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"], "int64"))
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 # monotonically_increasing_id() keeps the number of a row's partition above this many bits.
 _PARTITION_SHIFT = 33
 
@@ -69,7 +69,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
     # Each step of the plan all but uses up a length, so the slots are bounded by `capacity`, not by the corpus.
-    slots = pa.Table.from_pylist([*_slots(plan_sequences(counts, capacity))], _SLOT)
+    patterns = plan_sequences(counts, capacity)
+    slots = pa.Table.from_pylist([*_slots(patterns)], pa.schema(dict.fromkeys(_SLOT_COLUMNS, "int64")))
     slots = F.broadcast(pieces.sparkSession.createDataFrame(slots))
     partition = F.shiftright("number", _PARTITION_SHIFT)
     ranked = with_sum_before(pieces, "rank", F.lit(1), keys=["length"], bucket=partition, order=["number"])
@@ -88,7 +89,7 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[dict[str, int]]:
         offset = 0
         for length, each in runs:
             first, placed[length] = placed[length], placed[length] + each * sequences
-            yield dict(zip(_SLOT.names, (length, first, placed[length], each, sequence, offset)))
+            yield dict(zip(_SLOT_COLUMNS, (length, first, placed[length], each, sequence, offset)))
             offset += length * each
         sequence += sequences
 
