@@ -1,8 +1,8 @@
 """Encoding texts with a vocabulary file of the `tokenizers` library.
 
-Most words of a corpus are repeats. Where the tokenizer never merges across the space before a word, texts are
-cut there, and only chunks that the worker has not met yet go to the library. The ids are the same as for the
-whole text.
+Most words of a corpus are repeats. Where the tokenizer never merges across the space or line feed before a word,
+texts are cut there, and only chunks that the worker does not remember go to the library. The ids are the same as
+for the whole text.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
 _MEMORY_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 1024
 # The first UTF-8 bytes of ASCII's control characters and space, and of all other white space in Unicode.
 _WHITESPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # The published split pattern of BPE vocabularies with word ends; none of its matches holds white space.
@@ -84,15 +84,18 @@ class Encoder:
         self._tokenizer.no_padding()
         parsed = json.loads(definition)
         self._starts_word = np.full(256, _splits_before_words(parsed))
-        self._starts_word[_WHITESPACE_LEADS + [token["content"].encode()[0] for token in parsed["added_tokens"]]] = False
-        self._forget()
+        special_leads = [token["content"].encode()[0] for token in parsed["added_tokens"]]
+        self._starts_word[_WHITESPACE_LEADS + special_leads] = False
+        self._chunks, self._offsets = pa.array([], pa.binary()), np.zeros(1, np.int32)
+        self._ids = np.zeros(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts in them."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        is_cut[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -101,17 +104,16 @@ class Encoder:
         codes = chunks.indices.to_numpy()
         starts, lengths = self._offsets[slots][codes], (self._offsets[slots + 1] - self._offsets[slots])[codes]
         bounds = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-        ids = np.insert(self._ids[expand_ranges(starts, lengths)], bounds[1:], end_id)
+        ids = np.insert(self._ids[expand_ranges(starts, lengths)].astype(TOKEN_ID), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, TOKEN_ID), np.zeros(1, np.int64)
-
     def _slots_of(self, chunks: pa.Array) -> np.ndarray:
         """Where each of these distinct chunks is remembered, after encoding the new ones."""
         if self._chunks.nbytes + self._ids.nbytes + self._offsets.nbytes > _MEMORY_BYTES:
-            self._forget()
+            # Frequent chunks are met early, so the older half is the one to keep.
+            kept = len(self._chunks) // 2
+            self._chunks, self._offsets = self._chunks[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
         found = pc.index_in(self._chunks, value_set=chunks).fill_null(-1).to_numpy()
         slots, known = np.full(len(chunks), -1), np.flatnonzero(found >= 0)
         slots[found[known]] = known
@@ -126,9 +128,9 @@ class Encoder:
             strings = chunks.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
+            ids.append(np.fromiter(chain.from_iterable(encoded), self._ids.dtype))
         self._chunks, self._ids, self._offsets = (
             pa.concat_arrays([self._chunks, chunks]),
             np.concatenate(ids),
-            np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths, dtype=np.int64)]),
+            np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths, dtype=np.int32)]),
         )
