@@ -5,16 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.jaccard import JaccardJoin
+from skyledger.llm.language_model import score_documents, train_language_model
+from skyledger.llm.licenses import scan_licenses
+from skyledger.llm.line_dedup import remove_repeated_runs
+from skyledger.llm.mixing import ANY, Mixture, mix
 from skyledger.llm.packing import cut_pieces, pack_pieces
 from skyledger.llm.quality import score_quality, train_quality_model
 from skyledger.llm.token_store import TokenStore
 from skyledger.llm.tokens import vocabulary_path
+from skyledger.llm.vector_search import VectorIndex, to_integers
 from skyledger.llm.warc import WarcArchive
 from skyledger.session import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 2
+VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 1024, 100, 10
+
+# The sources of each domain. Any other source falls into the domain "unknown".
+DOMAINS = {
+    "web": [f"src{number}" for number in range(0, 10)],
+    "books": [f"src{number}" for number in range(10, 14)],
+    "news": [f"src{number}" for number in range(14, 18)],
+    "forums": [f"src{number}" for number in range(18, 20)],
+}
+TRAINING_MIXTURE = Mixture(
+    weights={
+        **{(domain,): weight for domain, weight in {"web": 9, "books": 5, "news": 4, "forums": 2}.items()},
+        **{(ANY, lang): weight for lang, weight in {"en": 8, "de": 4, "fr": 4, "es": 4}.items()},
+    },
+    corpus_share=0.9,
+    max_epochs=2,
+)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -25,12 +48,23 @@ def _texts(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "documents").select("doc_id", "text")
 
 
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the `domain` of each document's source."""
+    domains = [F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAINS.items()]
+    return docs.withColumn("domain", F.coalesce(*domains))
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents' token ids in pieces that fit a training sequence, each with its checksum `ids_crc32`."""
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), capacity=SEQUENCE_TOKENS, end_id=PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
+def line_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus, and the runs that it lost."""
+    return remove_repeated_runs(_texts(spark, location))
+
+
 def best_fit_packing(spark: SparkSession, location: str) -> DataFrame:
     """The sequence and offset of every piece of every document, in as few 4096-token sequences as are found."""
     return pack_pieces(training_pieces(_texts(spark, location)).drop("token_ids"), capacity=SEQUENCE_TOKENS)
@@ -42,6 +76,11 @@ def quality_rules(spark: SparkSession, location: str) -> DataFrame:
     return score_quality(docs, train_quality_model(docs, read_table(spark, location, "labels"))).drop("text")
 
 
+def jaccard_components(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of near copies, linked by a Jaccard of 0.9 or more over three-word shingles."""
+    return JaccardJoin(_texts(spark, location), shingle_words=3, min_percent=90).components()
+
+
 def warc_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Every page as it reads back from a WARC archive, with the size and SHA-1 of its payload."""
     archive = WarcArchive.write(read_table(spark, location, "pages"), scratch_folder(spark, "warc"))
@@ -55,8 +94,33 @@ def warc_round_trip(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, location: str) -> DataFrame:
+    """Every use of a document in the training mixture over domains, languages and sources."""
+    mixed = mix(with_domain(read_table(spark, location, "documents")), TRAINING_MIXTURE)
+    return mixed.select("doc_id", *TRAINING_MIXTURE.levels, "n_tokens", "epoch", "epoch_order")
+
+
+def pseudo_likelihood(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood under a masked window network that is trained on all of them."""
+    docs = _texts(spark, location)
+    return score_documents(docs, train_language_model(docs)).drop("text")
+
+
 def token_shards(spark: SparkSession, location: str) -> DataFrame:
     """Every document as it reads back from token shards, with its place in the corpus and a checksum of its ids."""
     folder, vocabulary = scratch_folder(spark, "tokens"), vocabulary_path(STORE_VOCABULARY)
     store = TokenStore.write(_texts(spark, location), folder, vocabulary, end_id=STORE_END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def license_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the licences whose texts or notices it holds."""
+    return scan_licenses(_texts(spark, location)).drop("text")
+
+
+def exact_top_k(spark: SparkSession, location: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vector = to_integers(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    vectors = read_table(spark, location, "embeddings").select("vec_id", vector)
+    index = VectorIndex.write(vectors, scratch_folder(spark, "vectors"))
+    return index.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS, skip_own=True)
