@@ -3,8 +3,9 @@
 1. Equal sets collapse into one representative.
 2. PartEnum signatures that no other set has are discarded. Each set also gives up as many of its most frequent
    signatures as it can spare, which are those of boilerplate. Similar sets keep at least their rarest common one.
-3. The remaining candidates are gathered in clusters, and clusters are cut into blocks of bounded size. A tile is two
-   blocks; a task compares its sets exactly, with one matrix product. Candidate pairs never exist as rows.
+3. The remaining candidates are gathered in clusters. Two clusters meet with those of their sets that have a common
+   signature. Each side of a meeting is cut into blocks of bounded size, and a task compares the sets of two blocks,
+   a tile, exactly and with one matrix product. Candidate pairs never exist as rows.
 
 Rows with a null `doc_id` take no part. Rows that share an id are one document, linked through any of its texts.
 A text that is null or has no words is linked with nothing. Columns other than `doc_id` and `text` are ignored.
@@ -84,77 +85,68 @@ class JaccardJoin:
 
         A group of near copies has quadratically many; `components` does without them.
         """
-        members = self._members(self._sets, _cluster("home", is_linked=False))
-        links = self._verify(members, self._tiles_sharing_signatures(members), _links, "jaccard double")
+        meetings = self._meetings(self._sets.withColumns({"cluster": F.col("home"), "is_settled": F.lit(False)}))
+        links = self._verify(meetings, _all_blocks, _links, "jaccard double")
         return links.groupBy("doc_id", "other_id").agg(F.max("jaccard").alias("jaccard"))
 
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, and the `component_id`, the least id that links lead to.
 
         A first pass compares the blocks of each home along a binary tree, which is linear work and joins up even
-        a huge group of near copies. The second pass is the exact rest: all tiles that share a signature, except
-        those inside such a group, where no further link could change a component.
+        a huge group of near copies. The second pass is the exact rest: all sets that share a signature, except
+        inside such a group, where no further link could change a component, and inside a home of one block.
         """
         copies = self.membership().select("doc_id", F.col("representative_id").alias("other_id"))
-        members = self._members(self._sets, _cluster("home", is_linked=False))
-        blocks = members.select("block").distinct()
-        tree = blocks.select(F.col("block").alias("left"), _block("block.cluster", F.shiftright("block.number", 1)))
-        labels = _least_labels(copies.union(self._verify(members, tree.toDF("left", "right"), _spanning_links)))
-
-        members = self._members_by_group(labels)
-        tiles = self._tiles_sharing_signatures(members)
-        # A home that fitted into one block has had all its comparisons.
-        small_homes = blocks.groupBy("block.cluster").agg(F.max("block.number").alias("last")).where("last = 0")
-        done = small_homes.select(*[_block("cluster", F.lit(0)).alias(side) for side in ("left", "right")])
-        tiles = stage(tiles.join(done, ["left", "right"], "left_anti"))
-        if not tiles.isEmpty():
-            labels = _least_labels(labels.union(self._verify(members, tiles, _spanning_links)))
+        at_home = self._sets.selectExpr("home AS meeting", "doc_id", "weight", "true AS in_left", "true AS in_right")
+        labels = _least_labels(copies.union(self._verify(at_home, _tree_neighbours, _spanning_links)))
+
+        candidates = self._sets.drop("shingles").join(labels, "doc_id", "left")
+        candidates = candidates.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        for rows, group in ((candidates, "component_id"), (self._sets, "home")):
+            sizes = rows.groupBy(group).agg((F.sum("weight") > self._block_shingles).alias(f"large_{group}"))
+            candidates = lookup(candidates, sizes, [group], hot_keys=True)
+        clusters = {
+            "cluster": F.expr("if(large_component_id, concat('group ', component_id), concat('home ', home))"),
+            "is_settled": F.expr("large_component_id OR NOT large_home"),
+        }
+        if not (rest := self._meetings(candidates.withColumns(clusters))).isEmpty():
+            labels = _least_labels(labels.union(self._verify(rest, _all_blocks, _spanning_links)))
 
         labelled = self._profiles.join(labels, "doc_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
-    def _members(self, candidates: DataFrame, cluster: Column) -> DataFrame:
-        """Give each candidate a `block` of its cluster, and the cluster's number of `blocks`."""
-        members = candidates.select("doc_id", "weight", cluster.alias("cluster"))
-        sizes = members.groupBy("cluster").agg(F.ceil(F.sum("weight") / self._block_shingles).alias("blocks"))
-        block = _block("cluster", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        members = lookup(members, sizes, ["cluster"], hot_keys=True)
-        return stage(members.select("doc_id", block.alias("block"), "blocks").distinct())
-
-    def _members_by_group(self, labels: DataFrame) -> DataFrame:
-        """A component of more than a block is a cluster of its own. Other candidates stay with their home."""
-        candidates = self._sets.drop("shingles").join(labels, "doc_id", "left")
-        candidates = candidates.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        groups = candidates.groupBy("component_id").agg((F.sum("weight") > self._block_shingles).alias("is_large"))
-        cluster = F.when(F.col("is_large"), _cluster("component_id", is_linked=True))
-        candidates = lookup(candidates, groups, ["component_id"], hot_keys=True)
-        return self._members(candidates, cluster.otherwise(_cluster("home", is_linked=False)))
-
-    def _tiles_sharing_signatures(self, members: DataFrame) -> DataFrame:
-        """The block pairs (`left` <= `right`) of clusters with a common signature, unless known to be linked."""
-        holders = self._postings.join(members, "doc_id").select("signature", "block.cluster", "blocks").distinct()
-        pairs = holders.toDF("signature", "a", "a_blocks").join(holders.toDF("signature", "b", "b_blocks"), "signature")
-        pairs = pairs.where("a < b OR a = b AND NOT a.is_linked").drop("signature").distinct()
-        pairs = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("a_blocks") - 1))).repartition("a", "b", "i")
-        pairs = pairs.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("b_blocks") - 1)))
-        tiles = pairs.select(_block("a", F.col("i")).alias("left"), _block("b", F.col("j")).alias("right"))
-        return tiles.where(F.col("left") <= F.col("right"))
-
-    def _verify(self, members: DataFrame, tiles: DataFrame, report: Callable[[_Tile], dict], *more: str) -> DataFrame:
-        """Compare the sets of each tile. `report` makes the rows (`doc_id`, `other_id`, `more`) from the result."""
-        min_percent = self._min_percent
+    def _meetings(self, candidates: DataFrame) -> DataFrame:
+        """Each set's side in a `meeting` with every cluster that has one of its signatures, its own unless settled."""
+        held = self._postings.join(stage(candidates.select("doc_id", "weight", "cluster", "is_settled")), "doc_id")
+        holders = held.select("signature", F.col("cluster").alias("other")).distinct()
+        guests = held.join(holders, "signature").where("cluster != other OR NOT is_settled")
+        meeting = "concat(least(cluster, other), ' and ', greatest(cluster, other)) AS meeting"
+        sides = "cluster <= other AS in_left", "cluster >= other AS in_right"
+        return stage(guests.selectExpr(meeting, "doc_id", "weight", *sides).distinct())
+
+    def _verify(
+        self, guests: DataFrame, partners: Callable[..., Column], report: Callable[[_Tile], dict], *more: str
+    ) -> DataFrame:
+        """Compare each block of a meeting's side with its `partners` on the other side.
+
+        `report` makes the rows (`doc_id`, `other_id`, `more`) from a compared tile.
+        """
+        min_percent, in_left, in_right = self._min_percent, F.col("in_left"), F.col("in_right")
 
         def compare_tiles(batches: Batches) -> Batches:
             by_tile = groupby(rows_of(batches), itemgetter("tile"))
             reports = (pa.record_batch(report(_compare(list(rows), min_percent))) for _, rows in by_tile)
             yield from map(pa.concat_batches, gathered(reports, lambda rows: 16 + rows.num_rows, 1 << 14))
 
-        sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        seats = sides.join(members, "block").select(
-            F.to_json(F.array("left", "right")).alias("tile"),
-            "doc_id",
-            *[(F.col("block") == F.col(side)).alias(f"in_{side}") for side in ("left", "right")],
-        )
+        counts = [F.ceil(F.sum(F.when(side, F.col("weight"))) / self._block_shingles) for side in (in_left, in_right)]
+        blocks = guests.groupBy("meeting").agg(*counts).toDF("meeting", "left_blocks", "right_blocks")
+        seats, own, partner = lookup(guests, blocks, ["meeting"], hot_keys=True), F.col("own"), F.col("partner")
+        seats = seats.withColumn("own", F.expr("pmod(xxhash64(doc_id), if(in_left, left_blocks, right_blocks))"))
+        seats = seats.withColumn("partner", F.explode(partners(own, F.expr("if(in_left, right_blocks, left_blocks)"))))
+        # Where a cluster meets itself, the block with the lower number takes the left side.
+        sides = {"in_left": ~in_right | in_left & (own <= partner), "in_right": ~in_left | in_right & (own >= partner)}
+        tile = F.concat_ws(" ", "meeting", F.expr("if(in_left, own, partner)"), F.expr("if(in_left, partner, own)"))
+        seats = seats.withColumns(sides).select(tile.alias("tile"), "doc_id", *sides)
         seats = seats.join(self._sets.select("doc_id", "shingles"), "doc_id")
         seats = seats.repartition("tile").sortWithinPartitions("tile", "doc_id")
         return map_batches(seats, compare_tiles, ", ".join(["doc_id long", "other_id long", *more]))
@@ -174,12 +166,13 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent
     return unwrap(kept.unionByName(rows.where("doc_id IS NULL")))
 
 
-def _cluster(name: str, *, is_linked: bool) -> Column:
-    return F.struct(F.col(name).alias("id"), F.lit(is_linked).alias("is_linked"))
+def _all_blocks(_: Column, blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
 
 
-def _block(cluster: str, number: Column) -> Column:
-    return F.struct(F.col(cluster).alias("cluster"), number.cast("long").alias("number"))
+def _tree_neighbours(own: Column, blocks: Column) -> Column:
+    """A block's parent and children. The root is its own parent."""
+    return F.filter(F.array_distinct(F.array(F.shiftright(own, 1), 2 * own, 2 * own + 1)), lambda each: each < blocks)
 
 
 def _profiles(docs: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
@@ -268,7 +261,8 @@ def _spanning_links(tile: _Tile) -> dict:
     roots = np.arange(len(tile.ids))
     while ((least := np.where(tile.linked, roots, len(roots)).min(axis=1)) < roots).any():
         roots = least[least]
-    return {"doc_id": tile.ids, "other_id": tile.ids[roots]}
+    joined = np.flatnonzero(roots != np.arange(len(roots)))
+    return {"doc_id": tile.ids[joined], "other_id": tile.ids[roots[joined]]}
 
 
 def _least_labels(edges: DataFrame) -> DataFrame:
