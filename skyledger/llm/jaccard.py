@@ -217,15 +217,15 @@ def _shared_postings(docs: DataFrame, shingle_words: int, scheme: PartEnum) -> D
         for slices in gathered(sign_slices(batches), lambda signed: len(signed[0]), _POSTINGS_AT_ONCE):
             signatures, ids = map(np.concatenate, zip(*slices))
             is_shared = pd.Index(signatures).duplicated(keep=False)
-            markers = pd.unique(signatures[is_shared])
-            yield pa.record_batch({"signature": signatures, "doc_id": ids, "is_shared": is_shared})
-            nobody, unknown = pa.nulls(len(markers), pa.int64()), np.zeros(len(markers), bool)
-            yield pa.record_batch({"signature": markers, "doc_id": nobody, "is_shared": unknown})
-
-    postings = map_batches(docs, post, "signature long, doc_id long, is_shared boolean")
-    meeting_place = F.when(F.col("is_shared"), F.xxhash64("signature", "doc_id")).otherwise(F.col("signature"))
-    postings = postings.withColumn("holders", F.count("*").over(Window.partitionBy(meeting_place)))
-    return postings.where("doc_id IS NOT NULL AND (is_shared OR holders > 1)").select("signature", "doc_id")
+            keys = np.where(is_shared, signatures ^ scramble(ids).view(np.int64), signatures)
+            yield pa.record_batch({"key": keys, "doc_id": ids, "shared": pa.array(signatures, mask=~is_shared)})
+            nulls = pa.nulls(len(markers := pd.unique(signatures[is_shared])), pa.int64())
+            yield pa.record_batch({"key": markers, "doc_id": nulls, "shared": nulls})
+
+    postings = map_batches(docs, post, "key long, doc_id long, shared long")
+    postings = postings.withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+    shared = postings.where("doc_id IS NOT NULL AND (shared IS NOT NULL OR holders > 1)")
+    return shared.select(F.coalesce("shared", "key").alias("signature"), "doc_id")
 
 
 def _rare_postings(postings: DataFrame, classes: DataFrame) -> DataFrame:
