@@ -93,7 +93,10 @@ class WarcArchive:
                 yield pa.RecordBatch.from_pylist(some, _RECORD)
 
         ranges = (self.index() if selected is None else selected).select("file", "offset", "length")
-        ranges = ranges.repartition("file", F.shiftright("offset", _STRETCH_BITS))
+        # The number of tasks follows the bytes to be read. Left to Spark, it would follow the size of the index.
+        tasks = ranges.agg(F.shiftright(F.sum("length"), _STRETCH_BITS)).first()[0] or 0
+        tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
+        ranges = ranges.repartition(tasks, "file", F.shiftright("offset", _STRETCH_BITS))
         return map_batches(ranges.sortWithinPartitions("file", "offset"), read_records, from_arrow_schema(_RECORD))
 
     def pages(self, selected: DataFrame | None = None) -> DataFrame:
