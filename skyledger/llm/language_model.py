@@ -8,7 +8,7 @@ document: each task trains a copy on its partition, and after each round the cop
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -94,7 +94,8 @@ def _count_vocabulary(docs: DataFrame, seed: int) -> LanguageModel:
 
     words = map_batches(docs.select("text"), count_words, "word long, n long")
     words = stage(words.groupBy("word").agg(F.sum("n").alias("n")))
-    known = words.where("n > 1").orderBy(F.desc("n"), "word").limit(_FIRST_RARE).collect()
+    frequent = words.where(F.col("n") >= _least_known_count(words))
+    known = frequent.orderBy(F.desc("n"), "word").limit(_FIRST_RARE).collect()
     hashes, known_counts = np.array(known, np.int64).reshape(-1, 2).T
 
     counts, sizes = np.zeros(IDS, np.int64), np.ones(IDS, np.int64)
@@ -107,6 +108,13 @@ def _count_vocabulary(docs: DataFrame, seed: int) -> LanguageModel:
     return LanguageModel(pd.Index(hashes), np.log(sizes).astype(np.float32), WindowNetwork.initial(counts, seed))
 
 
+def _least_known_count(words: DataFrame) -> int:
+    """The count that a word needs for an id of its own. Without it, every task would send a whole vocabulary."""
+    histogram = sorted(words.where("n > 1").groupBy("n").count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(size for _, size in histogram))
+    return next((count for (count, _), total in reached if total >= _FIRST_RARE), 2)
+
+
 def _train_round(docs: DataFrame, model: LanguageModel, mask_rate: float, rate: float, seed: list) -> WindowNetwork:
     """The mean of the tasks' networks, weighted by their masked words. Executors average it, a stretch each."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
