@@ -3,7 +3,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.llm.logistic import fit_calibration, sigmoid
 from skyledger.llm.quality import score_quality, train_quality_model
