@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from skyledger.llm.arrays import binary_rows
+from skyledger.llm.arrays import binary_rows, scramble
 from skyledger.llm.columns import carried, id_and_text, unwrap, wrap
 from skyledger.llm.execution import Batches, gathered, map_batches, rows_of, stage, text_slices
 from skyledger.llm.partenum import PartEnum, intersection_sizes, shingle_sets
