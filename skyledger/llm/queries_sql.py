@@ -19,8 +19,8 @@ JACCARD_COMPONENTS = f"""
     reached AS (
         SELECT doc_id AS origin, doc_id FROM documents
         UNION SELECT origin, other_id FROM reached JOIN links USING (doc_id))
-    SELECT s.doc_id, n_shingles, min(r.doc_id) AS component_id
-    FROM sizes s JOIN reached r ON origin = s.doc_id GROUP BY ALL"""
+    SELECT doc_id, n_shingles, component_id FROM documents JOIN sizes USING (doc_id)
+    JOIN (SELECT origin, min(doc_id) AS component_id FROM reached GROUP BY origin) ON origin = doc_id"""
 
 WARC_ROUND_TRIP = """
     SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type,
