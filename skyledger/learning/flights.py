@@ -21,7 +21,7 @@ _CODES = ("carrier_code", "origin_airport_code", "destination_airport_code")
 
 
 def _delay_features() -> dict[str, Column]:
-    return categories(*_CODES, "tail_number", hour=F.hour("scheduled_departure_ts"), weekday=F.weekday("flight_date"))
+    return categories(*_CODES, hour=F.hour("scheduled_departure_ts"), weekday=F.weekday("flight_date"))
 
 
 def _block_features() -> dict[str, Column]:
@@ -44,7 +44,7 @@ def _load_factor_features() -> dict[str, Column]:
     return categories(*_CODES, route=route_id(), year=F.year("flight_date"), month=F.month("flight_date"))
 
 
-DELAY_MODEL = LinearModel(_delay_features, shrinkage=20)
+DELAY_MODEL = LinearModel(_delay_features, shrinkage=20, individual="tail_number")
 BLOCK_HOURS_MODEL = LinearModel(_block_features, shrinkage=0.1, bounds=(SHORTEST_HOURS, LONGEST_HOURS))
 LOAD_FACTOR_MODEL = LinearModel(_load_factor_features, shrinkage=50, bounds=(0.0, 100.0))
 

@@ -1,7 +1,8 @@
 """Linear models over hashed features, trained with Spark ML and stored for later scoring.
 
-Hashing gives a model a fixed size however many tails or customers there are, needs no pass to list them,
-and lets unseen or null codes simply add nothing.
+Features with few values, such as carriers and hours, are hashed into a vector of fixed size. A code whose values
+grow with the data, such as the tail or the customer, stays out of it: each value gets an effect of its own in a
+table, which is joined. An unseen or null value has no row there and adds nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import named
+from skyledger.operators.lookups import lookup
 from skyledger.session import materialize
 
 _HASH_SLOTS = 1 << 16
@@ -29,17 +31,18 @@ class LinearModel:
 
     `bounds` limit a regression's estimates; without them the label is boolean and the score a probability.
     `shrinkage` is the ridge penalty in examples, so a rare code stays near the average and a common one
-    speaks for itself.
+    speaks for itself. A model of a boolean label may name one `individual` code that has a table of effects.
     """
 
     features: Callable[[], dict[str, Column]]
     shrinkage: float
     bounds: tuple[float, float] | None = None
+    individual: str | None = None
 
     def train(self, examples: DataFrame, label: Column, location: str) -> None:
         """Fit the model on all examples and store it at `location`, which must not exist."""
-        inputs = self._inputs()
-        rows = materialize(examples.select(*named(inputs), self._bounded(label.cast("double")).alias("label")))
+        inputs, codes = self._inputs(), filter(None, [self.individual])
+        rows = materialize(examples.select(*named(inputs), *codes, label.cast("double").alias("label")))
         count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             # Nothing can be fitted to fewer than two labels, so a featureless example of each extreme is added.
@@ -48,22 +51,31 @@ class LinearModel:
         settings = {"regParam": self.shrinkage / max(count, 1), "standardization": False, "maxIter": 50, "tol": 1e-4}
         estimator = LinearRegression(solver="l-bfgs", **settings) if self.bounds else LogisticRegression(**settings)
         hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(inputs), outputCol="features")
-        Pipeline(stages=[hasher, estimator]).fit(rows).save(location)
+        model = Pipeline(stages=[hasher, estimator]).fit(rows)
+        model.save(location)
+        if self.individual:
+            # One Newton step for each value's own log-odds, on top of what the shared features explain.
+            expected = vector_to_array("probability")[1]
+            effect = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + self.shrinkage)
+            effects = model.transform(rows.dropna(subset=[self.individual])).groupBy(self.individual)
+            effects.agg(effect.alias("_effect")).write.parquet(f"{location}/effects")
 
     def score(self, rows: DataFrame, location: str, result: str) -> DataFrame:
         """Add the stored model's score to `rows` as the column `result`."""
         scored = PipelineModel.load(location).transform(rows.withColumns(self._inputs()))
-        score = self._bounded(F.col("prediction")) if self.bounds else vector_to_array("probability")[1]
-        return scored.select(*rows.columns, score.alias(result))
+        if self.bounds:
+            score = F.least(F.greatest("prediction", F.lit(self.bounds[0])), F.lit(self.bounds[1]))
+            return scored.select(*rows.columns, score.alias(result))
+        log_odds = vector_to_array("rawPrediction")[1]
+        if self.individual:
+            effects = rows.sparkSession.read.parquet(f"{location}/effects")
+            scored = lookup(scored, effects, [self.individual], scatter_nulls_by=rows.columns[0])
+            log_odds += F.zeroifnull("_effect")
+        return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(result))
 
     def _inputs(self) -> dict[str, Column]:
         return {f"feature_{name}": value for name, value in self.features().items()}
 
-    def _bounded(self, value: Column) -> Column:
-        if self.bounds is None:
-            return value
-        return F.least(F.greatest(value, F.lit(self.bounds[0])), F.lit(self.bounds[1]))
-
 
 def categories(*columns: str, **derived: Column) -> dict[str, Column]:
     """Features whose every value has an effect of its own."""

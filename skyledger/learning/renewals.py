@@ -20,10 +20,10 @@ _CUSTOMER_TRAITS = ("customer_type", "segment", "country")
 
 def _renewal_features() -> dict[str, Column]:
     months = F.round(F.datediff("end_date", "start_date") / 30.4)
-    return categories(*_PAIR, *_CUSTOMER_TRAITS, "subscription_tier", months=months)
+    return categories("product_code", *_CUSTOMER_TRAITS, "subscription_tier", months=months)
 
 
-RENEWAL_MODEL = LinearModel(_renewal_features, shrinkage=8)
+RENEWAL_MODEL = LinearModel(_renewal_features, shrinkage=8, individual="customer_id")
 
 
 def label_renewals(subscriptions: DataFrame) -> DataFrame:
