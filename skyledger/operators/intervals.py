@@ -71,15 +71,29 @@ def daily_coverage(periods: DataFrame, keys: Sequence[str], first_day_sums: Sequ
     )
 
 
+def _covers_on(days: DataFrame, covers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pieces that cover the same time as `covers` on the given days of each key, however long a cover lasts.
+
+    A cover has a piece on its first day only. All that reach a wanted day from earlier ones have one piece between
+    them, from midnight to the latest of their ends.
+    """
+    pieces = covers.select(*keys, F.col("start").cast("date").alias("day"), "start", "end")
+    reach = pieces.unionByName(days.select(*keys, "day"), allowMissingColumns=True).groupBy(*keys, "day")
+    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = reach.agg(F.max("end").alias("end")).withColumn("end", F.max("end").over(earlier_days))
+    pieces = pieces.unionByName(carried.withColumn("start", F.col("day").cast("timestamp_ntz"))).where("start < end")
+    return pieces.withColumn("end", F.least("end", F.date_add("day", 1).cast("timestamp_ntz")))
+
+
 def covered_seconds(spans: DataFrame, covers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each of the distinct `spans` the `covered_seconds` during which any of its key's `covers` was open.
 
     One sweep per key and day keeps a clock that runs while a cover is open. A span's coverage is that clock
     at its end less the clock at its start.
     """
-    cover_ends = split_by_day(covers).select(*keys, "day", _both_ends("change"))
-    cover_ends = cover_ends.groupBy(*keys, "day", "at").agg(F.sum("change").alias("change"))
     readings = split_by_day(spans.withColumn("span", F.struct(*spans.columns)))
+    cover_ends = _covers_on(readings, covers, keys).select(*keys, "day", _both_ends("change"))
+    cover_ends = cover_ends.groupBy(*keys, "day", "at").agg(F.sum("change").alias("change"))
     readings = readings.select(*keys, "day", "span", _both_ends("sign"))
 
     so_far = Window.partitionBy(*keys, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,18 +118,19 @@ def overlap_join(
     """Pairs of periods that share a key and some time, with `overlap_start` and `overlap_end`.
 
     Periods meet only within the time slots that both touch, which spreads a hot key over many tasks and
-    keeps distant periods apart. A pair is kept in the slot where its overlap begins, and so only once.
+    keeps distant periods apart. A pair is kept in the slot where its overlap begins, and so only once. Periods of
+    `right` may be of any length: they enter only the slots in which their key has a period of `left`.
     """
     seconds = int(slot.total_seconds())
-
-    def per_slot(periods: DataFrame) -> DataFrame:
-        slots = F.sequence(time_slot("start", seconds), time_slot("end", seconds))
-        return periods.where(F.col("start") < F.col("end")).withColumn("_slot", F.explode(slots))
-
-    others = per_slot(right).withColumnsRenamed({"start": "_start", "end": "_end"})
+    slots = F.sequence(time_slot("start", seconds), time_slot("end", seconds))
+    slotted = left.where("start < end").withColumn("_slot", F.explode(slots))
+    is_touched = F.col("_slot").between(time_slot("start", seconds), time_slot("end", seconds))
+    in_use = slotted.select(*keys, "_slot").distinct()
+    others = lookup(right.where("start < end"), in_use, keys, how="inner", where=is_touched, hot_keys=True)
+    others = others.withColumnsRenamed({"start": "_start", "end": "_end"})
     begins, ends = F.greatest("start", "_start"), F.least("end", "_end")
     meets_here = (begins < ends) & (time_slot(begins, seconds) == F.col("_slot"))
-    pairs = lookup(per_slot(left), others, [*keys, "_slot"], how="inner", where=meets_here)
+    pairs = lookup(slotted, others, [*keys, "_slot"], how="inner", where=meets_here)
     return pairs.withColumns({"overlap_start": begins, "overlap_end": ends}).drop("_slot", "_start", "_end")
 
 

@@ -71,6 +71,15 @@ def test_covered_seconds(spark):
     assert by_key(result, "id", "covered_seconds") == expected
 
 
+def test_a_cover_that_never_ends_costs_no_more_rows_than_a_short_one(spark):
+    spans = as_frame(spark, [(0, "H", 1, 3), (1, "H", 47, 74), (2, "a", 1, 3)])
+    covers = frame(spark, PERIODS, *[(n, "H", hour(2), datetime(9999, 12, 31)) for n in range(500)])
+    covered = intervals.covered_seconds(spans, covers, ["tail"])
+    assert by_key(covered, "id", "covered_seconds") == {0: 3600, 1: 27 * 3600, 2: 0}
+    pairs = intervals.overlap_join(spans, covers.drop("id"), ["tail"])
+    assert bag(pairs, "id", "overlap_start") == {(0, hour(2)): 500, (1, hour(47)): 500}
+
+
 def test_gaps_between(spark):
     periods = random_periods(5, 40)
     expected = {}
