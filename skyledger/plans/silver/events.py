@@ -20,24 +20,34 @@ PAYLOAD_FIELDS = {
     "event_count": integer("event_count"),
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# JSON's grammar of numbers and strings, and from the last match on, all that precedes the next number after a colon.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_A_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+# The numbers that the parser would spell differently: minus zero, and those with a fraction or an exponent.
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 
 
 def extract_event_payload(messages: DataFrame, fields: Iterable[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add the payload's fields as raw text, and `well_formed`. Anything but one JSON object has no fields.
 
-    Spark's parser stops after the first value and ignores what follows it. Parsing the payload inside an
-    envelope makes it read on, so trailing text and a second object are noticed.
+    Spark's parser stops after the first value and ignores what follows it. So the payload is parsed as the first
+    element of an array whose second holds its hash, which a payload cannot supply itself: only one whole value
+    lets the parser get there. Numbers that it would rewrite are put in quotes beforehand.
     """
-    fields = list(fields)
-    body = ", ".join(f"{name} string" for name in fields)
-    envelope = F.concat(F.lit('{"body":['), "payload", F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<{body}>>, closed boolean, corrupt string", _STRICT_JSON)
+    fields, payload = list(fields), F.col("payload")
+    element = ", ".join(f"{name} string" for name in (*fields, "_seal"))
+    quoted = F.when(payload.rlike(_RESPELLED_NUMBER), F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"'))
+    envelope = F.concat(F.lit("["), quoted.otherwise(payload), F.lit(',{"_seal":"'), "_seal", F.lit('"}]'))
+    parsed = F.from_json(envelope, f"array<struct<{element}>>", _STRICT_JSON)
     # Later filters cannot move below a generator, so each payload is parsed exactly once.
-    opened = messages.withColumn("_envelope", F.explode(F.array(parsed)))
-    intact = F.col("_envelope.closed") & F.isnull("_envelope.corrupt") & (F.size("_envelope.body") == 1)
-    opened = opened.withColumn("_body", F.when(intact, F.get("_envelope.body", 0)))
-    return opened.select(*messages.columns, "_body.*", F.isnotnull("_body").alias("well_formed"))
+    opened = messages.withColumn("_seal", F.md5(payload)).withColumn("_envelope", F.explode(F.array(parsed)))
+    intact = (F.size("_envelope") == 2) & (F.get("_envelope", 1)["_seal"] == F.col("_seal"))
+    opened = opened.withColumn("_body", F.when(intact, F.get("_envelope", 0)))
+    values = [f"_body.{name}" for name in fields]
+    return opened.select(*messages.columns, *values, F.isnotnull("_body").alias("well_formed"))
 
 
 def slv_flight_events(messages: DataFrame) -> TypedFeed:

@@ -10,7 +10,7 @@ import pytest
 from skyledger.model import silver
 from skyledger.plans.quarantine import quarantine_of
 from skyledger.plans.silver import masters
-from skyledger.plans.silver.events import slv_flight_events
+from skyledger.plans.silver.events import extract_event_payload, slv_flight_events
 from skyledger.plans.silver.flights import slv_flight_operations
 from skyledger.plans.silver.layer import store_silver
 from skyledger.plans.silver.maintenance import slv_aircraft_maintenance
@@ -109,6 +109,9 @@ def test_flights_take_each_time_from_the_best_source(spark, airlines, airports):
 def test_only_one_whole_json_object_is_a_payload(spark):
     good = '{"event_count": "3", "event_timestamp": "2024-04-20T10:00:00Z", "extra": {"event_count": 9}}'
     spoiled = [good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}", f"[{good}]", good.replace('"', "'"), None]
+    # Made up for the test: payloads that try to close or extend whatever they are parsed inside.
+    spoiled += [good + tail for tail in ('],"x":[1', '],"closed":true} junk', ',{"_seal":"0"}]', "]", ",")]
+    spoiled += ["null", "7", "", '{1.5: "x"}', good.replace('"3"', "03.0"), good.replace('"3"', "3.")]
     payloads = [good, f" {good}\n", *spoiled]
     messages = [{"message_id": str(n), "payload": payload} for n, payload in enumerate(payloads)]
     events = slv_flight_events(feed(spark, feeds.EVENTS, *messages))
@@ -118,6 +121,14 @@ def test_only_one_whole_json_object_is_a_payload(spark):
     assert Counter(quarantined) == Counter(spoiled)
 
 
+def test_json_numbers_keep_their_spelling_and_strings_their_content(spark):
+    values = ["12.50", "1e2", "-0", "7", "-1.0E-2", "1" * 30]
+    note = ':1.5}, "a":2.0, \\' + "x" * 100_000
+    payloads = [f'{{"producer_system": {json.dumps(note)}, "n": [1.0], "flight_number" : {each} }}' for each in values]
+    fields = extract_event_payload(frame(spark, "payload string", *zip(payloads)))
+    assert bag(fields, "flight_number", "producer_system") == Counter((value, note) for value in values)
+
+
 def test_work_orders_sum_their_lines(spark):
     def line(kind, technician=None, hours=None, order="W1"):
         return {"work_order_id": order, "line_type": kind, "technician_id": technician, "labor_hours": hours}
