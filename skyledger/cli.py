@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import utc_now
@@ -22,13 +23,16 @@ from skyledger.plans.audit import DEFAULT_AUDIT_TABLE
 from skyledger.plans.gold.flights import Match, load_flights_between_layers
 from skyledger.plans.gold.history import purge_flights
 from skyledger.plans.loads import compact
+from skyledger.plans.reconcile import reconcile_layers
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import build_session
 from skyledger.sources.feeds import stream_feed
+from skyledger.sources.names import query_by_name
+from skyledger.sources.tables import REPLACED
 from skyledger.sources.warehouse import TABLES, Warehouse
 from skyledger.streaming.aircraft import AircraftVersionStream
 from skyledger.streaming.event_bus import BusTrafficStream, MessageBurstStream
-from skyledger.streaming.facts import EventFactStream, FlightFactStream
+from skyledger.streaming.facts import EventFactStream, FlightFactStream, LinkedFactsStream
 from skyledger.streaming.legs import ConsolidationStream, LegStatusStream
 from skyledger.streaming.route_performance import RoutePerformanceStream
 from skyledger.streaming.runner import start_stream
@@ -36,6 +40,7 @@ from skyledger.streaming.runner import start_stream
 STREAMS = {
     "flight-fact": FlightFactStream,
     "event-fact": EventFactStream,
+    "linked-facts": LinkedFactsStream,
     "leg-status": LegStatusStream,
     "consolidation": ConsolidationStream,
     "route-performance": RoutePerformanceStream,
@@ -74,6 +79,7 @@ def _load(options: argparse.Namespace) -> None:
         options.load_time,
         audit_table=options.audit_table,
         ingested_since=options.since,
+        ingested_before=options.before,
         waves=run.waves_of([TABLES[name] for name in options.tables]),
     )
     for status in statuses:
@@ -113,8 +119,18 @@ def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of many loads, and list the folders that can then be expired."""
     for table in _warehouse(options).stored_tables():
         compact(table)
-        for folder in table.unused_folders():
-            print(folder)
+        print(f"{table.location}/{REPLACED}")
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """List the records on which the row-level facts disagree with Silver."""
+    warehouse = _warehouse(options)
+    _deliver(reconcile_layers(warehouse.spark, warehouse.silver, warehouse.gold), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL that names the stored tables as silver.<table> and gold.<table>."""
+    _deliver(query_by_name(_warehouse(options), options.statement), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -129,7 +145,10 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query, and write its result to --output or show its first rows."""
-    result = QUERIES[options.name](build_session(), options.input)
+    _deliver(QUERIES[options.name](build_session(), options.input), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -159,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, "input", "warehouse")
     load.add_argument("--since", type=datetime.fromisoformat, help="read only rows that arrived from this UTC time on")
+    load.add_argument("--before", type=datetime.fromisoformat, help="and only those that arrived before this one")
     load.add_argument("--calendar-until", type=date.fromisoformat, default=LAST_DAY)
     load.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=FISCAL_START_MONTH)
 
@@ -177,12 +197,16 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--output", metavar="FOLDER")
-    query.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
     command(_queries)
 
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement")
+
+    for delivering in (query, sql, command(_reconcile, "warehouse")):
+        delivering.add_argument("--output", metavar="FOLDER", help="without it, the first rows are shown")
+        delivering.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
     for creating in (create, stream):
-        creating.add_argument("--period", choices=["month", "day"], default="month", help="span of a partition")
+        creating.add_argument("--period", choices=["day", "month"], default="day", help="span of a partition")
     for loading in (load, load_flights):
         loading.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="UTC; by default now")
         loading.add_argument("--audit-table", default=DEFAULT_AUDIT_TABLE)

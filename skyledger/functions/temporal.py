@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model.calendar import FISCAL_START_MONTH
@@ -112,6 +112,26 @@ def date_key(value: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: int) -> date:
+    return date(key // 10000, key // 100 % 100, key % 100)
+
+
+def day_of_key(key: str) -> Column:
+    """The date that a yyyyMMdd key stands for."""
+    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+
+
+def date_keys_of(rows: DataFrame, day: str | None = None) -> set[int]:
+    """The keys of the dates in the column `day`, or else in `date_key`. The calendar bounds their number."""
+    return set(rows.agg(F.collect_set(date_key(day) if day else "date_key")).first()[0])
+
+
+def on_dates(day: str, date_keys: Collection[int]) -> Column:
+    """Whether a date or time falls on one of the dates, in a form that can be pushed into a scan."""
+    dates = ", ".join(f"DATE '{date_of_key(key).isoformat()}'" for key in sorted(date_keys))
+    return F.expr(f"CAST({day} AS DATE) IN ({dates})" if dates else "false")
+
+
 def calendar_parts(day: Column | str) -> dict[str, Column]:
     """Day of the month, ISO week, month, quarter and year."""
     parts = {"day": F.dayofmonth, "week": F.weekofyear, "month": F.month, "quarter": F.quarter, "year": F.year}

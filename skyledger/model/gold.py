@@ -14,7 +14,7 @@ _DATE_KEY = ColumnSpec("date_key", "int", required=True, parent="dim_date")
 _FLIGHT_KEY = ColumnSpec("flight_key", "bigint", parent="fact_flight_operations")
 
 
-def _gold(name: str, *columns: ColumnSpec, key: tuple[str, ...], period: Period = Period.MONTH) -> TableSpec:
+def _gold(name: str, *columns: ColumnSpec, key: tuple[str, ...], period: Period = Period.DAY) -> TableSpec:
     """A Gold table whose first column is its surrogate key, partitioned by date if it has one."""
     dated_by = _DATE_KEY.name if _DATE_KEY in columns else None
     stamped = (*columns, *map(load_time, _STAMPS))
@@ -254,7 +254,7 @@ FACT_PRODUCT_SUBSCRIPTIONS = _gold(
     key=("subscription_id",),
 )
 
-TABLES = (
+DIMENSIONS = (
     DIM_DATE,
     DIM_AIRLINE,
     DIM_AIRCRAFT,
@@ -263,6 +263,10 @@ TABLES = (
     DIM_ROUTE,
     DIM_CUSTOMER,
     DIM_DATA_PRODUCT,
+)
+
+TABLES = (
+    *DIMENSIONS,
     FACT_FLIGHT_OPERATIONS,
     FACT_FLIGHT_EVENTS,
     FACT_AIRCRAFT_UTILIZATION,

@@ -9,7 +9,7 @@ _QUALITY = (flag("dq_valid_flag", True), text("dq_reject_reason", 500), *map(loa
 _SOURCE = text("source_system", 100)
 
 
-def _silver(name: str, *columns: ColumnSpec, dated_by: str | None = None, period: Period = Period.MONTH) -> TableSpec:
+def _silver(name: str, *columns: ColumnSpec, dated_by: str | None = None, period: Period = Period.DAY) -> TableSpec:
     """A Silver table keyed by its first column."""
     return TableSpec(
         "silver", name, (*columns, *_QUALITY), (columns[0].name,), stamps=_STAMPS, dated_by=dated_by, period=period

@@ -53,7 +53,8 @@ class TableSpec:
     """One table.
 
     `key` is the business key and `surrogate` the generated key, if there is one. `stamps` names the
-    created and updated times. A table with `dated_by` is partitioned by the `period` of that column.
+    created and updated times. A table with `dated_by` is partitioned by the `period` of that column, and one
+    with `buckets` by a hash of its first column.
     """
 
     layer: str
@@ -63,7 +64,8 @@ class TableSpec:
     surrogate: str | None = None
     stamps: tuple[str, str] | None = None
     dated_by: str | None = None
-    period: Period = Period.MONTH
+    period: Period = Period.DAY
+    buckets: int | None = None
 
     @property
     def qualified_name(self) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.quality import dq_flag, filter_valid
+from skyledger.operators.quality import REASON, dq_flag, filter_valid
 
 # Columns with the same name on both sides, or a mapping from the left name to the right name.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -35,11 +35,13 @@ def lookup(
     nulls_match: bool = False,
     where: Column | None = None,
     hot_keys: bool = False,
+    scatter_nulls_by: str | None = None,
 ) -> DataFrame:
     """Equi-join `other` and add its columns `take` (by default all but its keys) to `df`.
 
     Spark only splits the partition of a hot key if both sides come straight from a shuffle. Set `hot_keys` if `df`
-    can have such a key and `other` was just grouped by it; `other` then pays for a second shuffle.
+    can have such a key and `other` was just grouped by it; `other` then pays for a second shuffle. Rows whose first
+    key is null match nothing; with `scatter_nulls_by`, that column's hash picks their task.
     """
     on = _pairs(on)
     take = _pairs([name for name in other.columns if name not in on.values()] if take is None else take)
@@ -51,7 +53,12 @@ def lookup(
         *[f"`{source}` AS `{name}`" for name, source in take.items()],
     )
     equals = "<=>" if nulls_match else "="
-    condition = F.expr(" AND ".join(f"`{left}` {equals} {alias}" for left, alias in aliases.items()))
+    terms = [f"`{left}` {equals} {alias}" for left, alias in aliases.items()]
+    if scatter_nulls_by:
+        left, alias = next(iter(aliases.items()))
+        stand_in = f"CAST(hash(`{scatter_nulls_by}`) AS {df.schema[left].dataType.simpleString()})"
+        terms[0] = f"coalesce(`{left}`, {stand_in}) = {alias} AND `{left}` IS NOT NULL"
+    condition = F.expr(" AND ".join(terms))
     return df.join(right, condition if where is None else condition & where, how).drop(*aliases.values())
 
 
@@ -74,6 +81,14 @@ def exists_in(df: DataFrame, other: DataFrame, on: JoinKeys, flag: str, *, nulls
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def mentioning(df: DataFrame, values: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns holds one of its values. Without any values, `df` is not read."""
+    flags = {f"_mentions_{column}": column for column, some in values.items() if not some.isEmpty()}
+    for flag, column in flags.items():
+        df = exists_in(df, values[column].toDF(column), [column], flag)
+    return df.where(" OR ".join(flags) or "false").drop(*flags)
+
+
 def lookup_key(df: DataFrame, dimension: DataFrame, on: JoinKeys, key: str) -> DataFrame:
     """Add the dimension's surrogate key for the row's business key; null on a miss."""
     return lookup(df, dimension, on, [key])
@@ -89,17 +104,15 @@ def lookup_roles(df: DataFrame, dimension: DataFrame, match: str, take: str, rol
     return df
 
 
-def lookup_as_of(
-    df: DataFrame, versions: DataFrame, on: JoinKeys, day: str, take: JoinKeys, how: str = "left"
-) -> DataFrame:
+def lookup_as_of(df: DataFrame, versions: DataFrame, on: JoinKeys, day: str, take: JoinKeys, **options) -> DataFrame:
     """Add columns of the version valid on the row's `day`. Both ends count; a null end is open.
 
     This stays a hash join on the key. A key has at most one version per day, so the versions that a
-    row is checked against are bounded by the calendar and do not grow with the data.
+    row is checked against are bounded by the calendar and do not grow with the data. `options` are those of `lookup`.
     """
     valid = (F.col(day) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(day) <= F.col("_to")))
     columns = {**_pairs(take), "_from": START, "_to": END}
-    return lookup(df, versions, on, columns, how=how, where=valid).drop("_from", "_to")
+    return lookup(df, versions, on, columns, where=valid, **options).drop("_from", "_to")
 
 
 def lookup_via_bridge(
@@ -123,6 +136,12 @@ def validate_references(df: DataFrame, references: Mapping[str, tuple[DataFrame,
     return dq_flag(df, rules).drop(*[f"_listed_{column}" for column in references])
 
 
+def revalidate_references(df: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Validate rows anew that `validate_references` has seen before. Their other faults stay."""
+    other_faults = F.nullif(F.regexp_replace(REASON, r"(^|; )unlisted \w+", ""), F.lit(""))
+    return validate_references(df.withColumn(REASON, other_faults), references)
+
+
 def with_unknown_member(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Point the keys of failed lookups at the dimension's UNKNOWN row."""
     return facts.fillna(UNKNOWN_KEY, subset=list(keys))

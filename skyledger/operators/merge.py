@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import instant
 from skyledger.operators.lookups import lookup
-from skyledger.session import materialize
 
 ACTION = "merge_action"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
+DELETE = "DELETE"
 KEEP = "KEEP"
 CONFLICT = "CONFLICT"
 
@@ -50,25 +50,24 @@ def match_newer(
 
 def match_with_fallback(
     target: DataFrame, source: DataFrame, key: str, fallback: Sequence[str], carry: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Match on `key`, or on the `fallback` columns where both sides lack it; return changes and conflicts.
+) -> DataFrame:
+    """Like `match_rows` on `key`, but on the `fallback` columns where both sides lack it.
 
     The fallback need not be unique. A source row overwrites every stored row that it alone matches. Source
-    rows that compete for a stored row are conflicts, and rows that match nothing all insert.
-    Rivals are found by counting, so m source rows and n stored rows never form m * n pairs, and the two
-    cases are separate equi-joins because an OR between them would plan as a nested loop.
+    rows that compete for a stored row are labelled CONFLICT, and rows that match nothing all insert.
+    Rivals are found by counting, so m source rows and n stored rows never form m * n pairs. The fallback is
+    blanked where there is a key, which makes one equi-join of what an OR would plan as a nested loop.
     """
-    keyed = F.col(key).isNotNull()
-    stored, unkeyed = target.where(~keyed), source.where(~keyed)
-
-    action = F.when(F.col("target_count") == 0, INSERT).when(F.col("source_count") == 1, UPDATE).otherwise(CONFLICT)
-    actions = count_sides(stored, unkeyed, fallback).withColumn(ACTION, action)
-    labelled = materialize(lookup(unkeyed, actions, fallback, [ACTION], nulls_match=True, hot_keys=True))
-    updates = lookup(labelled.where(does(UPDATE)), stored, fallback, carry, how="inner", nulls_match=True)
-
-    by_key = match_rows(target.where(keyed), source.where(keyed), [key], carry)
-    changes = by_key.unionByName(updates).unionByName(labelled.where(does(INSERT)), allowMissingColumns=True)
-    return changes, labelled.where(does(CONFLICT))
+    unkeyed = F.col(key).isNull()
+    blanked = {f"_fallback_{name}": F.when(unkeyed, F.col(name)) for name in fallback}
+    rivals = source.where(unkeyed).groupBy(*fallback).count().where("count > 1")
+    stored = lookup(target.where(unkeyed), rivals, fallback, {"_rivals": "count"}, nulls_match=True, hot_keys=True)
+
+    uncontested = target.where(~unkeyed).unionByName(stored.where("_rivals IS NULL").drop("_rivals"))
+    contested = stored.where("_rivals IS NOT NULL").select(key, *fallback, F.lit(CONFLICT).alias(ACTION)).distinct()
+    partners = uncontested.withColumn(ACTION, F.lit(UPDATE)).unionByName(contested, allowMissingColumns=True)
+    sides = [rows.withColumns(blanked) for rows in (source, partners)]
+    return lookup(*sides, [key, *blanked], [*carry, ACTION], nulls_match=True).fillna({ACTION: INSERT}).drop(*blanked)
 
 
 def count_sides(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -41,6 +41,11 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return lookup(table, keys_for_join(batch, keys, size), keys, how="left_semi", nulls_match=True)
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `table` that have the keys of `batch`, without a shuffle if those are few."""
+    return lookup(table, keys_for_join(batch, keys, batch.agg(key_bytes(keys)).first()[0]), keys, how="left_semi")
+
+
 def salted_lookup(df: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """A `lookup` that spreads the rows of the most frequent keys, and of null, over all partitions.
 

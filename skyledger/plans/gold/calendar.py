@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import calendar_day, calendar_parts, date_key, fiscal_period, is_weekend
+from skyledger.functions.temporal import calendar_day, calendar_parts, date_key, date_of_key, fiscal_period, is_weekend
 from skyledger.model import gold
 from skyledger.model.calendar import Calendar
+from skyledger.model.spec import ColumnSpec, TableSpec
 from skyledger.operators.lookups import exists_in
-from skyledger.plans.loads import LoadResult, upsert
+from skyledger.operators.merge import unseen_rows
+from skyledger.plans.loads import upsert_changed
+from skyledger.plans.result import LoadResult
 from skyledger.sources.warehouse import Warehouse
 
+# What the stored days were made by, so that days added later follow the same rules.
+CALENDAR_RULES = TableSpec(
+    "gold", "calendar_rules", (ColumnSpec("holiday_date", "date"), ColumnSpec("fiscal_start_month", "int"))
+)
+
+_EXTENDING = threading.Lock()
+
 
 def business_day_flags(df: DataFrame, day: str, holidays: DataFrame | None) -> DataFrame:
     """Mark weekends, the dates in `holidays.holiday_date`, and business days, which are neither."""
@@ -35,12 +46,33 @@ def calendar_days(spark: SparkSession, calendar: Calendar, holidays: DataFrame |
     return business_day_flags(days, "date", holidays).select(*gold.DIM_DATE.names)
 
 
-def widened_to_cover(calendar: Calendar, rows: DataFrame, day: str) -> Calendar:
-    """The calendar, reaching at least as far as the dates of `rows` do."""
-    ends = [calendar.first_day, calendar.last_day, *filter(None, rows.agg(F.min(day), F.max(day)).first())]
-    return replace(calendar, first_day=min(ends), last_day=max(ends))
+def load_dim_date(warehouse: Warehouse, calendar: Calendar, holidays: DataFrame, load_ts: datetime) -> LoadResult:
+    """Store the days of a calendar. Days and holidays stored earlier stay, since facts may refer to them."""
+    table, rules = warehouse.table(gold.DIM_DATE), warehouse.table(CALENDAR_RULES)
+    known = rules.read().select("holiday_date").union(holidays).agg(F.collect_set("holiday_date").alias("dates"))
+    fiscal_start = F.lit(calendar.fiscal_start_month).alias("fiscal_start_month")
+    rules.overwrite(known.select(F.explode_outer("dates").alias("holiday_date"), fiscal_start))
+    if table.periods:
+        calendar = _widened(calendar, *table.read().agg(F.min("date_key"), F.max("date_key")).first())
+    return upsert_changed(table, calendar_days(warehouse.spark, calendar, rules.read()), load_ts, table.periods)
 
 
-def load_dim_date(warehouse: Warehouse, calendar: Calendar, holidays: DataFrame, load_ts: datetime) -> LoadResult:
-    """Store the days of a calendar. Days stored earlier stay, since facts may refer to them."""
-    return upsert(warehouse.table(gold.DIM_DATE), calendar_days(warehouse.spark, calendar, holidays), load_ts)
+def extend_calendar(warehouse: Warehouse, rows: DataFrame) -> LoadResult:
+    """Add to the stored calendar, without gaps, just the days that it needs to hold every `date_key` of `rows`."""
+    needed = rows.agg(F.min("date_key"), F.max("date_key")).first()
+    # Facts are loaded side by side, and each must see the days that the others have added.
+    with _EXTENDING:
+        table = warehouse.table(gold.DIM_DATE)
+        *stored, count = table.read().agg(F.min("date_key"), F.max("date_key"), F.count("*")).first()
+        ends = [date_of_key(key) for key in (*needed, *stored) if key]
+        if not ends or (max(ends) - min(ends)).days + 1 == count:
+            return LoadResult()
+        rules = warehouse.read(CALENDAR_RULES)
+        calendar = Calendar(min(ends), max(ends), (rules.first() or warehouse.calendar).fiscal_start_month)
+        table.write(unseen_rows(table.read(), calendar_days(warehouse.spark, calendar, rules), ["date_key"]))
+        return LoadResult(rows_inserted=(max(ends) - min(ends)).days + 1 - count)
+
+
+def _widened(calendar: Calendar, *date_keys: int | None) -> Calendar:
+    ends = [calendar.first_day, calendar.last_day, *map(date_of_key, filter(None, date_keys))]
+    return replace(calendar, first_day=min(ends), last_day=max(ends))

@@ -11,10 +11,11 @@ from skyledger.functions.measures import named
 from skyledger.model import gold, silver
 from skyledger.model.calendar import FIRST_DAY
 from skyledger.model.spec import TableSpec
-from skyledger.operators.lookups import START, UNKNOWN_KEY, lookup_roles
+from skyledger.operators.lookups import START, UNKNOWN_KEY, lookup, lookup_roles
 from skyledger.operators.quality import ValidationError
-from skyledger.operators.versions import match_versions, version_history
-from skyledger.plans.loads import LoadResult, load_valid, merge_target, store_changes, upsert
+from skyledger.operators.versions import CURRENT, match_versions, version_history
+from skyledger.plans.loads import load_valid, merge_target, store_changes, upsert, upsert_changed
+from skyledger.plans.result import LoadResult
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 
@@ -32,6 +33,7 @@ SOURCES = {
 
 # A change of these, or of the operator, opens a new version of an aircraft.
 AIRCRAFT_ATTRIBUTES = ("aircraft_type", "manufacturer", "delivery_year", "retirement_year")
+_TRACKED = ("operator_airline_key", *AIRCRAFT_ATTRIBUTES)
 
 
 def with_airport_keys(warehouse: Warehouse, df: DataFrame) -> DataFrame:
@@ -57,28 +59,33 @@ def aircraft_versions(states: DataFrame) -> DataFrame:
 def load_dim_aircraft(warehouse: Warehouse, states: DataFrame, load_ts: datetime) -> LoadResult:
     """Continue the stored aircraft history with daily registry states, any number of days at once.
 
-    States dated before the newest stored version are refused: facts already point at those versions.
+    A state dated before its tail's newest stored version is refused: facts already point at those versions.
     """
-    table = warehouse.table(gold.DIM_AIRCRAFT)
+    table, states = warehouse.table(gold.DIM_AIRCRAFT), _with_operator_keys(warehouse, states)
     stored, carry = merge_target(table)
-    roles = {"operator_airline_key": "operator_airline_code"}
-    states = lookup_roles(states, warehouse.members(gold.DIM_AIRLINE), "airline_code", "airline_key", roles)
-    tracked = ["operator_airline_key", *AIRCRAFT_ATTRIBUTES]
-    states = states.select("tail_number", START, *tracked, "source_system")
     if table.periods:
         states = materialize(states)
-        oldest, newest_stored = states.agg(F.min(START)).first()[0], stored.agg(F.max(START)).first()[0]
-        if oldest and newest_stored and oldest < newest_stored:
-            raise ValidationError(f"A load of {oldest} is older than the versions of {newest_stored}")
-    return store_changes(table, match_versions(stored, states, "tail_number", tracked, carry), load_ts)
-
-
-def states_to_load(warehouse: Warehouse, states: DataFrame) -> DataFrame:
-    """The registry states from the day of the newest stored version on; older ones are history already."""
-    if not warehouse.table(gold.DIM_AIRCRAFT).periods:
-        return states
-    newest_stored = warehouse.members(gold.DIM_AIRCRAFT).agg(F.max(START)).first()[0]
-    return states.where(F.col(START) >= newest_stored) if newest_stored else states
+        newest = lookup(states, stored.where(CURRENT), ["tail_number"], {"stored_start": START}, how="inner")
+        if late := newest.where(F.col(START) < F.col("stored_start")).first():
+            state = f"The state of {late.tail_number} on {late[START]}"
+            raise ValidationError(f"{state} is older than its version of {late.stored_start}")
+    return store_changes(table, match_versions(stored, states, "tail_number", _TRACKED, carry), load_ts)
+
+
+def correct_dim_aircraft(warehouse: Warehouse, states: DataFrame, load_ts: datetime) -> LoadResult:
+    """Make the stored history that of all registry states, past versions included.
+
+    A late airline can make old registry rows valid, and a delisted one makes them faulty. A version is its tail and
+    start date: one that survives keeps its key. Facts that point at the others must be given their keys anew.
+    """
+    versions = version_history(_with_operator_keys(warehouse, states), "tail_number", _TRACKED)
+    return upsert_changed(warehouse.table(gold.DIM_AIRCRAFT), versions, load_ts, keep_former=True, delete_others=True)
+
+
+def _with_operator_keys(warehouse: Warehouse, states: DataFrame) -> DataFrame:
+    roles = {"operator_airline_key": "operator_airline_code"}
+    states = lookup_roles(states, warehouse.members(gold.DIM_AIRLINE), "airline_code", "airline_key", roles)
+    return states.select("tail_number", START, *_TRACKED, "source_system")
 
 
 def add_unknown_member(warehouse: Warehouse, dimension: TableSpec, load_ts: datetime) -> LoadResult:

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import date_key
+from skyledger.functions.temporal import date_key, date_keys_of
 from skyledger.model import gold
-from skyledger.operators.lookups import lookup_key
+from skyledger.model.spec import TableSpec
+from skyledger.operators.lookups import lookup_key, matching, not_matching
 from skyledger.operators.merge import unseen_rows
-from skyledger.operators.sizing import narrowed_to, salted_lookup
-from skyledger.plans.loads import LoadResult, insert_rows, load_valid, update_rows
+from skyledger.operators.sizing import narrowed_to, salted_lookup, with_keys_of
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import insert_rows, load_valid, update_rows
+from skyledger.plans.result import LoadResult
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 
 FACT = gold.FACT_FLIGHT_EVENTS
+# The flights that stored events wait for, with those events' dates. Relinking reads no other date.
+AWAITED_FLIGHTS = TableSpec("gold", "awaited_flights", (FACT.column("flight_id"), FACT.column("date_key")))
+
+_IS_WAITING = "flight_key IS NULL AND flight_id IS NOT NULL"
+
+
+def with_event_keys(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Add the keys of each event's type and date."""
+    rows = lookup_key(events, warehouse.members(gold.DIM_EVENT_TYPE), ["event_type_code"], "event_type_key")
+    return rows.withColumn("date_key", date_key("event_timestamp"))
 
 
 def resolve_parent_flight(events: DataFrame, flight_facts: DataFrame, how: str = "left") -> DataFrame:
@@ -33,12 +47,15 @@ def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) ->
 
     `events` has one row per id and is read more than once.
     """
-    table = warehouse.table(FACT)
+
+    def note_awaited(_: TableSpec, new_rows: DataFrame) -> None:
+        warehouse.table(AWAITED_FLIGHTS).write(new_rows.where(_IS_WAITING).select(*AWAITED_FLIGHTS.names).distinct())
+
+    table = open_fact(warehouse, FACT, note_awaited)
     if table.periods:
         events = materialize(unseen_rows(narrowed_to(table.read(), events, FACT.key), events, FACT.key))
     rows = resolve_parent_flight(events, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
-    rows = lookup_key(rows, warehouse.members(gold.DIM_EVENT_TYPE), ["event_type_code"], "event_type_key")
-    return insert_rows(table, rows.withColumn("date_key", date_key("event_timestamp")), load_ts)
+    return insert_rows(table, with_event_keys(warehouse, rows), load_ts)
 
 
 def load_event_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
@@ -46,8 +63,19 @@ def load_event_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime)
     return load_valid(FACT, records, lambda valid: append_events(warehouse, valid, load_ts))
 
 
-def relink_late_events(warehouse: Warehouse) -> LoadResult:
-    """Fill the null flight keys of events whose flight has been loaded since. Nothing else changes."""
-    table = warehouse.table(FACT)
-    waiting = table.read().where(F.isnull("flight_key") & F.isnotnull("flight_id")).drop("flight_key")
-    return update_rows(table, resolve_parent_flight(waiting, warehouse.read(gold.FACT_FLIGHT_OPERATIONS), "inner"))
+def relink_late_events(warehouse: Warehouse, flight_periods: Collection[str] | None = None) -> LoadResult:
+    """Fill the null flight keys of events whose flight has been loaded since. Nothing else changes.
+
+    `flight_periods` names the partitions of the flight fact that can hold new flights; by default all can.
+    """
+    table, awaited = warehouse.table(FACT), warehouse.table(AWAITED_FLIGHTS)
+    if not awaited.periods:
+        return LoadResult()
+    flights = warehouse.for_reading(gold.FACT_FLIGHT_OPERATIONS).read(flight_periods).select("flight_id", "flight_key")
+    flights = materialize(with_keys_of(flights, awaited.read(), ["flight_id"]))
+    if not (dates := date_keys_of(matching(awaited.read(), flights, ["flight_id"]))):
+        return LoadResult()
+    waiting = table.read(table.periods_of_dates(dates)).where(_IS_WAITING).drop("flight_key")
+    linked = update_rows(table, resolve_parent_flight(waiting, flights, "inner"))
+    awaited.overwrite(not_matching(awaited.read(), flights, ["flight_id"]).distinct())
+    return linked

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import date_key, instant
 from skyledger.model import gold, silver
 from skyledger.operators.dedup import dedup_latest
-from skyledger.operators.lookups import lookup_as_of, lookup_key
+from skyledger.operators.lookups import lookup, lookup_as_of, lookup_key
 from skyledger.operators.merge import match_with_fallback, unseen_rows
 from skyledger.operators.quality import REASON, dq_gate, filter_invalid, filter_valid
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold.dimensions import with_airport_keys
-from skyledger.plans.loads import LoadResult, insert_rows, merge_target, store_changes, upsert
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import insert_rows, merge_target, store_changes, update_rows, upsert
 from skyledger.plans.quarantine import as_rejects, quarantine
+from skyledger.plans.result import LoadResult
 from skyledger.plans.silver.flights import as_revisions
 from skyledger.session import in_parallel, materialize
 from skyledger.sources.feeds import REVISION_ORDER
+from skyledger.sources.files import Folder
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse, scan_table
 
 FACT = gold.FACT_FLIGHT_OPERATIONS
@@ -28,6 +34,9 @@ SOURCE = silver.FLIGHT_OPERATIONS
 
 # What identifies a flight in the fact when neither side has a schedule id.
 FALLBACK_KEY = ("date_key", "airline_key", "origin_airport_key", "destination_airport_key", "scheduled_departure_ts")
+DIMENSION_KEYS = ("airline_key", "aircraft_key", "route_key", "origin_airport_key", "destination_airport_key")
+# The columns of the fact that say which revision a row came from.
+LINEAGE = dict(zip(("source_updated_ts", "source_seq"), REVISION_ORDER))
 
 _LATEST = (*REVISION_ORDER, "flight_id")
 
@@ -53,9 +62,25 @@ def with_dimension_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     rows = lookup_key(flights, warehouse.members(gold.DIM_AIRLINE), {"carrier_code": "airline_code"}, "airline_key")
     rows = lookup_key(rows, warehouse.members(gold.DIM_ROUTE), ["route_id"], "route_key")
     rows = with_airport_keys(warehouse, rows)
-    rows = lookup_as_of(rows, warehouse.members(gold.DIM_AIRCRAFT), ["tail_number"], "flight_date", ["aircraft_key"])
-    lineage = {"source_updated_ts": F.col("updated_ts"), "source_seq": F.col("ingest_seq")}
-    return rows.withColumns({"date_key": date_key("flight_date"), **lineage}).select(*FACT.attributes)
+    versions = warehouse.members(gold.DIM_AIRCRAFT)
+    rows = lookup_as_of(rows, versions, ["tail_number"], "flight_date", ["aircraft_key"], scatter_nulls_by="flight_id")
+    lineage = {name: F.col(source) for name, source in LINEAGE.items()}
+    return as_revisions(rows).withColumns({"date_key": date_key("flight_date"), **lineage}).select(*FACT.attributes)
+
+
+def rekey_flights(warehouse: Warehouse, flights: DataFrame, load_ts: datetime) -> LoadResult:
+    """Give the stored facts of these Silver flights the keys that the dimensions now have for their codes."""
+    return correct_keys(warehouse, with_dimension_keys(warehouse, flights), DIMENSION_KEYS, load_ts)
+
+
+def correct_keys(warehouse: Warehouse, keyed: DataFrame, keys: Sequence[str], load_ts: datetime) -> LoadResult:
+    """Copy `keys` to the stored facts of the same flight id and date. Those that change get a new updated time."""
+    table, identity, due = open_fact(warehouse, FACT), ["flight_id", "date_key"], {f"due_{key}": key for key in keys}
+    keyed = materialize(keyed.select(*identity, *keys).distinct())
+    facts = lookup(table.read(table.periods_of(keyed)), keyed, identity, due, how="inner")
+    wrong = facts.where(~F.array(*keys).eqNullSafe(F.array(*due)))
+    corrected = {key: F.col(name) for name, key in due.items()} | {FACT.stamps[1]: instant(load_ts)}
+    return update_rows(table, wrong.withColumns(corrected).drop(*due))
 
 
 def quarantine_invalid_flights(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> DataFrame:
@@ -68,35 +93,29 @@ def quarantine_invalid_flights(warehouse: Warehouse, revisions: DataFrame, load_
 def load_flight_fact(
     warehouse: Warehouse, revisions: DataFrame, load_ts: datetime, match: Match = Match.FLIGHT
 ) -> LoadResult:
-    """Upsert the latest of the given Silver rows. One invalid row among them aborts the load unwritten."""
-    revisions = as_revisions(dq_gate(revisions, SOURCE.qualified_name))
+    """Upsert the latest of the given Silver rows. An unsound dimension or one invalid row aborts the load unwritten."""
+    checks = partial(open_fact, warehouse, FACT), partial(dq_gate, revisions, SOURCE.qualified_name)
+    table, revisions = in_parallel(warehouse.spark, *checks)
     loads = {Match.FLIGHT: _by_flight, Match.SCHEDULE: _by_schedule, Match.SCHEDULE_DATE: _by_schedule_date}
-    return loads[match](warehouse, revisions, load_ts)
+    return loads[match](warehouse, table, as_revisions(revisions), load_ts)
 
 
-def _by_flight(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> LoadResult:
+def _by_flight(warehouse: Warehouse, table: Table, revisions: DataFrame, load_ts: datetime) -> LoadResult:
     rows = with_dimension_keys(warehouse, dedup_latest(revisions, ["flight_id"], REVISION_ORDER))
-    return upsert(warehouse.table(FACT), rows, load_ts)
+    return upsert(table, rows, load_ts)
 
 
-def _by_schedule(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> LoadResult:
+def _by_schedule(warehouse: Warehouse, table: Table, revisions: DataFrame, load_ts: datetime) -> LoadResult:
     """Source rows that compete for one stored row leave it unchanged and go to the quarantine."""
-    table = warehouse.table(FACT)
     rows = with_dimension_keys(warehouse, dedup_latest(revisions, [merge_key()], _LATEST))
     if not table.periods:
         return insert_rows(table, rows, load_ts, tie_break=["schedule_id"])
     stored, carry = merge_target(table)
-    changes, rivals = match_with_fallback(stored, materialize(rows), "schedule_id", FALLBACK_KEY, carry)
-    rejects = as_rejects(rivals, SOURCE.name, "competes with another flight for a stored row")
-    merged, left_out = in_parallel(
-        warehouse.spark,
-        lambda: store_changes(table, changes, load_ts, tie_break=["schedule_id"]),
-        lambda: quarantine(warehouse, FACT, rejects, load_ts),
-    )
-    return merged + left_out
+    changes = match_with_fallback(stored, rows, "schedule_id", FALLBACK_KEY, carry)
+    return store_changes(table, changes, load_ts, tie_break=["schedule_id"])
 
 
-def _by_schedule_date(warehouse: Warehouse, revisions: DataFrame, load_ts: datetime) -> LoadResult:
+def _by_schedule_date(warehouse: Warehouse, table: Table, revisions: DataFrame, load_ts: datetime) -> LoadResult:
     """Flights without a schedule id, and those that lose theirs to a later flight, go to the quarantine."""
     flights = materialize(dedup_latest(revisions, ["flight_id"], REVISION_ORDER))
     winners = dedup_latest(flights.where(F.isnotnull("schedule_id")), ["schedule_id", "flight_date"], _LATEST)
@@ -105,7 +124,7 @@ def _by_schedule_date(warehouse: Warehouse, revisions: DataFrame, load_ts: datet
     rows = with_dimension_keys(warehouse, winners)
     merged, left_out = in_parallel(
         warehouse.spark,
-        lambda: upsert(warehouse.table(FACT), rows, load_ts, ["schedule_id", "date_key"]),
+        lambda: upsert(table, rows, load_ts, ["schedule_id", "date_key"]),
         lambda: quarantine(warehouse, FACT, rejects, load_ts),
     )
     return merged + left_out
@@ -124,7 +143,8 @@ def load_flights_between_layers(
 ) -> LoadStatus:
     """The audited flight load from the Silver flights in `source_layer` to the star schema in `target_layer`.
 
-    Invalid source rows fail the load unless `quarantine_invalid` has them set aside first.
+    Invalid source rows fail the load unless `quarantine_invalid` has them set aside first. A load that is refused
+    creates no layer, and so is not logged if the audit table's own layer is missing.
     """
     warehouse = Warehouse(spark, source_layer, target_layer)
     audit = AuditLog(warehouse, audit_table)
@@ -134,7 +154,10 @@ def load_flights_between_layers(
         if updated_before is not None:
             revisions = revisions.where(F.col("updated_ts") < instant(updated_before))
         if quarantine_invalid:
+            open_fact(warehouse, FACT)
             revisions = quarantine_invalid_flights(warehouse, revisions, load_ts)
         return load_flight_fact(warehouse, revisions, load_ts, match)
 
+    if not Folder(spark, layer := getattr(warehouse, audit.spec.layer)).has():
+        raise FileNotFoundError(f"There is no layer {layer}")
     return audit.audited_load(FACT, load)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from skyledger.functions.temporal import date_key
 from skyledger.model import gold
 from skyledger.operators.dedup import sole_rows
 from skyledger.operators.lookups import lookup, lookup_key
-from skyledger.plans.loads import LoadResult, age_out, load_valid, update_rows, upsert
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import age_out, load_valid, update_rows, upsert
+from skyledger.plans.result import LoadResult
 from skyledger.sources.warehouse import Warehouse
 
 FACT = gold.FACT_FLIGHT_HISTORY
@@ -24,20 +27,34 @@ def match_history_flight(history: DataFrame, flight_facts: DataFrame) -> DataFra
     return lookup(history, sole_rows(flight_facts, _SERVICE, ["flight_key"]), _SERVICE, hot_keys=True)
 
 
-def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Add the four keys. Airline and route come from the record's own codes, not through its flight."""
+def with_service_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Add the keys of airline, route and date. They come from the record's own codes, not through its flight."""
     rows = lookup_key(records, warehouse.members(gold.DIM_AIRLINE), {"carrier_code": "airline_code"}, "airline_key")
     rows = lookup_key(rows, warehouse.members(gold.DIM_ROUTE), ["route_id"], "route_key")
-    rows = rows.withColumn("date_key", date_key("flight_date"))
-    return match_history_flight(rows, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
+    return rows.withColumn("date_key", date_key("flight_date"))
+
+
+def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    return match_history_flight(with_service_keys(warehouse, records), warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
 
 
 def load_history_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
     """Upsert the valid Silver archive records, and report the faulty ones left out."""
-    table = warehouse.table(FACT)
+    table = open_fact(warehouse, FACT)
     return load_valid(FACT, records, lambda valid: upsert(table, with_history_keys(warehouse, valid), load_ts))
 
 
+def relink_history(warehouse: Warehouse, flight_periods: Collection[str]) -> LoadResult:
+    """Set, move or clear the links of the archive rows that are dated within these partitions of the flight fact."""
+    table, flights = warehouse.table(FACT), warehouse.for_reading(gold.FACT_FLIGHT_OPERATIONS)
+    if not (table.periods and flight_periods):
+        return LoadResult()
+    first_days = {int(period) * flights.properties.period for period in flight_periods}
+    stored = table.read(table.periods_of_dates(first_days)).where(flights.period_column().isin(list(flight_periods)))
+    matched = match_history_flight(stored.withColumnRenamed("flight_key", "stored_key"), flights.read(flight_periods))
+    return update_rows(table, matched.where("flight_key IS DISTINCT FROM stored_key").drop("stored_key"))
+
+
 def purge_flights(warehouse: Warehouse, before: date) -> LoadResult:
     """Age the flights dated before `before` out of the flight fact; later loads do not bring them back.
 

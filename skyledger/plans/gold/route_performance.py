@@ -6,15 +6,15 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.measures import ON_TIME_MINUTES, concat_sources, punctuality, summed_tallies
-from skyledger.functions.temporal import date_key, instant
+from skyledger.functions.temporal import date_key
 from skyledger.model import gold
 from skyledger.operators.lookups import lookup_key
-from skyledger.operators.quality import filter_valid
-from skyledger.plans.loads import LoadResult, refresh_dates
-from skyledger.plans.silver.flights import current_flights
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import refresh_dates
+from skyledger.plans.result import LoadResult
+from skyledger.plans.silver.flights import changed_dates, current_flights_on
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -29,21 +29,10 @@ def load_route_performance(
 ) -> LoadResult:
     """Rebuild the fact's rows on the given dates, or on all, from one row per flight."""
     rows = lookup_key(route_daily_counts(flights), warehouse.members(gold.DIM_ROUTE), ["route_id"], "route_key")
-    return refresh_dates(warehouse.table(gold.FACT_ROUTE_PERFORMANCE), rows, load_ts, date_keys)
-
-
-def changed_dates(revisions: DataFrame, since: datetime) -> list[int]:
-    """The keys of the dates that revisions made at or after `since` touch; the calendar bounds their number.
-
-    A revised flight touches the dates of all its revisions, as it may have left one of them.
-    """
-    flights = filter_valid(revisions).groupBy("flight_id")
-    flights = flights.agg(F.max("updated_ts").alias("revised"), F.collect_set(date_key("flight_date")).alias("dates"))
-    touched = flights.where(F.col("revised") >= instant(since)).select(F.explode("dates").alias("date_key"))
-    return sorted(touched.agg(F.collect_set("date_key")).first()[0])
+    return refresh_dates(open_fact(warehouse, gold.FACT_ROUTE_PERFORMANCE), rows, load_ts, date_keys)
 
 
 def rerun_changed_dates(warehouse: Warehouse, revisions: DataFrame, since: datetime, load_ts: datetime) -> LoadResult:
     """The daily re-run: replace only the dates that flights new or corrected since the last run touch."""
     dates = changed_dates(revisions, since)
-    return load_route_performance(warehouse, current_flights(revisions), load_ts, dates) if dates else LoadResult()
+    return load_route_performance(warehouse, current_flights_on(revisions, dates), load_ts, dates)

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 
 from skyledger.model import gold
 from skyledger.operators.lookups import lookup_key
-from skyledger.plans.loads import LoadResult, load_valid, upsert
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import load_valid, upsert
+from skyledger.plans.result import LoadResult
 from skyledger.sources.warehouse import Warehouse
 
 FACT = gold.FACT_PRODUCT_SUBSCRIPTIONS
 
 
-def load_subscription_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
-    """Upsert the valid Silver subscriptions, and report the faulty ones left out."""
+def with_subscription_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    rows = lookup_key(records, warehouse.members(gold.DIM_CUSTOMER), ["customer_id"], "customer_key")
+    return lookup_key(rows, warehouse.members(gold.DIM_DATA_PRODUCT), ["product_code"], "product_key")
 
-    def merge(valid: DataFrame) -> LoadResult:
-        rows = lookup_key(valid, warehouse.members(gold.DIM_CUSTOMER), ["customer_id"], "customer_key")
-        rows = lookup_key(rows, warehouse.members(gold.DIM_DATA_PRODUCT), ["product_code"], "product_key")
-        return upsert(warehouse.table(FACT), rows, load_ts)
 
-    return load_valid(FACT, records, merge)
+def load_subscription_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
+    """Upsert the valid Silver subscriptions, and report the faulty ones left out."""
+    table = open_fact(warehouse, FACT)
+    return load_valid(FACT, records, lambda valid: upsert(table, with_subscription_keys(warehouse, valid), load_ts))

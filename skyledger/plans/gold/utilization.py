@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import reduce
 from operator import add
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import concat_sources, mean, total
-from skyledger.functions.temporal import as_hours, date_key, exact_seconds
+from skyledger.functions.temporal import as_hours, date_key, date_keys_of, exact_seconds, on_dates
 from skyledger.functions.text import labels_where
 from skyledger.model import gold
-from skyledger.operators.intervals import covered_seconds, gaps_between
+from skyledger.operators.intervals import covered_seconds, gaps_between, overlap_join
 from skyledger.operators.lookups import lookup_as_of
-from skyledger.plans.loads import LoadResult, refresh_dates
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.loads import refresh_dates
+from skyledger.plans.result import LoadResult
 from skyledger.sources.warehouse import Warehouse
 
 HOURS_PER_DAY = 24
@@ -73,14 +75,14 @@ def flight_totals() -> list[Column]:
     ]
 
 
-def maintenance_totals() -> list[Column]:
-    """Aggregates of the work orders that a tail had opened on a day."""
-    return [
-        total("downtime_hours").try_cast(_HOURS).alias("maintenance_hours"),
-        total("total_labor_hours").try_cast(_HOURS).alias("total_labor_hours"),
-        total("parts_count").cast("int").alias("total_parts_used"),
-        total("discrepancy_count").cast("int").alias("total_discrepancies"),
-    ]
+def maintenance_totals() -> dict[str, Column]:
+    """Aggregates of the work orders that a tail had opened on a day, by the order's column that each needs."""
+    return {
+        "downtime_hours": total("downtime_hours").try_cast(_HOURS).alias("maintenance_hours"),
+        "total_labor_hours": total("total_labor_hours").try_cast(_HOURS).alias("total_labor_hours"),
+        "parts_count": total("parts_count").cast("int").alias("total_parts_used"),
+        "discrepancy_count": total("discrepancy_count").cast("int").alias("total_discrepancies"),
+    }
 
 
 def ground_hours() -> Column:
@@ -94,15 +96,14 @@ def daily_hours_balance(days: DataFrame) -> DataFrame:
     return days.withColumn("available_hours", (HOURS_PER_DAY - used).try_cast(_HOURS))
 
 
-def aircraft_days(flights: DataFrame, orders: DataFrame) -> DataFrame:
+def aircraft_days(flights: DataFrame, orders: DataFrame, *, with_effort: bool = True) -> DataFrame:
     """One row per tail and date with a flight or a newly opened work order.
 
-    A flight counts wholly on its flight date, and an order on the date it opened. Orders that come without
-    their effort columns count no effort. Flights, orders and turnarounds are stacked and aggregated
-    together, which takes one shuffle where joining three aggregates would take three.
+    A flight counts wholly on its flight date, and an order, with its effort, on the date it opened. Flights,
+    orders and turnarounds are stacked and aggregated together, which takes one shuffle where joining three
+    aggregates would take three. Without effort, the orders need no lines and the days have only their hours.
     """
-    effort = {"total_labor_hours": _HOURS, "parts_count": "int", "discrepancy_count": "int"}
-    absent = {name: F.lit(None).cast(kind) for name, kind in effort.items() if name not in orders.columns}
+    of_orders = {name: each for name, each in maintenance_totals().items() if with_effort or name == "downtime_hours"}
 
     def on_day(df: DataFrame, day: str, *columns: str) -> DataFrame:
         dated = df.select("tail_number", F.col(day).cast("date").alias("day"), *columns)
@@ -110,15 +111,31 @@ def aircraft_days(flights: DataFrame, orders: DataFrame) -> DataFrame:
 
     parts = [
         on_day(flights, "flight_date", "flight_id", "block_hours", "delay_minutes", "source_system"),
-        on_day(orders.withColumns(absent), "maintenance_start_ts", "downtime_hours", *effort, "source_system"),
+        on_day(orders, "maintenance_start_ts", *of_orders, "source_system"),
         on_day(turnarounds(flights, orders), "flight_date", "idle_seconds"),
     ]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     days = stacked.groupBy("tail_number", "day")
-    days = days.agg(*flight_totals(), *maintenance_totals(), ground_hours(), concat_sources().alias("source_system"))
+    days = days.agg(*flight_totals(), *of_orders.values(), ground_hours(), concat_sources().alias("source_system"))
     return daily_hours_balance(days).withColumn("date_key", date_key("day"))
 
 
+def dates_touched_by_orders(
+    orders: DataFrame, flight_rows: DataFrame, flights_on: Callable[[Collection[int]], DataFrame]
+) -> set[int]:
+    """The dates on which these orders opened, and the flight dates whose flying day of their tail they overlap.
+
+    `flights_on` gives the current flights of some dates. It is asked only for the dates on which any of
+    `flight_rows` arrives after the first of the orders has opened.
+    """
+    periods = maintenance_periods(orders)
+    later = flight_rows.where(F.col("actual_arrival_ts") > periods.agg(F.min("start")).scalar())
+    days = flown_periods(flights_on(date_keys_of(later, "flight_date"))).groupBy("tail_number", "flight_date")
+    spans = days.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    overlapped = overlap_join(spans, periods, ["tail_number"])
+    return date_keys_of(orders, "maintenance_start_ts") | date_keys_of(overlapped, "flight_date")
+
+
 def _hour_sum() -> Column:
     return reduce(add, map(F.col, HOUR_COLUMNS))
 
@@ -139,11 +156,14 @@ def load_aircraft_utilization(
 ) -> LoadResult:
     """Rebuild the fact's rows on the given dates, or on all. Hours that do not sum to 24 fail the load."""
     if date_keys is not None:
-        flights = flights.where(date_key("flight_date").isin(list(date_keys)))
+        flights = flights.where(on_dates("flight_date", date_keys))
+        first, last = (flights.agg(end).scalar() for end in (F.min("actual_departure_ts"), F.max("actual_arrival_ts")))
+        may_overlap = (F.col("maintenance_end_ts") > first) & (F.col("maintenance_start_ts") < last)
+        orders = orders.where(on_dates("maintenance_start_ts", date_keys) | may_overlap)
     versions = warehouse.members(gold.DIM_AIRCRAFT)
     keys = ["aircraft_key", "operator_airline_key"]
     rows = lookup_as_of(aircraft_days(flights, orders), versions, ["tail_number"], "day", keys)
     complaint = F.format_string("Validation failed: the hours of %s on %d do not sum to 24", "tail_number", "date_key")
     checked = F.when(_hour_sum() != HOURS_PER_DAY, F.raise_error(complaint)).otherwise(F.col("available_hours"))
     rows = rows.withColumn("available_hours", checked)
-    return refresh_dates(warehouse.table(gold.FACT_AIRCRAFT_UTILIZATION), rows, load_ts, date_keys)
+    return refresh_dates(open_fact(warehouse, gold.FACT_AIRCRAFT_UTILIZATION), rows, load_ts, date_keys)

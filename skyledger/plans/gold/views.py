@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import gold
-from skyledger.operators.lookups import lookup
+from skyledger.operators.lookups import START, lookup
 from skyledger.sources.warehouse import Warehouse
 
 # For each code: the key that a row holds, the dimension it points into, and the code's column there.
 _CODES = {
     "airline_code": ("airline_key", gold.DIM_AIRLINE, "airline_code"),
+    "operator_airline_key": ("aircraft_key", gold.DIM_AIRCRAFT, "operator_airline_key"),
     "operator_airline_code": ("operator_airline_key", gold.DIM_AIRLINE, "airline_code"),
     "tail_number": ("aircraft_key", gold.DIM_AIRCRAFT, "tail_number"),
+    START: ("aircraft_key", gold.DIM_AIRCRAFT, START),
     "route_id": ("route_key", gold.DIM_ROUTE, "route_id"),
     "origin_airport_code": ("origin_airport_key", gold.DIM_AIRPORT, "airport_code"),
     "destination_airport_code": ("destination_airport_key", gold.DIM_AIRPORT, "airport_code"),
@@ -24,26 +27,40 @@ _CODES = {
     "product_code": ("product_key", gold.DIM_DATA_PRODUCT, "product_code"),
     "flight_id": ("flight_key", gold.FACT_FLIGHT_OPERATIONS, "flight_id"),
 }
+FLIGHT_CODES = (
+    "airline_code",
+    "tail_number",
+    "operator_airline_code",
+    "route_id",
+    "origin_airport_code",
+    "destination_airport_code",
+)
 
 
-def with_codes(warehouse: Warehouse, rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Add each of `codes` by following the row's key; a null key gives a null code."""
-    tables = {spec: warehouse.read(spec) for spec in {_CODES[name][1] for name in codes}}
+def with_codes(warehouse: Warehouse, rows: DataFrame, codes: Sequence[str], identity: str | None = None) -> DataFrame:
+    """Add each of `codes` by following the row's key; a null key gives a null code.
+
+    Rows with a null key are spread over the tasks by `identity`, by default their first column. A row without an
+    operator of its own has that of its aircraft.
+    """
+    if "operator_airline_code" in codes and "operator_airline_key" not in rows.columns:
+        codes = ["operator_airline_key", *codes]
+    wanted = defaultdict(dict)
     for name in codes:
         key, parent, column = _CODES[name]
-        rows = lookup(rows, tables[parent], {key: parent.surrogate}, {name: column})
+        wanted[key, parent][name] = column
+    tables = {parent: warehouse.read(parent) for parent in {parent for _, parent in wanted}}
+    for (key, parent), take in wanted.items():
+        rows = lookup(rows, tables[parent], {key: parent.surrogate}, take, scatter_nulls_by=identity or rows.columns[0])
     return rows
 
 
 def readable_flights(warehouse: Warehouse) -> DataFrame:
     """The flight fact with its airline, aircraft, operator, route and airports spelled out."""
     fact = gold.FACT_FLIGHT_OPERATIONS
-    aircraft = warehouse.read(gold.DIM_AIRCRAFT)
-    rows = lookup(warehouse.read(fact), aircraft, ["aircraft_key"], ["tail_number", "operator_airline_key"])
-    codes = ["operator_airline_code", "route_id", "origin_airport_code", "destination_airport_code"]
-    identity = ["flight_key", "flight_id", "date_key", "airline_code", "tail_number"]
-    rows = with_codes(warehouse, rows, ["airline_code", *codes])
-    return rows.select(*identity, *codes, *fact.measures, *fact.stamps).drop("source_seq")
+    rows = with_codes(warehouse, warehouse.read(fact), FLIGHT_CODES)
+    identity = ["flight_key", "flight_id", "date_key"]
+    return rows.select(*identity, *FLIGHT_CODES, *fact.measures, *fact.stamps).drop("source_seq")
 
 
 def readable_events(warehouse: Warehouse) -> DataFrame:

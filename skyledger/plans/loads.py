@@ -4,49 +4,46 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model.spec import Period, TableSpec
+from skyledger.functions.text import map_domain
+from skyledger.model.spec import TableSpec
 from skyledger.operators.conform import apply_defaults, conform_types
 from skyledger.operators.keys import number_slices, slice_for_numbering
 from skyledger.operators.lookups import UNKNOWN_KEY, lookup
-from skyledger.operators.merge import ACTION, INSERT, does, match_rows, merge_counts, stamp_audit_columns, unseen_rows
+from skyledger.operators.merge import (
+    ACTION,
+    CONFLICT,
+    DELETE,
+    INSERT,
+    UPDATE,
+    does,
+    match_rows,
+    stamp_audit_columns,
+    unseen_rows,
+)
 from skyledger.operators.ordered import SLICE
 from skyledger.operators.quality import filter_invalid, filter_valid
-from skyledger.operators.sizing import key_bytes, keys_for_join, narrowed_to
-from skyledger.session import in_parallel, materialize
+from skyledger.operators.sizing import key_bytes, keys_for_join, narrowed_to, with_keys_of
+from skyledger.plans.changes import former_rows_of
+from skyledger.plans.quarantine import as_rejects, quarantine_of, store_rejects
+from skyledger.plans.result import LoadResult
+from skyledger.session import in_parallel, materialize, write_scratch_table
 from skyledger.sources.tables import Table
 
 _STORED_PERIOD = "_stored_period"
+_STORED_ROW = "_stored_row"
+_AGED = "AGED"
+# The actions that store nothing, and the reasons with which their rows go to the quarantine.
+_LEFT_OUT = {CONFLICT: "competes with another row for a stored one", _AGED: "dated before the purge horizon"}
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    """What a load did. `rows_left_out` are source rows that it would not or could not store."""
-
-    rows_inserted: int = 0
-    rows_updated: int = 0
-    rows_deleted: int = 0
-    rows_left_out: int = 0
-
-    @property
-    def rows_affected(self) -> int:
-        return self.rows_inserted + self.rows_updated + self.rows_deleted
-
-    def __str__(self) -> str:
-        return "{} inserted, {} updated, {} deleted, {} left out".format(*astuple(self))
-
-    def __add__(self, other: LoadResult) -> LoadResult:
-        return LoadResult(*map(add, astuple(self), astuple(other)))
-
-
 @dataclass(frozen=True)
 class _Staged:
     """Changes that are ready to write: `periods` holds the rows that they replace."""
@@ -77,19 +74,28 @@ def merge_target(
 
 
 def store_changes(table: Table, changes: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
-    """Stamp, number and write the inserts and updates that matching against `merge_target` gave.
+    """Stamp, number and write the changes that matching against `merge_target` gave. They are staged once.
 
-    New keys follow the date and the business key, then `tie_break` where those are not unique. Rows
-    of dates that have been aged out are not inserted again.
+    New keys follow the date and the business key, then `tie_break` where those are not unique. Conflicts, and new
+    rows of dates that have been aged out, are counted and quarantined.
     """
-    spec = table.spec
+    spec, kept_from = table.spec, table.properties.kept_from
     if spec.stamps:
         changes = stamp_audit_columns(changes, load_ts, *spec.stamps)
-    if table.version.kept_from is not None:
-        changes = changes.where(~does(INSERT) | (table.date_column() >= table.version.kept_from))
+    if kept_from is not None:
+        is_aged = does(INSERT) & (table.date_column() < kept_from)
+        changes = changes.withColumn(ACTION, F.when(is_aged, _AGED).otherwise(F.col(ACTION)))
     staged = _stage(table, changes, tie_break)
+    if staged.result.rows_left_out:
+        reason, row = map_domain(F.col(ACTION), _LEFT_OUT), F.struct(*spec.attributes)
+        rejects = as_rejects(staged.rows.where(F.col(ACTION).isin(*_LEFT_OUT)), spec.name, reason, row)
+        store_rejects(table.beside(quarantine_of(spec)), rejects, load_ts)
+    if _STORED_ROW in staged.rows.columns and staged.periods:
+        former = staged.rows.where(F.isnotnull(_STORED_ROW)).select(f"{_STORED_ROW}.*")
+        table.beside(former_rows_of(spec)).write(former, load_ts)
     if staged.result.rows_affected or not table.exists:
-        rows = _in_place_of_stored(table, staged.rows, staged.periods, staged.key_bytes)
+        kept = _without_keys_of(table, staged.rows, staged.periods, staged.key_bytes)
+        rows = kept.unionByName(staged.rows.where(does(INSERT) | does(UPDATE)), allowMissingColumns=True)
         table.write(rows, load_ts, replacing=staged.periods, last_key=staged.last_key)
     return staged.result
 
@@ -104,21 +110,44 @@ def upsert(table: Table, source: DataFrame, load_ts: datetime, keys: Sequence[st
         stored, carry = merge_target(table)
         changes = match_rows(stored, _attributes(table, source, load_ts), keys or spec.key, carry)
         return store_changes(table, changes, load_ts)
-    if spec.surrogate:
+    if spec.surrogate or table.properties.kept_from:
         return insert_rows(table, source, load_ts)
-    table.write(_clustered(table, _attributes(table, source, load_ts)), load_ts)
+    table.write(clustered(table, _attributes(table, source, load_ts)), load_ts)
     return LoadResult(rows_inserted=table.read().count())
 
 
 def upsert_changed(
-    table: Table, source: DataFrame, load_ts: datetime, periods: Collection[str] | None = None
+    table: Table,
+    source: DataFrame,
+    load_ts: datetime,
+    periods: Collection[str] | None = None,
+    *,
+    keep_former: bool = False,
+    delete_others: bool = False,
 ) -> LoadResult:
-    """Like `upsert`, but rows that equal their stored ones are left alone, updated time included."""
-    values = F.struct(*table.spec.attributes)
+    """Like `upsert`, but rows that equal their stored ones are left alone, updated time included.
+
+    Only the partitions `periods` are compared; by default, a scan of the stored keys finds those that hold any of
+    the source's. `delete_others` deletes the rows of those partitions that the source lacks. With `keep_former`,
+    changed and deleted rows are first copied to the table's former rows, from which `Changes` reads.
+    """
+    spec = table.spec
+    if not table.periods:
+        return upsert(table, source, load_ts)
+    source = _attributes(table, source, load_ts)
+    if periods is None or delete_others:
+        source = write_scratch_table(source)
+    if periods is None and table.partition_name:
+        periods = table.periods_of(with_keys_of(table.read(), source, spec.key))
+
     stored, carry = merge_target(table, periods)
-    stored = stored.withColumn("_stored_values", values)
-    matched = match_rows(stored, _attributes(table, source, load_ts), table.spec.key, [*carry, "_stored_values"])
-    return store_changes(table, matched.where(~values.eqNullSafe(F.col("_stored_values"))), load_ts)
+    stored = stored.withColumn(_STORED_ROW, F.struct(*spec.names))
+    is_same = F.struct(*spec.attributes).eqNullSafe(F.struct(*[f"{_STORED_ROW}.{name}" for name in spec.attributes]))
+    changes = match_rows(stored, source, spec.key, [*carry, _STORED_ROW]).where(does(INSERT) | ~is_same)
+    if delete_others:
+        others = unseen_rows(source, stored, spec.key).withColumn(ACTION, F.lit(DELETE))
+        changes = changes.unionByName(others, allowMissingColumns=True)
+    return store_changes(table, changes if keep_former else changes.drop(_STORED_ROW), load_ts)
 
 
 def insert_rows(table: Table, rows: DataFrame, load_ts: datetime, tie_break: Sequence[str] = ()) -> LoadResult:
@@ -141,6 +170,8 @@ def refresh_dates(
     row's times become `load_ts`.
     """
     spec = table.spec
+    if date_keys is not None and not date_keys:
+        return LoadResult()
     periods = table.periods if date_keys is None else table.periods_of_dates(date_keys)
     is_rerun = F.lit(True) if date_keys is None else F.col(spec.dated_by).isin(list(date_keys))
     stored = table.read(periods)
@@ -148,28 +179,30 @@ def refresh_dates(
     replaced = stored.where(is_rerun)
     staged = _stage(table, match_rows(replaced, fresh, spec.key, [spec.surrogate], nulls_match=True))
     rows = stored.where(~is_rerun).unionByName(apply_defaults(staged.rows, spec, load_ts).drop(ACTION))
-    table.write(rows, load_ts, replacing=periods, last_key=staged.last_key)
     vanished = replaced.count() - staged.result.rows_updated if periods else 0
+    table.write(rows, load_ts, replacing=periods, last_key=staged.last_key)
     return staged.result + LoadResult(rows_deleted=vanished)
 
 
 def update_rows(table: Table, rows: DataFrame) -> LoadResult:
     """Put amended copies of stored rows in their place, without touching their times or dates."""
-    rows = materialize(rows)
+    rows = materialize(clustered(table, rows))
     tally = rows.agg(F.count("*"), F.collect_set(table.period_column()), key_bytes(table.spec.primary_key))
     updated, periods, size = tally.first()
     if updated:
-        table.write(_in_place_of_stored(table, rows, periods, size), replacing=periods)
+        table.write(_without_keys_of(table, rows, periods, size).unionByName(rows), replacing=periods)
     return LoadResult(rows_updated=updated)
 
 
 def age_out(table: Table, kept_from: int) -> LoadResult:
-    """Publish the table without its rows dated before a yyyyMMdd key. Their keys are never given out again."""
+    """Take out the rows dated before a yyyyMMdd key, and keep such rows out. Their keys are never given out again."""
     is_kept = table.date_column() >= kept_from
     deleted, periods = table.read().where(~is_kept).agg(F.count("*"), F.collect_set(table.period_column())).first()
+    horizon = max(kept_from, table.properties.kept_from or 0)
     if deleted:
-        horizon = max(kept_from, table.version.kept_from or 0)
         table.write(table.read(periods).where(is_kept), replacing=periods, kept_from=horizon)
+    elif horizon != table.properties.kept_from:
+        table.mark(kept_from=horizon)
     return LoadResult(rows_deleted=deleted)
 
 
@@ -182,7 +215,7 @@ def fold_into(
     that the table has already taken in is skipped, which makes even sums safe to retry. Returns the keys of
     the dates that were folded.
     """
-    if batch is not None and batch == table.version.last_batch:
+    if batch is not None and batch == table.properties.last_batch:
         return set()
     key = table.spec.key
     incoming = materialize(conform_types(incoming, table.spec))
@@ -191,15 +224,15 @@ def fold_into(
         periods = table.periods_of_dates(dates)
         stored, arrived = table.read(periods), keys_for_join(incoming, key, size)
         met, others = (lookup(stored, arrived, key, how=how, nulls_match=True) for how in ("left_semi", "left_anti"))
-        table.write(others.unionByName(combine(met.unionByName(incoming))), replacing=periods, last_batch=batch)
+        combined = clustered(table, combine(met.unionByName(incoming)))
+        table.write(others.unionByName(combined), replacing=periods, last_batch=batch)
     return set(dates)
 
 
 def compact(table: Table) -> None:
     """Rewrite the partitions that several loads have added to into files of an even size."""
-    periods = [period for period, folders in table.version.folders.items() if len(folders) > 1]
-    if periods:
-        table.write(_by_date(table, table.read(periods)), replacing=periods)
+    if periods := table.fragmented_periods():
+        table.write(clustered(table, table.read(periods)), replacing=periods)
 
 
 def load_valid(target: TableSpec, records: DataFrame, load: Callable[[DataFrame], LoadResult]) -> LoadResult:
@@ -211,31 +244,21 @@ def load_valid(target: TableSpec, records: DataFrame, load: Callable[[DataFrame]
     return result + LoadResult(rows_left_out=faulty)
 
 
-def _in_place_of_stored(table: Table, rows: DataFrame, periods: Collection[str], size: int) -> DataFrame:
-    """`rows`, and the stored rows of `periods` that they do not replace; `size` is that of their keys."""
-    if not periods:
-        return rows
-    key = table.spec.primary_key
-    kept = lookup(table.read(periods), keys_for_join(rows, key, size), key, how="left_anti")
-    return kept.unionByName(rows, allowMissingColumns=True)
-
-
-def _attributes(table: Table, source: DataFrame, load_ts: datetime) -> DataFrame:
-    return apply_defaults(source, table.spec, load_ts).select(*table.spec.attributes)
-
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a small file into every partition."""
+    if table.partition_name is None:
+        return rows.hint("rebalance")
+    return rows.withColumn("_period", table.period_column()).hint("rebalance", "_period").drop("_period")
 
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each date's rows together, or every task would write a small file into every partition.
 
-    A load spans many days, and many years of an archive, but too few months to be worth this shuffle.
-    """
-    return rows if table.version.period == Period.MONTH else _by_date(table, rows)
+def _without_keys_of(table: Table, rows: DataFrame, periods: Collection[str], size: int) -> DataFrame:
+    """The stored rows of `periods` that `rows` do not replace; `size` is that of their keys."""
+    key, stored = table.spec.primary_key, table.read(periods)
+    return lookup(stored, keys_for_join(rows, key, size), key, how="left_anti") if periods else stored
 
 
-def _by_date(table: Table, rows: DataFrame) -> DataFrame:
-    if table.spec.dated_by is None:
-        return rows.hint("rebalance")
-    return rows.withColumn("_date", table.date_column()).hint("rebalance", "_date").drop("_date")
+def _attributes(table: Table, source: DataFrame, load_ts: datetime) -> DataFrame:
+    return apply_defaults(source, table.spec, load_ts).select(*table.spec.attributes)
 
 
 def _stage(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> _Staged:
@@ -243,20 +266,26 @@ def _stage(table: Table, changes: DataFrame, tie_break: Sequence[str] = ()) -> _
 
     Leading with the date makes the one range shuffle also cluster the rows for a partitioned write.
     """
-    spec, last_key = table.spec, table.version.last_key
+    spec, last_key = table.spec, table.properties.last_key
     period = F.col(_STORED_PERIOD) if _STORED_PERIOD in changes.columns else F.lit(None).cast("string")
-    rows = changes.drop(*set(changes.columns) - {*spec.names, ACTION, _STORED_PERIOD})
+    rows = changes.drop(*set(changes.columns) - {*spec.names, ACTION, _STORED_PERIOD, _STORED_ROW})
+    is_left_out = F.col(ACTION).isin(*_LEFT_OUT)
     if spec.surrogate:
+        # Rows that are left out must not use up a key.
+        known = F.col(spec.surrogate) if spec.surrogate in rows.columns else F.lit(None).cast("bigint")
+        rows = rows.withColumn(spec.surrogate, F.when(is_left_out, 0).otherwise(known))
         order = dict.fromkeys(filter(None, (spec.dated_by, *spec.key, *tie_break)))
         rows = slice_for_numbering(rows, spec.surrogate, list(order))
     else:
-        rows = materialize(_clustered(table, rows)).withColumn(SLICE, F.lit(0))
+        rows = materialize(clustered(table, rows)).withColumn(SLICE, F.lit(0))
 
-    measures = [*merge_counts(), F.collect_set(period).alias("periods"), key_bytes(spec.primary_key).alias("size")]
+    counts = F.array(*map(F.count_if, (does(INSERT), does(UPDATE), does(DELETE), is_left_out))).alias("counts")
+    measures = [counts, F.collect_set(period).alias("periods"), key_bytes(spec.primary_key).alias("size")]
     slices = rows.groupBy(F.col(SLICE).alias("number")).agg(*measures).collect()
-    result = sum((LoadResult(part.rows_inserted, part.rows_updated) for part in slices), LoadResult())
+    results = {part.number: LoadResult(*part.counts) for part in slices}
+    result = sum(results.values(), LoadResult())
     if spec.surrogate:
-        rows = number_slices(rows, spec.surrogate, {part.number: part.rows_inserted for part in slices}, last_key)
-        last_key += result.rows_inserted
+        inserts = {number: each.rows_inserted for number, each in results.items()}
+        rows, last_key = number_slices(rows, spec.surrogate, inserts, last_key), last_key + result.rows_inserted
     periods = {name for part in slices for name in part.periods}
     return _Staged(rows.drop(SLICE), result, periods, sum(part.size for part in slices), last_key)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.model.spec import TableSpec, load_time, text
 from skyledger.operators.merge import unseen_rows
-from skyledger.plans.loads import LoadResult
+from skyledger.plans.result import LoadResult
 from skyledger.session import in_parallel, materialize
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 _COLUMNS = (text("feed"), text("reason"), text("rejected_row"), load_time("quarantined_ts"))
@@ -28,9 +29,12 @@ def as_rejects(df: DataFrame, feed: str, reason: Column | str, row: Column | Non
 
 
 def quarantine(warehouse: Warehouse, target: TableSpec, rejects: DataFrame, load_ts: datetime) -> LoadResult:
+    return store_rejects(warehouse.table(quarantine_of(target)), rejects, load_ts)
+
+
+def store_rejects(table: Table, rejects: DataFrame, load_ts: datetime) -> LoadResult:
     """Count the distinct rejects as left out, and store those not stored yet: a repeated load adds none."""
-    table = warehouse.table(quarantine_of(target))
     rejects = materialize(rejects.distinct())
     unseen = unseen_rows(table.read(), rejects, table.spec.key)
-    count, _ = in_parallel(warehouse.spark, rejects.count, lambda: table.write(unseen, load_ts))
+    count, _ = in_parallel(table.spark, rejects.count, lambda: table.write(unseen, load_ts))
     return LoadResult(rows_left_out=count)

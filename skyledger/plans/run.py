@@ -6,22 +6,26 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from skyledger.model import gold, silver
 from skyledger.model.spec import TableSpec
-from skyledger.operators.merge import unseen_rows
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
+from skyledger.plans.changes import Changes
 from skyledger.plans.gold import dimensions
 from skyledger.plans.gold.calendar import load_dim_date
-from skyledger.plans.gold.events import load_event_fact, relink_late_events
+from skyledger.plans.gold.catch_up import CATCH_UP
+from skyledger.plans.gold.events import load_event_fact
 from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.route_performance import load_route_performance
 from skyledger.plans.gold.subscriptions import load_subscription_fact
 from skyledger.plans.gold.utilization import FLIGHT_COLUMNS, load_aircraft_utilization
-from skyledger.plans.loads import LoadResult, load_valid
-from skyledger.plans.silver.flights import current_flights
-from skyledger.plans.silver.layer import SilverLayer, StoredSilverLayer, store_silver
-from skyledger.session import in_parallel, materialize
+from skyledger.plans.loads import load_valid
+from skyledger.plans.result import LoadResult
+from skyledger.plans.silver.layer import SilverLayer
+from skyledger.plans.silver.stored import StoredSilverLayer
+from skyledger.session import in_parallel
 from skyledger.sources.warehouse import Warehouse
 
 Waves = Sequence[Sequence[TableSpec]]
@@ -60,46 +64,56 @@ WAVES: Waves = (
 
 
 def load_table(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_ts: datetime) -> LoadResult:
-    """Load any one of the 26 tables from all rows of its source. Its parents must have been loaded."""
+    """Load any one of the 26 tables. Its parents must have been loaded.
+
+    From a stored Silver layer, a table takes only what has changed since its own last load, which it remembers.
+    """
+    is_stored = isinstance(source, StoredSilverLayer)
+    changes = Changes.awaiting(warehouse, spec, load_ts) if is_stored else None
+    if spec in silver.TABLES:
+        result = source.store(warehouse, spec, load_ts)
+    elif changes and spec in dimensions.SOURCES:
+        result = dimensions.load_dimension(warehouse, spec, changes.current(dimensions.SOURCES[spec]), load_ts)
+    elif changes and spec in CATCH_UP:
+        result = CATCH_UP[spec](changes, load_ts)
+    else:
+        result = _load_from_all_rows(warehouse, source, spec, load_ts)
+    if is_stored:
+        warehouse.table(spec).mark(loaded_at=load_ts.isoformat())
+    return result
+
+
+def _load_from_all_rows(warehouse: Warehouse, source: SilverLayer, spec: TableSpec, load_ts: datetime) -> LoadResult:
+    def records(table: TableSpec) -> DataFrame:
+        return source.reusable(source.records(table))
+
     match spec:
-        case silver.FLIGHT_OPERATIONS:
-            return _load_all_flights(warehouse, source, load_ts)
-        case _ if spec in silver.TABLES:
-            return store_silver(warehouse, spec, *source.build(spec).records_and_rejects(), load_ts)
         case _ if spec in dimensions.SOURCES:
-            records = source.changes(dimensions.SOURCES[spec], load_ts)
-            return dimensions.load_dimension(warehouse, spec, records, load_ts)
+            return dimensions.load_dimension(warehouse, spec, records(dimensions.SOURCES[spec]), load_ts)
         case gold.DIM_DATE:
             return load_dim_date(warehouse, warehouse.calendar, source.holidays(), load_ts)
         case gold.DIM_AIRCRAFT:
-            states = dimensions.states_to_load(warehouse, source.aircraft_states())
-            return dimensions.load_dim_aircraft(warehouse, states, load_ts)
+            return dimensions.correct_dim_aircraft(warehouse, source.aircraft_states(), load_ts)
         case gold.FACT_FLIGHT_OPERATIONS:
             return load_valid(spec, source.flight_rows(), lambda valid: load_flight_fact(warehouse, valid, load_ts))
         case gold.FACT_FLIGHT_EVENTS:
-            relinked = relink_late_events(warehouse)
-            return relinked + load_event_fact(warehouse, source.changes(silver.FLIGHT_EVENTS, load_ts), load_ts)
+            return load_event_fact(warehouse, records(silver.FLIGHT_EVENTS), load_ts)
         case gold.FACT_FLIGHT_HISTORY:
-            return load_history_fact(warehouse, source.changes(silver.FLIGHT_HISTORY, load_ts), load_ts)
+            return load_history_fact(warehouse, records(silver.FLIGHT_HISTORY), load_ts)
         case gold.FACT_PRODUCT_SUBSCRIPTIONS:
-            return load_subscription_fact(warehouse, source.changes(silver.SUBSCRIPTION, load_ts), load_ts)
+            return load_subscription_fact(warehouse, records(silver.SUBSCRIPTION), load_ts)
         case gold.FACT_ROUTE_PERFORMANCE:
             return load_route_performance(warehouse, source.flights(), load_ts)
         case gold.FACT_AIRCRAFT_UTILIZATION:
-            flights = source.reusable(source.flights(), FLIGHT_COLUMNS)
-            return load_aircraft_utilization(warehouse, flights, source.valid(silver.AIRCRAFT_MAINTENANCE), load_ts)
+            flights, orders = in_parallel(
+                warehouse.spark,
+                partial(source.reusable, source.flights(), FLIGHT_COLUMNS),
+                partial(source.reusable, source.valid(silver.AIRCRAFT_MAINTENANCE)),
+            )
+            return load_aircraft_utilization(warehouse, flights, orders, load_ts)
     raise ValueError(f"No load makes {spec.qualified_name}")
 
 
-def _load_all_flights(warehouse: Warehouse, source: SilverLayer, load_ts: datetime) -> LoadResult:
-    """Store the legs consolidated from the feeds, and the handed-over flights that the feeds do not have."""
-    spec = silver.FLIGHT_OPERATIONS
-    legs, rejects = source.build(spec).records_and_rejects()
-    legs = materialize(legs.select(*spec.attributes))
-    handed_over = unseen_rows(legs, current_flights(source.revisions()).select(*spec.attributes), spec.key)
-    return store_silver(warehouse, spec, legs.unionByName(handed_over), rejects, load_ts)
-
-
 def waves_of(tables: Sequence[TableSpec]) -> Waves:
     """The standard order, narrowed to some of the tables."""
     return [chosen for wave in WAVES if (chosen := [spec for spec in wave if spec in tables])]
@@ -137,12 +151,16 @@ def bronze_to_gold(
     *,
     audit_table: str = DEFAULT_AUDIT_TABLE,
     ingested_since: datetime | None = None,
+    ingested_before: datetime | None = None,
     waves: Waves = WAVES,
 ) -> list[LoadStatus]:
-    """Load the warehouse from the feeds, or from what they have received since `ingested_since`.
+    """Load the warehouse from the feeds, or from the rows that they received in a span of time.
 
-    The load time names the run: calling this again with the same one resumes it.
+    Runs over consecutive spans leave the Silver tables, the aircraft history and the daily facts as one run over
+    all rows would; the other Gold tables also keep what has ceased to be valid. The load time names the run:
+    calling this again with the same one resumes it.
     """
     audit = AuditLog(warehouse, audit_table, run_id=load_ts.isoformat())
     warehouse.create_layers()
-    return run_loads(audit, StoredSilverLayer(warehouse, input_location, ingested_since), load_ts, waves)
+    source = StoredSilverLayer(warehouse, input_location, ingested_since, ingested_before)
+    return run_loads(audit, source, load_ts, waves)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aviation import coalesce_with_source, flight_id, route_id, taxi_minutes
-from skyledger.functions.temporal import elapsed_hours, elapsed_minutes
+from skyledger.functions.temporal import date_keys_of, elapsed_hours, elapsed_minutes, instant, on_dates
 from skyledger.functions.text import labels_where
 from skyledger.operators.dedup import dedup_latest, sole_rows
 from skyledger.operators.lookups import lookup, validate_references
-from skyledger.operators.merge import unseen_rows
 from skyledger.operators.quality import filter_valid
+from skyledger.operators.sizing import with_keys_of
 from skyledger.plans.quarantine import as_rejects
 from skyledger.plans.silver.reading import (
     Consolidation,
@@ -29,7 +30,7 @@ from skyledger.plans.silver.reading import (
     tail,
     texts,
 )
-from skyledger.session import in_parallel, materialize
+from skyledger.session import in_parallel, write_scratch_table
 from skyledger.sources.feeds import ARRIVAL_ORDER, MOVEMENTS, REVISION_ORDER, SCHEDULE, TRACKING
 
 # A leg's movement messages in order: out of the gate, off the ground, on the ground, in at the gate.
@@ -56,6 +57,22 @@ def current_flights(revisions: DataFrame) -> DataFrame:
     return dedup_latest(filter_valid(as_revisions(revisions)), ["flight_id"], REVISION_ORDER)
 
 
+def current_flights_on(revisions: DataFrame, date_keys: Collection[int]) -> DataFrame:
+    """The current flights of some dates. Only flights that have a revision on one of them are deduplicated."""
+    valid, is_wanted = filter_valid(revisions), on_dates("flight_date", date_keys)
+    return current_flights(with_keys_of(valid, valid.where(is_wanted), ["flight_id"])).where(is_wanted)
+
+
+def changed_dates(revisions: DataFrame, since: datetime) -> set[int]:
+    """The keys of the dates that valid revisions made at or after `since` touch.
+
+    A revised flight touches the dates of all its revisions, as it may have left one of them.
+    """
+    valid = filter_valid(revisions)
+    revised = valid.where(F.col("updated_ts") >= instant(since))
+    return date_keys_of(with_keys_of(valid, revised, ["flight_id"]), "flight_date")
+
+
 def read_schedule(schedule: DataFrame) -> TypedFeed:
     """Planned legs. A leg's date is that of its scheduled departure."""
     fields = {
@@ -72,6 +89,11 @@ def read_schedule(schedule: DataFrame) -> TypedFeed:
     return TypedFeed(SCHEDULE, rows, ["flight_id"], ["carrier_code", *_AIRPORTS, "scheduled_departure_ts"])
 
 
+def status_flags() -> dict[str, Column]:
+    """What a scheduled leg's status says; a leg without one is neither cancelled nor diverted."""
+    return {f"{status.lower()}_flag": F.col("status").eqNullSafe(status) for status in ("CANCELLED", "DIVERTED")}
+
+
 def validate_flight_codes(rows: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Flag rows whose carrier or airports are not valid Silver masters."""
     ends = {end: (airports, "airport_code") for end in _AIRPORTS}
@@ -158,12 +180,12 @@ def sole_leg_of_tail(schedule_records: DataFrame) -> DataFrame:
 
 def resolve_flight_identity(tracks: DataFrame, airlines: DataFrame, schedule_records: DataFrame) -> DataFrame:
     """Name each track's leg by its own columns, else by its tail's only leg that day (TAIL), else NONE."""
-    leg = ("flight_id", "carrier_code", "flight_number")
-    named = identify_by_own_columns(tracks, airlines)
-    named = lookup(named, sole_leg_of_tail(schedule_records), TAIL_DAY, {f"_{name}": name for name in leg})
-    resolved = {name: F.coalesce(name, f"_{name}") for name in leg}
-    resolved["method"] = F.coalesce("method", F.when(F.isnotnull("_flight_id"), "TAIL").otherwise("NONE"))
-    return named.withColumns(resolved).drop(*[f"_{name}" for name in leg])
+    tracks = identify_by_own_columns(tracks, airlines)
+    needs_tail = F.isnull("method") & F.isnotnull("tail_number") & F.isnotnull("flight_date")
+    unnamed = tracks.where(needs_tail).drop("flight_id", "carrier_code", "flight_number")
+    by_tail = lookup(unnamed, sole_leg_of_tail(schedule_records), TAIL_DAY, hot_keys=True)
+    by_tail = by_tail.withColumn("method", F.when(F.isnotnull("flight_id"), "TAIL"))
+    return tracks.where(~needs_tail).unionByName(by_tail).fillna({"method": "NONE"})
 
 
 def pivot_tracks(tracks: DataFrame, keys: Sequence[str] = ("flight_id",)) -> DataFrame:
@@ -197,35 +219,45 @@ def join_flight_sources(schedule_records: DataFrame, movements: DataFrame, track
             "taxi_out_minutes": taxi_minutes(gate["OUT"], gate["OFF"], [*reported("taxi_out_minutes").values()]),
             "taxi_in_minutes": taxi_minutes(gate["ON"], gate["IN"], [*reported("taxi_in_minutes").values()]),
             "block_hours": elapsed_hours(departure, arrival, 6),
-            "cancelled_flag": F.col("status").eqNullSafe("CANCELLED"),
-            "diverted_flag": F.col("status").eqNullSafe("DIVERTED"),
+            **status_flags(),
             "source_system": labels_where(dict(sorted(contributed.items())), ","),
         }
     ).drop(*map(report_of, (*MESSAGE_TYPES, *PROVIDERS)), "status")
 
 
-def slv_flight_operations(
-    raw_schedule: DataFrame, raw_movements: DataFrame, raw_tracking: DataFrame, airlines: DataFrame, airports: DataFrame
-) -> Consolidation:
-    """One row per scheduled leg. Actuals without a scheduled leg are rejects, as are displaced legs.
+def read_flight_feeds(schedule: DataFrame, movements: DataFrame, tracking: DataFrame) -> list[TypedFeed]:
+    return [read_schedule(schedule), read_movements(movements), read_tracks(tracking)]
+
+
+def consolidate_flights(
+    schedule: TypedFeed, movements: TypedFeed, tracking: TypedFeed, airlines: DataFrame, airports: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One row per scheduled leg, and as rejects the displaced legs and the actuals without a scheduled leg.
 
     Two legs of one carrier, number and day share a flight id even if they fly different routes; the one
-    received last displaces the other.
+    received last displaces the other. No row has an effect beyond its own flight date.
     """
-    feeds = (read_schedule(raw_schedule), read_movements(raw_movements), read_tracks(raw_tracking))
+    scheduled = write_scratch_table(schedule.records())
+    tracks = resolve_flight_identity(tracking.complete_rows(), airlines, scheduled)
+    legs = join_flight_sources(scheduled, pivot_oooi(movements), pivot_tracks(tracks))
+    rejects = [
+        _displaced(schedule, scheduled),
+        _unscheduled(MOVEMENTS, movements.complete_rows(), scheduled),
+        _unscheduled(TRACKING, tracks, scheduled),
+    ]
+    return validate_flight_codes(legs, airlines, airports), reduce(DataFrame.unionByName, rejects)
+
+
+def slv_flight_operations(
+    raw_schedule: DataFrame, raw_movements: DataFrame, raw_tracking: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> Consolidation:
+    """The consolidated legs of whole feeds. Their incomplete rows are rejects too."""
+    feeds = read_flight_feeds(raw_schedule, raw_movements, raw_tracking)
 
     def records_and_rejects() -> tuple[DataFrame, DataFrame]:
-        schedule, movements, tracking = in_parallel(airlines.sparkSession, *[feed.parsed_once for feed in feeds])
-        scheduled = materialize(schedule.records())
-        tracks = resolve_flight_identity(tracking.complete_rows(), airlines, scheduled)
-        legs = join_flight_sources(scheduled, pivot_oooi(movements), pivot_tracks(tracks))
-        rejects = [
-            *[feed.rejects() for feed in (schedule, movements, tracking)],
-            _displaced(schedule, scheduled),
-            _unscheduled(MOVEMENTS, movements.complete_rows(), scheduled),
-            _unscheduled(TRACKING, tracks, scheduled),
-        ]
-        return validate_flight_codes(legs, airlines, airports), reduce(DataFrame.unionByName, rejects)
+        parsed = in_parallel(airlines.sparkSession, *[feed.parsed_once for feed in feeds])
+        legs, unmatched = consolidate_flights(*parsed, airlines, airports)
+        return legs, reduce(DataFrame.unionByName, [feed.rejects() for feed in parsed], unmatched)
 
     return Consolidation(lambda: records_and_rejects()[0], records_and_rejects)
 
@@ -236,4 +268,5 @@ def _displaced(schedule: TypedFeed, scheduled: DataFrame) -> DataFrame:
 
 
 def _unscheduled(feed: str, actuals: DataFrame, scheduled: DataFrame) -> DataFrame:
-    return as_rejects(unseen_rows(scheduled, actuals, ["flight_id"]), feed, "no scheduled leg")
+    strays = lookup(actuals, scheduled, ["flight_id"], [], how="left_anti", scatter_nulls_by="ingest_seq")
+    return as_rejects(strays, feed, "no scheduled leg")

@@ -13,8 +13,9 @@ from skyledger.functions.temporal import instant
 from skyledger.model import silver
 from skyledger.model.spec import TableSpec
 from skyledger.operators.quality import filter_valid
-from skyledger.plans.loads import LoadResult, upsert
+from skyledger.plans.loads import upsert
 from skyledger.plans.quarantine import quarantine
+from skyledger.plans.result import LoadResult
 from skyledger.plans.silver import masters
 from skyledger.plans.silver.events import slv_flight_events
 from skyledger.plans.silver.flights import current_flights, read_schedule, slv_flight_operations, validate_flight_codes
@@ -25,6 +26,7 @@ from skyledger.plans.silver.subscriptions import slv_subscription
 from skyledger.session import in_parallel, materialize
 from skyledger.sources import feeds
 from skyledger.sources.feeds import Feeds
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 SilverRows = TypedFeed | Consolidation
@@ -62,17 +64,20 @@ JOBS = {
 class SilverLayer:
     """Silver rows derived from the feeds on demand, for jobs and reports that need no stored copy.
 
-    Its `flights` are those that were handed over already consolidated.
+    Its `flights` are those that were handed over already consolidated. It sees the rows that arrived from `since`
+    to `before`, by default all.
     """
 
-    def __init__(self, spark: SparkSession, input_location: str):
-        self.feeds = Feeds(spark, input_location)
+    def __init__(
+        self, spark: SparkSession, input_location: str, since: datetime | None = None, before: datetime | None = None
+    ):
+        self.feeds = Feeds(spark, input_location, since, before)
         self._derived: dict[TableSpec, DataFrame] = {}
 
     def build(self, spec: TableSpec, ingested_before: datetime | None = None) -> SilverRows:
         """Run a table's job. `ingested_before` cuts off its own feeds, not those of its parents."""
         job = JOBS[spec]
-        raw = self._raw_rows(job)
+        raw = map(self.feeds.read, job.feeds)
         if ingested_before is not None:
             raw = [rows.where(F.col("ingested_ts") < instant(ingested_before)) for rows in raw]
         return job.build(*raw, *map(self.records, job.parents))
@@ -86,10 +91,6 @@ class SilverLayer:
     def valid(self, spec: TableSpec) -> DataFrame:
         return filter_valid(self.records(spec))
 
-    def changes(self, spec: TableSpec, load_ts: datetime) -> DataFrame:
-        """The records that the run of `load_ts` has to carry on to Gold."""
-        return self.reusable(self.records(spec))
-
     def reusable(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Rows of this layer in a form that is cheap to read more than once."""
         return materialize(rows.select(*columns))
@@ -122,57 +123,23 @@ class SilverLayer:
     def holidays(self) -> DataFrame:
         return self.feeds.read(feeds.MASTERS).select("holiday_date").dropna()
 
-    def _raw_rows(self, job: SilverJob) -> list[DataFrame]:
-        return [self.feeds.read_for_parsing(name) for name in job.feeds]
-
-
-class StoredSilverLayer(SilverLayer):
-    """Silver rows as a warehouse has stored them.
-
-    With `ingested_since`, a table that has one feed reads only the rows that arrived from then on, and only
-    the records that those change go on to Gold. Such a row outranks every stored one, so the result is that
-    of a full run, except that older rows are not validated or linked again. Tables that consolidate several
-    feeds need the older rows too and always read all.
-    """
-
-    def __init__(self, warehouse: Warehouse, input_location: str, ingested_since: datetime | None = None):
-        super().__init__(warehouse.spark, input_location)
-        self._warehouse = warehouse
-        self._since = ingested_since
-
-    def records(self, spec: TableSpec) -> DataFrame:
-        return self._warehouse.read(spec)
-
-    def changes(self, spec: TableSpec, load_ts: datetime) -> DataFrame:
-        records = self.records(spec)
-        return records if self._since is None else records.where(F.col("updated_ts") >= instant(load_ts))
-
-    def reusable(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-        return rows.select(*columns)
-
-    def flight_rows(self) -> DataFrame:
-        return self.records(silver.FLIGHT_OPERATIONS)
-
-    def flights(self) -> DataFrame:
-        return self.valid(silver.FLIGHT_OPERATIONS)
-
-    def work_orders(self) -> DataFrame:
-        return self.valid(silver.AIRCRAFT_MAINTENANCE)
-
-    def _raw_rows(self, job: SilverJob) -> list[DataFrame]:
-        raw = super()._raw_rows(job)
-        if self._since is None or len(raw) > 1:
-            return raw
-        return [rows.where(F.col("ingested_ts") >= instant(self._since)) for rows in raw]
+    def store(self, warehouse: Warehouse, spec: TableSpec, load_ts: datetime) -> LoadResult:
+        """Run a table's job on all its rows, and store what it gives."""
+        return store_silver(warehouse, spec, *self.build(spec).records_and_rejects(), load_ts)
 
 
 def store_silver(
-    warehouse: Warehouse, spec: TableSpec, records: DataFrame, rejects: DataFrame, load_ts: datetime
+    warehouse: Warehouse,
+    spec: TableSpec,
+    records: DataFrame,
+    rejects: DataFrame,
+    load_ts: datetime,
+    merge: Callable[[Table, DataFrame, datetime], LoadResult] = upsert,
 ) -> LoadResult:
-    """Upsert a job's records, flagged ones included, and quarantine its rejects."""
+    """Merge a job's records, flagged ones included, and quarantine its rejects."""
     stored, left_out = in_parallel(
         warehouse.spark,
-        lambda: upsert(warehouse.table(spec), records, load_ts),
+        lambda: merge(warehouse.table(spec), records, load_ts),
         lambda: quarantine(warehouse, spec, rejects, load_ts),
     )
     return stored + left_out

@@ -83,14 +83,18 @@ def rollup_work_orders(orders: DataFrame, lines: TypedFeed, precision: int = 10)
     return orders.join(effort, "maintenance_id", "left").fillna(0, subset=counts)
 
 
+def work_rejects(headers: TypedFeed, lines: TypedFeed, orders: DataFrame) -> DataFrame:
+    """The incomplete headers and lines, and the lines that belong to none of `orders`."""
+    strays = not_matching(lines.complete_rows(), orders, ["maintenance_id"])
+    return headers.rejects().union(lines.rejects()).union(as_rejects(strays, WORK_LINES, "no work order"))
+
+
 def slv_aircraft_maintenance(raw_headers: DataFrame, raw_lines: DataFrame) -> Consolidation:
     """One row per work order. Lines that belong to no order are rejects."""
     headers, lines = read_work_orders(raw_headers), read_work_lines(raw_lines)
 
     def records_and_rejects() -> tuple[DataFrame, DataFrame]:
         orders, details = in_parallel(raw_headers.sparkSession, headers.parsed_once, lines.parsed_once)
-        strays = not_matching(details.complete_rows(), orders.complete_rows(), ["maintenance_id"])
-        rejects = orders.rejects().union(details.rejects()).union(as_rejects(strays, WORK_LINES, "no work order"))
-        return rollup_work_orders(orders.records(), details), rejects
+        return rollup_work_orders(orders.records(), details), work_rejects(orders, details, orders.complete_rows())
 
     return Consolidation(lambda: rollup_work_orders(headers.records(), lines), records_and_rejects)

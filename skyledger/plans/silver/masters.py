@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -91,8 +92,8 @@ def airline_aliases(airlines: DataFrame) -> DataFrame:
     return names.groupBy("alias").agg(F.coalesce(own, only).alias("airline_code"))
 
 
-def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
-    """Aircraft under their cleaned tail number. An operator that names no valid airline is a fault."""
+def read_registry(registry: DataFrame) -> TypedFeed:
+    """Registry rows under their cleaned tail number, with the operator as the registry wrote it."""
     fields = {
         "tail_number": tail(),
         **texts("aircraft_type", "manufacturer", "serial_number", "registry_country"),
@@ -100,10 +101,20 @@ def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
         "delivery_date": day("delivery_dt"),
         "retirement_date": day("retirement_dt"),
     }
+    return TypedFeed(REGISTRY, read_fields(registry, fields), ["tail_number"], ["tail_number"])
+
+
+def with_operators(registry: TypedFeed, airlines: DataFrame) -> TypedFeed:
+    """Add each row's `operator_airline_code`. An operator that names no valid airline is a fault."""
     operators = airline_aliases(airlines).toDF("operator_code", "operator_airline_code")
-    rows = lookup(read_fields(registry, fields), operators, ["operator_code"], hot_keys=True)
+    rows = lookup(registry.rows, operators, ["operator_code"], hot_keys=True)
     rows = dq_flag(rows, {"unlisted operator_code": F.isnotnull("operator_code") & F.isnull("operator_airline_code")})
-    return TypedFeed(REGISTRY, rows, ["tail_number"], ["tail_number"])
+    return replace(registry, rows=rows)
+
+
+def slv_aircraft(registry: DataFrame, airlines: DataFrame) -> TypedFeed:
+    """Aircraft with their resolved operator."""
+    return with_operators(read_registry(registry), airlines)
 
 
 def aircraft_attributes() -> dict[str, Column | str]:

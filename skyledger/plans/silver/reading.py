@@ -21,7 +21,7 @@ from skyledger.functions.text import clean_code, clean_text, labels_where, map_d
 from skyledger.operators.dedup import dedup_latest
 from skyledger.operators.quality import REASON, VALID, dq_flag
 from skyledger.plans.quarantine import as_rejects
-from skyledger.session import materialize
+from skyledger.session import write_scratch_table
 from skyledger.sources.feeds import ARRIVAL_ORDER
 
 _RAW_ROW = "raw_row"
@@ -96,6 +96,7 @@ class TypedFeed:
     rows: DataFrame
     key: Sequence[str]
     required: Sequence[str]
+    is_stored: bool = False
 
     def is_complete(self) -> Column:
         return reduce(and_, map(F.isnotnull, self.required))
@@ -117,9 +118,9 @@ class TypedFeed:
         return as_rejects(rejected, self.name, F.concat_ws("; ", missing, REASON), F.col(_RAW_ROW))
 
     def parsed_once(self) -> TypedFeed:
-        """The same feed from a checkpoint, for a job that reads it twice: parsing is most of a load's work."""
+        """The same feed from scratch storage, for a job that reads it twice: parsing is most of a load's work."""
         lean = self.rows.withColumn(_RAW_ROW, F.when(~self._is_usable(), F.col(_RAW_ROW)))
-        return replace(self, rows=materialize(lean))
+        return replace(self, rows=write_scratch_table(lean), is_stored=True)
 
     def records_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         parsed = self.parsed_once()
@@ -130,6 +131,8 @@ class TypedFeed:
 
     def _where(self, condition: Column) -> DataFrame:
         """Spark would push a plain filter below the parsing and parse again for it. A generator stops that."""
+        if self.is_stored:
+            return self.rows.where(condition)
         return self.rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 

@@ -19,13 +19,16 @@ from skyledger.queries import (
     silver,
     steps,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (silver, dimensions, facts, operations, upkeep, lookups, checks, reports, streams, estimates, steps, rules)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (silver, dimensions, facts, operations, lookups, checks, reports, streams, estimates, steps, rules)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

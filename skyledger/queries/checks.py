@@ -18,7 +18,6 @@ from skyledger.operators.lookups import START, lookup, lookup_as_of, lookup_role
 from skyledger.operators.quality import filter_valid
 from skyledger.plans.acceptance import check_constraints, check_flight_fact
 from skyledger.plans.gold import utilization
-from skyledger.plans.gold.calendar import load_dim_date, widened_to_cover
 from skyledger.plans.gold.dimensions import aircraft_versions
 from skyledger.plans.gold.flights import merge_key
 from skyledger.plans.silver.flights import current_flights, read_movements, read_schedule
@@ -56,9 +55,7 @@ ARCHIVE_RULES = {
 
 def flight_fact_test_suite(spark: SparkSession, input_location: str) -> DataFrame:
     """Load the current flights, then run the flight fact's eleven acceptance checks on the stored tables."""
-    warehouse, source = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS, gold.FACT_FLIGHT_OPERATIONS)
-    calendar = widened_to_cover(warehouse.calendar, filter_valid(source.revisions()), "flight_date")
-    load_dim_date(warehouse, calendar, source.holidays(), FIRST_LOAD)
+    warehouse, _ = warehouse_with(spark, input_location, gold.DIM_DATE, *FLIGHT_DIMENSIONS, gold.FACT_FLIGHT_OPERATIONS)
     return check_flight_fact(spark, input_location, warehouse.gold)
 
 
@@ -188,7 +185,7 @@ def reconcile_daily_hours(spark: SparkSession, input_location: str) -> DataFrame
     """Aircraft days whose four kinds of hours do not form a real 24-hour day."""
     source = SilverLayer(spark, input_location)
     flown = source.reusable(source.flights(), utilization.FLIGHT_COLUMNS)
-    days = utilization.aircraft_days(flown, source.work_orders())
+    days = utilization.aircraft_days(flown, source.work_orders(), with_effort=False)
     return utilization.reconcile_daily_hours(days)
 
 

@@ -40,7 +40,7 @@ def _flights_loaded_twice(spark: SparkSession, input_location: str, match: Match
     valid, _ = in_parallel(
         spark,
         partial(quarantine_invalid_flights, warehouse, source.revisions(), FIRST_LOAD),
-        partial(load_tables, warehouse, source, FLIGHT_DIMENSIONS, FIRST_LOAD),
+        partial(load_tables, warehouse, source, (gold.DIM_DATE, *FLIGHT_DIMENSIONS), FIRST_LOAD),
     )
     for load_ts, cut_off in CUT_OFFS.items():
         load = partial(load_flight_fact, warehouse, valid.where(updated_before(cut_off)), load_ts, match)
@@ -66,7 +66,7 @@ def fact_flight_operations_by_schedule_date(
     spark: SparkSession, input_location: str, audit_table: str = DEFAULT_AUDIT_TABLE
 ) -> DataFrame:
     """The flight fact after two loads between named layers that match on schedule id and date."""
-    warehouse, _ = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS)
+    warehouse, _ = warehouse_with(spark, input_location, gold.DIM_DATE, *FLIGHT_DIMENSIONS)
     for load_ts, cut_off in CUT_OFFS.items():
         load_flights_between_layers(
             spark,
@@ -83,7 +83,8 @@ def fact_flight_operations_by_schedule_date(
 
 def fact_flight_events(spark: SparkSession, input_location: str) -> DataFrame:
     """The event fact after two appends. An event is linked only if its flight was loaded by then."""
-    warehouse, source = warehouse_with(spark, input_location, gold.DIM_EVENT_TYPE)
+    facts = [gold.FACT_FLIGHT_OPERATIONS, gold.FACT_FLIGHT_EVENTS]
+    warehouse, source = warehouse_with(spark, input_location, gold.DIM_EVENT_TYPE, ready_for=facts)
     valid = filter_valid(source.revisions())
     for records, load_ts in records_per_load(source, silver.FLIGHT_EVENTS):
         load_flight_fact(warehouse, valid.where(updated_before(CUT_OFFS[load_ts])), load_ts)
@@ -94,7 +95,7 @@ def fact_flight_events(spark: SparkSession, input_location: str) -> DataFrame:
 def fact_aircraft_utilization(spark: SparkSession, input_location: str) -> DataFrame:
     """Per tail and date: flying, ground, maintenance and available hours that sum to 24, and repair effort."""
     fact = gold.FACT_AIRCRAFT_UTILIZATION
-    warehouse, _ = warehouse_with(spark, input_location, *FLEET_DIMENSIONS, fact)
+    warehouse, _ = warehouse_with(spark, input_location, gold.DIM_DATE, *FLEET_DIMENSIONS, fact)
     rows = with_codes(warehouse, warehouse.read(fact), ["operator_airline_code"])
     return rows.select("tail_number", "date_key", "operator_airline_code", *fact.measures)
 
@@ -102,7 +103,7 @@ def fact_aircraft_utilization(spark: SparkSession, input_location: str) -> DataF
 def fact_route_performance(spark: SparkSession, input_location: str) -> DataFrame:
     """Per route and date: flights, delays, cancellations, mean delay and on-time percentage."""
     fact = gold.FACT_ROUTE_PERFORMANCE
-    warehouse, _ = warehouse_with(spark, input_location, *ROUTE_DIMENSIONS, fact)
+    warehouse, _ = warehouse_with(spark, input_location, gold.DIM_DATE, *ROUTE_DIMENSIONS, fact)
     listed = F.isnotnull("route_key").alias("route_listed")
     return warehouse.read(fact).select("route_id", "date_key", listed, *fact.measures)
 

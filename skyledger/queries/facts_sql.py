@@ -72,10 +72,12 @@ FACT_FLIGHT_EVENTS = statement(f"""
            {EVENT_COLUMNS}, dw_updated_ts AS dw_created_ts, dw_updated_ts
     FROM (FROM event_loads {latest("event_id", "dw_updated_ts")})""")
 
-FACT_AIRCRAFT_UTILIZATION = statement("""
-    SELECT d.tail_number, date_key, operator_airline_code, flight_count, utilization_hours, ground_hours,
-           maintenance_hours, available_hours, total_labor_hours, total_parts_used, total_discrepancies,
-           average_delay_minutes, d.source_system
+UTILIZATION_COLUMNS = """
+    d.tail_number, date_key, operator_airline_code, flight_count, utilization_hours, ground_hours, maintenance_hours,
+    available_hours, total_labor_hours, total_parts_used, total_discrepancies, average_delay_minutes, d.source_system"""
+
+FACT_AIRCRAFT_UTILIZATION = statement(f"""
+    SELECT {UTILIZATION_COLUMNS}
     FROM tail_days d ASOF LEFT JOIN registry_states s ON s.tail_number = d.tail_number AND day >= since""")
 
 FACT_ROUTE_PERFORMANCE = statement(f"""

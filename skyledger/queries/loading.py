@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import instant
 from skyledger.model import gold
 from skyledger.model.spec import TableSpec
+from skyledger.plans.gold.preflight import dimensions_of
 from skyledger.plans.run import load_tables
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.session import in_parallel
@@ -27,9 +28,16 @@ FLEET_DIMENSIONS = (gold.DIM_AIRLINE, gold.DIM_AIRCRAFT)
 FLIGHT_DIMENSIONS = (*FLEET_DIMENSIONS, *ROUTE_DIMENSIONS)
 
 
-def warehouse_with(spark: SparkSession, input_location: str, *tables: TableSpec) -> tuple[Warehouse, SilverLayer]:
-    """A temporary warehouse in which `tables` are fully loaded, and the Silver rows that it is fed from."""
+def warehouse_with(
+    spark: SparkSession, input_location: str, *tables: TableSpec, ready_for: Sequence[TableSpec] = ()
+) -> tuple[Warehouse, SilverLayer]:
+    """A temporary warehouse in which `tables` are fully loaded, and the Silver rows that it is fed from.
+
+    The other dimensions of those Gold tables, and of the facts that it must be `ready_for`, are created empty.
+    """
     warehouse, source = Warehouse.temporary(spark), SilverLayer(spark, input_location)
+    needed = {parent for spec in (*tables, *ready_for) if spec in gold.TABLES for parent in dimensions_of(spec)}
+    warehouse.create_layers(tables=needed - set(tables))
     load_tables(warehouse, source, tables, FIRST_LOAD)
     return warehouse, source
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import instant
 from skyledger.functions.text import clean_text
 from skyledger.model import gold, silver
-from skyledger.model.spec import ColumnSpec, Period, TableSpec, text
+from skyledger.model.spec import ColumnSpec, TableSpec, text
 from skyledger.operators.lookups import lookup
 from skyledger.operators.quality import ValidationError, filter_valid
 from skyledger.plans import run
@@ -23,12 +23,12 @@ from skyledger.plans.gold.dimensions import SOURCES
 from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import purge_flights
 from skyledger.plans.gold.views import with_codes
-from skyledger.plans.loads import append_new
+from skyledger.plans.loads import append_new, clustered
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.plans.silver.flights import current_flights
-from skyledger.plans.silver.layer import JOBS, SilverLayer
+from skyledger.plans.silver.flights import changed_dates, current_flights, current_flights_on
 from skyledger.queries.loading import (
     FIRST_LOAD,
+    FLEET_DIMENSIONS,
     FLIGHT_DIMENSIONS,
     ROUTE_DIMENSIONS,
     SECOND_LOAD,
@@ -36,8 +36,10 @@ from skyledger.queries.loading import (
     updated_before,
     warehouse_with,
 )
+from skyledger.reports.scorecard import AIRLINE_SCORECARD
 from skyledger.session import materialize
 from skyledger.sources.feeds import EVENTS
+from skyledger.sources.names import query_by_name
 from skyledger.sources.warehouse import Warehouse
 
 FIRST_DAILY_RUN = datetime(2024, 4, 8)
@@ -59,7 +61,8 @@ def create_warehouse_layers(spark: SparkSession, input_location: str) -> DataFra
     """Create the 26 tables, store the current flights and create them again, which must keep those rows."""
     warehouse, source = warehouse_with(spark, input_location)
     warehouse.create_layers()
-    warehouse.table(silver.FLIGHT_OPERATIONS).write(source.flights())
+    table = warehouse.table(silver.FLIGHT_OPERATIONS)
+    table.write(clustered(table, source.flights()))
     warehouse.create_layers()
     return warehouse.inventory().drop("invalid_count")
 
@@ -83,6 +86,13 @@ def bronze_to_gold(spark: SparkSession, input_location: str) -> DataFrame:
     return warehouse.inventory()
 
 
+def query_gold_by_name(spark: SparkSession, input_location: str, sql: str = AIRLINE_SCORECARD) -> DataFrame:
+    """Load the warehouse and query it by table name, by default for each airline's figures per fiscal quarter."""
+    warehouse = Warehouse.temporary(spark)
+    run.bronze_to_gold(warehouse, input_location, SECOND_LOAD)
+    return query_by_name(warehouse, sql)
+
+
 def resume_warehouse_load(spark: SparkSession, input_location: str) -> DataFrame:
     """A recovery drill: interrupt a run as it writes the flight fact, resume it, and count rows and attempts."""
     warehouse, source = warehouse_with(spark, input_location)
@@ -114,7 +124,7 @@ def audited_flight_load(spark: SparkSession, input_location: str, audit_table: s
     The second fails if any row is invalid. The fourth names its own target as the audit table.
     """
     fact = gold.FACT_FLIGHT_OPERATIONS
-    warehouse, source = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS)
+    warehouse, source = warehouse_with(spark, input_location, gold.DIM_DATE, *FLIGHT_DIMENSIONS)
     revisions = source.revisions()
     valid = filter_valid(revisions)
     calls = [
@@ -140,32 +150,30 @@ def audited_dimension_loads(spark: SparkSession, input_location: str) -> DataFra
 
 
 def quarantine_reasons(spark: SparkSession, input_location: str) -> DataFrame:
-    """Load the Silver tables that have a single feed, and count their quarantined rows by reason."""
-    tables = [spec for spec, job in JOBS.items() if len(job.feeds) == 1]
-    warehouse, _ = warehouse_with(spark, input_location, *tables)
-    rejects = reduce(DataFrame.unionByName, [warehouse.read(quarantine_of(spec)) for spec in tables])
+    """Load the twelve Silver tables, and count their quarantined rows by feed and reason."""
+    warehouse, _ = warehouse_with(spark, input_location, *silver.TABLES)
+    rejects = reduce(DataFrame.unionByName, [warehouse.read(quarantine_of(spec)) for spec in silver.TABLES])
     return rejects.groupBy("feed", "reason").agg(F.count("*").alias("row_count"))
 
 
 def rerun_aircraft_days(spark: SparkSession, input_location: str, first_run: datetime = FIRST_DAILY_RUN) -> DataFrame:
-    """The aircraft fact's hours after a full run and a later one that replaces only the dates of revised flights."""
+    """The aircraft fact after a full run and a later one that replaces only the dates of revised flights."""
     fact = gold.FACT_AIRCRAFT_UTILIZATION
-    warehouse, source = warehouse_with(spark, input_location)
-    revisions, orders = source.revisions(), source.reusable(source.work_orders())
-    runs = [(first_run, first_run, None), (SECOND_LOAD, None, route_performance.changed_dates(revisions, first_run))]
-    for load_ts, cut_off, dates in runs:
-        flights = source.reusable(current_flights(revisions.where(updated_before(cut_off))), utilization.FLIGHT_COLUMNS)
+    warehouse, source = warehouse_with(spark, input_location, *FLEET_DIMENSIONS, ready_for=[fact])
+    revisions, orders = source.revisions(), source.reusable(source.valid(silver.AIRCRAFT_MAINTENANCE))
+    early, touched = current_flights(revisions.where(updated_before(first_run))), changed_dates(revisions, first_run)
+    runs = [(early, first_run, None), (current_flights_on(revisions, touched), SECOND_LOAD, touched)]
+    for flights, load_ts, dates in runs:
+        flights = source.reusable(flights, utilization.FLIGHT_COLUMNS)
         utilization.load_aircraft_utilization(warehouse, flights, orders, load_ts, dates)
-    return warehouse.read(fact).select("tail_number", "date_key", *utilization.HOUR_COLUMNS, "dw_updated_ts")
+    rows = with_codes(warehouse, warehouse.read(fact), ["operator_airline_code"])
+    return rows.select("tail_number", "date_key", "operator_airline_code", *fact.measures, "dw_updated_ts")
 
 
 def rerun_changed_dates(spark: SparkSession, input_location: str, first_run: datetime = FIRST_DAILY_RUN) -> DataFrame:
-    """The route fact after a full run and a later one that replaces only the dates revised since.
-
-    The fact is partitioned by day here, so the files of all other dates are not even read.
-    """
+    """The route fact after a full run and a later one that replaces only the dates revised since."""
     fact = gold.FACT_ROUTE_PERFORMANCE
-    warehouse, source = Warehouse.temporary(spark, Period.DAY), SilverLayer(spark, input_location)
+    warehouse, source = warehouse_with(spark, input_location, ready_for=[fact])
     revisions = source.revisions()
     early_flights = current_flights(revisions.where(updated_before(first_run)))
     route_performance.load_route_performance(warehouse, early_flights, first_run)
@@ -176,12 +184,13 @@ def rerun_changed_dates(spark: SparkSession, input_location: str, first_run: dat
 
 def relink_late_events(spark: SparkSession, input_location: str) -> DataFrame:
     """Store the early events, load the later flights and relink; `link_state` tells how each event fared."""
-    warehouse, source = warehouse_with(spark, input_location)
+    facts = [gold.FACT_FLIGHT_OPERATIONS, gold.FACT_FLIGHT_EVENTS]
+    warehouse, source = warehouse_with(spark, input_location, ready_for=facts)
     valid = filter_valid(source.revisions())
     load_flight_fact(warehouse, valid.where(updated_before(FIRST_LOAD)), FIRST_LOAD)
     events.load_event_fact(warehouse, records_as_of(source, silver.FLIGHT_EVENTS, FIRST_LOAD), FIRST_LOAD)
     # Keys only ever rise, so a flight was there for the first load exactly if its key is not above this one.
-    last_early_key = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).version.last_key
+    last_early_key = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).properties.last_key
     load_flight_fact(warehouse, valid, SECOND_LOAD)
     events.relink_late_events(warehouse)
 
@@ -201,7 +210,7 @@ def purge_aged_flights(spark: SparkSession, input_location: str, before: date =
     fact = gold.FACT_FLIGHT_HISTORY
     tables = (gold.DIM_AIRLINE, *ROUTE_DIMENSIONS, gold.FACT_FLIGHT_OPERATIONS, fact)
     warehouse, _ = warehouse_with(spark, input_location, *tables)
-    linked_before = warehouse.read(fact).where(F.isnotnull("flight_key"))
+    linked_before = materialize(warehouse.read(fact).select("history_key", "flight_key").dropna())
     purge_flights(warehouse, before)
 
     rows = lookup(warehouse.read(fact), linked_before, ["history_key"], {"former_key": "flight_key"})

@@ -1,9 +1,18 @@
 """What the operating queries leave stored, in DuckDB SQL."""
 
-from skyledger.queries.facts_sql import LISTED_ROUTE
-from skyledger.queries.shared_sql import FIRST_LOAD, SECOND_LOAD, date_key, punctuality, statement, text
+from skyledger.queries.facts_sql import LISTED_ROUTE, UTILIZATION_COLUMNS
+from skyledger.queries.shared_sql import (
+    FIRST_LOAD,
+    SECOND_LOAD,
+    date_key,
+    fiscal_period,
+    mean,
+    punctuality,
+    statement,
+    text,
+)
 
-_SILVER_ROWS = {
+SILVER_ROWS = {
     "slv_airline": "airline_records",
     "slv_aircraft": "aircraft_records",
     "slv_event_type": "event_type_records",
@@ -13,12 +22,12 @@ _SILVER_ROWS = {
     "slv_data_product": "product_records",
     "slv_flight_operations": "all_flights",
     "slv_flight_events": "event_records",
-    "slv_aircraft_maintenance": "order_records",
+    "slv_aircraft_maintenance": "orders_with_effort",
     "slv_subscription": "subscription_records",
     "slv_flight_history": "history_records",
 }
-_GOLD_ROWS = {
-    "dim_date": "generate_series(DATE '1990-01-01', DATE '2030-12-31', INTERVAL 1 DAY)",
+GOLD_ROWS = {
+    "dim_date": "calendar_days",
     "dim_airline": "valid_airline",
     "dim_aircraft": "aircraft_history",
     "dim_event_type": "valid_event_type",
@@ -28,19 +37,39 @@ _GOLD_ROWS = {
     "dim_data_product": "valid_product",
     "fact_flight_operations": "loaded_flights",
     "fact_flight_events": "valid_event",
-    "fact_aircraft_utilization": """(
-        SELECT tail_number, flight_date FROM loaded_flights WHERE tail_number IS NOT NULL
-        UNION SELECT tail_number, opened::DATE FROM valid_order WHERE opened IS NOT NULL)""",
-    "fact_route_performance": "(SELECT DISTINCT route_id, flight_date FROM loaded_flights)",
+    "fact_aircraft_utilization": "aircraft_days",
+    "fact_route_performance": """(
+        SELECT count(*) FILTER (delay_minutes > 15) AS delay_count FROM loaded_flights
+        GROUP BY route_id, flight_date)""",
     "fact_flight_history": "valid_history",
     "fact_product_subscriptions": "valid_subscription",
 }
+_CALENDAR_DAYS = """
+    SELECT unnest(generate_series(least(min(day), DATE '1990-01-01'), greatest(max(day), DATE '2030-12-31'),
+                                  INTERVAL 1 DAY)) AS day
+    FROM fact_dates"""
+WAREHOUSE_STEPS = {
+    "all_flights": """
+        FROM consolidated_flights
+        UNION ALL BY NAME FROM current_flights ANTI JOIN consolidated_flights USING (flight_id)""",
+    "loaded_flights": "FROM all_flights WHERE dq_valid_flag",
+    "aircraft_days": """
+        SELECT tail_number, day, try_cast(coalesce(sum(total_labor_hours), 0) AS DECIMAL(10, 2)) AS total_labor_hours,
+               try_cast(coalesce(sum(downtime_hours), 0) AS DECIMAL(10, 2)) AS maintenance_hours
+        FROM (SELECT tail_number, flight_date AS day FROM loaded_flights
+              UNION ALL BY NAME SELECT *, opened::DATE AS day FROM orders_with_effort WHERE dq_valid_flag)
+        WHERE tail_number IS NOT NULL AND day IS NOT NULL GROUP BY tail_number, day""",
+    "fact_dates": """
+        SELECT day FROM aircraft_days UNION SELECT flight_date FROM loaded_flights
+        UNION SELECT flight_date FROM valid_history UNION SELECT event_timestamp::DATE FROM valid_event""",
+    "calendar_days": _CALENDAR_DAYS,
+}
 _RESUMED = "dim_date dim_airline dim_airport dim_route dim_aircraft fact_flight_operations fact_route_performance"
 
 CREATE_WAREHOUSE_LAYERS = statement(f"""
     SELECT if(table_name LIKE 'slv%', 'silver', 'gold') AS layer, table_name,
            if(table_name = 'slv_flight_operations', (SELECT count(*) FROM current_flights), 0) AS row_count
-    FROM (SELECT unnest({[*_SILVER_ROWS, *_GOLD_ROWS]}) AS table_name)""")
+    FROM (SELECT unnest({[*SILVER_ROWS, *GOLD_ROWS]}) AS table_name)""")
 
 ASSIGN_SURROGATE_KEYS = f"""
     SELECT event_id, batch, row_number() OVER (ORDER BY batch, event_id) AS event_key
@@ -52,25 +81,47 @@ BRONZE_TO_GOLD = statement(
         f"""SELECT '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count, {invalid} AS invalid_count
             FROM {rows}"""
         for layer, tables, invalid in (
-            ("silver", _SILVER_ROWS, "count(*) FILTER (NOT dq_valid_flag)"),
-            ("gold", _GOLD_ROWS, "0"),
+            ("silver", SILVER_ROWS, "count(*) FILTER (NOT dq_valid_flag)"),
+            ("gold", GOLD_ROWS, "0"),
         )
         for table, rows in tables.items()
     ),
-    all_flights="""
-        FROM consolidated_flights
-        UNION ALL BY NAME FROM current_flights ANTI JOIN consolidated_flights USING (flight_id)""",
-    loaded_flights="FROM all_flights WHERE dq_valid_flag",
+    **WAREHOUSE_STEPS,
+)
+
+QUERY_GOLD_BY_NAME = statement(
+    f"""
+    SELECT airline_code, airline_name, {fiscal_period("day")}, count(flight_id) AS flight_count,
+           count(*) FILTER (delay_minutes > 15) AS delay_count, coalesce(sum(events), 0)::BIGINT AS event_count,
+           coalesce(sum(maintenance_hours), 0)::DECIMAL(20, 2) AS maintenance_hours,
+           count(history_id) AS archive_count, {mean("load_factor", 5)} AS avg_load_factor
+    FROM (SELECT carrier_code AS airline_code, flight_date AS day, flight_id, delay_minutes,
+                 (SELECT sum(event_count) FROM valid_event e WHERE e.flight_id = f.flight_id) AS events
+          FROM loaded_flights f WHERE carrier_code IN (SELECT airline_code FROM valid_airline)
+          UNION ALL BY NAME
+          SELECT flight_date AS day, flight_id, delay_minutes,
+                 (SELECT sum(event_count) FROM valid_event e WHERE e.flight_id = f.flight_id) AS events
+          FROM loaded_flights f WHERE carrier_code NOT IN (SELECT airline_code FROM valid_airline)
+          UNION ALL BY NAME
+          SELECT operator_airline_code AS airline_code, day, maintenance_hours
+          FROM aircraft_days d ASOF LEFT JOIN registry_states s ON s.tail_number = d.tail_number AND day >= since
+          UNION ALL BY NAME
+          SELECT carrier_code AS airline_code, flight_date AS day, history_id, load_factor FROM valid_history)
+    LEFT JOIN valid_airline USING (airline_code)
+    GROUP BY airline_code, airline_name, fiscal_year, fiscal_quarter""",
+    **WAREHOUSE_STEPS,
 )
 
 RESUME_WAREHOUSE_LOAD = statement(
     " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, count(*) AS row_count,
                    {int(table == "fact_flight_operations")} AS failed_loads, 1 AS successful_loads
-            FROM {_GOLD_ROWS[table]}"""
+            FROM {GOLD_ROWS[table]}"""
         for table in _RESUMED.split()
     ),
     loaded_flights="FROM current_flights",
+    fact_dates="SELECT flight_date AS day FROM loaded_flights",
+    calendar_days=_CALENDAR_DAYS,
 )
 
 AUDITED_DIMENSION_LOADS = statement(
@@ -78,13 +129,13 @@ AUDITED_DIMENSION_LOADS = statement(
         f"""SELECT 'gold.dim_{name}' AS target_table, 'SUCCESS' AS status,
                    count(*) FILTER (dq_valid_flag) AS rows_inserted,
                    count(*) FILTER (NOT dq_valid_flag) AS rows_left_out
-            FROM {_SILVER_ROWS[f"slv_{name}"]}
+            FROM {SILVER_ROWS[f"slv_{name}"]}
             UNION ALL SELECT 'gold.dim_{name}', 'RUNNING', NULL, NULL"""
         for name in ("airline", "airport", "route", "event_type", "customer", "data_product")
     )
 )
 
-# Each single feed, its step, and the columns that make one of its rows complete.
+# Each feed, its step, and the columns that make one of its rows complete.
 _REQUIRED = {
     "brz_reference.airline": ("airline", "airline_code airline_name"),
     "brz_reference.airport": ("airport", "airport_code"),
@@ -96,7 +147,30 @@ _REQUIRED = {
     "brz_flight_events": ("event", "event_id event_timestamp"),
     "brz_subscription": ("subscription", "subscription_id customer_id product_code"),
     "brz_flight_history_archive": ("history", "history_id flight_date"),
+    "brz_flight_schedule": (
+        "unvalidated_schedule",
+        "carrier_code origin_airport_code destination_airport_code scheduled_departure_ts",
+    ),
+    "brz_oooi_feed": ("movement", "carrier_code flight_number flight_date message_type message_ts"),
+    "brz_flight_tracking": ("report", "provider flight_date"),
+    "brz_mro_work_order": ("order", "maintenance_id tail_number"),
+    "brz_mro_detail": ("line", "maintenance_id line_type"),
 }
+# The complete rows that find no place: their feed, the reason, and the rows.
+_UNPLACED = [
+    (
+        "brz_flight_schedule",
+        "displaced by another route",
+        "schedule_rows r SEMI JOIN schedule_records k ON k.flight_id = r.flight_id AND k.route_id <> r.route_id",
+    ),
+    ("brz_oooi_feed", "no scheduled leg", "movement_rows ANTI JOIN schedule_records USING (flight_id)"),
+    (
+        "brz_flight_tracking",
+        "no scheduled leg",
+        "report_rows ANTI JOIN (FROM track_names SEMI JOIN schedule_records USING (flight_id)) USING (ingest_seq)",
+    ),
+    ("brz_mro_detail", "no work order", "line_rows ANTI JOIN order_records USING (maintenance_id)"),
+]
 QUARANTINE_REASONS = statement(
     " UNION ALL ".join(
         f"""SELECT '{feed}' AS feed,
@@ -106,17 +180,30 @@ QUARANTINE_REASONS = statement(
             FROM {step}_rows WHERE NOT complete GROUP BY reason"""
         for feed, (step, names) in _REQUIRED.items()
     )
+    + "".join(
+        f" UNION ALL SELECT '{feed}', '{reason}', count(DISTINCT ingest_seq) FROM {rows} WHERE complete GROUP BY 1"
+        for feed, reason, rows in _UNPLACED
+    ),
+    # Only consolidated legs are checked against the masters, so a rejected schedule row never is.
+    unvalidated_schedule_rows=r"""
+        SELECT * REPLACE (nullif(regexp_replace(dq_reject_reason, '(^|; )unlisted .*', ''), '') AS dq_reject_reason)
+        FROM schedule_rows""",
 )
 
-_REVISED_DATES = """
-    SELECT DISTINCT flight_date, true AS touched FROM valid_revisions
-    QUALIFY max(updated_ts) OVER (PARTITION BY flight_id) >= '2024-04-08'"""
+
+def revised_dates(since: str) -> str:
+    return f"""
+        SELECT DISTINCT flight_date, true AS touched FROM valid_revisions
+        QUALIFY max(updated_ts) OVER (PARTITION BY flight_id) >= {since}"""
+
+
+_REVISED_DATES = revised_dates("'2024-04-08'")
 
 RERUN_AIRCRAFT_DAYS = statement(
     f"""
-    SELECT tail_number, date_key, utilization_hours, maintenance_hours, ground_hours, available_hours,
-           if(touched, {SECOND_LOAD}, TIMESTAMP '2024-04-08') AS dw_updated_ts
-    FROM tail_days LEFT JOIN revised_dates ON flight_date = day""",
+    SELECT {UTILIZATION_COLUMNS}, if(touched, {SECOND_LOAD}, TIMESTAMP '2024-04-08') AS dw_updated_ts
+    FROM tail_days d LEFT JOIN revised_dates ON flight_date = day
+    ASOF LEFT JOIN registry_states s ON s.tail_number = d.tail_number AND day >= since""",
     revised_dates=_REVISED_DATES,
 )
 

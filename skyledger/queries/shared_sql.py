@@ -93,6 +93,11 @@ def date_key(day: str) -> str:
     return f"strftime({day}, '%Y%m%d')::INTEGER"
 
 
+def fiscal_period(day: str) -> str:
+    shifted = f"{day} - INTERVAL 3 MONTH"
+    return f"year({shifted})::SMALLINT AS fiscal_year, quarter({shifted})::SMALLINT AS fiscal_quarter"
+
+
 def month(day: str) -> str:
     return f"date_trunc('month', {day})::DATE"
 
@@ -352,6 +357,30 @@ STEPS = {
         f"legacy_flight_id AS history_id, {ROUTE_ID} AS route_id, coalesce(is_cancelled, false) AS cancelled_flag,",
         _UNLISTED_CODES,
     ),
+    **_feed(
+        "line",
+        "brz_mro_detail",
+        "ingest_seq",
+        "maintenance_id line_type",
+        [f"{text('raw.work_order_id')} AS maintenance_id"],
+        {
+            "line_type": _parsed(one_of, "line_type", "LABOR", "MATERIAL", "DISCREPANCY"),
+            "labor_hours": _parsed(decimal, "labor_hours", 10, 2),
+        },
+    ),
+    **_feed(
+        "report",
+        "brz_flight_tracking",
+        "ingest_seq",
+        "provider flight_date",
+        [],
+        {
+            "provider": _parsed(one_of, "provider", "FLIGHTAWARE", "FR24"),
+            "flight_date": _parsed(date, "flight_date"),
+            **{name: _parsed(time, name) for name in ("actual_departure", "actual_arrival")},
+            **{name: _parsed(integer, name) for name in ("taxi_out_minutes", "taxi_in_minutes")},
+        },
+    ),
     "work_lines": f"""
         SELECT DISTINCT ingest_seq, {text("work_order_id")} AS maintenance_id, {_read(code, "line_type")},
                {_read(text, "technician_id")}, {decimal("raw.labor_hours", 10, 2)} AS labor_hours

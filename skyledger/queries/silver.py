@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.temporal import utc_now
 from skyledger.model import silver
 from skyledger.model.spec import TableSpec
-from skyledger.plans.silver.layer import store_silver
 from skyledger.queries.loading import warehouse_with
 
 
 def _loaded(spark: SparkSession, input_location: str, spec: TableSpec) -> DataFrame:
     warehouse, source = warehouse_with(spark, input_location)
-    store_silver(warehouse, spec, *source.build(spec).records_and_rejects(), utc_now())
+    source.store(warehouse, spec, utc_now())
     return warehouse.read(spec).select(*spec.attributes)
 
 

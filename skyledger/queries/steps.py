@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from skyledger.operators import merge
 from skyledger.operators.conform import apply_defaults, apply_mapping, conform_types
 from skyledger.operators.dedup import dedup_latest, top_contributor
 from skyledger.operators.lookups import END, START, exists_in, lookup_as_of, lookup_key, lookup_roles
-from skyledger.operators.quality import REASON, VALID, dq_flag, dq_gate, filter_valid
+from skyledger.operators.quality import REASON, VALID, ValidationError, dq_flag, dq_gate, filter_valid, is_invalid
 from skyledger.operators.versions import CURRENT, effective_ranges, match_versions
 from skyledger.plans.gold import utilization
 from skyledger.plans.gold.dimensions import AIRCRAFT_ATTRIBUTES, aircraft_versions
@@ -19,10 +21,18 @@ from skyledger.plans.gold.events import resolve_parent_flight
 from skyledger.plans.gold.flights import merge_key
 from skyledger.plans.gold.history import with_history_keys
 from skyledger.plans.gold.route_performance import route_daily_counts
+from skyledger.plans.loads import append_new, clustered, upsert
 from skyledger.plans.silver import flights, maintenance
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.plans.silver.masters import aircraft_attributes
-from skyledger.queries.loading import FIRST_LOAD, ROUTE_DIMENSIONS, SECOND_LOAD, updated_before, warehouse_with
+from skyledger.queries.loading import (
+    FIRST_LOAD,
+    ROUTE_DIMENSIONS,
+    SECOND_LOAD,
+    records_per_load,
+    updated_before,
+    warehouse_with,
+)
 from skyledger.session import materialize
 from skyledger.sources.feeds import FLIGHT_REVISIONS, MOVEMENTS, REVISION_ORDER, WORK_LINES, Feeds
 from skyledger.sources.warehouse import scan_table
@@ -40,10 +50,18 @@ def valid_flight_revisions(spark: SparkSession, input_location: str) -> DataFram
     return filter_valid(flight_revisions(spark, input_location))
 
 
-def gated_flights(spark: SparkSession, input_location: str) -> DataFrame:
-    """The current flights, once they have passed the gate that a single invalid row would close."""
-    valid = valid_flight_revisions(spark, input_location)
-    return flights.current_flights(dq_gate(valid, FLIGHT_REVISIONS))
+def gate_decisions(spark: SparkSession, input_location: str) -> DataFrame:
+    """Whether the gate lets a load have all flight rows, and only the valid ones; one invalid row closes it."""
+    revisions, decisions = flight_revisions(spark, input_location), []
+    for name, rows in {"all rows": revisions, "valid rows": filter_valid(revisions)}.items():
+        try:
+            dq_gate(rows, FLIGHT_REVISIONS)
+            decision = "PASSED"
+        except ValidationError:
+            decision = "REFUSED"
+        counts = F.count("*").alias("row_count"), F.count_if(is_invalid()).alias("invalid_count")
+        decisions.append(rows.agg(F.lit(name).alias("source"), *counts, F.lit(decision).alias("decision")))
+    return reduce(DataFrame.union, decisions)
 
 
 def latest_per_merge_key(spark: SparkSession, input_location: str) -> DataFrame:
@@ -56,8 +74,8 @@ def stored_silver_flights(spark: SparkSession, input_location: str) -> DataFrame
     """The Silver flight table after the early flights were written and then replaced by all."""
     warehouse, source = warehouse_with(spark, input_location)
     table = warehouse.table(silver.FLIGHT_OPERATIONS)
-    table.write(flights.current_flights(source.revisions().where(updated_before(FIRST_LOAD))))
-    table.overwrite(source.flights())
+    table.write(clustered(table, flights.current_flights(source.revisions().where(updated_before(FIRST_LOAD)))))
+    table.overwrite(clustered(table, source.flights()))
     return table.read()
 
 
@@ -96,18 +114,18 @@ def schedule_merge_preview(spark: SparkSession, input_location: str) -> DataFram
         return materialize(kept.select("flight_id", "schedule_id", *fallback))
 
     stored = latest(valid.where(updated_before(FIRST_LOAD))).withColumnRenamed("flight_id", "stored_flight_id")
-    changes, conflicts = merge.match_with_fallback(stored, latest(valid), "schedule_id", fallback, ["stored_flight_id"])
-    matched = changes.unionByName(conflicts, allowMissingColumns=True)
+    matched = merge.match_with_fallback(stored, latest(valid), "schedule_id", fallback, ["stored_flight_id"])
     return matched.select("flight_id", "schedule_id", merge.ACTION, "stored_flight_id")
 
 
-def customer_merge_preview(spark: SparkSession, input_location: str) -> DataFrame:
-    """The customer dimension's names as the second load would leave them, beside those it would overwrite."""
-    source = SilverLayer(spark, input_location)
-    stored = filter_valid(source.build(silver.CUSTOMER, FIRST_LOAD).records()).select("customer_id", "customer_name")
-    incoming = source.valid(silver.CUSTOMER).select(*stored.columns)
-    stored = stored.withColumn("stored_name", F.col("customer_name"))
-    return merge.merge_upsert(stored, incoming, ["customer_id"], carry=["stored_name"])
+def overwritten_customers(spark: SparkSession, input_location: str) -> DataFrame:
+    """Each customer's key and name after the second load, beside the key and name that the first had stored."""
+    warehouse, source = warehouse_with(spark, input_location)
+    table, states = warehouse.table(gold.DIM_CUSTOMER), []
+    for records, load_ts in records_per_load(source, silver.CUSTOMER):
+        upsert(table, filter_valid(records), load_ts)
+        states.append(materialize(table.read().select("customer_id", "customer_key", "customer_name")))
+    return states[1].join(states[0].toDF("customer_id", "stored_key", "stored_name"), "customer_id", "left")
 
 
 def aircraft_merge_preview(spark: SparkSession, input_location: str) -> DataFrame:
@@ -126,12 +144,13 @@ def registry_state_ranges(spark: SparkSession, input_location: str) -> DataFrame
     return ranges.select("tail_number", START, END, CURRENT)
 
 
-def events_to_append(spark: SparkSession, input_location: str) -> DataFrame:
-    """The valid events that the first load did not store, and that the second would therefore append."""
-    source = SilverLayer(spark, input_location)
-    stored = filter_valid(source.build(silver.FLIGHT_EVENTS, FIRST_LOAD).records())
-    fresh = merge.unseen_rows(stored, source.valid(silver.FLIGHT_EVENTS), ["event_id"])
-    return fresh.select("event_id", "flight_id", "event_timestamp")
+def appended_events(spark: SparkSession, input_location: str) -> DataFrame:
+    """An append-only table after two loads of valid events: each id as the first load that had it stored it."""
+    warehouse, source = warehouse_with(spark, input_location)
+    table = warehouse.table(silver.FLIGHT_EVENTS)
+    for records, load_ts in records_per_load(source, silver.FLIGHT_EVENTS):
+        append_new(table, filter_valid(records), load_ts)
+    return table.read().select("event_id", "flight_id", "event_timestamp", "created_ts")
 
 
 def mapped_aircraft(spark: SparkSession, input_location: str) -> DataFrame:
@@ -147,9 +166,9 @@ def conformed_flights(spark: SparkSession, input_location: str) -> DataFrame:
 def planned_flights(spark: SparkSession, input_location: str) -> DataFrame:
     """The Silver flights that the schedule alone would give, with all that it omits at its default."""
     spec = silver.FLIGHT_OPERATIONS
-    planned = SilverLayer(spark, input_location).schedule().records().where(F.col("status") == "SCHEDULED")
-    defaulted = ["actual_departure_ts", "cancelled_flag", "diverted_flag", *spec.stamps]
-    return apply_defaults(planned, spec, SECOND_LOAD).select("flight_id", "scheduled_departure_ts", *defaulted)
+    planned = SilverLayer(spark, input_location).schedule().records().withColumns(flights.status_flags())
+    columns = ["scheduled_departure_ts", "actual_departure_ts", "cancelled_flag", "diverted_flag", *spec.stamps]
+    return apply_defaults(planned, spec, SECOND_LOAD).select("flight_id", *columns)
 
 
 def implausible_flights(spark: SparkSession, input_location: str) -> DataFrame:
@@ -252,7 +271,7 @@ def daily_maintenance_totals(spark: SparkSession, input_location: str) -> DataFr
     """Each tail's downtime, labor, spares and defects by the date on which the orders opened."""
     orders = SilverLayer(spark, input_location).valid(silver.AIRCRAFT_MAINTENANCE)
     opened = orders.withColumn("opened_on", F.col("maintenance_start_ts").cast("date")).dropna(subset=["opened_on"])
-    return opened.groupBy("tail_number", "opened_on").agg(*utilization.maintenance_totals())
+    return opened.groupBy("tail_number", "opened_on").agg(*utilization.maintenance_totals().values())
 
 
 def daily_ground_hours(spark: SparkSession, input_location: str) -> DataFrame:
@@ -266,7 +285,7 @@ def daily_hours_balance(spark: SparkSession, input_location: str) -> DataFrame:
     """How each aircraft day's 24 hours divide, before any key is looked up."""
     source = SilverLayer(spark, input_location)
     flown = source.reusable(source.flights(), utilization.FLIGHT_COLUMNS)
-    days = utilization.aircraft_days(flown, source.work_orders())
+    days = utilization.aircraft_days(flown, source.work_orders(), with_effort=False)
     return days.select("tail_number", "date_key", *utilization.HOUR_COLUMNS)
 
 

@@ -16,7 +16,15 @@ FLIGHT_REVISIONS = "SELECT * FROM slv_flight_operations"
 
 VALID_FLIGHT_REVISIONS = statement("SELECT * FROM valid_revisions")
 
-GATED_FLIGHTS = statement("SELECT * FROM current_flights")
+GATE_DECISIONS = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS source, count(*) AS row_count,
+                   count(*) FILTER (dq_valid_flag IS NOT TRUE) AS invalid_count,
+                   if(invalid_count > 0, 'REFUSED', 'PASSED') AS decision
+            FROM {rows}"""
+        for name, rows in {"all rows": "slv_flight_operations", "valid rows": "valid_revisions"}.items()
+    )
+)
 
 LATEST_PER_MERGE_KEY = statement(f"""
     SELECT coalesce(schedule_id, flight_id) AS merge_key, flight_id, updated_ts, ingest_seq
@@ -68,11 +76,12 @@ SCHEDULE_MERGE_PREVIEW = statement(
     incoming=f"FROM keyed {_PER_MERGE_KEY}",
 )
 
-CUSTOMER_MERGE_PREVIEW = statement("""
-    SELECT customer_id, coalesce(v.customer_name, e.customer_name) AS customer_name, e.customer_name AS stored_name,
-           CASE WHEN v.customer_name IS NULL THEN 'KEEP' WHEN e.customer_name IS NULL THEN 'INSERT' ELSE 'UPDATE' END
-               AS merge_action
-    FROM early_customer e FULL JOIN valid_customer v USING (customer_id)""")
+OVERWRITTEN_CUSTOMERS = statement("""
+    SELECT customer_id, row_number() OVER (ORDER BY dw_created_ts, customer_id) AS customer_key, customer_name,
+           stored_key, stored_name
+    FROM merged_customer
+    LEFT JOIN (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS stored_key, customer_name AS stored_name
+               FROM early_customer) USING (customer_id)""")
 
 AIRCRAFT_MERGE_PREVIEW = statement(f"""
     SELECT tail_number, effective_start_date, effective_end_date, is_current_flag,
@@ -88,9 +97,9 @@ REGISTRY_STATE_RANGES = statement("""
                    AS effective_end_date
         FROM registry_states s)""")
 
-EVENTS_TO_APPEND = statement(
-    "SELECT event_id, flight_id, event_timestamp FROM valid_event ANTI JOIN early_event USING (event_id)"
-)
+APPENDED_EVENTS = statement(f"""
+    SELECT event_id, flight_id, event_timestamp, dw_updated_ts AS created_ts
+    FROM event_loads {latest("event_id", "dw_updated_ts")}""")
 
 MAPPED_AIRCRAFT = statement("""
     SELECT tail_number, operator_airline_code, aircraft_type, manufacturer, source_system,
@@ -98,9 +107,11 @@ MAPPED_AIRCRAFT = statement("""
     FROM valid_aircraft""")
 
 PLANNED_FLIGHTS = statement(f"""
-    SELECT flight_id, scheduled_departure_ts, NULL::TIMESTAMP AS actual_departure_ts, false AS cancelled_flag,
-           false AS diverted_flag, {SECOND_LOAD} AS created_ts, {SECOND_LOAD} AS updated_ts
-    FROM schedule_records WHERE status = 'SCHEDULED'""")
+    SELECT flight_id, scheduled_departure_ts, NULL::TIMESTAMP AS actual_departure_ts,
+           status IS NOT DISTINCT FROM 'CANCELLED' AS cancelled_flag,
+           status IS NOT DISTINCT FROM 'DIVERTED' AS diverted_flag, {SECOND_LOAD} AS created_ts,
+           {SECOND_LOAD} AS updated_ts
+    FROM schedule_records""")
 
 
 def _flagged(rows: str, rules: dict[str, str]) -> str:

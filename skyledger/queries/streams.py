@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from the stored feeds in several batches with restarts in between."""
+"""The streaming jobs, each given the stored feeds in several batches, with restarts in between."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from skyledger.model import gold, silver
 from skyledger.operators.lookups import END, START
 from skyledger.operators.versions import CURRENT
 from skyledger.plans.gold.dimensions import AIRCRAFT_ATTRIBUTES
-from skyledger.queries.loading import FLIGHT_DIMENSIONS, warehouse_with
+from skyledger.queries.loading import FLIGHT_DIMENSIONS, ROUTE_DIMENSIONS, warehouse_with
 from skyledger.streaming.aircraft import AircraftVersionStream
 from skyledger.streaming.event_bus import BusTrafficStream, MessageBurstStream
-from skyledger.streaming.facts import EventFactStream, FlightFactStream
+from skyledger.streaming.facts import EventFactStream, FlightFactStream, LinkedFactsStream
 from skyledger.streaming.legs import ConsolidationStream, LegStatusStream
 from skyledger.streaming.route_performance import RoutePerformanceStream
 from skyledger.streaming.runner import replay
@@ -22,15 +22,22 @@ from skyledger.streaming.runner import replay
 def stream_flight_events(spark: SparkSession, input_location: str) -> DataFrame:
     """The event fact, loaded continuously so that resent and late messages land exactly once."""
     warehouse, source = warehouse_with(spark, input_location, gold.DIM_EVENT_TYPE, gold.FACT_FLIGHT_OPERATIONS)
-    return replay(EventFactStream(warehouse), source.feeds, "ingested_ts").drop(*gold.FACT_FLIGHT_EVENTS.stamps)
+    return replay(EventFactStream(warehouse), source.feeds, by_arrival=True).drop(*gold.FACT_FLIGHT_EVENTS.stamps)
 
 
 def stream_flight_operations(spark: SparkSession, input_location: str) -> DataFrame:
     """The flight fact, kept fresh as revisions arrive; a stale one never overwrites a newer one."""
-    warehouse, source = warehouse_with(spark, input_location, *FLIGHT_DIMENSIONS)
+    warehouse, source = warehouse_with(spark, input_location, gold.DIM_DATE, *FLIGHT_DIMENSIONS)
     return replay(FlightFactStream(warehouse), source.feeds).drop(*gold.FACT_FLIGHT_OPERATIONS.stamps)
 
 
+def stream_late_flight_links(spark: SparkSession, input_location: str) -> DataFrame:
+    """The flight that each event and archive row is linked to, when all three have come in as streams."""
+    masters = (silver.AIRLINE, silver.AIRPORT, gold.DIM_DATE, gold.DIM_EVENT_TYPE, gold.DIM_AIRLINE, *ROUTE_DIMENSIONS)
+    warehouse, source = warehouse_with(spark, input_location, *masters, ready_for=[gold.FACT_FLIGHT_OPERATIONS])
+    return replay(LinkedFactsStream(warehouse), source.feeds, by_arrival=True)
+
+
 def stream_oooi_legs(spark: SparkSession, input_location: str) -> DataFrame:
     """One live status row per leg, assembled from its OUT, OFF, ON and IN messages."""
     warehouse, source = warehouse_with(spark, input_location)
@@ -70,4 +77,4 @@ def stream_event_bus_traffic(spark: SparkSession, input_location: str) -> DataFr
 def stream_message_bursts(spark: SparkSession, input_location: str) -> DataFrame:
     """Each routing key's bursts of messages, which show stuck or flooding senders."""
     warehouse, source = warehouse_with(spark, input_location)
-    return replay(MessageBurstStream(warehouse), source.feeds, "ingested_ts")
+    return replay(MessageBurstStream(warehouse), source.feeds, by_arrival=True)

@@ -53,3 +53,12 @@ STREAM_MESSAGE_BURSTS = statement(
         FROM (SELECT DISTINCT ingest_seq, ingested_ts, {text("message_key")} AS message_key FROM brz_flight_events)
         WHERE message_key IS NOT NULL""",
 )
+
+LATE_FLIGHT_LINKS = statement(f"""
+    SELECT 'fact_flight_events' AS table_name, event_id AS record_id, {date_key("event_timestamp")} AS date_key,
+           if(flight_id IN (SELECT flight_id FROM current_flights), flight_id, NULL) AS flight_id
+    FROM (FROM event_rows WHERE complete AND dq_valid_flag {latest("event_id", "ingested_ts, ingest_seq")})
+    UNION ALL
+    SELECT 'fact_flight_history', history_id, {date_key("flight_date")}, flight_id
+    FROM (FROM history_rows WHERE complete AND dq_valid_flag {latest("history_id")})
+    LEFT JOIN sole_flights USING (carrier_code, route_id, flight_date)""")

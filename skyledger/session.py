@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A warehouse run compiles far more than the default 100 classes, many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a few months of day partitions takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,8 +35,14 @@ _CHECKPOINT_SETUP = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, unless one is running. Without `master`, the one given to spark-submit applies."""
+    """Start a session. Without `master`, the one given to spark-submit applies.
+
+    A session that is already running gets those settings that can still be changed and that it has not set itself.
+    """
     if running := SparkSession.getActiveSession():
+        for name, value in {**SETTINGS, **(settings or {})}.items():
+            if running.conf.isModifiable(name) and running.conf.get(name, None) is None:
+                running.conf.set(name, value)
         return running
     builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -70,10 +78,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(df: DataFrame) -> DataFrame:
-    """Like `materialize`, for the passes of a loop.
+    """Like `materialize`, for the passes of a loop and for rows of which each reader needs only a part.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that
-    number has millions of digits and planning takes minutes. A Parquet table has its true size.
+    Parquet is read by the column and with filters. It also has its true size, whereas a checkpoint inherits its
+    plan's estimate, which every join multiplies until planning takes minutes.
     """
     location = f"{scratch_folder(df.sparkSession, 'pass')}/rows"
     df.write.parquet(location)

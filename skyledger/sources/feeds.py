@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.sources.files import Folder
+from skyledger.functions.temporal import instant
 
 MASTERS = "brz_reference"
 REGISTRY = "brz_aircraft_registry"
@@ -25,10 +27,6 @@ FLIGHT_REVISIONS = "slv_flight_operations"
 ARRIVAL_ORDER = ("ingested_ts", "ingest_seq")
 REVISION_ORDER = ("updated_ts", "ingest_seq")
 
-# Parsing this much Parquet takes longer than shuffling it, and Spark splits no file into less than 4 MiB.
-_WORTH_SPREADING_BYTES = 1 << 20
-_LEAST_SPLIT_BYTES = 4 << 20
-
 
 def _raw_text(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
@@ -84,20 +82,28 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder that holds each input table as `<name>.parquet`, be that a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, be that a file or a folder of files.
+
+    With `since` or `before`, only the rows that arrived from the one time and before the other are read.
+    """
 
     spark: SparkSession
     location: str
+    since: datetime | None = None
+    before: datetime | None = None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
-
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Like `read`, but a feed that is too small for Spark to split, yet slow to parse, is spread over the cores."""
-        rows, size = self.read(name), Folder(self.spark, self.location).file_size(f"{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        leaves_cores_idle = size < cores // 2 * _LEAST_SPLIT_BYTES
-        return rows.repartition(cores) if size >= _WORTH_SPREADING_BYTES and leaves_cores_idle else rows
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        return rows.where(self.has_arrived(arrival_time(name))) if self.since or self.before else rows
+
+    def has_arrived(self, time: str) -> Column:
+        from_start = F.lit(True) if self.since is None else F.col(time) >= instant(self.since)
+        return from_start if self.before is None else from_start & (F.col(time) < instant(self.before))
+
+
+def arrival_time(name: str) -> str:
+    """The column that says when a row of an input table arrived."""
+    return (REVISION_ORDER if name == FLIGHT_REVISIONS else ARRIVAL_ORDER)[0]
 
 
 def stream_feed(spark: SparkSession, name: str, location: str, max_bytes_per_batch: int | None = None) -> DataFrame:

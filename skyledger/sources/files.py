@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
+_jvm_class = cache(getattr)
+
 
 class Folder:
     """A folder on any file system that Spark can read, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm_class = partial(_jvm_class, spark._jvm)
+        self._new_path = self._jvm_class("org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
@@ -32,12 +36,15 @@ class Folder:
         """The names directly inside a subfolder, sorted; none if it does not exist."""
         if not self.has(name):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+        # One joined string crosses from the JVM far faster than an object for each of thousands of partitions.
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(name)))
+        listed = self._jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\n").split("\n") if path)
 
-    def file_size(self, name: str) -> int:
-        """A single file's bytes; 0 for a folder."""
-        status = self._fs.getFileStatus(self._path(name))
-        return status.getLen() if status.isFile() else 0
+    def data_file_sizes(self, name: str) -> list[int]:
+        """The bytes of each file in a subfolder that readers do not skip as hidden."""
+        files = self._fs.listStatus(self._path(name))
+        return [status.getLen() for status in files if not status.getPath().getName().startswith(("_", "."))]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -50,22 +57,32 @@ class Folder:
         self.create(name, text.encode())
 
     def create(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        """Create a small file that must not exist yet."""
+        stream = self._fs.create(self._path(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace one that exists."""
-        if self.has(new_name):
+        target = self._path(new_name)
+        if self._fs.exists(target):
             raise FileExistsError(f"{self.location}/{new_name}")
-        if not self._fs.rename(self._path(name), self._path(new_name)):
+        if not self._fs.rename(self._path(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.location}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry into a subfolder that need not exist yet."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        self.rename(name, new_name)
+
+    def move_all(self, source: str, target: str, names: Iterable[str]) -> None:
+        """Move entries from one subfolder into another, which need not exist yet."""
+        self._fs.mkdirs(self._path(target))
+        for name in names:
+            self.rename(f"{source}/{name}", f"{target}/{name}")
+
     def make(self, name: str) -> str:
         """Make a subfolder that must not exist yet, and return its location."""
         if self.has(name):

@@ -1,8 +1,8 @@
-"""Parquet tables that a load can read and replace safely.
+"""Tables as plain Parquet folders with standard partitions, which any Spark job can read.
 
-Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that dies leaves half a table.
-So every write goes to a new folder, and a small numbered file then names the folders that make up the
-table. Readers see a load entirely or not at all, and nothing stored is ever changed or deleted.
+Spark cannot overwrite a folder that it is reading, and an overwrite that dies leaves half a table. So a write goes
+to a hidden subfolder first, and is then moved into place. What it replaces is moved to `_replaced` and not deleted.
+A table has one writing application at a time.
 """
 
 from __future__ import annotations
@@ -10,78 +10,93 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import date_key, utc_now, whole_division
-from skyledger.model.spec import ColumnSpec, TableSpec
+from skyledger.functions.temporal import date_key, date_of_key, utc_now, whole_division
+from skyledger.model.spec import ColumnSpec, Period, TableSpec
 from skyledger.operators.conform import apply_defaults, conform_types, empty_rows
 from skyledger.sources.files import Folder
 
 # Sees a write's rows once they are on storage but before any reader does; raising discards the write.
 PublishCheck = Callable[[TableSpec, DataFrame], None]
 
-_PERIOD = "period"
-_UNDATED = "undated"
-_PUBLISHING = threading.Lock()
-
+REPLACED = "_replaced"
 
-class ConcurrentWriteError(RuntimeError):
-    """Another load published the table after this one had read it."""
+_PROPERTIES = "_properties.json"
+_PENDING = "_pending"
+_PERIOD = "period"
+# Spark's name for the partition of null. It also stands for the whole of a table that has no partitions.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_GOOD_FILE_BYTES = 64 << 20
+_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 @dataclass(frozen=True)
-class Version:
-    """One published state of a table: its layout, its folders per period, and marks for the next load.
+class Properties:
+    """A table's layout, and what its next load needs to know.
 
-    The marks are the greatest surrogate key given out, the last stream batch taken in, and the key of the
-    first date that has not been aged out.
+    That is the greatest surrogate key given out, the last stream batch taken in, the key of the first date that has
+    not been aged out, the time of the last run that brought the table up to date, and the partitions that the last
+    write changed.
     """
 
-    number: int
     columns: dict[str, str]
     dated_by: str | None
     period: int
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    buckets: int | None
     last_key: int = 0
     last_batch: str | None = None
     kept_from: int | None = None
+    loaded_at: str | None = None
+    last_periods: Sequence[str] = ()
 
     @classmethod
-    def empty(cls, spec: TableSpec, number: int = 0) -> Version:
-        return cls(number, {column.name: column.type for column in spec.columns}, spec.dated_by, int(spec.period))
+    def of(cls, spec: TableSpec) -> Properties:
+        return cls({column.name: column.type for column in spec.columns}, spec.dated_by, int(spec.period), spec.buckets)
 
 
 class Table:
-    """A table as it stood when it was opened or last written through this object."""
+    """A stored table. A DataFrame read from it is good until a write replaces one of its partitions."""
 
-    def __init__(self, spark: SparkSession, layer: str, spec: TableSpec, check: PublishCheck | None = None):
-        self.spark = spark
-        self.spec = spec
-        self._folder = Folder(spark, f"{layer}/{spec.name}")
-        self._check = check
-        self.version = _newest_version(self._folder) or Version.empty(spec)
+    def __init__(self, spark: SparkSession, layer: str, spec: TableSpec, checks: Sequence[PublishCheck] = ()):
+        self.spark, self.spec, self.location = spark, spec, f"{layer}/{spec.name}"
+        self._layer, self._checks = layer, checks
+        self._folder, self.lock = Folder(spark, self.location), _LOCKS[self.location]
+        self._look()
 
     @classmethod
     def find(cls, spark: SparkSession, layer: str, name: str) -> Table | None:
         """Open whatever table is stored under a name, by the layout that it was written with."""
-        version = _newest_version(Folder(spark, f"{layer}/{name}"))
-        if version is None:
-            return None
-        columns = tuple(ColumnSpec(*column) for column in version.columns.items())
-        return cls(spark, layer, TableSpec(layer, name, columns, dated_by=version.dated_by))
+        table = cls(spark, layer, TableSpec(layer, name, ()))
+        columns = tuple(ColumnSpec(*column) for column in table.properties.columns.items())
+        table.spec = TableSpec(layer, name, columns, dated_by=table.properties.dated_by)
+        return table if table.exists else None
+
+    def beside(self, spec: TableSpec) -> Table:
+        """Another table of the same layer, ready to be loaded."""
+        return Table(self.spark, self._layer, spec).recovered()
+
+    def recovered(self) -> Table:
+        """This table, after finishing the moves of a write that was cut off in the middle of them."""
+        with self.lock:
+            if self._folder.has(_PENDING):
+                self._move_into_place()
+        return self
 
     @property
-    def exists(self) -> bool:
-        return self.version.number > 0
-
-    @property
-    def periods(self) -> set[str]:
-        return set(self.version.folders)
+    def partition_name(self) -> str | None:
+        """A table of days is partitioned by its own date column, so that every filter on that prunes it."""
+        layout = self.properties
+        if layout.dated_by is None:
+            return _PERIOD if layout.buckets else None
+        is_day = layout.period == Period.DAY and layout.columns[layout.dated_by] in ("int", "date")
+        return layout.dated_by if is_day else _PERIOD
 
     def date_column(self) -> Column:
         """The yyyyMMdd key of the date by which a row of this table is partitioned."""
@@ -89,106 +104,135 @@ class Table:
         return F.col(dated_by) if self.spec.column(dated_by).type == "int" else date_key(dated_by)
 
     def period_column(self) -> Column:
-        """The partition that a row belongs to. The calendar keeps these few enough to collect."""
-        if self.spec.dated_by is None:
-            return F.lit(_UNDATED)
-        return F.coalesce(whole_division(self.date_column(), self.version.period).cast("string"), F.lit(_UNDATED))
+        """The partition that a row belongs to. The calendar or the buckets keep these few enough to collect."""
+        return F.coalesce(self._partition_value().cast("string"), F.lit(_UNDATED))
 
     def periods_of_dates(self, date_keys: Collection[int]) -> set[str]:
-        return {str(key // self.version.period) for key in date_keys}
+        if self.properties.columns.get(self.partition_name) == "date":
+            return {date_of_key(key).isoformat() for key in date_keys}
+        return {str(key // self.properties.period) for key in date_keys}
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self.period_column())).first()[0])
+
+    def fragmented_periods(self) -> set[str]:
+        """The partitions that have more files than their size calls for."""
+        folders = {period: self._entry(period) if self.partition_name else "" for period in self.periods}
+        sizes = {period: self._folder.data_file_sizes(name) for period, name in folders.items()}
+        return {period for period, files in sizes.items() if len(files) > 1 + sum(files) // _GOOD_FILE_BYTES}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that was never written is empty."""
         self._require_declared_columns()
         wanted = self.periods if periods is None else self.periods.intersection(periods)
-        return self._scan([folder for period in sorted(wanted) for folder in self.version.folders[period]])
+        if not wanted:
+            return empty_rows(self.spark, self.spec)
+        return self._scan(self.location, [] if wanted == self.periods else sorted(map(self._entry, wanted)))
 
     def create(self, replace_existing: bool = False) -> None:
-        """Publish the table empty. An existing table keeps its rows unless `replace_existing` is set."""
+        """Store the table empty. An existing table keeps its rows unless `replace_existing` is set."""
         if replace_existing or not self.exists:
-            with _PUBLISHING:
-                self._publish(Version.empty(self.spec, self.version.number + 1))
+            self.properties, staged = Properties.of(self.spec), self._staging_folder()
+            self._publish(staged, self._entries(), self.properties)
 
     def write(
         self, rows: DataFrame, load_ts: datetime | None = None, *, replacing: Collection[str] = (), **marks: object
     ) -> None:
-        """Add `rows` in place of the partitions in `replacing`, and set the given `marks` of the version.
+        """Add `rows` in place of the partitions in `replacing`, and set the properties named in `marks`.
 
-        Omitted columns take their defaults. The write fails if another was published since the table was opened.
+        Omitted columns take their defaults. The threads of one application may append side by side.
         """
-        written = self._write_files(rows, load_ts)
-        with _PUBLISHING:
-            self._publish(replace(self._next_version(written, replacing), **marks))
+        self._require_declared_columns()
+        rows = conform_types(apply_defaults(rows, self.spec, load_ts or utc_now()), self.spec)
+        if self.partition_name == _PERIOD:
+            rows = rows.withColumn(_PERIOD, self._partition_value())
+        staged = self._staging_folder()
+        rows.write.parquet(f"{self.location}/{staged}", partitionBy=self.partition_name)
+        written = set(map(self._period, self._entries(staged)))
+        if self._checks:
+            new_rows = self._scan(f"{self.location}/{staged}") if written else empty_rows(self.spark, self.spec)
+            for check in self._checks:
+                check(self.spec, new_rows)
+        with self.lock:
+            self._look()
+            outgoing = [name for name in self._entries() if self._period(name) in replacing or not self.periods]
+            marks["last_periods"] = sorted({*written, *replacing})
+            self._publish(staged, outgoing, replace(self.properties, **marks))
 
     def overwrite(self, rows: DataFrame, load_ts: datetime | None = None) -> None:
         self.write(rows, load_ts, replacing=self.periods)
 
-    def log(self, rows: DataFrame, load_ts: datetime | None = None) -> None:
-        """Append to a table that other loads of this application may be appending to as well."""
-        written = self._write_files(rows, load_ts)
-        with _PUBLISHING:
-            self.version = _newest_version(self._folder, self.version.number) or self.version
-            self._publish(self._next_version(written))
+    def mark(self, **marks: object) -> None:
+        """Set properties without changing a row."""
+        self._publish(self._staging_folder(), [], replace(self.properties, **marks))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced or failed writes. They can be expired once no job is reading or writing."""
-        used = {name for names in self.version.folders.values() for name in names}
-        found = [name for write in self._folder.names("data") for name in self._parts(f"data/{write}").values()]
-        return [f"{self._folder.location}/{name}" for name in found if name not in used]
+    def _look(self) -> None:
+        with self.lock:
+            self.exists = self._folder.has(_PROPERTIES)
+            stored = self.exists and Properties(**json.loads(self._folder.read_text(_PROPERTIES)))
+            self.properties = stored or Properties.of(self.spec)
+            is_empty = not self.exists or self._folder.has(self._empty_file())
+            self.periods = set() if is_empty else set(map(self._period, self._entries()))
 
     def _require_declared_columns(self) -> None:
-        if self.version.columns != Version.empty(self.spec).columns:
+        if self.properties.columns != Properties.of(self.spec).columns:
             raise ValueError(f"{self.spec.qualified_name} is stored with other columns than are declared for it")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_rows(self.spark, self.spec)
-        return self.spark.read.schema(self.spec.ddl).parquet(*[f"{self._folder.location}/{name}" for name in folders])
-
-    def _write_files(self, rows: DataFrame, load_ts: datetime | None) -> dict[str, str]:
-        self._require_declared_columns()
-        rows = conform_types(apply_defaults(rows, self.spec, load_ts or utc_now()), self.spec)
-        name = f"data/{uuid.uuid4().hex}"
-        location = f"{self._folder.location}/{name}"
-        if self.spec.dated_by is None:
-            rows.write.parquet(location)
-        else:
-            rows.withColumn(_PERIOD, self.period_column()).write.partitionBy(_PERIOD).parquet(location)
-        written = self._parts(name)
-        if self._check is not None:
-            self._check(self.spec, self._scan(list(written.values())))
-        return written
-
-    def _parts(self, write: str) -> dict[str, str]:
-        """The folder of each partition that one write made."""
-        if self.spec.dated_by is None:
-            return {_UNDATED: write}
-        parts = [part for part in self._folder.names(write) if part.startswith(f"{_PERIOD}=")]
-        return {part.removeprefix(f"{_PERIOD}="): f"{write}/{part}" for part in parts}
-
-    def _next_version(self, written: dict[str, str], replacing: Collection[str] = ()) -> Version:
-        folders = {period: names for period, names in self.version.folders.items() if period not in replacing}
-        folders |= {period: [*folders.get(period, []), name] for period, name in written.items()}
-        return replace(self.version, number=self.version.number + 1, folders=folders)
-
-    def _publish(self, version: Version) -> None:
-        try:
-            self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.spec.qualified_name} was written by another load") from error
-        self.version = version
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
-
-
-def _newest_version(folder: Folder, known: int = 0) -> Version | None:
-    """Versions are numbered without gaps, so doubling steps find the last without listing them all."""
-    number, step = known, 1
-    while step:
-        if folder.has(_version_file(number + step)):
-            number, step = number + step, step * 2
-        else:
-            step //= 2
-    return Version(**json.loads(folder.read_text(_version_file(number)))) if number else None
+    def _partition_value(self) -> Column:
+        if self.partition_name != _PERIOD:
+            return F.col(self.partition_name) if self.partition_name else F.lit(None)
+        if self.properties.buckets:
+            return F.pmod(F.xxhash64(self.spec.names[0]), F.lit(self.properties.buckets))
+        return whole_division(self.date_column(), self.properties.period)
+
+    def _entries(self, subfolder: str = "") -> list[str]:
+        """The partition folders, or the files of a table that has none."""
+        return [name for name in self._folder.names(subfolder) if not name.startswith(("_", "."))]
+
+    def _entry(self, period: str) -> str:
+        return f"{self.partition_name}={period}"
+
+    def _period(self, entry: str) -> str:
+        return entry.partition("=")[2] or _UNDATED
+
+    def _empty_file(self) -> str:
+        """The one file of a table without rows, from which readers learn its columns."""
+        return f"{self._entry(_UNDATED)}/empty.parquet" if self.partition_name else "empty.parquet"
+
+    def _staging_folder(self) -> str:
+        return f"_staged/{uuid.uuid4().hex}"
+
+    def _scan(self, root: str, entries: Sequence[str] = ()) -> DataFrame:
+        is_derived = self.partition_name == _PERIOD
+        reader = self.spark.read.schema(self.spec.ddl + f", {_PERIOD} bigint" * is_derived).option("basePath", root)
+        rows = reader.parquet(*[f"{root}/{name}" for name in entries] or [root])
+        if is_derived and self.properties.period != Period.DAY:
+            # Stating what the partition is lets the optimizer work it out from a filter on one date.
+            rows = rows.where(F.col(_PERIOD).eqNullSafe(self._partition_value()))
+        return rows.selectExpr(*[f"`{name}`" for name in self.spec.names])
+
+    def _publish(self, staged: str, outgoing: list[str], properties: Properties) -> None:
+        with self.lock:
+            if not self._entries(staged) and outgoing == self._entries():
+                empty = empty_rows(self.spark, self.spec).drop(self.partition_name or _PERIOD)
+                empty.write.parquet(f"{self.location}/{staged}/_empty")
+                (name,) = self._entries(f"{staged}/_empty")
+                self._folder.move(f"{staged}/_empty/{name}", f"{staged}/{self._empty_file()}")
+            self._folder.create_text(f"{staged}/{_PROPERTIES}", json.dumps(asdict(properties)))
+            self._folder.create_text(f"{staged}/_outgoing.json", json.dumps(outgoing + [_PROPERTIES] * self.exists))
+            self._folder.rename(staged, _PENDING)
+            self._move_into_place()
+
+    def _move_into_place(self) -> None:
+        """Every step can be repeated, so a write that got as far as `_pending` is never left half done."""
+        folder, old = self._folder, f"{_PENDING}/_old"
+        outgoing = json.loads(folder.read_text(f"{_PENDING}/_outgoing.json"))
+        folder.move_all("", old, set(outgoing) - set(folder.names(old)))
+        incoming, present = set(self._entries(_PENDING)), set(self._entries())
+        folder.move_all(_PENDING, "", incoming - present)
+        for name in incoming & present:
+            folder.move_all(f"{_PENDING}/{name}", name, self._entries(f"{_PENDING}/{name}"))
+        if folder.has(f"{_PENDING}/{_PROPERTIES}"):
+            folder.rename(f"{_PENDING}/{_PROPERTIES}", _PROPERTIES)
+        folder.move(_PENDING, f"{REPLACED}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        self._look()

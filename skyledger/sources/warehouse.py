@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
@@ -26,8 +27,8 @@ LAYERS = ("silver", "gold")
 class Warehouse:
     """The locations of the Silver and Gold layers, and the calendar that a run gives them.
 
-    A load rewrites the partitions that it changes. They span a month (a year in the archives); at a volume
-    where that is too much, set `period` to `Period.DAY` before the tables are first written.
+    A load rewrites the partitions that it changes. They span a day (a year in the archives); at a volume
+    where that makes small files, set `period` to `Period.MONTH` before the tables are first written.
     """
 
     spark: SparkSession
@@ -51,21 +52,29 @@ class Warehouse:
         """An empty warehouse in shared scratch storage, gone when the application ends."""
         return cls.under(spark, scratch_folder(spark, "warehouse"), period)
 
-    def table(self, spec: TableSpec) -> Table:
-        if self.period is not None and spec.dated_by and spec.period is Period.MONTH:
-            spec = replace(spec, period=self.period)
-        return Table(self.spark, getattr(self, spec.layer), spec, self.before_publish)
+    def table(self, spec: TableSpec, *checks: PublishCheck) -> Table:
+        """A table to load. `checks` see each write's rows before any reader does."""
+        return self._open(spec, [*filter(None, [self.before_publish]), *checks]).recovered()
+
+    def for_reading(self, spec: TableSpec) -> Table:
+        """A table that another application may be loading."""
+        return self._open(spec, [])
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self.for_reading(spec).read()
+
+    def _open(self, spec: TableSpec, checks: list[PublishCheck]) -> Table:
+        if self.period is not None and spec.dated_by and spec.period is Period.DAY:
+            spec = replace(spec, period=self.period)
+        return Table(self.spark, getattr(self, spec.layer), spec, checks)
 
     def members(self, dimension: TableSpec) -> DataFrame:
         """A dimension without its UNKNOWN row, which no business key may match."""
         return self.read(dimension).where(F.col(dimension.surrogate) != UNKNOWN_KEY)
 
-    def create_layers(self, replace_existing: bool = False) -> None:
-        """Create the 26 tables. Existing ones are emptied only if `replace_existing` is set."""
-        in_parallel(self.spark, *[partial(self.table(spec).create, replace_existing) for spec in TABLES.values()])
+    def create_layers(self, replace_existing: bool = False, tables: Iterable[TableSpec] = TABLES.values()) -> None:
+        """Create the 26 tables, or some. Existing ones are emptied only if `replace_existing` is set."""
+        in_parallel(self.spark, *[partial(self.table(spec).create, replace_existing) for spec in tables])
 
     def stored_tables(self) -> list[Table]:
         """Every table in the two layers, with the audit log, the quarantines and the streams' own tables."""
@@ -73,21 +82,22 @@ class Warehouse:
         found = [Table.find(self.spark, layer, name) for layer in layers for name in Folder(self.spark, layer).names()]
         return [table for table in found if table]
 
-    def inventory(self) -> DataFrame:
-        """The stored tables with their rows, and how many of those are flagged invalid, counted from storage."""
-        tables = [table for table in map(self.table, TABLES.values()) if table.exists]
+    def inventory(self, measures: Callable[[TableSpec], list[Column]] = lambda _: []) -> DataFrame:
+        """The stored tables with their rows, those flagged invalid, and any more `measures`, all read from storage."""
+        tables = [table for table in map(self.for_reading, TABLES.values()) if table.exists]
         if not tables:
             raise FileNotFoundError(f"No table is stored in {self.silver} or {self.gold}")
-        return reduce(DataFrame.unionByName, map(_counted, tables))
+        return reduce(DataFrame.unionByName, [_counted(table, measures(table.spec)) for table in tables])
 
 
-def _counted(table: Table) -> DataFrame:
+def _counted(table: Table, measures: list[Column]) -> DataFrame:
     invalid = F.count_if(is_invalid()) if VALID in table.spec.names else F.lit(0).cast("bigint")
     return table.read().agg(
         F.lit(table.spec.layer).alias("layer"),
         F.lit(table.spec.name).alias("table_name"),
         F.count("*").alias("row_count"),
         invalid.alias("invalid_count"),
+        *measures,
     )
 
 

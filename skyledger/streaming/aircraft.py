@@ -13,6 +13,7 @@ from skyledger.operators.dedup import dedup_latest
 from skyledger.operators.lookups import END, START, matching, not_matching
 from skyledger.operators.versions import CURRENT
 from skyledger.plans.gold.dimensions import AIRCRAFT_ATTRIBUTES, aircraft_versions
+from skyledger.plans.loads import clustered
 from skyledger.plans.silver.masters import aircraft_states, slv_aircraft
 from skyledger.session import materialize
 from skyledger.sources.feeds import ARRIVAL_ORDER, REGISTRY
@@ -23,13 +24,12 @@ _STATE = (
     *map(gold.DIM_AIRCRAFT.column, (*_TAIL_DAY, *AIRCRAFT_ATTRIBUTES, "source_system")),
     text("operator_airline_code"),
 )
+_ARRIVAL = (time("ingested_ts"), ColumnSpec("ingest_seq", "bigint"))
+_RANGE = tuple(map(gold.DIM_AIRCRAFT.column, (END, CURRENT)))
+_TAIL_BUCKETS = 32
 
-REGISTRY_STATES = TableSpec(
-    "silver", "live_aircraft_states", (*_STATE, time("ingested_ts"), ColumnSpec("ingest_seq", "bigint")), _TAIL_DAY
-)
-AIRCRAFT_HISTORY = TableSpec(
-    "gold", "live_aircraft_versions", (*_STATE, *map(gold.DIM_AIRCRAFT.column, (END, CURRENT))), _TAIL_DAY
-)
+REGISTRY_STATES = TableSpec("silver", "live_aircraft_states", (*_STATE, *_ARRIVAL), _TAIL_DAY, buckets=_TAIL_BUCKETS)
+AIRCRAFT_HISTORY = TableSpec("gold", "live_aircraft_versions", (*_STATE, *_RANGE), _TAIL_DAY, buckets=_TAIL_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class AircraftVersionStream:
     """Rebuilds the versions of the tails in each batch from all daily states that those tails ever had.
 
     Unchanged states are kept too, since a late row before one can turn it into the start of a version.
-    Operators are resolved against the stored Silver airlines.
+    Operators are resolved against the stored Silver airlines. Only the buckets of those tails are read and written.
     """
 
     feeds: ClassVar = (REGISTRY,)
@@ -46,11 +46,13 @@ class AircraftVersionStream:
     def apply(self, batch: str, registry: DataFrame) -> None:
         states, history = self.warehouse.table(REGISTRY_STATES), self.warehouse.table(AIRCRAFT_HISTORY)
         arrived = materialize(aircraft_states(slv_aircraft(registry, self.warehouse.read(silver.AIRLINE))))
-        if states.version.last_batch != batch:
-            states.write(arrived, last_batch=batch)
-        known = dedup_latest(matching(states.read(), arrived, ["tail_number"]), _TAIL_DAY, ARRIVAL_ORDER)
+        if states.properties.last_batch != batch:
+            states.write(clustered(states, arrived), last_batch=batch)
+        buckets = states.periods_of(arrived)
+        known = dedup_latest(matching(states.read(buckets), arrived, ["tail_number"]), _TAIL_DAY, ARRIVAL_ORDER)
         rebuilt = aircraft_versions(known).select(*AIRCRAFT_HISTORY.names)
-        history.overwrite(not_matching(history.read(), arrived, ["tail_number"]).unionByName(rebuilt))
+        others = not_matching(history.read(buckets), arrived, ["tail_number"])
+        history.write(clustered(history, others.unionByName(rebuilt)), replacing=buckets)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(AIRCRAFT_HISTORY)

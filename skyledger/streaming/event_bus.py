@@ -15,7 +15,7 @@ from skyledger.functions.temporal import instant, start_of_hour, time_slot
 from skyledger.functions.text import clean_text
 from skyledger.model.spec import ColumnSpec, TableSpec, text, time
 from skyledger.operators.merge import unseen_rows
-from skyledger.plans.loads import fold_into
+from skyledger.plans.loads import clustered, fold_into
 from skyledger.plans.silver.events import slv_flight_events
 from skyledger.session import materialize
 from skyledger.sources.feeds import ARRIVAL_ORDER, EVENTS
@@ -74,9 +74,9 @@ def _count_once(
     earlier = counted.read(periods).where(F.col("ingested_ts").between(instant(first), instant(last)))
     fresh = unseen_rows(earlier, rows, ["ingest_seq"])
     table = warehouse.table(target)
-    if table.version.last_batch != batch:
+    if table.properties.last_batch != batch:
         count(table, fresh, first)
-    counted.write(fresh)
+    counted.write(clustered(counted, fresh))
 
 
 @dataclass(frozen=True)
@@ -139,9 +139,9 @@ class MessageBurstStream:
                 F.count("*").alias("message_count"),
             ).select(*BURSTS.names)
             may_grow = F.col("burst_end") >= instant(first_arrival) - F.lit(self.max_pause)
-            periods = table.read().where(may_grow).agg(F.collect_set(table.period_column())).first()[0]
+            periods = table.periods_of(table.read().where(may_grow))
             stored = table.read(periods)
-            grown = self._join_bursts(stored.where(may_grow).unionByName(slots))
+            grown = clustered(table, self._join_bursts(stored.where(may_grow).unionByName(slots)))
             table.write(stored.where(~may_grow).unionByName(grown), replacing=periods, last_batch=batch)
 
         _count_once(self.warehouse, BURSTS, batch, keyed, count)

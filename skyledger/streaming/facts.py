@@ -1,27 +1,42 @@
-"""Keeping the flight and event facts fresh. The dimensions must have been loaded."""
+"""Keeping the flight, event and archive facts fresh and linked. The dimensions must have been loaded."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import utc_now
-from skyledger.model import gold
-from skyledger.operators.dedup import dedup_earliest
+from skyledger.model import gold, silver
+from skyledger.model.spec import ColumnSpec, TableSpec, text, time
+from skyledger.operators.dedup import dedup_earliest, dedup_latest
 from skyledger.operators.merge import match_newer
-from skyledger.plans.gold.events import append_events
-from skyledger.plans.gold.flights import quarantine_invalid_flights, with_dimension_keys
-from skyledger.plans.gold.views import readable_events, readable_flights
+from skyledger.plans.gold.events import append_events, relink_late_events
+from skyledger.plans.gold.flights import LINEAGE, quarantine_invalid_flights, with_dimension_keys
+from skyledger.plans.gold.history import load_history_fact, relink_history
+from skyledger.plans.gold.preflight import open_fact
+from skyledger.plans.gold.views import readable_events, readable_flights, with_codes
 from skyledger.plans.loads import merge_target, store_changes
 from skyledger.plans.quarantine import quarantine
 from skyledger.plans.silver.events import slv_flight_events
 from skyledger.plans.silver.flights import current_flights
+from skyledger.plans.silver.history import slv_flight_history
 from skyledger.session import in_parallel, materialize
-from skyledger.sources.feeds import ARRIVAL_ORDER, EVENTS, FLIGHT_REVISIONS
+from skyledger.sources.feeds import ARCHIVE, ARRIVAL_ORDER, EVENTS, FLIGHT_REVISIONS
 from skyledger.sources.warehouse import Warehouse
 
+# When the stored row of each archive record arrived, by which a stale one is recognised.
+ARCHIVE_ARRIVALS = TableSpec(
+    "gold",
+    "live_archive_arrivals",
+    (text("history_id"), time("ingested_ts"), ColumnSpec("ingest_seq", "bigint")),
+    key=("history_id",),
+    buckets=16,
+)
+
 
 @dataclass(frozen=True)
 class FlightFactStream:
@@ -32,10 +47,10 @@ class FlightFactStream:
 
     def apply(self, batch: str, revisions: DataFrame) -> None:
         load_ts = utc_now()
-        table = self.warehouse.table(gold.FACT_FLIGHT_OPERATIONS)
+        table = open_fact(self.warehouse, gold.FACT_FLIGHT_OPERATIONS)
         rows = materialize(with_dimension_keys(self.warehouse, current_flights(revisions)))
         stored, carry = merge_target(table, batch=rows)
-        changes = match_newer(stored, rows, table.spec.key, ["source_updated_ts", "source_seq"], carry)
+        changes = match_newer(stored, rows, table.spec.key, list(LINEAGE), carry)
         in_parallel(
             self.warehouse.spark,
             lambda: store_changes(table, changes, load_ts),
@@ -48,12 +63,19 @@ class FlightFactStream:
 
 @dataclass(frozen=True)
 class EventFactStream:
-    """Appends each message's first valid copy. The fact itself remembers which ids it has, however old."""
+    """Appends each message's first valid copy, and links the stored events whose flights have come since.
+
+    The fact itself remembers which ids it has, however old.
+    """
 
     feeds: ClassVar = (EVENTS,)
     warehouse: Warehouse
 
     def apply(self, batch: str, messages: DataFrame) -> None:
+        relink_late_events(self.warehouse)
+        self.append(messages)
+
+    def append(self, messages: DataFrame) -> None:
         load_ts = utc_now()
         feed = slv_flight_events(messages).parsed_once()
         first_copies = dedup_earliest(feed.valid_rows(), feed.key, ARRIVAL_ORDER)
@@ -65,3 +87,48 @@ class EventFactStream:
 
     def read(self) -> DataFrame:
         return readable_events(self.warehouse)
+
+
+@dataclass(frozen=True)
+class LinkedFactsStream:
+    """Loads flights, events and archive rows together, and keeps the latter two linked whichever comes first.
+
+    After a batch's flights are stored, links are looked at again on the dates that those flights have or had. The
+    flight fact remembers these dates, so a batch that dies before relinking makes up for it when it comes again.
+    Archive rows are validated against the stored Silver airlines and airports.
+    """
+
+    feeds: ClassVar = (FLIGHT_REVISIONS, EVENTS, ARCHIVE)
+    warehouse: Warehouse
+
+    def apply(self, batch: str, revisions: DataFrame, messages: DataFrame, archive: DataFrame) -> None:
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        in_parallel(spark, partial(EventFactStream(warehouse).append, messages), partial(self._merge_archive, archive))
+        FlightFactStream(warehouse).apply(batch, revisions)
+        periods = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).properties.last_periods
+        in_parallel(spark, *[partial(relink, warehouse, periods) for relink in (relink_late_events, relink_history)])
+
+    def read(self) -> DataFrame:
+        """Each event's and archive row's link, with the flight id that its key leads to."""
+        events, history = (
+            self.warehouse.read(fact).select(
+                F.lit(fact.name).alias("table_name"), F.col(fact.key[0]).alias("record_id"), "date_key", "flight_key"
+            )
+            for fact in (gold.FACT_FLIGHT_EVENTS, gold.FACT_FLIGHT_HISTORY)
+        )
+        return with_codes(self.warehouse, events.union(history), ["flight_id"], "record_id")
+
+    def _merge_archive(self, archive: DataFrame) -> None:
+        """The arrivals are stored last. A batch that dies before that merges the same rows again."""
+        warehouse, load_ts, fact = self.warehouse, utc_now(), gold.FACT_FLIGHT_HISTORY
+        feed = slv_flight_history(archive, *map(warehouse.read, (silver.AIRLINE, silver.AIRPORT))).parsed_once()
+        arrivals = warehouse.table(ARCHIVE_ARRIVALS)
+        stored, carry = merge_target(arrivals, arrivals.periods_of(feed.valid_rows()))
+        latest = dedup_latest(feed.valid_rows(), feed.key, ARRIVAL_ORDER)
+        newer = materialize(match_newer(stored, latest, feed.key, ARRIVAL_ORDER, carry))
+        in_parallel(
+            warehouse.spark,
+            lambda: load_history_fact(warehouse, newer, load_ts),
+            lambda: quarantine(warehouse, fact, feed.rejects(with_faulty=True), load_ts),
+        )
+        store_changes(arrivals, newer, load_ts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import in_parallel, scratch_folder
-from skyledger.sources.feeds import Feeds, stream_feed
+from skyledger.sources.feeds import Feeds, arrival_time, stream_feed
 from skyledger.sources.files import Folder
 
 
@@ -45,19 +45,21 @@ def start_stream(
     return merged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def replay(job: StreamJob, feeds: Feeds, order_by: str = "ingest_seq", deliveries: int = 3) -> DataFrame:
-    """Backfill a job from stored feeds, and return its result.
+def replay(job: StreamJob, feeds: Feeds, *, by_arrival: bool = False, deliveries: int = 3) -> DataFrame:
+    """Rehearse a job on a copy of stored feeds, and return its result.
 
-    The feeds are cut into deliveries of about equal size along `order_by`. These land one after another;
-    the stream stops after each and resumes from its checkpoint for the next.
+    The copy is cut into deliveries of about equal size, by row number or else `by_arrival`. These land one after
+    another; the stream stops after each and resumes from its checkpoint for the next. A backfill needs no copy:
+    point `start_stream` at the stored files.
     """
     spark = feeds.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    cuts = [
-        partial(_cut_into_deliveries, feeds.read(name), order_by, deliveries, f"{folder.location}/pending/{name}")
-        for name in job.feeds
-    ]
-    in_parallel(spark, *cuts)
+
+    def cut(name: str) -> None:
+        order_by = arrival_time(name) if by_arrival else "ingest_seq"
+        _cut_into_deliveries(feeds.read(name), order_by, deliveries, f"{folder.location}/pending/{name}")
+
+    in_parallel(spark, *[partial(cut, name) for name in job.feeds])
     streams = {name: stream_feed(spark, name, folder.make(f"landed/{name}")) for name in job.feeds}
     for number in range(deliveries):
         for name in job.feeds:
@@ -72,5 +74,6 @@ def _cut_into_deliveries(rows: DataFrame, order_by: str, deliveries: int, locati
     bounds = rows.agg(F.percentile_approx(order_by, shares, 100)).scalar()
     passed = [(F.col(order_by) > F.col("_bounds")[number]).cast("int") for number in range(deliveries - 1)]
     numbered = rows.withColumn("_bounds", bounds).withColumn("delivery", sum(passed, F.lit(0)))
-    # Small row groups let Spark split a delivery's files evenly over its tasks.
-    numbered.drop("_bounds").write.option("parquet.block.size", 4 << 20).partitionBy("delivery").parquet(location)
+    # A delivery comes as a file per core, as it would from parallel senders.
+    spread = numbered.drop("_bounds").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread.write.partitionBy("delivery").parquet(location)

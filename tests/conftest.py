@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.model import gold
 from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
 from tests.helpers import settings
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,6 +58,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.under(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def star(warehouse) -> Warehouse:
+    """A warehouse whose dimensions exist, though empty, so that facts can be loaded."""
+    warehouse.create_layers(tables=gold.DIMENSIONS)
+    return warehouse
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that a few rows are spread out as many would be."""

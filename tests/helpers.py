@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from pathlib import PurePosixPath
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.sources.feeds import FLIGHT_REVISIONS, SCHEMAS
+from skyledger.sources.tables import Table
 
 T1, T2, T3 = datetime(2024, 5, 1), datetime(2024, 5, 2), datetime(2024, 5, 3)
 
@@ -77,6 +79,14 @@ def assert_matches_sql(df: DataFrame, inputs: str, statement: str) -> None:
     assert bag(df) == expected
 
 
+def files_of(table: Table) -> dict[str, set[str]]:
+    """The names of a table's data files by partition folder."""
+    files = defaultdict(set)
+    for path in map(PurePosixPath, table.read().inputFiles()):
+        files[path.parent.name].add(path.name)
+    return dict(files)
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain()

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from skyledger.operators.quality import ValidationError
 from skyledger.plans.acceptance import check_constraints, check_flight_fact
 from skyledger.plans.audit import AuditLog
 from skyledger.plans.gold import dimensions, events, utilization
-from skyledger.plans.gold.calendar import calendar_days
+from skyledger.plans.gold.calendar import calendar_days, extend_calendar, load_dim_date
 from skyledger.plans.gold.flights import Match, load_flight_fact, load_flights_between_layers
-from skyledger.plans.gold.history import purge_flights
+from skyledger.plans.gold.history import load_history_fact, purge_flights
+from skyledger.plans.gold.preflight import PreflightError
 from skyledger.plans.gold.route_performance import load_route_performance, rerun_changed_dates
-from skyledger.plans.loads import LoadResult
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.plans.silver.maintenance import read_work_orders
-from skyledger.sources.feeds import WORK_ORDERS
+from skyledger.plans.result import LoadResult
+from skyledger.plans.silver.maintenance import slv_aircraft_maintenance
+from skyledger.sources.feeds import WORK_LINES, WORK_ORDERS
 from tests.helpers import T1, T2, T3, bag, by_key, feed, frame, revisions
 
+pytestmark = pytest.mark.usefixtures("star")
+
 FLIGHTS = gold.FACT_FLIGHT_OPERATIONS
 AIRLINES = "airline_code string, airline_name string, dq_valid_flag boolean"
 
@@ -63,12 +67,14 @@ def test_expired_aircraft_versions_keep_their_keys_and_older_loads_are_refused(s
     first, second = date(2024, 1, 1), date(2024, 3, 1)
     dimensions.load_dim_aircraft(warehouse, aircraft_states(spark, ("N1", first, "Jet"), ("N2", first, "Jet")), T1)
     dimensions.load_dim_aircraft(warehouse, aircraft_states(spark, ("N1", second, "Freighter")), T2)
-    with pytest.raises(ValidationError, match="older than the versions of 2024-03-01"):
+    with pytest.raises(ValidationError, match="N1 on 2024-02-01 is older than its version of 2024-03-01"):
         dimensions.load_dim_aircraft(warehouse, aircraft_states(spark, ("N1", date(2024, 2, 1), "Glider")), T3)
+    dimensions.load_dim_aircraft(warehouse, aircraft_states(spark, ("N3", first, "Late")), T3)
     assert by_key(warehouse.read(gold.DIM_AIRCRAFT), "aircraft_key", "tail_number", END, *gold.DIM_AIRCRAFT.stamps) == {
         1: ("N1", date(2024, 2, 29), T1, T2),
         2: ("N2", None, T1, T1),
         3: ("N1", None, T2, T2),
+        4: ("N3", None, T3, T3),
     }
 
 
@@ -92,6 +98,47 @@ def test_an_invalid_row_fails_the_load_unwritten_unless_it_is_quarantined(spark,
     }
 
 
+def test_a_load_is_refused_unwritten_without_its_layer_or_dimensions(spark, warehouse, tmp_path):
+    warehouse.table(silver.FLIGHT_OPERATIONS).write(revisions(spark, {}))
+    mistyped = f"{warehouse.gold}d"
+    with pytest.raises(FileNotFoundError, match="goldd"):
+        load_flights_between_layers(spark, warehouse.silver, mistyped, T1)
+    with pytest.raises(PreflightError, match="goldd: MISSING_LAYER"):
+        options = {"audit_table": "silver.log", "quarantine_invalid": True}
+        load_flights_between_layers(spark, warehouse.silver, mistyped, T1, **options)
+    assert not Path(mistyped).exists()
+    assert set(bag(AuditLog(warehouse, "silver.log").read(), "status")) == {("RUNNING",), ("FAILED",)}
+    with pytest.raises(PreflightError, match="MISSING_TABLE dim_route") as refusal:
+        load_flights_between_layers(spark, warehouse.silver, str(tmp_path), T1)
+    assert refusal.value.problems.count() == 5 and not (tmp_path / FLIGHTS.name).exists()
+
+
+def test_a_load_is_refused_unwritten_if_a_lookup_would_be_ambiguous(spark, warehouse):
+    # Made-up damage: an airline stored twice, and two versions of a tail that share a day.
+    airlines = frame(spark, AIRLINES, ("AA", "One", True), ("AA", "Two", True), ("BB", "Three", True))
+    ranges = [("N1", 1, 5), ("N1", 5, None), ("N2", 1, 4), ("N2", 5, None)]
+    ranges = [(tail, date(2024, 1, start), end and date(2024, 1, end)) for tail, start, end in ranges]
+    versions = frame(spark, f"tail_number string, {START} date, {END} date", *ranges)
+    for spec, rows in ((gold.DIM_AIRLINE, airlines), (gold.DIM_AIRCRAFT, versions)):
+        warehouse.table(spec).write(rows.withColumn(spec.surrogate, F.lit(1)))
+    with pytest.raises(PreflightError) as refusal:
+        load_flight_fact(warehouse, revisions(spark, {}), T1)
+    problems = {("DUPLICATE_KEY", "dim_airline", "AA", 2), ("OVERLAPPING_VERSIONS", "dim_aircraft", "N1", 2)}
+    assert set(bag(refusal.value.problems)) == problems and not warehouse.table(FLIGHTS).exists
+
+
+def test_the_calendar_grows_by_its_own_rules_to_hold_every_fact(spark, warehouse):
+    holidays = frame(spark, "holiday_date date", (date(2031, 1, 1),))
+    load_dim_date(warehouse, Calendar(fiscal_start_month=1), holidays, T1)
+    load_flight_fact(warehouse, revisions(spark, {"flight_date": date(2031, 1, 5)}), T1)
+    archived = revisions(spark, {"flight_date": date(1989, 12, 30)}).withColumnRenamed("flight_id", "history_id")
+    load_history_fact(warehouse, archived, T1)
+    days = by_key(warehouse.read(gold.DIM_DATE), "date", "holiday_flag", "fiscal_year")
+    assert (min(days), max(days)) == (date(1989, 12, 30), date(2031, 1, 5))
+    assert len(days) == (max(days) - min(days)).days + 1 and days[date(2031, 1, 1)] == (True, 2031)
+    assert extend_calendar(warehouse, warehouse.read(FLIGHTS)) == LoadResult()
+
+
 @pytest.mark.parametrize("name", ["audit", "bronze.audit", "gold.../audit", "gold.dim_airline"])
 def test_unfit_audit_tables_are_refused(warehouse, name):
     with pytest.raises(ValueError, match="audit"):
@@ -153,7 +200,7 @@ def test_a_day_divides_into_24_hours_and_a_long_repair_is_reported(spark, wareho
 
     flights = revisions(spark, flight((8,), (10,), "2.00"), flight((13,), (15, 30), "2.50"))
     headers = [order("W1", "03/01/2024 11:00", "03/01/2024 12:00"), order("W2", "03/05/2024 20:00", "03/07/2024 02:00")]
-    orders = read_work_orders(feed(spark, WORK_ORDERS, *headers)).records()
+    orders = slv_aircraft_maintenance(feed(spark, WORK_ORDERS, *headers), feed(spark, WORK_LINES)).records()
     utilization.load_aircraft_utilization(warehouse, flights, orders, T1)
     utilization.load_aircraft_utilization(warehouse, flights, orders, T2, [20240301])
     stored = warehouse.read(gold.FACT_AIRCRAFT_UTILIZATION)

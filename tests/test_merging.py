@@ -59,9 +59,8 @@ def test_fallback_matching(spark):
         ("new", None, "x"),
         ("new", None, "x"),
     )
-    changes, conflicts = merge.match_with_fallback(target, source, "id", ["slot"], carry=["row"])
-    assert bag(conflicts, "name", ACTION) == {("rival", "CONFLICT"): 2}
-    assert bag(changes, "name", ACTION, "row") == {
+    assert bag(merge.match_with_fallback(target, source, "id", ["slot"], carry=["row"]), "name", ACTION, "row") == {
+        ("rival", "CONFLICT", None): 2,
         ("by id", "UPDATE", 1): 1,
         ("null slot", "UPDATE", 2): 1,
         ("both twins", "UPDATE", 3): 1,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.queries import operations, streams, streams_sql
 from skyledger.queries.catalog import QUERIES
 from skyledger.queries.shared_sql import statement
+from skyledger.session import in_parallel
 from tests.helpers import assert_matches_sql, bag, plan_of, run_sql, settings, side_by_side
 
 
@@ -20,6 +21,7 @@ def sql_of(name: str) -> str | None:
     return None if module.endswith("estimates") else getattr(import_module(f"{module}_sql"), name.upper(), None)
 
 
+FORBIDDEN_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 EXACT = [name for name in QUERIES if sql_of(name)]
 MAIN_LOADS = ["silver_flight_operations", "silver_flight_events", "fact_flight_operations", "fact_aircraft_utilization"]
 # The queries that loop, or that decide something from an aggregate which is null without rows.
@@ -71,7 +73,7 @@ def empty_results(request, spark, empty_inputs):
 def test_on_odd_inputs(odd_inputs, odd_results, name):
     outcome = odd_results[name].result()
     assert outcome.table == run_sql(odd_inputs, sql_of(name))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in outcome.plan]
+    assert not [step for step in FORBIDDEN_STEPS if step in outcome.plan]
 
 
 @pytest.mark.parametrize("name", MAIN_LOADS)
@@ -98,6 +100,30 @@ def test_streamed_facts_have_dense_keys(spark, odd_inputs, query, key, expected)
     assert sorted(bag(facts, key).elements()) == [(number + 1,) for number in range(facts.count())]
 
 
+def test_streamed_links_equal_those_of_the_whole_tables(spark, odd_inputs):
+    links = streams.stream_late_flight_links(spark, odd_inputs)
+    assert_matches_sql(links.drop("flight_key"), odd_inputs, streams_sql.LATE_FLIGHT_LINKS)
+    assert len(bag(links, "flight_key", "flight_id")) == len(bag(links, "flight_key")) == len(bag(links, "flight_id"))
+
+
+def test_the_plans_that_loads_write_pair_no_rows_and_run_no_python(spark, odd_inputs, monkeypatch):
+    plans, classic = [], type(spark.range(1))
+    checkpoint, writer = classic.checkpoint, classic.write.fget
+
+    def recording(original):
+        def record(df, *arguments):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return original(df, *arguments)
+
+        return record
+
+    monkeypatch.setattr(classic, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(classic, "write", property(recording(writer)))
+    in_parallel(spark, *[partial(QUERIES[name], spark, odd_inputs) for name in (*MAIN_LOADS, "stream_oooi_legs")])
+    assert sum("Join" in plan for plan in plans) > 5
+    assert not [step for step in FORBIDDEN_STEPS for plan in plans if step in plan]
+
+
 def test_audit_log_of_four_flight_loads(spark, odd_inputs):
     counts = statement("SELECT (SELECT count(*) FROM early_flights), (SELECT count(*) FROM current_flights)")
     [(early, current)] = run_sql(odd_inputs, counts)[1]

@@ -1,24 +1,28 @@
 """The whole warehouse run, through the command line."""
 
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cli import main
 from skyledger.model import gold, silver
+from skyledger.operators.lookups import START
 from skyledger.plans.acceptance import check_constraints
 from skyledger.plans.audit import AuditLog
-from skyledger.queries import operations_sql, silver_sql, streams_sql
+from skyledger.plans.gold.flights import LINEAGE
+from skyledger.plans.gold.views import with_codes
+from skyledger.queries import operations_sql, streams_sql
 from skyledger.sources import feeds
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.names import register_names
+from skyledger.sources.warehouse import TABLES, Warehouse
 from skyledger.streaming.legs import LegStatusStream
-from tests.helpers import assert_matches_sql, bag
+from tests.helpers import assert_matches_sql, bag, files_of, plan_of, revisions
+
+SILVER_NAMES = [spec.name for spec in silver.TABLES]
 
 
 def load(inputs, root, load_time, *more):
@@ -32,10 +36,13 @@ def loaded_root(spark, odd_inputs, tmp_path_factory) -> str:
     return root
 
 
-def test_every_gold_key_is_unique_and_has_its_parent(spark, loaded_root):
-    warehouse = Warehouse.under(spark, loaded_root)
+def broken_keys(warehouse):
     checks = reduce(DataFrame.union, [check_constraints(warehouse, spec) for spec in gold.TABLES]).collect()
-    assert [check for check in checks if not check.passed and not check.check_name.startswith("long_")] == []
+    return [check for check in checks if not check.passed and not check.check_name.startswith("long_")]
+
+
+def test_every_gold_key_is_unique_and_has_its_parent(spark, loaded_root):
+    assert broken_keys(Warehouse.under(spark, loaded_root)) == []
 
 
 def test_a_second_run_changes_no_row_count_and_no_key(spark, odd_inputs, loaded_root):
@@ -69,36 +76,84 @@ def test_compaction_keeps_all_rows_and_names_the_replaced_folders(spark, loaded_
     assert main(["compact", "--warehouse", loaded_root]) == 0
     assert bag(log.read()) == entries
     assert len(log.read().inputFiles()) == 1
-    assert capsys.readouterr().out.count("/load_audit/data/") == entries.total()
-
-
-def test_an_incremental_run_touches_only_what_arrived_since(spark, odd_inputs, tmp_path):
-    cut_off = datetime(2024, 3, 31)
-    events = pq.read_table(f"{odd_inputs}/{feeds.EVENTS}.parquet")
-    pq.write_table(events.filter(pc.field("ingested_ts") < cut_off), tmp_path / f"{feeds.EVENTS}.parquet")
-    tables = ["--tables", "slv_flight_events", "fact_flight_events"]
-    load(tmp_path, tmp_path, "2024-06-01", *tables)
-    load(odd_inputs, tmp_path, "2024-06-02", "--since", cut_off.isoformat(), *tables)
-
-    warehouse = Warehouse.under(spark, str(tmp_path))
-    stored = warehouse.read(silver.FLIGHT_EVENTS)
-    assert_matches_sql(stored.select(*silver.FLIGHT_EVENTS.attributes), odd_inputs, silver_sql.SILVER_FLIGHT_EVENTS)
-    assert len(bag(stored, "updated_ts")) == 2
-    assert bag(stored.where("dq_valid_flag"), "event_id") <= bag(warehouse.read(gold.FACT_FLIGHT_EVENTS), "event_id")
+    assert f"{loaded_root}/gold/load_audit/_replaced" in capsys.readouterr().out.split()
+
+
+def business_rows(warehouse, spec):
+    """A table's rows without load times, and with codes in place of keys."""
+    codes = {
+        gold.DIM_AIRCRAFT: ["operator_airline_code"],
+        gold.FACT_AIRCRAFT_UTILIZATION: ["operator_airline_code", START],
+        gold.FACT_FLIGHT_OPERATIONS: ["tail_number", START],
+    }.get(spec, [])
+    plain = [name for name in spec.attributes if name == "date_key" or not name.endswith("_key")]
+    return bag(with_codes(warehouse, warehouse.read(spec), codes), *set(plain) - set(LINEAGE), *codes)
+
+
+def test_runs_over_consecutive_spans_equal_one_run(spark, odd_inputs, loaded_root, tmp_path):
+    cuts = ["2024-03-10", "2024-04-20"]
+    load(odd_inputs, tmp_path, "2024-06-01", "--before", cuts[0])
+    # This run stops short of Gold, so the next must carry on its changes as well as its own.
+    load(odd_inputs, tmp_path, "2024-06-02", "--since", cuts[0], "--before", cuts[1], "--tables", *SILVER_NAMES)
+    load(odd_inputs, tmp_path, "2024-06-03", "--since", cuts[1])
+    stepwise, at_once = Warehouse.under(spark, str(tmp_path)), Warehouse.under(spark, loaded_root)
+
+    for spec in (*silver.TABLES, gold.DIM_AIRCRAFT, gold.FACT_ROUTE_PERFORMANCE, gold.FACT_AIRCRAFT_UTILIZATION):
+        assert business_rows(stepwise, spec) == business_rows(at_once, spec), spec.name
+    for spec in (gold.DIM_DATE, gold.FACT_FLIGHT_OPERATIONS, gold.FACT_FLIGHT_HISTORY, gold.FACT_PRODUCT_SUBSCRIPTIONS):
+        assert business_rows(stepwise, spec) >= business_rows(at_once, spec), spec.name
+    assert broken_keys(stepwise) == []
+
+    def files():
+        return {name: files_of(stepwise.table(spec)) for name, spec in TABLES.items()}
+
+    before = files()
+    load(odd_inputs, tmp_path, "2024-06-04", "--since", cuts[1])
+    assert files() == before
+
+
+def test_a_daily_run_rewrites_only_the_day_of_its_one_flight(spark, odd_inputs, loaded_root, tmp_path):
+    inputs, root = shutil.copytree(odd_inputs, tmp_path / "inputs"), shutil.copytree(loaded_root, tmp_path / "root")
+    warehouse, arrived = Warehouse.under(spark, str(root)), datetime(2031, 7, 1)
+    (inputs / f"{feeds.FLIGHT_REVISIONS}.parquet").unlink()
+    flight = {"flight_id": "new", "tail_number": "N0", "flight_date": date(2024, 3, 1), "updated_ts": arrived}
+    revisions(spark, flight).write.parquet(f"{inputs}/{feeds.FLIGHT_REVISIONS}.parquet")
+    register_names(warehouse, "day_silver", "day_gold")
+    before = {spec: files_of(warehouse.table(spec)) for spec in TABLES.values()}
+    load(inputs, root, "2031-07-02", "--since", arrived.isoformat())
+
+    after = {spec: files_of(warehouse.table(spec)) for spec in TABLES.values()}
+    assert {(spec, day) for spec in after for day in after[spec] if after[spec][day] != before[spec].get(day)} == {
+        (silver.FLIGHT_OPERATIONS, "flight_date=2024-03-01"),
+        (gold.FACT_FLIGHT_OPERATIONS, "date_key=20240301"),
+        (gold.FACT_ROUTE_PERFORMANCE, "date_key=20240301"),
+        (gold.FACT_AIRCRAFT_UTILIZATION, "date_key=20240301"),
+    }
+    assert spark.sql("SELECT * FROM day_gold.fact_flight_operations WHERE flight_id = 'new'").count() == 1
+    assert "GreaterThanOrEqual(ingested_ts" in plan_of(feeds.Feeds(spark, odd_inputs, arrived).read(feeds.EVENTS))
+
+
+def test_every_table_answers_to_its_name_even_when_empty(spark, warehouse, tmp_path, capsys):
+    warehouse.create_layers()
+    statement = "SELECT count(*) + 41 FROM gold.fact_flight_events"
+    assert main(["sql", "--warehouse", f"{tmp_path}/warehouse", statement]) == 0
+    assert "|41 " in capsys.readouterr().out
+    for spec in TABLES.values():
+        assert spark.table(spec.qualified_name).dtypes == [(column.name, column.type) for column in spec.columns]
 
 
 def test_stream_command_works_off_what_has_landed(spark, odd_inputs, tmp_path):
     (tmp_path / feeds.MOVEMENTS).mkdir()
     shutil.copy(f"{odd_inputs}/{feeds.MOVEMENTS}.parquet", tmp_path / feeds.MOVEMENTS)
     folders = ["--landing", str(tmp_path), "--warehouse", str(tmp_path), "--checkpoint", str(tmp_path / "progress")]
-    assert main(["stream", "leg-status", "--period", "day", *folders]) == 0
+    assert main(["stream", "leg-status", "--period", "month", *folders]) == 0
     legs = LegStatusStream(Warehouse.under(spark, str(tmp_path))).read()
     assert_matches_sql(legs, odd_inputs, streams_sql.STREAM_OOOI_LEGS)
 
 
-def test_flight_load_command_refuses_invalid_rows(spark, odd_inputs, tmp_path, capsys):
-    assert main(["load-flights", "--source-layer", odd_inputs, "--target-layer", str(tmp_path)]) == 1
-    assert "Validation failed" in capsys.readouterr().err
+def test_flight_load_command_refuses_invalid_rows(odd_inputs, star, capsys):
+    assert main(["load-flights", "--source-layer", odd_inputs, "--target-layer", star.gold]) == 1
+    assert "are not flagged valid" in capsys.readouterr().err
 
 
 def test_query_commands(spark, small_inputs, tmp_path, capsys):

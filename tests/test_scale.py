@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.model import silver
 from skyledger.operators import sizing
 from skyledger.operators.lookups import lookup
-from skyledger.operators.merge import match_with_fallback
+from skyledger.operators.merge import ACTION, match_with_fallback
 from skyledger.operators.ordered import SLICE, slice_in_order
+from skyledger.plans.silver.flights import current_flights_on
 from skyledger.plans.silver.layer import SilverLayer
 from skyledger.session import materialize, shared_folder, write_scratch_table
 from tests.helpers import T1, bag, by_key, plan_of, settings
@@ -46,11 +47,31 @@ def test_a_hot_key_is_split_even_against_a_side_grouped_by_that_key(spark, skewe
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with settings(spark, NO_BROADCAST | small_limits):
-        joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
+        joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], hot_keys=True)
         assert len(joined.collect()) == 40_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_grouped_side_is_otherwise_not_shuffled_again(spark, skewed):
+    with settings(spark, NO_BROADCAST):
+        assert plan_of(lookup(skewed, skewed.groupBy("key").count(), ["key"])).count("Exchange") == 2
+
+
+def test_null_keys_are_scattered_and_still_match_nothing(spark, skewed, many_partitions):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    partners = skewed.select(F.explode(F.array("id", F.hash("id"))).alias("key"), F.lit(1).alias("value")).distinct()
+    with settings(spark, NO_BROADCAST):
+        scattered = lookup(rows, partners, ["key"], scatter_nulls_by="id")
+        assert bag(scattered) == bag(lookup(rows, partners, ["key"]))
+        assert max(bag(scattered, F.spark_partition_id(), "value").values()) < 40_000 / 8
+
+
+def test_a_rerun_asks_the_scan_for_its_dates(spark, small_inputs):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(current_flights_on(SilverLayer(spark, small_inputs).revisions(), [20240301, 20240302]))
+    assert "In(flight_date, [2024-03-01,2024-03-02])" in plan
+
+
 def test_a_hot_key_is_ordered_in_even_slices(skewed, many_partitions):
     sizes = by_key(slice_in_order(skewed, ["key", "id"]).groupBy(SLICE).count(), SLICE, "count")
     assert len(sizes) == 8 and max(sizes.values()) < 2 * 40_000 / 8
@@ -77,8 +98,8 @@ def test_only_a_batch_measured_to_be_small_is_broadcast(spark, skewed, monkeypat
 def test_fallback_matching_does_not_pair_the_rows_of_a_hot_key(spark, skewed):
     rows = skewed.withColumn("schedule_id", F.nullif("key", F.lit(0)))
     with settings(spark, NO_BROADCAST):
-        changes, conflicts = match_with_fallback(rows, rows, "schedule_id", ["key"])
-        assert (changes.count(), conflicts.count()) == (20_000, 20_000)
+        changes = match_with_fallback(rows, rows, "schedule_id", ["key"])
+        assert bag(changes, ACTION) == {("UPDATE",): 20_000, ("CONFLICT",): 20_000}
         plan = plan_of(changes)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 

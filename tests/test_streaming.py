@@ -1,24 +1,28 @@
 """Each job is given its input out of order, with replays in later batches, and dies between its writes."""
 
+import json
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
+from hashlib import md5
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.model import gold, silver
+from skyledger.plans.loads import upsert
 from skyledger.plans.quarantine import quarantine_of
 from skyledger.queries import silver_sql, streams_sql
 from skyledger.queries.loading import FLIGHT_DIMENSIONS, warehouse_with
-from skyledger.sources.feeds import EVENTS, MOVEMENTS, Feeds
-from skyledger.streaming.aircraft import AircraftVersionStream
+from skyledger.sources.feeds import ARCHIVE, EVENTS, MOVEMENTS, REGISTRY, Feeds
+from skyledger.streaming.aircraft import AIRCRAFT_HISTORY, AircraftVersionStream
 from skyledger.streaming.event_bus import BusTrafficStream, MessageBurstStream
-from skyledger.streaming.facts import EventFactStream, FlightFactStream
-from skyledger.streaming.legs import ConsolidationStream, LegStatusStream
+from skyledger.streaming.facts import EventFactStream, FlightFactStream, LinkedFactsStream
+from skyledger.streaming.legs import LEG_STATUS, ConsolidationStream, LegStatusStream
 from skyledger.streaming.route_performance import RoutePerformanceStream
 from skyledger.streaming.runner import replay
-from tests.helpers import T2, bag, by_key, feed, revisions, run_sql, side_by_side
+from tests.helpers import T1, T2, T3, bag, by_key, feed, files_of, frame, revisions, run_sql, side_by_side
 
 
 class Died(Exception):
@@ -37,7 +41,7 @@ def dying_at_second_write(warehouse):
 
 # Each job, the tables that it needs loaded, and the SQL of its final result.
 JOBS = {
-    "flight fact": (FlightFactStream, FLIGHT_DIMENSIONS, streams_sql.LATEST_FLIGHT_FACTS),
+    "flight fact": (FlightFactStream, (gold.DIM_DATE, *FLIGHT_DIMENSIONS), streams_sql.LATEST_FLIGHT_FACTS),
     "leg status": (LegStatusStream, (), streams_sql.STREAM_OOOI_LEGS),
     "consolidation": (ConsolidationStream, (silver.AIRLINE, silver.AIRPORT), silver_sql.SILVER_FLIGHT_OPERATIONS),
     "route performance": (RoutePerformanceStream, (), streams_sql.STREAM_ROUTE_PERFORMANCE),
@@ -73,7 +77,7 @@ def test_order_replays_and_failures_change_nothing(odd_inputs, disturbed_runs, n
     assert bag(disturbed_runs[name].result(), *columns) == expected
 
 
-def test_a_stale_revision_changes_neither_values_nor_keys(spark, warehouse):
+def test_a_stale_revision_changes_neither_values_nor_keys(spark, warehouse, star):
     job = FlightFactStream(warehouse)
     job.apply("0", revisions(spark, {"flight_id": "B", "delay_minutes": 2, "updated_ts": T2}))
     stale = {"flight_id": "B", "delay_minutes": 1}
@@ -82,7 +86,7 @@ def test_a_stale_revision_changes_neither_values_nor_keys(spark, warehouse):
     assert warehouse.read(quarantine_of(gold.FACT_FLIGHT_OPERATIONS)).count() == 1
 
 
-def test_the_first_valid_copy_of_an_event_lands_once(spark, warehouse):
+def test_the_first_valid_copy_of_an_event_lands_once(spark, warehouse, star):
     def message(name, size):
         payload = f'{{"event_timestamp": "1999-01-01 00:00:00", "message_size_bytes": "{size}"}}'
         return {"message_id": name, "payload": payload}
@@ -96,6 +100,53 @@ def test_the_first_valid_copy_of_an_event_lands_once(spark, warehouse):
     assert warehouse.read(quarantine_of(gold.FACT_FLIGHT_EVENTS)).count() == 2
 
 
+def test_links_follow_flights_that_come_later_or_move_even_if_a_batch_dies(spark, star):
+    airline = frame(spark, "airline_code string, airline_name string", ("AA", "A"))
+    airports = frame(spark, "airport_code string", ("AAA",), ("BBB",))
+    route = frame(spark, "route_id string", ("AAA-BBB",))
+    masters = {silver.AIRLINE: airline, gold.DIM_AIRLINE: airline, silver.AIRPORT: airports, gold.DIM_ROUTE: route}
+    for spec, rows in masters.items():
+        upsert(star.table(spec), rows, T1)
+    leg, job = md5(b"AA:1:2024-03-01").hexdigest(), LinkedFactsStream(star)
+    fields = {"carrier_code": "AA", "flight_date": "20240301"}
+    payload = json.dumps({"event_timestamp": "2024-03-01 08:00:00", "flight_number": "1", **fields})
+    archived = {"legacy_flight_id": "H", "origin_airport_code": "AAA", "destination_airport_code": "BBB", **fields}
+    nothing = feed(spark, EVENTS), feed(spark, ARCHIVE)
+
+    def links_after(*batch):
+        job.apply("any", *batch)
+        return by_key(job.read(), "record_id", "flight_id")
+
+    early = feed(spark, EVENTS, {"message_id": "E", "payload": payload}), feed(spark, ARCHIVE, archived)
+    assert links_after(revisions(spark), *early) == {"E": None, "H": None}
+    assert links_after(revisions(spark, {"flight_id": leg}), *nothing) == {"E": leg, "H": leg}
+    assert links_after(revisions(spark, {"flight_id": "twin"}), *nothing) == {"E": leg, "H": None}
+    moved = revisions(spark, {"flight_id": leg, "flight_date": date(2024, 3, 2), "updated_ts": T3})
+
+    def die_before_relinking(spec, _):
+        if spec.name == gold.FACT_FLIGHT_HISTORY.name:
+            raise Died
+
+    with pytest.raises(Died):
+        LinkedFactsStream(replace(star, before_publish=die_before_relinking)).apply("any", moved, *nothing)
+    assert links_after(moved, *nothing) == {"E": leg, "H": "twin"}
+
+
+def test_a_batch_of_one_row_rewrites_one_day_or_bucket(spark, warehouse):
+    leg = {"carrier_code": "AA", "flight_number": "1", "message_type": "OUT", "message_ts": "2024-03-01 08:00:00"}
+    legs = [{**leg, "flight_date": f"2024030{day}"} for day in range(1, 9)]
+    tails = [{"tail_number": f"N{number}"} for number in range(20)]
+    for job, spec, name, rows in [
+        (LegStatusStream(warehouse), LEG_STATUS, MOVEMENTS, legs),
+        (AircraftVersionStream(warehouse), AIRCRAFT_HISTORY, REGISTRY, tails),
+    ]:
+        job.apply("0", feed(spark, name, *rows))
+        before = files_of(warehouse.table(spec))
+        job.apply("1", feed(spark, name, {**rows[0], "ingested_ts": T2}))
+        after = files_of(warehouse.table(spec))
+        assert len(before) >= 8 and [before[folder] != after[folder] for folder in after].count(True) == 1
+
+
 def test_a_replay_delivers_every_row_once_in_order_and_under_adaptive_execution(spark, small_inputs):
     class Recorder:
         feeds = (MOVEMENTS,)
@@ -109,7 +160,7 @@ def test_a_replay_delivers_every_row_once_in_order_and_under_adaptive_execution(
             return self.batches
 
     feeds = Feeds(spark, small_inputs)
-    batches = list(replay(Recorder(), feeds, "ingested_ts", deliveries=4).values())
+    batches = list(replay(Recorder(), feeds, by_arrival=True, deliveries=4).values())
     arrivals = [sorted(row.ingested_ts for row in rows) for rows in batches]
     assert len(batches) == 4
     assert all(earlier[-1] < later[0] for earlier, later in zip(arrivals, arrivals[1:]))

@@ -1,6 +1,8 @@
+import re
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
+from itertools import count
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,11 +10,13 @@ from pyspark.errors import PySparkException
 from skyledger.model import gold, silver
 from skyledger.model.spec import ColumnSpec, Period, TableSpec, load_time, text
 from skyledger.plans import loads
-from skyledger.plans.loads import LoadResult
+from skyledger.plans.changes import Changes
+from skyledger.plans.quarantine import quarantine_of
+from skyledger.plans.result import LoadResult
 from skyledger.session import in_parallel
-from skyledger.sources.tables import ConcurrentWriteError
+from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import TABLES, Warehouse, scan_table
-from tests.helpers import T1, T2, T3, bag, by_key, frame
+from tests.helpers import T1, T2, T3, bag, by_key, files_of, frame, plan_of, settings
 
 SALES = TableSpec(
     "gold",
@@ -80,7 +84,7 @@ def test_omitted_columns_take_defaults_but_explicit_nulls_stay(warehouse, sales)
 
 
 def test_upsert_rewrites_only_the_partitions_it_changes(table, sales):
-    before = table.version.folders
+    before = files_of(table)
     result = loads.upsert(table, sales(("a", FEBRUARY, None), ("e", MARCH, 5)), T2)
     assert result == LoadResult(rows_inserted=1, rows_updated=1)
     assert by_key(table.read(), "id", "key", "date_key", "amount", "created", "updated") == {
@@ -90,17 +94,50 @@ def test_upsert_rewrites_only_the_partitions_it_changes(table, sales):
         "d": (4, MARCH + 1, 4, T1, T1),
         "e": (5, MARCH, 5, T2, T2),
     }
-    assert table.periods == {"202402", "202403"}
-    assert all(table.version.folders[period][0] == before[period][0] for period in table.periods)
-    assert [Path(folder).name for folder in table.unused_folders()] == ["period=202401"]
+    after = files_of(table)
+    assert set(after) == {f"date_key={key}" for key in (FEBRUARY, MARCH, MARCH + 1)}
+    assert all(before[folder] <= files for folder, files in after.items())
+
+
+def test_a_plain_read_sees_exactly_the_current_rows(spark, table, sales):
+    def plain_rows():
+        return bag(spark.read.parquet(table.location), *SALES.names)
+
+    loads.upsert(table, sales(("a", FEBRUARY, 7), ("e", MARCH, 5)), T2)
+    assert plain_rows() == bag(table.read()) and len(plain_rows()) == 5
+    loads.age_out(table, MARCH + 2)
+    assert not plain_rows()
+    loads.upsert(table, sales(("f", MARCH + 2, 6)), T3)
+    assert plain_rows() == bag(table.read()) and table.periods == {str(MARCH + 2)}
+
+
+@pytest.mark.parametrize("period", Period)
+def test_a_date_filter_prunes_partitions(spark, warehouse, sales, period):
+    table = warehouse.table(replace(SALES, period=period))
+    table.write(sales(("a", 20230105, 1), ("c", MARCH, 3)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        march = scan_table(spark, warehouse.gold, "sales").where(f"date_key = {MARCH}")
+        assert re.search(rf"PartitionFilters: \[[^]]*\b{MARCH // period}\b", plan_of(march))
+    assert by_key(march, "id", "amount") == {"c": 3}
 
 
 def test_append_leaves_stored_rows_and_unchanged_upserts_write_nothing(table, sales):
     assert loads.append_new(table, sales(("a", MARCH, 9), ("e", MARCH, 5)), T2) == LoadResult(rows_inserted=1)
-    version = table.version
+    files = files_of(table)
     assert loads.append_new(table, sales(("e", MARCH, 6)), T3) == LoadResult()
     assert loads.upsert_changed(table, sales(("a", JANUARY, 1), ("e", MARCH, 5)), T3) == LoadResult()
-    assert table.version == version
+    assert files_of(table) == files
+
+
+def test_changes_give_the_rows_as_they_were_and_are_since_any_load(warehouse, table, sales):
+    merge = partial(loads.upsert_changed, table, keep_former=True)
+    merge(sales(("a", MARCH, 1), ("b", FEBRUARY, 2), ("e", MARCH, 5)), T2)
+    last = sales(("a", MARCH, 8), ("e", MARCH, 6))
+    assert merge(last, T3, {str(MARCH)}, delete_others=True) == LoadResult(rows_updated=2, rows_deleted=1)
+    assert by_key(Changes(warehouse, T3).former(SALES), "id", "amount") == {"a": 1, "c": 3, "e": 5}
+    assert by_key(Changes(warehouse, T2).former(SALES), "id", "date_key") == {"a": JANUARY, "c": MARCH}
+    moved = {("a", JANUARY), ("a", MARCH), ("c", MARCH), ("e", MARCH)}
+    assert set(bag(Changes(warehouse, T2).differences(SALES, "id", "date_key"))) == moved
 
 
 def test_refreshing_dates_keeps_surviving_keys_and_other_dates(table, sales):
@@ -114,10 +151,17 @@ def test_refreshing_dates_keeps_surviving_keys_and_other_dates(table, sales):
     }
 
 
-def test_aged_rows_stay_out_and_their_keys_are_not_reused(table, sales):
+def test_aged_rows_are_quarantined_when_they_come_again_and_their_keys_are_not_reused(warehouse, table, sales):
     assert loads.age_out(table, MARCH + 2) == LoadResult(rows_deleted=4)
-    loads.upsert(table, sales(("d", MARCH + 1, 4), ("e", MARCH + 2, 5)), T2)
+    result = loads.upsert(table, sales(("d", MARCH + 1, 4), ("e", MARCH + 2, 5)), T2)
+    assert result == LoadResult(rows_inserted=1, rows_left_out=1)
     assert by_key(table.read(), "id", "key") == {"e": 5}
+    assert bag(warehouse.read(quarantine_of(SALES)), "reason") == {("dated before the purge horizon",): 1}
+
+
+def test_a_purge_that_finds_nothing_still_sets_its_horizon(warehouse, table, sales):
+    assert loads.age_out(table, JANUARY) == LoadResult()
+    assert loads.upsert(warehouse.table(SALES), sales(("z", JANUARY - 1, 1)), T2) == LoadResult(rows_left_out=1)
 
 
 def test_a_table_is_found_by_name_and_refuses_another_declaration(spark, warehouse, table):
@@ -129,33 +173,37 @@ def test_a_table_is_found_by_name_and_refuses_another_declaration(spark, warehou
     assert redeclared.read().columns == ["key", "id", "date_key"]
 
 
-def test_readers_keep_their_rows_and_never_see_a_failed_write(warehouse, table, sales):
-    reader = warehouse.read(SALES)
-    rows = bag(reader)
+def test_readers_never_see_a_failed_write(spark, warehouse, table, sales):
+    rows = bag(table.read())
     with pytest.raises(PySparkException, match="sales.id must not be null"):
         table.overwrite(sales(("x", JANUARY, 1), (None, MARCH, 1)).repartition(2))
-    assert bag(warehouse.read(SALES)) == rows
-    table.overwrite(sales(("x", JANUARY, 1)))
-    assert bag(reader) == rows
-    assert warehouse.read(SALES).count() == 1
-
-
-def test_the_second_of_two_overlapping_loads_fails(warehouse, table, sales):
-    rival = warehouse.table(SALES)
-    loads.upsert(table, sales(("e", MARCH, 5)), T2)
-    with pytest.raises(ConcurrentWriteError):
-        loads.upsert(rival, sales(("f", MARCH, 6)), T2)
-    assert set(by_key(warehouse.read(SALES), "id", "key")) == set("abcde")
-
-
-def test_concurrent_log_entries_all_land_and_can_be_compacted(spark, warehouse, sales):
-    in_parallel(spark, *[partial(warehouse.table(SALES).log, sales((str(n), MARCH, n))) for n in range(11)])
+    assert bag(warehouse.read(SALES)) == bag(spark.read.parquet(table.location), *SALES.names) == rows
+
+
+def test_a_write_that_dies_at_any_move_is_undone_or_finished_by_the_next_load(warehouse, sales, monkeypatch):
+    rename, outcomes = Folder.rename, []
+    for last_move in count():
+        spec, moves = replace(SALES, name=f"sales_{last_move}"), count()
+        table = warehouse.table(spec)
+        table.write(sales(("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", MARCH, 3)))
+        with monkeypatch.context() as patch, suppress(ZeroDivisionError):
+            patch.setattr(Folder, "rename", lambda *names: rename(*names) if next(moves) < last_move else 1 / 0)
+            replacing = table.periods_of_dates([JANUARY, FEBRUARY])
+            table.write(sales(("x", FEBRUARY, 1), ("y", MARCH, 1)), replacing=replacing, last_batch="new")
+            break
+        table = warehouse.table(spec)
+        outcomes.append(("".join(sorted(by_key(table.read(), "id", "amount"))), table.properties.last_batch))
+    assert len(outcomes) > 5 and set(outcomes) == {("abc", None), ("cxy", "new")}
+
+
+def test_appends_side_by_side_all_land_and_can_be_compacted(spark, warehouse, sales):
+    warehouse.table(SALES).create()
+    in_parallel(spark, *[partial(warehouse.table(SALES).write, sales((str(n), MARCH, n))) for n in range(11)])
     table = warehouse.table(SALES)
     rows = bag(table.read())
-    assert (len(rows), table.version.number) == (11, 11)
     loads.compact(table)
-    assert bag(table.read()) == rows
-    assert len(table.version.folders["202403"]) == 1
+    assert len(rows) == 11 and bag(table.read()) == rows
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_a_load_of_many_days_writes_one_file_for_each(spark, warehouse):
@@ -165,7 +213,7 @@ def test_a_load_of_many_days_writes_one_file_for_each(spark, warehouse):
 
 
 def test_a_table_remembers_its_partition_span(warehouse, sales):
-    replace(warehouse, period=Period.DAY).table(SALES).create()
+    replace(warehouse, period=Period.MONTH).table(SALES).create()
     table = warehouse.table(SALES)
-    loads.upsert(table, sales(("c", MARCH, 3), ("d", MARCH + 1, 4)), T1)
-    assert by_key(table.read(table.periods_of_dates([MARCH])), "id", "amount") == {"c": 3}
+    loads.upsert(table, sales(("b", FEBRUARY, 2), ("c", MARCH, 3), ("d", MARCH + 1, 4)), T1)
+    assert by_key(table.read(table.periods_of_dates([MARCH])), "id", "amount") == {"c": 3, "d": 4}
