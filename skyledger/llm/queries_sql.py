@@ -9,7 +9,8 @@ JACCARD_COMPONENTS = f"""
     shingles AS (
         SELECT DISTINCT doc_id, concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS shingle
         FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 2, 1))) AS i FROM worded WHERE words <> [])),
-    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    sizes AS (
+        SELECT doc_id, count(DISTINCT shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
     overlaps_of AS (
         SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
