@@ -68,9 +68,7 @@ class JaccardJoin:
 
         docs = docs.where("doc_id IS NOT NULL")
         self._postings = stage(_rare_postings(_shared_postings(docs, shingle_words, scheme), self._classes))
-        # Sets that share signatures mostly agree on the least document that has any of them: their home.
-        homes = self._postings.groupBy("doc_id").agg(F.min("first_holder").alias("home"))
-        candidates = lookup(docs, homes, ["doc_id"], how="inner", hot_keys=True)
+        candidates = lookup(docs, stage(_homes(self._postings)), ["doc_id"], how="inner")
         self._sets = stage(_sets(candidates, shingle_words).distinct())
 
     def membership(self) -> DataFrame:
@@ -116,10 +114,21 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
     def _meetings(self, candidates: DataFrame) -> DataFrame:
-        """Each set's side in a `meeting` with every cluster that has one of its signatures, its own unless settled."""
-        held = self._postings.join(stage(candidates.select("doc_id", "weight", "cluster", "is_settled")), "doc_id")
-        holders = held.select("signature", F.col("cluster").alias("other")).distinct()
-        guests = held.join(holders, "signature").where("cluster != other OR NOT is_settled")
+        """Each set's side in a `meeting` with every cluster that has one of its signatures, its own unless settled.
+
+        The clusters that have a signature are its circle. Near copies share dozens of signatures but few circles,
+        so postings are reduced to those before they fan out. Two circles with one hash would only add meetings.
+        """
+        candidates = stage(candidates.select("doc_id", "weight", "cluster", "is_settled"))
+        held = self._postings.join(candidates, "doc_id")
+        circles = held.select("signature", "cluster").distinct().groupBy("signature")
+        circles = circles.agg(F.bit_xor(F.xxhash64("cluster")).alias("circle"), F.count("*").alias("clusters"))
+        members = lookup(held, circles.where("clusters > 1"), ["signature"], how="inner", hot_keys=True)
+        members = stage(members.select("circle", "cluster", "doc_id", "weight").distinct())
+        others = members.select("circle", F.col("cluster").alias("other")).distinct()
+        abroad = members.join(others, "circle").where("cluster != other").drop("circle")
+        at_home = candidates.where("NOT is_settled").drop("is_settled").withColumn("other", F.col("cluster"))
+        guests = abroad.unionByName(at_home)
         meeting = "concat(least(cluster, other), ' and ', greatest(cluster, other)) AS meeting"
         sides = "cluster <= other AS in_left", "cluster >= other AS in_right"
         return stage(guests.selectExpr(meeting, "doc_id", "weight", *sides).distinct())
@@ -242,6 +251,17 @@ def _rare_postings(postings: DataFrame, classes: DataFrame) -> DataFrame:
     return rare.select("signature", "doc_id", "first_holder")
 
 
+def _homes(postings: DataFrame) -> DataFrame:
+    """Each set's `home`: the least document within two steps over shared signatures.
+
+    Near copies nearly all agree on it, even if each lacks most signatures of the least of them. More steps would
+    only chain unrelated groups together.
+    """
+    nearest = postings.groupBy("doc_id").agg(F.min("first_holder").alias("home"))
+    offered = lookup(postings, nearest, ["doc_id"]).groupBy("signature").agg(F.min("home").alias("home"))
+    return lookup(postings, offered, ["signature"], hot_keys=True).groupBy("doc_id").agg(F.min("home").alias("home"))
+
+
 def _compare(rows: list[dict], min_percent: int) -> _Tile:
     intersections = intersection_sizes([np.frombuffer(row["shingles"], np.uint64) for row in rows])
     unions = np.add.outer(intersections.diagonal(), intersections.diagonal()) - intersections
