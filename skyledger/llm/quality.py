@@ -1,12 +1,13 @@
 """Quality filtering: two fixed rules, then a calibrated classifier over hashed word and character n-grams.
 
-Texts are scored whole, in Arrow batches and without a shuffle. Only the training rows are ever gathered.
+Texts are scored whole, in Arrow batches and without a shuffle. Only the bounded training sample is ever gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from skyledger.llm.arrays import (
     window_hashes,
 )
 from skyledger.llm.columns import annotate, id_and_text
-from skyledger.llm.execution import Batches, map_batches, text_slices
+from skyledger.llm.execution import Batches, map_batches, rows_of, text_slices
 from skyledger.llm.logistic import Example, fit_calibration, fit_logistic, sigmoid
 from skyledger.llm.words import Words
 
@@ -77,18 +78,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, max_rows: int = 5
     known = agreed.join(docs, "doc_id", "left_semi").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     drawn = docs.join(F.broadcast(known.orderBy("draw", "doc_id").limit(max_rows)), "doc_id")
     drawn = drawn.groupBy("draw", "doc_id", "label").agg(F.min("text").alias("text"))
-    rows = map_batches(drawn, _examples, "draw long, label double, slots binary, shares binary").collect()
-    examples = [
-        Example(np.frombuffer(row.slots, np.int32), np.frombuffer(row.shares, np.float32), row.label)
-        for row in sorted(rows)
-    ]
-
-    held_out = examples[::_CALIBRATION_EVERY]
-    del examples[::_CALIBRATION_EVERY]
-    weights = fit_logistic(examples, FEATURES)
-    margins = np.array([weights[example.slots] @ example.values for example in held_out])
-    slope, intercept = fit_calibration(margins, np.array([example.label for example in held_out]))
-    return QualityModel((slope * weights).astype(np.float32), intercept)
+    examples = map_batches(drawn, _examples, "draw long, label double, slots binary, shares binary")
+    # The sample is bounded by `max_rows`, so one task fits it. Only the weights leave the executors.
+    fitted = map_batches(examples.repartition(1), _fit, "weights binary, intercept double").first()
+    if fitted is None:
+        return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
+    return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, min_probability: float = 0.5) -> DataFrame:
@@ -173,3 +168,18 @@ def _examples(batches: Batches) -> Batches:
             "shares": binary_rows(np.concatenate(shares)[order].astype(np.float32), offsets),
         }
         yield pa.record_batch(vectors).filter(~_measures(texts, words)["base_failed"])
+
+
+def _fit(batches: Batches) -> Batches:
+    """One row with the calibrated weights, whatever the order of the examples."""
+    examples = [
+        Example(np.frombuffer(row["slots"], np.int32), np.frombuffer(row["shares"], np.float32), row["label"])
+        for row in sorted(rows_of(batches), key=itemgetter("draw"))
+    ]
+    held_out = examples[::_CALIBRATION_EVERY]
+    del examples[::_CALIBRATION_EVERY]
+    weights = fit_logistic(examples, FEATURES)
+    margins = np.array([weights[example.slots] @ example.values for example in held_out])
+    slope, intercept = fit_calibration(margins, np.array([example.label for example in held_out]))
+    calibrated = (slope * weights).astype(np.float32)
+    yield pa.record_batch({"weights": [calibrated.tobytes()], "intercept": [float(intercept)]})
