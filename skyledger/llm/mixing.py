@@ -22,8 +22,8 @@ from skyledger.llm.words import word_count
 ANY = "*"
 UNKNOWN = "unknown"
 
-# The end of a leaf's prefix is narrowed down by the top 12 bits of the draw, then by 24, then by all 64.
-_DRAW_SHIFTS = (52, 40, 0)
+# The end of a leaf's prefix is narrowed down by the top 8 bits of the draw, then by 16, by 24 and by all 64.
+_DRAW_SHIFTS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def _last_draws(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     """Per leaf, the `last_draw` that is needed to reach `rest` tokens.
 
     No leaf is sorted. Its tokens are summed by ranges of the draw, and only the range in which the budget ends is
-    looked at more closely, so a leaf of any size costs a few thousand rows.
+    looked at more closely, so a leaf of any size costs a few hundred rows per step.
     """
     for shift in _DRAW_SHIFTS:
         docs = docs.withColumn("range", F.shiftright("draw", shift))
