@@ -61,12 +61,12 @@ def _after_both_runs(table: str, rows: str) -> str:
 _LINKED = "count(*) FILTER (flight_id IN (SELECT flight_id FROM stored_flights))"
 INCREMENTAL_WAREHOUSE_LOAD = statement(
     " UNION ALL ".join(
-        f"""SELECT '{layer}' AS layer, '{table}' AS table_name,
-                   {_before(_CUT_OFF, f"SELECT count(*) FROM {rows}", **WAREHOUSE_STEPS)} AS first_row_count,
-                   count(*) AS row_count, {invalid}::BIGINT AS invalid_count,
-                   sum({_MEASURES.get(table, "NULL")})::DECIMAL(28, 2) AS measure_total,
-                   {_LINKED if table == "fact_flight_events" else "NULL"} AS linked_count
-            FROM {_after_both_runs(table, rows)}"""
+        f"""SELECT '{layer}' AS layer, '{table}' AS table_name, *
+            FROM {_before(_CUT_OFF, f"SELECT count(*) AS first_row_count FROM {rows}", **WAREHOUSE_STEPS)},
+                 (SELECT count(*) AS row_count, {invalid}::BIGINT AS invalid_count,
+                         sum({_MEASURES.get(table, "NULL")})::DECIMAL(28, 2) AS measure_total,
+                         {_LINKED if table == "fact_flight_events" else "NULL"} AS linked_count
+                  FROM {_after_both_runs(table, rows)})"""
         for layer, tables, invalid in (
             ("silver", SILVER_ROWS, "count(*) FILTER (NOT dq_valid_flag)"),
             ("gold", GOLD_ROWS, "0"),
