@@ -93,14 +93,20 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
-def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+def side_by_side(
+    request: pytest.FixtureRequest, run: Callable[[str], object], *, wait: bool = True
+) -> dict[str, Future]:
     """Call `run` with the `name` of each selected test that uses the requesting fixture, several at a time.
 
     One job on so few rows leaves most cores idle. Each test then takes its own result, or its own error.
+    Without `wait`, a test ends as soon as its own call has, and a run that stops early cancels the calls still queued.
     """
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    pool = ThreadPoolExecutor(max_workers=5)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    futures = {name: pool.submit(run, name) for name in names}
+    pool.shutdown(wait=wait)
+    return futures
 
 
 @contextmanager

@@ -55,7 +55,7 @@ def run_query(spark: SparkSession, inputs: str, name: str) -> Outcome:
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_inputs):
-    return side_by_side(request, partial(run_query, spark, odd_inputs))
+    return side_by_side(request, partial(run_query, spark, odd_inputs), wait=False)
 
 
 @pytest.fixture(scope="module")
