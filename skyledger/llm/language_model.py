@@ -3,6 +3,9 @@
 A document's score is the sum, over all its words, of the log-probability of the word given its neighbours on both
 sides. The vocabulary is counted over the whole corpus, and the network (`window_network`) is trained on every
 document: each task trains a copy on its partition, and after each round the copies are averaged.
+
+The network predicts a frequent word directly, and any other word's class. The word's own count then gives its share
+of that class. These counts grow with the corpus, so they stay in a table and reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -18,36 +21,59 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import binary_rows, row_sums
-from skyledger.llm.columns import annotate, id_and_text
+from skyledger.llm.arrays import binary_rows, offsets_of, row_sums
+from skyledger.llm.columns import id_and_text, unwrap, wrap
 from skyledger.llm.execution import Batches, map_batches, rows_of, stage, text_slices
 from skyledger.llm.window_network import BOUNDARY, IDS, Trainer, WindowNetwork, contexts_of
 from skyledger.llm.words import Words, string_hashes
+from skyledger.operators.lookups import lookup
 
 _RARE_CLASSES = 4096
 _FIRST_RARE = BOUNDARY - _RARE_CLASSES
 _PARAMETERS_PER_ROW = 1024
+_TEXT_HASH = ["hash_high", "hash_low"]
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The most frequent words have ids of their own. Each other word shares that of a hashed class.
-
-    A class's probability is divided evenly among the words that the corpus has in it, and one unseen word.
-    """
+class ClassModel:
+    """What every task holds. The most frequent words have ids of their own; each other has that of a hashed class."""
 
     known_words: pd.Index
-    log_class_sizes: np.ndarray
+    log_class_totals: np.ndarray
     network: WindowNetwork
 
-    def ids_of(self, words: Words) -> np.ndarray:
-        hashes = string_hashes(words.distinct).view(np.int64)
+    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         known = self.known_words.get_indexer(hashes)
-        return np.where(known >= 0, known, _FIRST_RARE + hashes % _RARE_CLASSES)[words.codes]
+        return np.where(known >= 0, known, _FIRST_RARE + hashes % _RARE_CLASSES)
+
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log-probability of each word, as if those in classes had been counted once."""
+        return self.network.log_probabilities(contexts_of(ids, offsets), ids) - self.log_class_totals[ids]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A class's probability is divided by their counts among the words that the corpus has in it, and one unseen word.
+
+    The unseen word counts once. `rare_words` has the hash, as `word`, and the `log_count` of every word of a class
+    that counts more than once.
+    """
+
+    classes: ClassModel
+    rare_words: DataFrame
+
+    @property
+    def network(self) -> WindowNetwork:
+        return self.classes.network
 
     def log_probabilities(self, words: Words) -> np.ndarray:
-        ids = self.ids_of(words)
-        return self.network.log_probabilities(contexts_of(ids, words.offsets), ids) - self.log_class_sizes[ids]
+        """The log-probability of each word of some texts at hand. Each call queries `rare_words`."""
+        hashes = _distinct_hashes(words)
+        wanted = self.rare_words.sparkSession.createDataFrame(pa.table({"word": hashes}))
+        found = dict(self.rare_words.join(F.broadcast(wanted), "word", "left_semi").collect())
+        log_counts = np.array([found.get(word, 0) for word in hashes.tolist()], np.float32)
+        ids = self.classes.ids_of(hashes)[words.codes]
+        return self.classes.log_probabilities(ids, words.offsets) + log_counts[words.codes]
 
 
 def train_language_model(
@@ -60,37 +86,63 @@ def train_language_model(
     without any words all ids are equally likely.
     """
     docs = id_and_text(docs)
-    model = _count_vocabulary(docs, seed)
+    model, rare_words = _count_vocabulary(docs, seed)
     for step in range(epochs * rounds):
         epoch, turn = divmod(step, rounds)
         # Every document has its turn in exactly one round of each epoch.
         in_turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id"), F.lit(rounds)) == turn
         network = _train_round(docs.where(in_turn), model, mask_rate, rate / (1 + step) ** 0.5, [seed, step])
         model = replace(model, network=network)
-    return model
+    return LanguageModel(model, rare_words)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row `n_tokens`, the `pseudo_log_likelihood` of its whole text, and its `pseudo_perplexity`.
 
-    A text that is null or has no words scores 0 and has no perplexity. Rows are scored one by one, without a shuffle.
+    A text that is null or has no words scores 0 and has no perplexity. Each row is joined to its text's score by a
+    128-bit hash, so `docs` is read twice, and the texts are shuffled only if the caller keeps them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        words = Words.of(texts)
-        sums = row_sums(shared.value.log_probabilities(words), words.offsets, np.float64)
-        perplexity = np.ma.masked_array(np.exp(-sums / np.maximum(words.counts, 1)), words.counts == 0)
-        return {"n_tokens": words.counts, "pseudo_log_likelihood": sums, "pseudo_perplexity": perplexity}
-
-    return annotate(docs, score, "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double")
-
-
-def _count_vocabulary(docs: DataFrame, seed: int) -> LanguageModel:
+    keys = {name: F.xxhash64(F.lit(name), F.col("text").cast("string")) for name in _TEXT_HASH}
+    texts = stage(_class_scores(docs.select(F.col("text").cast("string")).withColumns(keys), model.classes))
+    uses = texts.select("number", F.explode("rare_words").alias("word")).join(model.rare_words, "word")
+    shares = uses.groupBy("number").agg(F.sum("log_count").alias("log_counts"))
+    scores = texts.join(shares, "number", "left").withColumn("score", F.col("score") + F.zeroifnull("log_counts"))
+    return unwrap(
+        lookup(wrap(docs, **keys), scores, _TEXT_HASH, ["n_tokens", "score"]),
+        n_tokens=F.col("n_tokens"),
+        pseudo_log_likelihood=F.col("score"),
+        pseudo_perplexity=F.exp(-F.try_divide("score", "n_tokens")),
+    )
+
+
+def _class_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
+    """For each distinct text a `number`, `n_tokens`, its `score` by `model`, and the hashes of its `rare_words`."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Batches) -> Batches:
+        for rows, part in text_slices(batches):
+            hashes = _distinct_hashes(words := Words.of(part))
+            ids = shared.value.ids_of(hashes)[words.codes]
+            sums = row_sums(shared.value.log_probabilities(ids, words.offsets), words.offsets, np.float64)
+            is_rare = ids >= _FIRST_RARE
+            rare = pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], hashes[words.codes[is_rare]])
+            keys = {name: rows[name] for name in _TEXT_HASH}
+            yield pa.record_batch({**keys, "n_tokens": words.counts, "score": sums, "rare_words": rare})
+
+    schema = "hash_high long, hash_low long, n_tokens long, score double, rare_words array<long>"
+    scores = map_batches(texts, score, schema).dropDuplicates(_TEXT_HASH)
+    return scores.withColumn("number", F.monotonically_increasing_id())
+
+
+def _distinct_hashes(words: Words) -> np.ndarray:
+    return string_hashes(words.distinct).view(np.int64)
+
+
+def _count_vocabulary(docs: DataFrame, seed: int) -> tuple[ClassModel, DataFrame]:
     def count_words(batches: Batches) -> Batches:
         for _, texts in text_slices(batches):
             words = Words.of(texts)
-            yield pa.record_batch({"word": string_hashes(words.distinct).view(np.int64), "n": np.bincount(words.codes)})
+            yield pa.record_batch({"word": _distinct_hashes(words), "n": np.bincount(words.codes)})
 
     words = map_batches(docs.select("text"), count_words, "word long, n long")
     words = stage(words.groupBy("word").agg(F.sum("n").alias("n")))
@@ -98,14 +150,20 @@ def _count_vocabulary(docs: DataFrame, seed: int) -> LanguageModel:
     known = frequent.orderBy(F.desc("n"), "word").limit(_FIRST_RARE).collect()
     hashes, known_counts = np.array(known, np.int64).reshape(-1, 2).T
 
-    counts, sizes = np.zeros(IDS, np.int64), np.ones(IDS, np.int64)
-    classes = words.groupBy(F.pmod("word", F.lit(_RARE_CLASSES))).agg(F.sum("n"), F.count("*"))
-    for number, total, size in classes.collect():
-        counts[_FIRST_RARE + number], sizes[_FIRST_RARE + number] = total, size + 1
+    counts = np.zeros(IDS, np.int64)
+    for number, total in words.groupBy(F.pmod("word", F.lit(_RARE_CLASSES))).agg(F.sum("n")).collect():
+        counts[_FIRST_RARE + number] = total
     np.subtract.at(counts, _FIRST_RARE + hashes % _RARE_CLASSES, known_counts)
-    np.subtract.at(sizes, _FIRST_RARE + hashes % _RARE_CLASSES, 1)
+    log_class_totals = np.log1p(counts).astype(np.float32)
     counts[: len(hashes)] = known_counts
-    return LanguageModel(pd.Index(hashes), np.log(sizes).astype(np.float32), WindowNetwork.initial(counts, seed))
+
+    rare = words.where("n > 1")
+    if known:
+        last = known[-1]
+        rare = rare.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("word") > last.word)))
+    # Logarithms of single precision add up exactly in double precision, so a score does not depend on their order.
+    rare = rare.select("word", F.log("n").cast("float").alias("log_count"))
+    return ClassModel(pd.Index(hashes), log_class_totals, WindowNetwork.initial(counts, seed)), rare
 
 
 def _least_known_count(words: DataFrame) -> int:
@@ -115,7 +173,7 @@ def _least_known_count(words: DataFrame) -> int:
     return next((count for (count, _), total in reached if total >= _FIRST_RARE), 2)
 
 
-def _train_round(docs: DataFrame, model: LanguageModel, mask_rate: float, rate: float, seed: list) -> WindowNetwork:
+def _train_round(docs: DataFrame, model: ClassModel, mask_rate: float, rate: float, seed: list) -> WindowNetwork:
     """The mean of the tasks' networks, weighted by their masked words. Executors average it, a stretch each."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -123,7 +181,8 @@ def _train_round(docs: DataFrame, model: LanguageModel, mask_rate: float, rate:
         trainer, learned = Trainer(shared.value.network, rate), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for _, texts in text_slices(batches):
-            ids = shared.value.ids_of(words := Words.of(texts))
+            words = Words.of(texts)
+            ids = shared.value.ids_of(_distinct_hashes(words))[words.codes]
             masked = random.permutation(np.flatnonzero(random.random(len(ids)) < mask_rate))
             trainer.learn(contexts_of(ids, words.offsets)[masked], ids[masked])
             learned += len(masked)

@@ -63,3 +63,20 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = train_language_model(documents(spark, []))
     assert log_probabilities(model, "any word") == pytest.approx(-np.log(IDS), rel=1e-5)
     assert score_documents(documents(spark, []), model).isEmpty()
+
+
+def test_words_beyond_the_ids_score_by_their_own_counts(spark):
+    # Made up for the test: more frequent words than there are ids, and three rarer words of one hashed class.
+    names = [f"rare{n}" for n in range(40_000)]
+    often, twice, unseen, *_ = np.array(names)[Words.of(pa.array(names)).hashes() % 4096 == 0].tolist()
+    frequent = " ".join(f"word{n}" for n in range(IDS))
+    model = train_language_model(documents(spark, enumerate([*[frequent] * 6, *[often] * 5, *[twice] * 2])))
+
+    texts = [often, often, twice, unseen, f"{often} {twice} {often} {unseen}", frequent]
+    scored = score_documents(documents(spark, enumerate(texts)), model).collect()
+    scores = {row.text: row.pseudo_log_likelihood for row in scored}
+    assert len(scored) == len(texts)
+    assert [scores[word] - scores[unseen] for word in (often, twice)] == pytest.approx(np.log([5, 2]), abs=1e-4)
+    for text in texts[-2:]:
+        assert scores[text] == pytest.approx(log_probabilities(model, text).sum(dtype=float), rel=1e-6)
+    assert len(model.classes.known_words) + model.rare_words.count() == IDS + 2
