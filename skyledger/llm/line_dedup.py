@@ -26,12 +26,12 @@ _LINE_HASH = ["hash_high", "hash_low"]
 _HASH_BUCKET_SHIFT = 64 - 14
 
 
-def remove_repeated_runs(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
-    """Delete from `text` every run of lines that has `min_chars` or more and also begins earlier in the corpus.
+def remove_repeated_runs(docs: DataFrame, *, min_chars: int = 1) -> DataFrame:
+    """Delete from `text` every run of lines that also begins earlier in the corpus, by default however short it is.
 
-    A short line thus goes only as part of a longer repeat, and the first copy of every line stays. All rows are
-    returned with their columns, `n_removed_lines`, and the `removed_runs` as `repeated_runs` describes them. A text
-    without such runs, null included, is unchanged; a copy of a whole earlier text becomes empty.
+    With a greater `min_chars`, a shorter line goes only as part of a repeat of that length. The first copy of every
+    line stays. All rows are returned with their columns, `n_removed_lines`, and the `removed_runs` as `repeated_runs`
+    describes them. A text without such runs, null included, is unchanged; a copy of a whole earlier text becomes empty.
     """
     run = F.struct("first_line", "last_line", "n_lines", "source_doc_id")
     cuts = repeated_runs(docs, min_chars=min_chars).groupBy(*_DOCUMENT)
@@ -48,7 +48,7 @@ def remove_repeated_runs(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, *, min_chars: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, *, min_chars: int = 1) -> DataFrame:
     """The later copies of maximal repeated runs, with those that overlap or touch merged.
 
     A run has its document's `doc_id` and `text_hash`, its `first_line` and `last_line` (from 0), its `n_lines` that

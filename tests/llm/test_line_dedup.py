@@ -53,6 +53,14 @@ def test_deletions_equal_those_of_brute_force(spark, many_partitions):
     assert by_key(cut, "doc_id", "text") == without_repeats(texts, 12)
 
 
+def test_short_repeats_go_however_few_documents_hold_them(spark):
+    # Made up for the test: a footer in many documents, a run in two, and a line that one document repeats.
+    texts = [*[f"page {n}\nShare this" for n in range(12)], "a\nb\nfirst", "second\na\nb", "x\nthird\nx"]
+    kept = [texts[0], *[f"page {n}" for n in range(1, 12)], "a\nb\nfirst", "second", "x\nthird"]
+    cut = remove_repeated_runs(documents(spark, enumerate(texts)))
+    assert by_key(cut, "doc_id", "text") == dict(enumerate(kept))
+
+
 def test_runs_are_reported_and_odd_rows_pass(spark):
     passage, long_line = prose(Random(3), 60), prose(Random(4), 100_000)
     rows = [
