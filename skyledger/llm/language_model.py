@@ -77,11 +77,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, epochs: int = 1, rounds: int = 3, mask_rate: float = 0.15, rate: float = 0.2, seed: int = 0
+    docs: DataFrame, *, epochs: int = 1, rounds: int = 3, mask_rate: float = 1.0, rate: float = 0.2, seed: int = 0
 ) -> LanguageModel:
     """Count the words of all texts, then train on all texts `epochs` times, averaging `rounds` times per epoch.
 
-    As usual for masked models, an epoch predicts a random `mask_rate` of the words and uses all as context. The
+    An epoch predicts every word from its neighbours; a `mask_rate` below 1 takes a random share of these windows. The
     seed and the partitioning determine the model. Null texts have no words, repeated rows count each time, and
     without any words all ids are equally likely.
     """
@@ -184,7 +184,7 @@ def _train_round(docs: DataFrame, model: ClassModel, mask_rate: float, rate: flo
             words = Words.of(texts)
             ids = shared.value.ids_of(_distinct_hashes(words))[words.codes]
             masked = random.permutation(np.flatnonzero(random.random(len(ids)) < mask_rate))
-            trainer.learn(contexts_of(ids, words.offsets)[masked], ids[masked])
+            trainer.learn(contexts_of(ids, words.offsets).take(masked, axis=0), ids[masked])
             learned += len(masked)
         if learned:
             parameters = trainer.network.parameters

@@ -112,18 +112,21 @@ class Trainer:
 
         gradients = [
             _sum_by_row(contexts, (at_hidden.T @ network.hidden).reshape(-1, _EMBEDDING)),
-            (slice(None), at_hidden @ inputs),
-            (slice(None), at_output @ activations.T),
+            (np.arange(_HIDDEN), at_hidden @ inputs),
+            (np.arange(DIGITS * BASE), at_output @ activations.T),
             _sum_by_row(prefixes, errors.transpose(0, 2, 1).reshape(-1, BASE)),
         ]
         layers = network.embeddings, network.hidden, network.output, network.biases
         for layer, squares, (rows, gradient) in zip(layers, self._squares, gradients):
-            squares[rows] += np.square(gradient).mean(axis=1)
-            layer[rows] -= gradient * (self._rate / np.sqrt(squares[rows]))[:, None]
+            squares[rows] = summed = squares[rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            gradient *= (self._rate / np.sqrt(summed))[:, None]
+            layer[rows] = layer.take(rows, axis=0) - gradient
 
 
 def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(rows.ravel().astype(np.uint16), kind="stable")
     ordered = rows.ravel()[order]
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return ordered[starts], np.add.reduceat(gradients.take(order, axis=0), starts)
+    # Seen as complex numbers, two columns are summed in one pass.
+    pairs = gradients.take(order, axis=0).view(np.complex64)
+    return ordered[starts], np.add.reduceat(pairs, starts).view(np.float32)

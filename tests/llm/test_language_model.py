@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.language_model import score_documents, train_language_model
-from skyledger.llm.window_network import BOUNDARY, IDS, contexts_of
+from skyledger.llm.window_network import BASE, BOUNDARY, IDS, WindowNetwork, contexts_of
 from skyledger.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
 
@@ -80,3 +80,19 @@ def test_words_beyond_the_ids_score_by_their_own_counts(spark):
     for text in texts[-2:]:
         assert scores[text] == pytest.approx(log_probabilities(model, text).sum(dtype=float), rel=1e-6)
     assert len(model.classes.known_words) + model.rare_words.count() == IDS + 2
+
+
+def test_every_word_is_a_training_target(spark):
+    size, counts = 1000, np.zeros(IDS)
+    counts[:size] = 2
+    model = train_language_model(documents(spark, enumerate([" ".join(f"word{n}" for n in range(size))] * 2)))
+    # Each of these ids has its own row of biases for its last digit, which moves only when that id is predicted.
+    moved = (model.network.biases != WindowNetwork.initial(counts, 0).biases).any(axis=1)
+    assert np.flatnonzero(moved[-IDS // BASE :]).tolist() == list(range(size))
+
+
+def test_the_default_settings_predict_held_out_words(spark):
+    random = Random(1)
+    model = train_language_model(documents(spark, [(n, sentences(random, 1500)) for n in range(300)]))
+    scores = log_probabilities(model, sentences(Random(2), 500))
+    assert min(scores[0::2].mean(), scores[1::2].mean()) > -np.log(24) / 4
