@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import instant
 from skyledger.operators.lookups import lookup
+from skyledger.operators.sizing import split_if_many
 
 ACTION = "merge_action"
 INSERT = "INSERT"
@@ -48,6 +49,15 @@ def match_newer(
     return matched.where(does(INSERT) | (revision > F.col("_stored_version"))).drop("_stored_version")
 
 
+def match_mostly_new(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """`match_newer` for a stored or checkpointed source, whose rows with certainly new keys are not shuffled."""
+    candidates, new = split_if_many(source, target, keys)
+    matched = match_newer(target, candidates, keys, version, carry)
+    return matched.unionByName(new.withColumn(ACTION, F.lit(INSERT)), allowMissingColumns=True)
+
+
 def match_with_fallback(
     target: DataFrame, source: DataFrame, key: str, fallback: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import total
-from skyledger.operators.bloom import key_hash, sieve
+from skyledger.operators.bloom import HASH, key_hash, sieve
 from skyledger.operators.lookups import lookup
+from skyledger.session import materialize
 
 # The most that is ever broadcast on purpose, and what a hash table spends on a key besides its text.
 BROADCAST_BYTES = 32 << 20
@@ -83,16 +84,33 @@ def without_keys_of(
     return others.unionByName(regroup(lookup(candidates, unwanted, keys, how="left_anti")))
 
 
-def salted_lookup(df: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def resolve_repeats(rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`resolve(rows)`, for a step such as a deduplication that leaves a key's only row as it is.
+
+    A shuffle of the keys' hashes finds the rows that may share their key. Only these are passed to `resolve`.
+    """
+    if rows.count() <= FEW_ROWS:
+        return resolve(rows)
+    repeated = materialize(rows.groupBy(key_hash(keys)).count().where("count > 1").select(HASH))
+    contested, lone = sieve(rows, keys, repeated, BROADCAST_BYTES)
+    return lone.unionByName(resolve(contested))
+
+
+def salted_lookup(
+    df: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "left", combine: Sequence[Column] = ()
+) -> DataFrame:
     """A `lookup` that spreads the rows of the most frequent keys, and of null, over all partitions.
 
     A sketch finds those keys. Their rows get a salt from the column `spread_by`, and only their few
-    partners in `other` are copied once per salt.
+    partners in `other` are copied once per salt. If `other` can repeat a key, the aggregates `combine` make one
+    partner of its rows, within the join's own shuffle.
     """
     top = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEYS))
     is_hot = F.col(key).isin(df.where(F.isnotnull(key)).agg(top["item"]).first()[0])
     salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = lookup(df.withColumn("_salt", salt), other.withColumn("_salt", copies), [key, "_salt"], how=how)
-    return joined.drop("_salt")
+    partners = other.withColumn("_salt", copies)
+    if combine:
+        partners = partners.groupBy(key, "_salt").agg(*combine)
+    return lookup(df.withColumn("_salt", salt), partners, [key, "_salt"], how=how).drop("_salt")

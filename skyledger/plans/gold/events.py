@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import date_key, date_keys_of
 from skyledger.model import gold
 from skyledger.model.spec import TableSpec
-from skyledger.operators.lookups import lookup_key, matching, not_matching
+from skyledger.operators.lookups import lookup, lookup_key
 from skyledger.operators.merge import unseen_rows
-from skyledger.operators.sizing import narrowed_to, salted_lookup, with_keys_of
+from skyledger.operators.sizing import narrowed_to, salted_lookup
 from skyledger.plans.gold.preflight import open_fact
-from skyledger.plans.loads import insert_rows, load_valid, update_rows
+from skyledger.plans.loads import clustered, insert_rows, load_valid
 from skyledger.plans.result import LoadResult
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
@@ -38,8 +38,7 @@ def resolve_parent_flight(events: DataFrame, flight_facts: DataFrame, how: str =
 
     The join is salted, because one stuck gateway can send a large share of all events for a single flight.
     """
-    parents = narrowed_to(flight_facts, events, ["flight_id"]).groupBy("flight_id")
-    return salted_lookup(events, parents.agg(F.max("flight_key").alias("flight_key")), "flight_id", "event_id", how)
+    return _with_parents(events, narrowed_to(flight_facts, events, ["flight_id"]), how)
 
 
 def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) -> LoadResult:
@@ -72,10 +71,20 @@ def relink_late_events(warehouse: Warehouse, flight_periods: Collection[str] | N
     if not awaited.periods:
         return LoadResult()
     flights = warehouse.for_reading(gold.FACT_FLIGHT_OPERATIONS).read(flight_periods).select("flight_id", "flight_key")
-    flights = materialize(with_keys_of(flights, awaited.read(), ["flight_id"]))
-    if not (dates := date_keys_of(matching(awaited.read(), flights, ["flight_id"]))):
+    wanted = materialize(lookup(awaited.read(), narrowed_to(flights, awaited.read(), ["flight_id"]), ["flight_id"]))
+    arrived = wanted.where(F.isnotnull("flight_key"))
+    if not (dates := date_keys_of(arrived)):
         return LoadResult()
     waiting = table.read(table.periods_of_dates(dates)).where(_IS_WAITING).drop("flight_key")
-    linked = update_rows(table, resolve_parent_flight(waiting, flights, "inner"))
-    awaited.overwrite(not_matching(awaited.read(), flights, ["flight_id"]).distinct())
-    return linked
+    waiting = materialize(clustered(table, _with_parents(waiting, arrived)))
+    period = table.period_column()
+    linked, periods = waiting.where(F.isnotnull("flight_key")).agg(F.count("*"), F.collect_set(period)).first()
+    if linked:
+        others = table.read(periods).where(f"NOT ({_IS_WAITING})")
+        table.write(others.unionByName(waiting.where(period.isin(periods))), replacing=periods)
+    awaited.overwrite(wanted.where(F.isnull("flight_key")).select(*AWAITED_FLIGHTS.names).distinct())
+    return LoadResult(rows_updated=linked)
+
+
+def _with_parents(events: DataFrame, flights: DataFrame, how: str = "left") -> DataFrame:
+    return salted_lookup(events, flights, "flight_id", "event_id", how, [F.max("flight_key").alias("flight_key")])

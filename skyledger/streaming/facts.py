@@ -13,7 +13,9 @@ from skyledger.functions.temporal import utc_now
 from skyledger.model import gold, silver
 from skyledger.model.spec import ColumnSpec, TableSpec, text, time
 from skyledger.operators.dedup import dedup_earliest, dedup_latest
-from skyledger.operators.merge import match_newer
+from skyledger.operators.merge import match_mostly_new, match_newer
+from skyledger.operators.quality import filter_valid
+from skyledger.operators.sizing import resolve_repeats
 from skyledger.plans.gold.events import append_events, relink_late_events
 from skyledger.plans.gold.flights import LINEAGE, quarantine_invalid_flights, with_dimension_keys
 from skyledger.plans.gold.history import load_history_fact, relink_history
@@ -48,9 +50,10 @@ class FlightFactStream:
     def apply(self, batch: str, revisions: DataFrame) -> None:
         load_ts = utc_now()
         table = open_fact(self.warehouse, gold.FACT_FLIGHT_OPERATIONS)
-        rows = materialize(with_dimension_keys(self.warehouse, current_flights(revisions)))
+        flights = resolve_repeats(filter_valid(revisions), table.spec.key, current_flights)
+        rows = materialize(with_dimension_keys(self.warehouse, flights))
         stored, carry = merge_target(table, batch=rows)
-        changes = match_newer(stored, rows, table.spec.key, list(LINEAGE), carry)
+        changes = match_mostly_new(stored, rows, table.spec.key, list(LINEAGE), carry)
         in_parallel(
             self.warehouse.spark,
             lambda: store_changes(table, changes, load_ts),
@@ -102,11 +105,13 @@ class LinkedFactsStream:
     warehouse: Warehouse
 
     def apply(self, batch: str, revisions: DataFrame, messages: DataFrame, archive: DataFrame) -> None:
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        in_parallel(spark, partial(EventFactStream(warehouse).append, messages), partial(self._merge_archive, archive))
-        FlightFactStream(warehouse).apply(batch, revisions)
-        periods = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).properties.last_periods
-        in_parallel(spark, *[partial(relink, warehouse, periods) for relink in (relink_late_events, relink_history)])
+        """The stream's first events and archive rows are stored before any flight.
+
+        From then on a batch's flights go first, so that the rows which come with them are written once, with links.
+        """
+        steps = [partial(self._store_flights, batch, revisions), partial(self._store_children, messages, archive)]
+        for step in steps if self.warehouse.table(gold.FACT_FLIGHT_OPERATIONS).periods else reversed(steps):
+            step()
 
     def read(self) -> DataFrame:
         """Each event's and archive row's link, with the flight id that its key leads to."""
@@ -118,13 +123,23 @@ class LinkedFactsStream:
         )
         return with_codes(self.warehouse, events.union(history), ["flight_id"], "record_id")
 
+    def _store_flights(self, batch: str, revisions: DataFrame) -> None:
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        FlightFactStream(warehouse).apply(batch, revisions)
+        periods = warehouse.table(gold.FACT_FLIGHT_OPERATIONS).properties.last_periods
+        in_parallel(spark, *[partial(relink, warehouse, periods) for relink in (relink_late_events, relink_history)])
+
+    def _store_children(self, messages: DataFrame, archive: DataFrame) -> None:
+        events = EventFactStream(self.warehouse)
+        in_parallel(self.warehouse.spark, partial(events.append, messages), partial(self._merge_archive, archive))
+
     def _merge_archive(self, archive: DataFrame) -> None:
         """The arrivals are stored last. A batch that dies before that merges the same rows again."""
         warehouse, load_ts, fact = self.warehouse, utc_now(), gold.FACT_FLIGHT_HISTORY
         feed = slv_flight_history(archive, *map(warehouse.read, (silver.AIRLINE, silver.AIRPORT))).parsed_once()
         arrivals = warehouse.table(ARCHIVE_ARRIVALS)
         stored, carry = merge_target(arrivals, arrivals.periods_of(feed.valid_rows()))
-        latest = dedup_latest(feed.valid_rows(), feed.key, ARRIVAL_ORDER)
+        latest = resolve_repeats(feed.valid_rows(), feed.key, lambda rows: dedup_latest(rows, feed.key, ARRIVAL_ORDER))
         newer = materialize(match_newer(stored, latest, feed.key, ARRIVAL_ORDER, carry))
         in_parallel(
             warehouse.spark,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import in_parallel, scratch_folder
+from skyledger.session import PARQUET_CODEC, in_parallel, materialize, scratch_folder
 from skyledger.sources.feeds import Feeds, arrival_time, stream_feed
 from skyledger.sources.files import Folder
 
@@ -71,9 +71,15 @@ def replay(job: StreamJob, feeds: Feeds, *, by_arrival: bool = False, deliveries
 
 def _cut_into_deliveries(rows: DataFrame, order_by: str, deliveries: int, location: str) -> None:
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    bounds = rows.agg(F.percentile_approx(order_by, shares, 100)).scalar()
+    bounds = materialize(rows.agg(F.percentile_approx(order_by, shares, 100))).scalar()
     passed = [(F.col(order_by) > F.col("_bounds")[number]).cast("int") for number in range(deliveries - 1)]
     numbered = rows.withColumn("_bounds", bounds).withColumn("delivery", sum(passed, F.lit(0)))
-    # A delivery comes as a file per core, as it would from parallel senders.
-    spread = numbered.drop("_bounds").repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    spread.write.partitionBy("delivery").parquet(location)
+    spark = rows.sparkSession
+
+    def write(number: int, count: int) -> None:
+        # A delivery comes as about a file per core, as it would from parallel senders. No row is shuffled for that.
+        writer = numbered.where(F.col("delivery") == number).select(rows.columns).write
+        writer = writer.option("maxRecordsPerFile", count // spark.sparkContext.defaultParallelism + 1)
+        writer.parquet(f"{location}/delivery={number}", compression=PARQUET_CODEC)
+
+    in_parallel(spark, *[partial(write, *size) for size in numbered.groupBy("delivery").count().dropna().collect()])

@@ -2,15 +2,21 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.model import silver
+from skyledger.model import gold, silver
 from skyledger.operators import sizing
+from skyledger.plans.gold.events import append_events, relink_late_events
+from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.loads import upsert, upsert_changed
 from skyledger.plans.result import LoadResult
 from skyledger.session import write_scratch_table
+from skyledger.sources.feeds import FLIGHT_REVISIONS, Feeds
+from skyledger.streaming.facts import FlightFactStream
+from skyledger.streaming.runner import replay
 from tests.helpers import T1, T2, bag, revisions, settings
 
 ROWS = 2000
@@ -76,3 +82,40 @@ def test_a_merge_too_large_to_broadcast_does_not_shuffle_the_rows_that_it_leaves
     assert result == LoadResult(rows_inserted=50, rows_updated=100)
     assert bag(table.read(), "delay_minutes", "created_ts") == {(None, T1): ROWS - 100, (7, T1): 100, (7, T2): 50}
     assert shuffled < ONE_SHUFFLE / 2
+
+
+def test_a_replay_delivers_every_row_without_shuffling_the_feed(spark, tmp_path):
+    flight_rows(spark, range(ROWS)).write.parquet(str(tmp_path / f"{FLIGHT_REVISIONS}.parquet"))
+    batches = []
+    job = SimpleNamespace(
+        feeds=(FLIGHT_REVISIONS,), apply=lambda _, rows: batches.append(bag(rows, "ingest_seq")), read=lambda: None
+    )
+    _, shuffled = shuffling(spark, lambda: replay(job, Feeds(spark, str(tmp_path))))
+    assert len(batches) == 3
+    assert [number for batch in batches for (number,) in sorted(batch.elements())] == list(range(ROWS))
+    assert shuffled < ONE_SHUFFLE / 10
+
+
+def test_a_batch_of_mostly_new_flights_is_shuffled_once(spark, star):
+    job = FlightFactStream(star)
+    job.apply("first", flight_rows(spark, range(100)))
+    batch = flight_rows(spark, range(ROWS + 50), flight_id=F.format_string("F%04d", F.col("id") % ROWS))
+    _, shuffled = shuffling(spark, lambda: job.apply("second", batch))
+    stored = bag(star.read(gold.FACT_FLIGHT_OPERATIONS), "flight_id", "source_seq")
+    assert stored == {(f"F{number % ROWS:04}", number): 1 for number in range(50, ROWS + 50)}
+    assert shuffled < 1.5 * ONE_SHUFFLE
+
+
+def test_relinking_shuffles_only_the_events_that_wait(spark, star):
+    awaited = F.when(F.col("id") < 150, F.format_string("F%04d", "id"))
+    events = flight_rows(spark, range(ROWS), flight_id=awaited).selectExpr(
+        "string(ingest_seq) AS event_id", "created_ts AS event_timestamp", "'' AS event_type_code", "*"
+    )
+    append_events(star, events, T1)
+    load_flight_fact(star, flight_rows(spark, range(100)), T2)
+    result, shuffled = shuffling(spark, lambda: relink_late_events(star))
+    stored, link = star.read(gold.FACT_FLIGHT_EVENTS), ("flight_id", "flight_key")
+    assert result == LoadResult(rows_updated=100)
+    assert bag(stored.where(F.isnotnull("flight_key")), *link) == bag(star.read(gold.FACT_FLIGHT_OPERATIONS), *link)
+    assert bag(stored, "event_key", "dw_updated_ts") == {(key + 1, T1): 1 for key in range(ROWS)}
+    assert shuffled < ONE_SHUFFLE / 2
