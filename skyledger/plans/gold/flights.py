@@ -16,7 +16,7 @@ from skyledger.operators.dedup import dedup_latest
 from skyledger.operators.lookups import lookup, lookup_as_of, lookup_key
 from skyledger.operators.merge import match_with_fallback, unseen_rows
 from skyledger.operators.quality import REASON, dq_gate, filter_invalid, filter_valid
-from skyledger.operators.sizing import narrowed_to
+from skyledger.operators.sizing import narrowed_to, resolve_repeats
 from skyledger.plans.audit import DEFAULT_AUDIT_TABLE, AuditLog, LoadStatus
 from skyledger.plans.gold.dimensions import with_airport_keys
 from skyledger.plans.gold.preflight import open_fact
@@ -103,8 +103,8 @@ def load_flight_fact(
 
 
 def _by_flight(warehouse: Warehouse, table: Table, revisions: DataFrame, load_ts: datetime) -> LoadResult:
-    rows = with_dimension_keys(warehouse, dedup_latest(revisions, ["flight_id"], REVISION_ORDER))
-    return upsert(table, rows, load_ts)
+    flights = resolve_repeats(revisions, FACT.key, lambda rows: dedup_latest(rows, FACT.key, REVISION_ORDER))
+    return upsert(table, with_dimension_keys(warehouse, flights), load_ts)
 
 
 def _by_schedule(warehouse: Warehouse, table: Table, revisions: DataFrame, load_ts: datetime) -> LoadResult:

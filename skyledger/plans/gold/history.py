@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.temporal import date_key
+from skyledger.functions.temporal import date_key, date_keys_of, on_dates
 from skyledger.model import gold
 from skyledger.operators.dedup import sole_rows
 from skyledger.operators.lookups import lookup, lookup_key
@@ -41,7 +41,15 @@ def with_history_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 def load_history_fact(warehouse: Warehouse, records: DataFrame, load_ts: datetime) -> LoadResult:
     """Upsert the valid Silver archive records, and report the faulty ones left out."""
     table = open_fact(warehouse, FACT)
-    return load_valid(FACT, records, lambda valid: upsert(table, with_history_keys(warehouse, valid), load_ts))
+    # Only the records of a date with flights can find one, so the other decades are not shuffled to look.
+    may_link = on_dates("flight_date", date_keys_of(warehouse.read(gold.FACT_FLIGHT_OPERATIONS))).eqNullSafe(True)
+
+    def load(valid: DataFrame) -> LoadResult:
+        recent = with_history_keys(warehouse, valid.where(may_link))
+        others = with_service_keys(warehouse, valid.where(~may_link))
+        return upsert(table, recent.unionByName(others, allowMissingColumns=True), load_ts)
+
+    return load_valid(FACT, records, load)
 
 
 def relink_history(warehouse: Warehouse, flight_periods: Collection[str]) -> LoadResult:

@@ -11,6 +11,8 @@ from skyledger.model import gold, silver
 from skyledger.operators import sizing
 from skyledger.plans.gold.events import append_events, relink_late_events
 from skyledger.plans.gold.flights import load_flight_fact
+from skyledger.plans.gold.history import load_history_fact
+from skyledger.plans.gold.utilization import aircraft_days
 from skyledger.plans.loads import upsert, upsert_changed
 from skyledger.plans.result import LoadResult
 from skyledger.session import write_scratch_table
@@ -119,3 +121,30 @@ def test_relinking_shuffles_only_the_events_that_wait(spark, star):
     assert bag(stored.where(F.isnotnull("flight_key")), *link) == bag(star.read(gold.FACT_FLIGHT_OPERATIONS), *link)
     assert bag(stored, "event_key", "dw_updated_ts") == {(key + 1, T1): 1 for key in range(ROWS)}
     assert shuffled < ONE_SHUFFLE / 2
+
+
+def test_flights_that_are_already_unique_are_shuffled_only_to_number_them(spark, star):
+    flights = flight_rows(spark, range(ROWS))
+    _, shuffled = shuffling(spark, lambda: load_flight_fact(star, flights, T1))
+    by_date_and_id = enumerate([*range(0, ROWS, 2), *range(1, ROWS, 2)], start=1)
+    assert bag(star.read(gold.FACT_FLIGHT_OPERATIONS), "flight_key", "source_seq") == Counter(by_date_and_id)
+    assert shuffled < 1.5 * ONE_SHUFFLE
+
+
+def test_archive_records_are_stored_once_whether_or_not_their_date_has_flights(spark, star):
+    load_flight_fact(star, flight_rows(spark, range(1)), T1)
+    records = flight_rows(spark, range(20)).withColumnRenamed("flight_id", "history_id")
+    assert load_history_fact(star, records, T1) == LoadResult(rows_inserted=20)
+    assert bag(star.read(gold.FACT_FLIGHT_HISTORY), "date_key") == {(20240301,): 10, (20240302,): 10}
+
+
+def test_aircraft_days_do_not_shuffle_flight_ids(spark, warehouse):
+    # Two flights leave every two hours, and take one.
+    departure = F.expr("timestampadd(HOUR, int(id - id % 2), TIMESTAMP_NTZ '2024-03-01 00:00:00')")
+    times = {"actual_departure_ts": departure, "actual_arrival_ts": departure + F.expr("INTERVAL 1 HOUR")}
+    names = {"flight_id": padding(), "tail_number": F.lit("N1"), "source_system": F.lit("test")}
+    flights = flight_rows(spark, range(80 * 24), flight_date=departure.cast("date"), **times, **names)
+    orders = warehouse.read(silver.AIRCRAFT_MAINTENANCE)
+    days, shuffled = shuffling(spark, lambda: bag(aircraft_days(flights, orders), "flight_count", "ground_hours"))
+    assert days == {(24, 11): 80}
+    assert shuffled < ONE_SHUFFLE / 4
