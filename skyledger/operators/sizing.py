@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.operators.bloom import HASH, key_hash, sieve
 from skyledger.operators.lookups import lookup
+from skyledger.operators.placement import ORIGIN
 from skyledger.session import materialize
 
 # The most that is ever broadcast on purpose, and what a hash table spends on a key besides its text.
@@ -36,6 +37,10 @@ def keys_for_join(df: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return F.broadcast(df.select(*keys)) if size <= BROADCAST_BYTES else df.select(*keys)
 
 
+def is_many(rows: DataFrame) -> bool:
+    return rows.count() > FEW_ROWS
+
+
 def split_by_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of `table` that may have a key of `batch`, and those that certainly have none. Neither is shuffled."""
     return sieve(table, keys, batch.select(key_hash(keys)), BROADCAST_BYTES)
@@ -43,7 +48,7 @@ def split_by_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tu
 
 def split_if_many(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Like `split_by_keys`, but few rows are all left in the first part."""
-    return split_by_keys(rows, other, keys) if rows.count() > FEW_ROWS else (rows, rows.limit(0))
+    return split_by_keys(rows, other, keys) if is_many(rows) else (rows, rows.limit(0))
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,19 +86,24 @@ def without_keys_of(
     if size <= BROADCAST_BYTES:
         return lookup(table, unwanted, keys, how="left_anti")
     candidates, others = split_by_keys(table, batch, keys)
-    return others.unionByName(regroup(lookup(candidates, unwanted, keys, how="left_anti")))
+    cleared = lookup(candidates.drop(ORIGIN), unwanted, keys, how="left_anti")
+    return others.unionByName(regroup(cleared), allowMissingColumns=True)
 
 
-def resolve_repeats(rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def resolve_repeats(
+    rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame], rivals: DataFrame | None = None
+) -> DataFrame:
     """`resolve(rows)`, for a step such as a deduplication that leaves a key's only row as it is.
 
-    A shuffle of the keys' hashes finds the rows that may share their key. Only these are passed to `resolve`.
+    A shuffle of the keys' hashes finds the rows that may share their key, with each other or with `rivals`. Only these
+    are passed to `resolve`, and only the others keep their `ORIGIN`.
     """
-    if rows.count() <= FEW_ROWS:
-        return resolve(rows)
-    repeated = materialize(rows.groupBy(key_hash(keys)).count().where("count > 1").select(HASH))
+    if not is_many(rows):
+        return resolve(rows.drop(ORIGIN))
+    claims = rows if rivals is None else rows.select(*keys).union(rivals.select(*keys))
+    repeated = materialize(claims.groupBy(key_hash(keys)).count().where("count > 1").select(HASH))
     contested, lone = sieve(rows, keys, repeated, BROADCAST_BYTES)
-    return lone.unionByName(resolve(contested))
+    return lone.unionByName(resolve(contested.drop(ORIGIN)), allowMissingColumns=True)
 
 
 def salted_lookup(

@@ -28,6 +28,7 @@ from skyledger.operators.merge import (
     unseen_rows,
 )
 from skyledger.operators.ordered import SLICE
+from skyledger.operators.placement import ORIGIN, lies_together
 from skyledger.operators.quality import filter_invalid, filter_valid
 from skyledger.operators.sizing import (
     key_bytes,
@@ -120,7 +121,8 @@ def upsert(table: Table, source: DataFrame, load_ts: datetime, keys: Sequence[st
         return store_changes(table, changes, load_ts)
     if spec.surrogate or table.properties.kept_from:
         return insert_rows(table, source, load_ts)
-    table.write(clustered(table, _attributes(table, source, load_ts)), load_ts)
+    rows = apply_defaults(source, spec, load_ts).select(*spec.attributes, *{ORIGIN}.intersection(source.columns))
+    table.write(clustered(table, rows), load_ts)
     return LoadResult(rows_inserted=table.read().count())
 
 
@@ -258,7 +260,13 @@ def load_valid(target: TableSpec, records: DataFrame, load: Callable[[DataFrame]
 
 
 def clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together, or every task would write a small file into every partition."""
+    """Bring each partition's rows together, or every task would write a small file into every partition.
+
+    Rows whose `ORIGIN` shows them to be together already stay where they are.
+    """
+    if ORIGIN in rows.columns:
+        stays = lies_together(rows, table.period_column())
+        return rows.where(stays).drop(ORIGIN).unionByName(clustered(table, rows.where(~stays).drop(ORIGIN)))
     if table.partition_name is None:
         return rows.hint("rebalance")
     return rows.withColumn("_period", table.period_column()).hint("rebalance", "_period").drop("_period")

@@ -13,9 +13,10 @@ from skyledger.functions.aviation import coalesce_with_source, flight_id, route_
 from skyledger.functions.temporal import date_keys_of, elapsed_hours, elapsed_minutes, instant, on_dates
 from skyledger.functions.text import labels_where
 from skyledger.operators.dedup import dedup_latest, sole_rows
-from skyledger.operators.lookups import lookup, validate_references
+from skyledger.operators.lookups import lookup, not_matching, validate_references
+from skyledger.operators.placement import with_origin
 from skyledger.operators.quality import filter_valid
-from skyledger.operators.sizing import with_keys_of
+from skyledger.operators.sizing import resolve_repeats, with_keys_of
 from skyledger.plans.quarantine import as_rejects
 from skyledger.plans.silver.reading import (
     Consolidation,
@@ -57,6 +58,19 @@ def current_flights(revisions: DataFrame) -> DataFrame:
     return dedup_latest(filter_valid(as_revisions(revisions)), ["flight_id"], REVISION_ORDER)
 
 
+def flights_to_store(revisions: DataFrame, scheduled: DataFrame | None = None) -> DataFrame:
+    """The current flights of revisions read from files, less those whose id is among the `scheduled`.
+
+    A flight with one revision and no such rival is not shuffled, and keeps its origin.
+    """
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        flights = current_flights(rows)
+        return flights if scheduled is None else not_matching(flights, scheduled, ["flight_id"])
+
+    return resolve_repeats(filter_valid(with_origin(revisions)), ["flight_id"], resolve, scheduled)
+
+
 def current_flights_on(revisions: DataFrame, date_keys: Collection[int]) -> DataFrame:
     """The current flights of some dates. Only flights that have a revision on one of them are deduplicated."""
     valid, is_wanted = filter_valid(revisions), on_dates("flight_date", date_keys)

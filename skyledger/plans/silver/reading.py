@@ -19,7 +19,9 @@ from skyledger.functions.aviation import normalize_tail
 from skyledger.functions.temporal import parse_date, parse_time
 from skyledger.functions.text import clean_code, clean_text, labels_where, map_domain, parse_decimal, parse_int
 from skyledger.operators.dedup import dedup_latest
+from skyledger.operators.placement import with_origin
 from skyledger.operators.quality import REASON, VALID, dq_flag
+from skyledger.operators.sizing import resolve_repeats
 from skyledger.plans.quarantine import as_rejects
 from skyledger.session import write_scratch_table
 from skyledger.sources.feeds import ARRIVAL_ORDER
@@ -123,8 +125,9 @@ class TypedFeed:
         return replace(self, rows=write_scratch_table(lean), is_stored=True)
 
     def records_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        parsed = self.parsed_once()
-        return parsed.records(), parsed.rejects()
+        """What a load stores and what it sets aside. The records that did not have to be shuffled have an origin."""
+        parsed, latest = self.parsed_once(), partial(dedup_latest, keys=self.key, order_by=ARRIVAL_ORDER)
+        return resolve_repeats(with_origin(parsed.complete_rows()), self.key, latest), parsed.rejects()
 
     def _is_usable(self) -> Column:
         return self.is_complete() & F.col(VALID)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import date_keys_of, on_dates
 from skyledger.model import silver
 from skyledger.model.spec import ColumnSpec, TableSpec
-from skyledger.operators.lookups import mentioning, not_matching, revalidate_references
+from skyledger.operators.lookups import mentioning, revalidate_references
 from skyledger.operators.merge import unseen_rows
-from skyledger.operators.sizing import narrowed_to, with_keys_of, without_keys_of
+from skyledger.operators.placement import with_origin
+from skyledger.operators.sizing import is_many, narrowed_to, with_keys_of, without_keys_of
 from skyledger.plans.changes import Changes
 from skyledger.plans.loads import clustered, upsert_changed
 from skyledger.plans.result import LoadResult
@@ -103,8 +104,8 @@ class StoredSilverLayer(SilverLayer):
         legs, unmatched = flights.consolidate_flights(*held, *map(self.records, JOBS[spec].parents))
         revisions = self.revisions()
         scheduled = narrowed_to(schedule.read().select("flight_id"), revisions, ["flight_id"])
-        handed_over = not_matching(flights.current_flights(revisions), scheduled, ["flight_id"])
-        records = legs.select(*spec.attributes).unionByName(handed_over.select(*spec.attributes))
+        handed_over = flights.flights_to_store(revisions, scheduled).drop("ingest_seq", *spec.stamps)
+        records = legs.select(*spec.attributes).unionByName(handed_over, allowMissingColumns=True)
         return records, reduce(DataFrame.unionByName, [feed.rejects() for feed in arrived], unmatched)
 
     def _work_orders(self) -> tuple[DataFrame, DataFrame]:
@@ -138,6 +139,8 @@ class StoredSilverLayer(SilverLayer):
         """Parse the arrived rows once, and add the complete ones to the feed's held rows unless they are there."""
         feed, table = feed.parsed_once(), self._held_table(feed)
         rows = feed.complete_rows()
+        if is_many(rows):
+            rows = with_origin(rows)
         if table.periods:
             known = table.read(table.periods_of(rows)).where(self.feeds.has_arrived("ingested_ts"))
             rows = without_keys_of(rows, known, ["ingest_seq"])

@@ -15,11 +15,13 @@ from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.utilization import aircraft_days
 from skyledger.plans.loads import upsert, upsert_changed
 from skyledger.plans.result import LoadResult
+from skyledger.plans.silver.flights import flights_to_store
+from skyledger.plans.silver.stored import StoredSilverLayer
 from skyledger.session import write_scratch_table
-from skyledger.sources.feeds import FLIGHT_REVISIONS, Feeds
+from skyledger.sources.feeds import EVENTS, FLIGHT_REVISIONS, Feeds
 from skyledger.streaming.facts import FlightFactStream
 from skyledger.streaming.runner import replay
-from tests.helpers import T1, T2, bag, revisions, settings
+from tests.helpers import T1, T2, bag, files_of, revisions, settings
 
 ROWS = 2000
 PADDING = 2048
@@ -66,6 +68,19 @@ def flight_rows(spark, ids, **columns):
     return write_scratch_table(rows.withColumns(usual | columns).drop("id"))
 
 
+def message_rows(spark, ids):
+    """A message for each number of a range. Those from `ROWS` on amend the first ones, and move them to a later day."""
+    time = F.format_string("2024-03-0%dT08:00:00Z", F.expr(f"1 + id div {ROWS // 2}"))
+    return spark.range(ids.start, ids.stop, ids.step, 2).select(
+        F.col("id").alias("ingest_seq"),
+        F.format_string("M%04d", F.col("id") % ROWS).alias("message_id"),
+        F.lit("key").alias("message_key"),
+        F.to_json(F.struct(time.alias("event_timestamp"), F.col("id").alias("message_size_bytes"))).alias("payload"),
+        padding().alias("source_system"),
+        F.expr("TIMESTAMP_NTZ '2024-04-01 00:00:00'").alias("ingested_ts"),
+    )
+
+
 @pytest.mark.parametrize("limit", [0, 250, 4000, 1 << 20])
 def test_key_filters_are_exact_however_little_may_be_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
@@ -148,3 +163,20 @@ def test_aircraft_days_do_not_shuffle_flight_ids(spark, warehouse):
     days, shuffled = shuffling(spark, lambda: bag(aircraft_days(flights, orders), "flight_count", "ground_hours"))
     assert days == {(24, 11): 80}
     assert shuffled < ONE_SHUFFLE / 4
+
+
+def test_a_silver_load_shuffles_only_resent_and_scattered_rows(spark, warehouse, tmp_path):
+    message_rows(spark, range(ROWS + 50)).write.parquet(str(tmp_path / f"{EVENTS}.parquet"))
+    source = StoredSilverLayer(warehouse, str(tmp_path))
+    _, shuffled = shuffling(spark, lambda: source.store(warehouse, silver.FLIGHT_EVENTS, T1))
+    stored = bag(warehouse.read(silver.FLIGHT_EVENTS), "event_id", "message_size_bytes")
+    assert stored == {(f"M{number % ROWS:04}", number): 1 for number in range(50, ROWS + 50)}
+    assert shuffled < ONE_SHUFFLE / 4
+
+
+def test_dates_scattered_over_many_files_are_still_brought_together(spark, warehouse):
+    scattered = write_scratch_table(flight_rows(spark, range(ROWS)).repartitionByRange(50, "ingest_seq"))
+    table = warehouse.table(silver.FLIGHT_OPERATIONS)
+    upsert(table, flights_to_store(scattered, scheduled=flight_rows(spark, range(20))), T1)
+    assert bag(table.read(), "flight_id") == {(f"F{number:04}",): 1 for number in range(20, ROWS)}
+    assert list(map(len, files_of(table).values())) == [1, 1]
