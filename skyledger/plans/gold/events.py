@@ -12,8 +12,7 @@ from skyledger.functions.temporal import date_key, date_keys_of
 from skyledger.model import gold
 from skyledger.model.spec import TableSpec
 from skyledger.operators.lookups import lookup, lookup_key
-from skyledger.operators.merge import unseen_rows
-from skyledger.operators.sizing import narrowed_to, salted_lookup
+from skyledger.operators.sizing import narrowed_to, salted_lookup, without_keys_of
 from skyledger.plans.gold.preflight import open_fact
 from skyledger.plans.loads import clustered, insert_rows, load_valid
 from skyledger.plans.result import LoadResult
@@ -52,7 +51,8 @@ def append_events(warehouse: Warehouse, events: DataFrame, load_ts: datetime) ->
 
     table = open_fact(warehouse, FACT, note_awaited)
     if table.periods:
-        events = materialize(unseen_rows(narrowed_to(table.read(), events, FACT.key), events, FACT.key))
+        known = materialize(narrowed_to(table.read().select(*FACT.key), events, FACT.key))
+        events = without_keys_of(events, known, FACT.key)
     rows = resolve_parent_flight(events, warehouse.read(gold.FACT_FLIGHT_OPERATIONS))
     return insert_rows(table, with_event_keys(warehouse, rows), load_ts)
 

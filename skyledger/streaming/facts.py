@@ -81,10 +81,11 @@ class EventFactStream:
     def append(self, messages: DataFrame) -> None:
         load_ts = utc_now()
         feed = slv_flight_events(messages).parsed_once()
-        first_copies = dedup_earliest(feed.valid_rows(), feed.key, ARRIVAL_ORDER)
+        earliest = partial(dedup_earliest, keys=feed.key, order_by=ARRIVAL_ORDER)
+        first_copies = resolve_repeats(feed.valid_rows(), feed.key, lambda copies: materialize(earliest(copies)))
         in_parallel(
             self.warehouse.spark,
-            lambda: append_events(self.warehouse, materialize(first_copies), load_ts),
+            lambda: append_events(self.warehouse, first_copies, load_ts),
             lambda: quarantine(self.warehouse, gold.FACT_FLIGHT_EVENTS, feed.rejects(with_faulty=True), load_ts),
         )
 

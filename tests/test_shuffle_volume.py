@@ -19,7 +19,7 @@ from skyledger.plans.silver.flights import flights_to_store
 from skyledger.plans.silver.stored import StoredSilverLayer
 from skyledger.session import write_scratch_table
 from skyledger.sources.feeds import EVENTS, FLIGHT_REVISIONS, Feeds
-from skyledger.streaming.facts import FlightFactStream
+from skyledger.streaming.facts import EventFactStream, FlightFactStream
 from skyledger.streaming.runner import replay
 from tests.helpers import T1, T2, bag, files_of, revisions, settings
 
@@ -180,3 +180,12 @@ def test_dates_scattered_over_many_files_are_still_brought_together(spark, wareh
     upsert(table, flights_to_store(scattered, scheduled=flight_rows(spark, range(20))), T1)
     assert bag(table.read(), "flight_id") == {(f"F{number:04}",): 1 for number in range(20, ROWS)}
     assert list(map(len, files_of(table).values())) == [1, 1]
+
+
+def test_a_batch_of_mostly_new_messages_is_not_shuffled_to_find_the_resent_ones(spark, star):
+    job = EventFactStream(star)
+    job.apply("first", message_rows(spark, range(ROWS + 50, ROWS + 150)))
+    _, shuffled = shuffling(spark, lambda: job.apply("second", message_rows(spark, range(ROWS + 50))))
+    first_copies = [*range(50), *range(ROWS + 50, ROWS + 150), *range(150, ROWS)]
+    assert bag(job.read(), "event_id", "message_size_bytes") == {(f"M{n % ROWS:04}", n): 1 for n in first_copies}
+    assert shuffled < 1.5 * ONE_SHUFFLE
