@@ -14,6 +14,7 @@ from skyledger.plans.gold.flights import load_flight_fact
 from skyledger.plans.gold.history import load_history_fact
 from skyledger.plans.gold.utilization import aircraft_days
 from skyledger.plans.loads import upsert, upsert_changed
+from skyledger.plans.reconcile import reconcile_layers
 from skyledger.plans.result import LoadResult
 from skyledger.plans.silver.flights import flights_to_store
 from skyledger.plans.silver.stored import StoredSilverLayer
@@ -189,3 +190,14 @@ def test_a_batch_of_mostly_new_messages_is_not_shuffled_to_find_the_resent_ones(
     first_copies = [*range(50), *range(ROWS + 50, ROWS + 150), *range(150, ROWS)]
     assert bag(job.read(), "event_id", "message_size_bytes") == {(f"M{n % ROWS:04}", n): 1 for n in first_copies}
     assert shuffled < 1.5 * ONE_SHUFFLE
+
+
+def test_reconciling_does_not_shuffle_the_records_that_were_never_loaded(spark, warehouse):
+    warehouse.create_layers()
+    load_flight_fact(warehouse, flight_rows(spark, range(100), delay_minutes=F.when(F.col("id") == 50, 7)), T1)
+    upsert(warehouse.table(silver.FLIGHT_OPERATIONS), flight_rows(spark, range(1, ROWS)), T2)
+    layers, columns = (warehouse.silver, warehouse.gold), ("record_id", "finding", "differing_columns")
+    found, shuffled = shuffling(spark, lambda: bag(reconcile_layers(spark, *layers), *columns))
+    unloaded = [(f"F{number:04}", "NOT_LOADED", None) for number in range(100, ROWS)]
+    assert found == Counter([("F0000", "NO_LONGER_VALID", None), ("F0050", "DIFFERS", "delay_minutes"), *unloaded])
+    assert shuffled < ONE_SHUFFLE / 2
